@@ -1,0 +1,23 @@
+"""Keeping a fitted pipeline between runs."""
+
+import uuid
+
+from pyspark.ml import PipelineModel
+from pyspark.sql import SparkSession
+
+from lendgauge.sources import files
+
+_COMPLETE = "_COMPLETE"
+
+
+def save_model(spark: SparkSession, pipeline: PipelineModel, folder: str) -> None:
+    """Save into a new subfolder, which is marked complete only after its last stage is there."""
+    path = files.child(folder, uuid.uuid4().hex[:12])
+    pipeline.save(path)
+    files.write_text(spark, files.child(path, _COMPLETE), "")
+
+
+def load_model(spark: SparkSession, folder: str) -> PipelineModel | None:
+    """The pipeline saved in ``folder``, or ``None`` if no save there was completed."""
+    markers = files.matching(spark, files.child(folder, "*", _COMPLETE))
+    return PipelineModel.load(markers[0].rpartition("/")[0]) if markers else None
