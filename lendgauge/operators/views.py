@@ -15,10 +15,11 @@ ENRICHED_VIEW = "loans_enriched"
 DETAILS_VIEW = "loans_details"
 KPI_VIEW = "loans_kpis"
 
-_SOURCE_SQL = {name: name for name in LOAN_COLUMNS}
-ENRICHED_SQL = {
+# The stored issue_year is passed on, not derived again, so that a filter on it prunes partitions.
+_SOURCE_SQL = {name: name for name in (*LOAN_COLUMNS, "issue_year")}
+_ENRICHED_SQL = {
     **_SOURCE_SQL,
-    **DERIVED_SQL,
+    **{name: sql for name, sql in DERIVED_SQL.items() if name not in _SOURCE_SQL},
     **OUTCOME_SQL,
     "dti_pct": "100 * dti",
     "int_rate_pct": "100 * int_rate",
@@ -48,7 +49,7 @@ def publish_views(
     prefix, kind = (f"{quoted(database)}.", "VIEW") if database else ("", "TEMPORARY VIEW")
     definitions = {
         STAGING_VIEW: (_SOURCE_SQL, f"parquet.{quoted(table_path)}"),
-        ENRICHED_VIEW: (ENRICHED_SQL, prefix + STAGING_VIEW),
+        ENRICHED_VIEW: (_ENRICHED_SQL, prefix + STAGING_VIEW),
         DETAILS_VIEW: (DETAIL_SQL, prefix + STAGING_VIEW),
         KPI_VIEW: (_KPI_SQL, prefix + ENRICHED_VIEW),
     }
