@@ -10,15 +10,8 @@ from pyspark.sql import functions as F
 from lendgauge.distributed.staging import materialize, run_together
 from lendgauge.ml.features import STANDARD_FEATURES, Features, fit_preparations
 from lendgauge.ml.metrics import calibration, classification_metrics
-from lendgauge.ml.models import (
-    BOOSTED,
-    LOGISTIC,
-    MODEL_NAMES,
-    DefaultModel,
-    fit_model,
-    with_probability,
-)
-from lendgauge.ml.split import FOLDS, HOLDOUT, assign_folds
+from lendgauge.ml.models import BOOSTED, LEARNERS, LOGISTIC, DefaultModel, with_probability
+from lendgauge.ml.split import FOLDS, HOLDOUT, training_table
 from lendgauge.operators.flags import OUTCOME_SQL
 
 RATE_THRESHOLD = 0.15
@@ -57,7 +50,7 @@ def score_unseen(
     if not all(all(prepared[fold].label_counts) for fold in left_out):
         return {}, examples.selectExpr("'' AS model_name", *columns, "0D AS probability").limit(0)
     fits = {
-        (name, fold): partial(fit_model, name, examples.where(trains_without(fold)), prepared[fold])
+        (name, fold): partial(LEARNERS[name], examples.where(trains_without(fold)), prepared[fold])
         for name in names
         for fold in left_out
     }
@@ -73,8 +66,8 @@ def score_unseen(
 
 def benchmark_models(loans: DataFrame, features: Features = STANDARD_FEATURES) -> Benchmark:
     """Train both models, measure them on the holdout, and cross-validate them on the rest."""
-    examples = materialize(assign_folds(features.examples(loans)))
-    models, scored = score_unseen(examples, (HOLDOUT, *_ALL_FOLDS), MODEL_NAMES, features)
+    examples = training_table(features.examples(loans))
+    models, scored = score_unseen(examples, (HOLDOUT, *_ALL_FOLDS), list(LEARNERS), features)
     on_holdout, in_folds = f"FILTER (WHERE fold = {HOLDOUT})", f"FILTER (WHERE fold != {HOLDOUT})"
     figures = (
         "sum(loans) AS total_rows",
@@ -97,7 +90,7 @@ def cross_validated_scores(
 
     There are no rows unless each fold can have both labels.
     """
-    examples = materialize(assign_folds(features.examples(loans), with_holdout=False))
+    examples = training_table(features.examples(loans), with_holdout=False)
     if examples.select("fold", "label").distinct().count() < 2 * FOLDS:
         return examples.selectExpr("id", "label", "fold", "0D AS probability").limit(0)
     _, scored = score_unseen(examples, _ALL_FOLDS, [name], features)
@@ -116,7 +109,7 @@ def fold_areas(scores: DataFrame) -> DataFrame:
 
 def holdout_calibration(loans: DataFrame, features: Features = STANDARD_FEATURES) -> DataFrame:
     """The logistic model's calibration in ten score bands of the holdout."""
-    examples = materialize(assign_folds(features.examples(loans)))
+    examples = training_table(features.examples(loans))
     _, scored = score_unseen(examples, [HOLDOUT], [LOGISTIC], features)
     return calibration(scored)
 

@@ -5,81 +5,75 @@ from dataclasses import dataclass
 from statistics import fmean
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.classification import GBTClassifier, LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendgauge.functions.text import text_sql
 from lendgauge.ml.features import STANDARD_FEATURES, Features, Preparation, fit_preparation
 from lendgauge.ml.split import SEED
 
 LOGISTIC = "logistic_regression"
 BOOSTED = "gradient_boosting"
-MODEL_NAMES = (LOGISTIC, BOOSTED)
 
-LOGISTIC_SETTINGS = {"maxIter": 1000, "tol": 1e-8}
+LOGISTIC_SETTINGS = {"maxIter": 1000, "tol": 1e-6}
 # Every tree level is a pass over the data, so there are few shallow trees with a long step.
-BOOSTING_SETTINGS = {"maxIter": 20, "maxDepth": 3, "stepSize": 0.15, "minInstancesPerNode": 20}
+BOOSTING_SETTINGS = {"maxIter": 10, "maxDepth": 3, "stepSize": 0.3, "minInstancesPerNode": 20}
+
+COEFFICIENT_SCHEMA = "feature string, category string, coefficient double"
+IMPORTANCE_SCHEMA = "feature string, importance double"
+
+_INTERCEPT = ("intercept", "")
 
 
 @dataclass(frozen=True)
 class DefaultModel:
-    """A fitted model. ``pipeline`` includes the preparation and can be saved and loaded as is."""
+    """A fitted model, explained by its ``coefficients`` or by its ``importances``.
+
+    ``pipeline`` includes the preparation and has only stock stages, so any Spark can load it.
+    """
 
-    preparation: Preparation
     pipeline: PipelineModel
+    coefficients: list[dict] | None = None
+    importances: list[dict] | None = None
 
-    def coefficients(self) -> list[dict]:
-        """The logistic model's coefficients by feature and category, and its intercept.
-
-        A feature's indicators add up to one, so a shift common to its coefficients can move into
-        the intercept without changing a prediction on the training rows. The penalty is least
-        when they sum to zero, a flat direction along which the optimiser stops short.
-        """
-        classifier, slots = self.pipeline.stages[-1], self.preparation.slots()
-        weights = dict(zip(slots, classifier.coefficients.toArray().tolist(), strict=True))
-        shifts = {
-            name: fmean(weights[name, value] for value in values)
-            for name, values in self.preparation.categories.items()
-        }
-        centred = {slot: weight - shifts.get(slot[0], 0) for slot, weight in weights.items()}
-        centred["intercept", ""] = classifier.intercept + sum(shifts.values())
-        return [
-            {"feature": feature, "category": category, "coefficient": coefficient}
-            for (feature, category), coefficient in centred.items()
-        ]
-
-    def importances(self) -> list[dict]:
-        """The boosted model's share of impurity reduction per feature, over all its categories."""
-        shares = self.pipeline.stages[-1].featureImportances.toArray().tolist()
-        by_feature: dict[str, float] = defaultdict(float)
-        for (feature, _), share in zip(self.preparation.slots(), shares, strict=True):
-            by_feature[feature] += share
-        return [{"feature": name, "importance": share} for name, share in by_feature.items()]
 
+def fit_logistic(examples: DataFrame, preparation: Preparation) -> DefaultModel:
+    """Logistic regression with an L2 penalty of strength C = 1.
 
-COEFFICIENT_SCHEMA = "feature string, category string, coefficient double"
-IMPORTANCE_SCHEMA = "feature string, importance double"
+    The fitted model is one SQL expression, so scoring builds no vectors.
+    """
+    # Spark averages the loss over the rows, so the penalty has to be divided by their number too.
+    penalty = 1 / sum(preparation.label_counts)
+    learner = LogisticRegression(
+        weightCol="weight", regParam=penalty, standardization=False, **LOGISTIC_SETTINGS
+    )
+    encoder = preparation.encoder(examples.sparkSession)
+    weights = _centred_weights(learner.fit(_encoded(examples, preparation, encoder)), preparation)
+    probability = f"1 / (1 + exp(-({_log_odds_sql(weights, preparation)})))"
+    scorer = SQLTransformer(statement=f"SELECT *, {probability} AS probability FROM __THIS__")
+    coefficients = [
+        {"feature": feature, "category": category, "coefficient": weight}
+        for (feature, category), weight in weights.items()
+    ]
+    return DefaultModel(PipelineModel([scorer]), coefficients=coefficients)
+
+
+def fit_boosted(examples: DataFrame, preparation: Preparation) -> DefaultModel:
+    """Gradient-boosted trees. A feature's importance is summed over its indicators."""
+    learner = GBTClassifier(weightCol="weight", seed=SEED, **BOOSTING_SETTINGS)
+    encoder = preparation.encoder(examples.sparkSession)
+    trees = learner.fit(_encoded(examples, preparation, encoder))
+    shares: dict[str, float] = defaultdict(float)
+    for (name, _), share in zip(preparation.slots(), trees.featureImportances.toArray(), strict=True):
+        shares[name] += float(share)
+    importances = [{"feature": name, "importance": share} for name, share in shares.items()]
+    return DefaultModel(PipelineModel([*encoder.stages, trees]), importances=importances)
 
 
-def fit_model(name: str, examples: DataFrame, preparation: Preparation) -> DefaultModel:
-    """Train the model ``name`` on the examples from which ``preparation`` was learned."""
-    if name == LOGISTIC:
-        # Spark averages the loss. Dividing the penalty by the row count gives the usual C = 1.
-        penalty = 1 / sum(preparation.label_counts)
-        learner = LogisticRegression(regParam=penalty, standardization=False, **LOGISTIC_SETTINGS)
-    elif name == BOOSTED:
-        learner = GBTClassifier(seed=SEED, **BOOSTING_SETTINGS)
-    else:
-        raise ValueError(f"unknown model {name!r}; choose from {', '.join(MODEL_NAMES)}")
-    encoder = preparation.encoder(examples.sparkSession)
-    encoded = encoder.transform(examples).select(
-        "features",
-        F.col("label").cast("double").alias("label", metadata={"ml_attr": {"type": "binary"}}),
-        preparation.balancing_weight().alias("weight"),
-    )
-    classifier = learner.setWeightCol("weight").fit(encoded)
-    return DefaultModel(preparation, PipelineModel([*encoder.stages, classifier]))
+LEARNERS = {LOGISTIC: fit_logistic, BOOSTED: fit_boosted}
 
 
 def fit_on_book(
@@ -88,10 +82,48 @@ def fit_on_book(
     """Train on every loan; there is no model unless both outcomes occur."""
     examples = features.examples(loans)
     preparation = fit_preparation(examples, features)
-    return fit_model(name, examples, preparation) if all(preparation.label_counts) else None
+    return LEARNERS[name](examples, preparation) if all(preparation.label_counts) else None
 
 
 def with_probability(pipeline: PipelineModel, rows: DataFrame) -> DataFrame:
     """Add the default ``probability`` to rows with cleaned features."""
-    probability = vector_to_array(F.col("probability"))[1]
-    return pipeline.transform(rows).select(*rows.columns, probability.alias("probability"))
+    scored, probability = pipeline.transform(rows), F.col("probability")
+    if dict(scored.dtypes)["probability"] == "vector":
+        probability = vector_to_array(probability)[1]
+    return scored.select(*rows.columns, probability.alias("probability"))
+
+
+def _encoded(examples: DataFrame, preparation: Preparation, encoder: PipelineModel) -> DataFrame:
+    # Declaring the label binary saves the learner a pass to count the classes.
+    label = F.col("label").cast("double").alias("label", metadata={"ml_attr": {"type": "binary"}})
+    weight = preparation.balancing_weight().alias("weight")
+    return encoder.transform(examples).select("features", label, weight)
+
+
+def _centred_weights(
+    model: LogisticRegressionModel, preparation: Preparation
+) -> dict[tuple[str, str], float]:
+    """The coefficients by feature and category, those of each text feature summing to zero.
+
+    A feature's indicators add up to one, so a shift common to its coefficients can move into the
+    intercept without changing the loss. The penalty is least when no such shift is left. That
+    direction is so flat that the optimiser would need several times as many passes to get there,
+    yet it decides the score of an unseen category.
+    """
+    weights = dict(zip(preparation.slots(), model.coefficients.toArray().tolist(), strict=True))
+    shifts = {
+        name: fmean(weights[name, value] for value in values)
+        for name, values in preparation.categories.items()
+    }
+    centred = {(name, value): w - shifts.get(name, 0) for (name, value), w in weights.items()}
+    return centred | {_INTERCEPT: model.intercept + sum(shifts.values())}
+
+
+def _log_odds_sql(weights: dict[tuple[str, str], float], preparation: Preparation) -> str:
+    filled = preparation.filled_sql()
+    terms = [f"{weights[_INTERCEPT]!r}D"]
+    terms += [f"{weights[name, '']!r}D * {filled[f'{name}_z']}" for name in preparation.scales]
+    for name, values in preparation.categories.items():
+        by_value = ", ".join(f"{text_sql(value)}, {weights[name, value]!r}D" for value in values)
+        terms.append(f"coalesce(try_element_at(map({by_value}), {filled[name]}), 0D)")
+    return " + ".join(terms)

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from lendgauge.distributed.staging import materialize, run_together
 from lendgauge.ml.evaluation import Benchmark, benchmark_models
-from lendgauge.ml.models import LOGISTIC
 from lendgauge.operators import (
     audit,
     cohorts,
@@ -124,14 +123,13 @@ def stratified_loan_sample(
 
 
 def _model_document(benchmark: Benchmark) -> list[dict]:
-    def entry(evaluation: dict) -> dict:
-        name = evaluation["model_name"]
-        model = benchmark.models[name]
-        return {
+    evaluations = {record["model_name"]: record for record in documents.records(benchmark.metrics)}
+    return [
+        {
             "model_name": name,
-            "evaluation": evaluation,
-            "coefficients": model.coefficients() if name == LOGISTIC else None,
-            "importances": None if name == LOGISTIC else model.importances(),
+            "evaluation": evaluations[name],
+            "coefficients": model.coefficients,
+            "importances": model.importances,
         }
-
-    return [entry(evaluation) for evaluation in documents.records(benchmark.metrics)]
+        for name, model in benchmark.models.items()
+    ]

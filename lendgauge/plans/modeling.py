@@ -30,7 +30,7 @@ def stratified_split(spark: SparkSession, data: Data, seed: int = split.SEED) ->
 def logistic_coefficients(spark: SparkSession, data: Data) -> DataFrame:
     """The coefficients of the logistic model fitted on the whole book."""
     model = models.fit_on_book(read_loans(spark, data))
-    return constant_table(spark, model.coefficients() if model else [], models.COEFFICIENT_SCHEMA)
+    return constant_table(spark, model.coefficients if model else [], models.COEFFICIENT_SCHEMA)
 
 
 def train_default_models(spark: SparkSession, data: Data, out: Destination = None) -> DataFrame:
@@ -42,9 +42,9 @@ def train_default_models(spark: SparkSession, data: Data, out: Destination = Non
     output = Output.of(spark, out)
     benchmark = evaluation.benchmark_models(read_loans(spark, data))
     if benchmark.models:
-        logistic, boosted = (benchmark.models[name] for name in models.MODEL_NAMES)
-        coefficients = constant_table(spark, logistic.coefficients(), models.COEFFICIENT_SCHEMA)
-        importances = constant_table(spark, boosted.importances(), models.IMPORTANCE_SCHEMA)
+        logistic, boosted = benchmark.models[models.LOGISTIC], benchmark.models[models.BOOSTED]
+        coefficients = constant_table(spark, logistic.coefficients, models.COEFFICIENT_SCHEMA)
+        importances = constant_table(spark, boosted.importances, models.IMPORTANCE_SCHEMA)
         deliveries = [
             lambda: output.model(models.LOGISTIC, logistic.pipeline),
             lambda: output.model(models.BOOSTED, boosted.pipeline),
