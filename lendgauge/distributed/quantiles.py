@@ -18,7 +18,7 @@ from lendgauge.distributed.staging import fits_broadcast, materialize, size_in_b
 from lendgauge.functions.numbers import or_zero
 from lendgauge.functions.reshape import constant_rows
 
-ZONES_PER_DOUBLING = 16
+ZONES_PER_LOG_UNIT = 24
 CELLS_PER_SPLIT = 4096
 MAX_LISTED_VALUES = 250_000
 
@@ -52,9 +52,9 @@ def exact_quantiles(
 
 
 def _zone(value: Column) -> Column:
-    """A cell on a logarithmic scale; all doubles fit in some 70,000 of them."""
-    above_smallest_double = F.log2(F.abs(value)) + 1100
-    return or_zero(F.signum(value) * F.rint(above_smallest_double * ZONES_PER_DOUBLING))
+    """A cell some 4% wide on a logarithmic scale; all doubles fit in about 70,000 of them."""
+    above_smallest_double = F.ln(F.abs(value)) + 750
+    return or_zero(F.signum(value) * F.rint(above_smallest_double * ZONES_PER_LOG_UNIT))
 
 
 def _histogram(values: DataFrame, keys: Sequence[str], cell: Column) -> DataFrame:

@@ -9,26 +9,20 @@ from lendgauge.functions.text import text_sql
 # Possessive repeats keep matching linear and off the stack, however long a field is.
 _QUOTED_BODY = '(?:[^"]++|"")*+'
 _FIELD = text_sql(f',("{_QUOTED_BODY}"?[^,]*+|[^,]*+)')
-_ENCLOSING_QUOTES = text_sql(f'^"({_QUOTED_BODY})"?')
+_BODY_AND_REST = text_sql(f'(?s)"({_QUOTED_BODY})"?(.*)')
 _PLAIN_INTEGER = text_sql(r"^-?[0-9]++\z")
 _PLAIN_DECIMAL = text_sql(r"^-?[0-9]++(?:\.[0-9]++)?\z")
 
 
 def split_fields_sql(line: str) -> str:
-    """The fields of a line, still quoted. An unclosed quote runs to the end of the line."""
-    return (
-        f"""if(contains({line}, '"'), regexp_extract_all(concat(',', {line}), {_FIELD}, 1),"""
-        f" split({line}, ',', -1))"
-    )
-
-
-def field_text_sql(field: str) -> str:
-    """The text of a field without its quoting; null if it is empty."""
-    unquoted = f"""replace(regexp_replace({field}, {_ENCLOSING_QUOTES}, '$1'), '""', '"')"""
-    return (
-        f"""CASE WHEN {field} IN ('', '"', '""') THEN NULL"""
-        f""" WHEN startswith({field}, '"') THEN {unquoted} ELSE {field} END"""
+    """The unquoted fields of a line. An unclosed quote runs to the end of the line."""
+    body, rest = (f"regexp_extract(field, {_BODY_AND_REST}, {group})" for group in (1, 2))
+    unquoted = f"""concat(replace({body}, '""', '"'), {rest})"""
+    with_quotes = (
+        f"transform(regexp_extract_all(concat(',', {line}), {_FIELD}, 1),"
+        f""" field -> if(startswith(field, '"'), {unquoted}, field))"""
     )
+    return f"""if(contains({line}, '"'), {with_quotes}, split({line}, ',', -1))"""
 
 
 def plain_number_sql(text: str, number_type: str) -> str:

@@ -61,6 +61,7 @@ VALIDATION_SEVERITIES = {
 PAYMENT_GAP_SQL = "datediff(last_payment_date, issue_date)"
 _IS_PAID_OFF = f"loan_status = '{FULLY_PAID}'"
 _IS_PAID_OFF_EARLY = f"{_IS_PAID_OFF} AND {PAYMENT_GAP_SQL} < 365"
+_PROBED_ROWS = 200
 
 
 @dataclass(frozen=True)
@@ -168,7 +169,7 @@ def _run_suite(
     book = clean_book(
         with_sql_columns(raw, {name: f"CAST(NULL AS {LOAN_TYPES[name]})" for name in missing})
     )
-    catalogue = _checks(rules, missing)
+    catalogue = _checks(rules, missing, _possibly_constant(book))
     checks = {name: catalogue[name] for name in severities}
     rows = ", ".join(
         f"'{name}', '{severities[name]}', double({check.observed}), string({check.detail}),"
@@ -195,7 +196,20 @@ def _run_suite(
     )
 
 
-def _checks(rules: Sequence[ColumnRule], missing: Sequence[str]) -> dict[str, Check]:
+def _possibly_constant(book: DataFrame) -> list[str]:
+    """The columns that have to be tested on every row.
+
+    Two different values among the first rows already prove that a column varies, which spares
+    reading and cleaning the ten columns that no other check needs.
+    """
+    first_rows = book.selectExpr(*(f"string({name})" for name in LOAN_COLUMNS)).head(_PROBED_ROWS)
+    values = ({row[index] for row in first_rows} - {None} for index in range(len(LOAN_COLUMNS)))
+    return [name for name, seen in zip(LOAN_COLUMNS, values, strict=True) if len(seen) < 2]
+
+
+def _checks(
+    rules: Sequence[ColumnRule], missing: Sequence[str], possibly_constant: Sequence[str]
+) -> dict[str, Check]:
     def outside_domain(*columns: str) -> Check:
         tests = {name: rule_for(rules, name).outside_domain_sql(name) for name in columns}
         return _bad_cells(tests, "are outside their domain", with_examples=True)
@@ -204,7 +218,7 @@ def _checks(rules: Sequence[ColumnRule], missing: Sequence[str]) -> dict[str, Ch
         f"coalesce(sum({name}) FILTER (WHERE {IS_CHARGED_OFF_SQL}), 0)"
         for name in ("loan_amount", "total_payment")
     )
-    is_constant = {name: f"min({name}) <=> max({name})" for name in LOAN_COLUMNS}
+    is_constant = {name: f"min({name}) <=> max({name})" for name in possibly_constant}
     issue_range = "concat(min(issue_date), ' to ', max(issue_date))"
     return {
         "schema_columns_present": Check(
@@ -240,7 +254,7 @@ def _checks(rules: Sequence[ColumnRule], missing: Sequence[str]) -> dict[str, Ch
             passes=f"observed < {MAX_EARLY_PAYOFF_PCT}",
         ),
         "constant_columns_profiling": Check(
-            " + ".join(f"int({test})" for test in is_constant.values()),
+            " + ".join(["0", *(f"int({test})" for test in is_constant.values())]),
             "Columns without two different values: {detail}.",
             _joined([f"if({test}, '{name}', NULL)" for name, test in is_constant.items()]),
         ),
@@ -275,4 +289,4 @@ def _bad_cells(tests: Mapping[str, str], complaint: str, with_examples: bool = F
 
 
 def _joined(parts: Sequence[str]) -> str:
-    return f"concat_ws(', ', {', '.join(parts)})"
+    return f"concat_ws(', ', {', '.join(parts) or 'NULL'})"

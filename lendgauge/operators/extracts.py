@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendgauge.distributed.joins import Lookup
-from lendgauge.functions.csv_fields import field_text_sql, plain_number_sql, split_fields_sql
+from lendgauge.functions.csv_fields import plain_number_sql, split_fields_sql
 from lendgauge.functions.numbers import total
 from lendgauge.functions.reshape import computed_once
 from lendgauge.functions.text import cleaned_sql, list_sql
@@ -32,7 +32,7 @@ def file_layouts(lines: DataFrame) -> DataFrame:
     header = split_fields_sql(f"ltrim('{_BYTE_ORDER_MARK}', line_text)")
     return (
         lines.where("line_no = 1 AND line_text != ''")
-        .selectExpr("file_id", f"transform({header}, field -> {field_text_sql('field')}) AS names")
+        .selectExpr("file_id", f"{header} AS names")
         .selectExpr(
             "file_id",
             "size(names) AS column_count",
@@ -101,7 +101,7 @@ def superseding(delivered: DataFrame, stored: DataFrame) -> DataFrame:
 def file_fingerprints(lines: DataFrame, notes: DataFrame) -> DataFrame:
     """Each file's size and money totals, and whether they match what its sender declared."""
     rows = _with_fields(Lookup(file_layouts(lines), "file_id").attach_to(lines, "left"))
-    is_whole = F.expr(f"{_IS_DATA} AND size(fields) = column_count")
+    is_whole = F.expr(f"{_IS_DATA} AND field_count = column_count")
     measured = rows.groupBy("file_id").agg(
         F.coalesce(F.max("column_count"), F.lit(0)).alias("column_count"),
         F.expr(f"count_if({_IS_DATA}) AS row_count"),
@@ -124,11 +124,14 @@ def file_fingerprints(lines: DataFrame, notes: DataFrame) -> DataFrame:
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
-    """Add ``fields`` and, by ``positions``, the unquoted text of each loan column."""
-    picked = (f"get(fields, positions[{i}] - 1) AS {name}" for i, name in enumerate(LOAN_COLUMNS))
+    """Add ``field_count`` and, by ``positions``, the text of each loan column; null if empty."""
+    picked = (f"get(fields, positions[{index}] - 1)" for index in range(len(LOAN_COLUMNS)))
+    texts = (
+        f"if(octet_length({field}) > 0, {field}, NULL) AS {name}"
+        for field, name in zip(picked, LOAN_COLUMNS, strict=True)
+    )
     split = lines.selectExpr("*", f"{split_fields_sql('line_text')} AS fields")
-    texts = (f"{field_text_sql(name)} AS {name}" for name in LOAN_COLUMNS)
-    return split.selectExpr("*", *picked).selectExpr(*split.columns, *texts)
+    return split.selectExpr(*lines.columns, "size(fields) AS field_count", *texts)
 
 
 def _typed(lines: DataFrame) -> DataFrame:
@@ -148,11 +151,11 @@ def _judged(lines: DataFrame) -> DataFrame:
     texts = _with_fields(lines).selectExpr("*", f"{nulls} AS _empty", "id IS NULL AS _lacks_id")
     verdict = (
         F.when(F.expr("coalesce(array_contains(positions, 0), true)"), "missing_columns")
-        .when(F.expr("size(fields) != column_count"), "field_count")
+        .when(F.expr("field_count != column_count"), "field_count")
         .when(F.col("_lacks_id"), "no_id")
         .when(F.expr(f"{nulls} > _empty"), "bad_number")
         .otherwise(LOADED)
     )
     return computed_once(_typed(texts), verdict=verdict).drop(
-        "fields", "positions", "column_count", "_empty", "_lacks_id"
+        "field_count", "positions", "column_count", "_empty", "_lacks_id"
     )

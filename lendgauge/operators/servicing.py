@@ -21,6 +21,14 @@ from lendgauge.schema import LOAN_COLUMNS, UPDATE_TYPES
 SERVICED_FIELDS = ("loan_status", "grade", "total_payment")
 MAX_MONTHS_ON_BOOK = 60
 
+# When a loan was last changed, and for each field the update that set it.
+_SETTING = "struct<effective_at timestamp_ntz, update_id bigint, value {}>"
+_STAMP_TYPES = {
+    "last_effective_at": "timestamp_ntz",
+    **{f"{field}_update": _SETTING.format(UPDATE_TYPES[field]) for field in SERVICED_FIELDS},
+}
+CHANGE_TYPES = {"id": "bigint", "updates_applied": "bigint", **_STAMP_TYPES}
+
 
 def latest(field: str) -> Column:
     """Aggregate: when ``field`` was last set, and to what ``value``; null if it never was."""
@@ -46,43 +54,35 @@ def latest_loan_state(updates: DataFrame) -> DataFrame:
 
 
 def unserviced(book: DataFrame) -> DataFrame:
-    """The book with the empty bookkeeping columns that :func:`apply_updates` maintains."""
-    settings = (
-        f"CAST(NULL AS STRUCT<effective_at TIMESTAMP_NTZ, update_id BIGINT,"
-        f" value {UPDATE_TYPES[field]}>) AS {field}_update"
-        for field in SERVICED_FIELDS
-    )
-    return book.selectExpr(
-        *LOAN_COLUMNS,
-        "loan_quality",
-        "0L AS updates_applied",
-        "CAST(NULL AS TIMESTAMP_NTZ) AS last_effective_at",
-        *settings,
+    """The book with the empty bookkeeping columns that :func:`apply_changes` maintains."""
+    empty = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in _STAMP_TYPES.items())
+    return book.selectExpr(*LOAN_COLUMNS, "loan_quality", "0L AS updates_applied", *empty)
+
+
+def loan_changes(updates: DataFrame) -> DataFrame:
+    """Updates that are free of repeats, reduced to one row of ``CHANGE_TYPES`` per loan."""
+    return updates.groupBy(F.col("loan_id").alias("id")).agg(
+        F.count("*").alias("updates_applied"),
+        F.max("effective_at").alias("last_effective_at"),
+        *(latest(field).alias(f"{field}_update") for field in SERVICED_FIELDS),
     )
 
 
-def apply_updates(serviced: DataFrame, updates: DataFrame) -> DataFrame:
-    """The rows of a serviced book that ``updates`` touch, as they are afterwards.
+def apply_changes(serviced: DataFrame, changes: DataFrame) -> DataFrame:
+    """A serviced book after any number of batches of :func:`loan_changes`.
 
     Each field remembers the update that set it, so a late one cannot undo a newer one.
-    ``updates`` must be free of repeats, or ``updates_applied`` will count them.
     """
-    changes = updates.groupBy(F.col("loan_id").alias("id")).agg(
-        F.count("*").alias("_updates"),
-        F.max("effective_at").alias("_effective_at"),
-        *(latest(field).alias(f"_{field}") for field in SERVICED_FIELDS),
+    per_loan = changes.groupBy("id").agg(
+        F.sum("updates_applied").alias("_updates"),
+        *(F.max(name).alias(f"_{name}") for name in _STAMP_TYPES),
     )
-    winners = {field: F.greatest(f"{field}_update", f"_{field}") for field in SERVICED_FIELDS}
-    merged = {
-        **{f"{field}_update": winner for field, winner in winners.items()},
-        **{field: F.coalesce(winner["value"], field) for field, winner in winners.items()},
-        "updates_applied": F.col("updates_applied") + F.col("_updates"),
-        "last_effective_at": F.greatest("last_effective_at", "_effective_at"),
-    }
     return (
-        Lookup(changes, "id")
-        .attach_to(serviced)
-        .withColumns(merged)
+        Lookup(per_loan, "id")
+        .attach_to(serviced, "left")
+        .withColumns({name: F.greatest(name, f"_{name}") for name in _STAMP_TYPES})
+        .withColumns({name: F.coalesce(f"{name}_update.value", name) for name in SERVICED_FIELDS})
+        .withColumn("updates_applied", F.col("updates_applied") + or_zero("_updates"))
         .withColumn("loan_quality", F.expr(LOAN_QUALITY_SQL))
         .select(*serviced.columns)
     )

@@ -3,38 +3,60 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lendgauge.distributed.joins import Lookup
+from lendgauge.distributed.staging import materialize, run_together
 from lendgauge.operators import history, servicing
 from lendgauge.plans.batches import DEFAULT_BATCHES, arrival_batches
 from lendgauge.plans.inputs import load_book, load_updates
 from lendgauge.schema import UPDATE_TYPES, ddl
-from lendgauge.sources.incremental import BatchLog, KeyedTable, schema_of
+from lendgauge.sources.incremental import BatchLog, KeyedTable, LayeredTable, schema_of
 from lendgauge.sources.output import Destination, Output
 from lendgauge.sources.tables import Data
 
 
 def merge_loan_updates(
-    spark: SparkSession, data: Data, out: Destination = None, batches: int = DEFAULT_BATCHES
+    spark: SparkSession,
+    data: Data,
+    out: Destination = None,
+    batches: int = DEFAULT_BATCHES,
+    compact: bool = True,
 ) -> DataFrame:
     """Merge the feed into ``serviced_book``, a copy of the book made by the first run.
 
     New updates are first entered in ``update_journal``, batch by batch. The book and
     ``orphan_updates`` then catch up on the journal's batches, so a run can stop anywhere and the
-    next one neither loses nor repeats an update.
+    next one neither loses nor repeats an update. A batch costs only its own size. The book is
+    rewritten once at the end, which frequent small runs can skip with ``compact=False``.
     """
     output = Output.of(spark, out)
     initial = servicing.unserviced(load_book(spark, data))
-    book = KeyedTable(spark, output.claim("serviced_book"), schema_of(initial), "id", unique=False)
+    book = LayeredTable(
+        spark,
+        output.claim("serviced_book"),
+        schema_of(initial),
+        ddl(servicing.CHANGE_TYPES),
+        servicing.apply_changes,
+    )
     journal = BatchLog(spark, output.claim("update_journal"), ddl(UPDATE_TYPES))
     orphans = BatchLog(spark, output.claim("orphan_updates"), ddl(UPDATE_TYPES))
 
-    book.upsert(0, initial)
-    for updates in arrival_batches(load_updates(spark, data), batches):
-        journal.append_unseen(max(journal.last_batch, 0) + 1, updates, "update_id")
-    if unchecked := journal.batches_after(orphans.last_batch):
-        unknown = servicing.orphan_updates(book.read(), journal.read(unchecked))
-        orphans.append(journal.last_batch, unknown)
-    for batch in journal.batches_after(book.last_batch):
-        book.upsert(batch, servicing.apply_updates(book.read(), journal.read([batch])))
+    def enter_new_updates() -> None:
+        new = materialize(journal.unseen(load_updates(spark, data), "update_id"))
+        for updates in arrival_batches(new, batches):
+            journal.append(max(journal.last_batch, 0) + 1, updates)
+
+    def set_orphans_aside() -> None:
+        if unchecked := journal.batches_after(orphans.last_batch):
+            unknown = servicing.orphan_updates(book.last_copy(), journal.read(unchecked))
+            orphans.append(journal.last_batch, unknown)
+
+    def merge_into_book() -> None:
+        for batch in journal.batches_after(book.last_batch):
+            book.merge(batch, servicing.loan_changes(journal.read([batch])))
+
+    run_together(spark, [lambda: book.create(0, initial), enter_new_updates])
+    run_together(spark, [set_orphans_aside, merge_into_book])
+    if compact:
+        book.compact()
     return book.read().select(
         "id", *servicing.SERVICED_FIELDS, "loan_quality", "updates_applied", "last_effective_at"
     )
@@ -51,7 +73,7 @@ def loan_status_history(spark: SparkSession, data: Data, out: Destination = None
     journal = BatchLog(spark, output.claim("history_updates"), ddl(UPDATE_TYPES))
 
     postings = load_updates(spark, data).where("loan_status IS NOT NULL")
-    journal.append_unseen(journal.last_batch + 1, postings, "update_id")
+    journal.append(journal.last_batch + 1, journal.unseen(postings, "update_id"))
     affected = journal.read()
     if table.last_batch >= 0:
         new = journal.read(journal.batches_after(table.last_batch))

@@ -9,11 +9,21 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every column expression triples planning time.
+    # Recording the Python call site of every column expression slows planning down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
+def keep_code_compilable(spark: SparkSession) -> None:
+    """Limit generated methods to the size that the JVM compiles, unless the session sets a limit.
+
+    Cleaning all 24 columns in one fused method exceeds that size, and the method would then be
+    interpreted, about seven times slower. Under the limit Spark splits such a stage instead.
+    """
+    if spark.conf.get("spark.sql.codegen.hugeMethodLimit", None) is None:
+        spark.conf.set("spark.sql.codegen.hugeMethodLimit", "8000")
+
+
 def get_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
@@ -22,4 +32,6 @@ def get_session(
     Results do not depend on these settings, so any other session works as well.
     """
     builder = SparkSession.builder.appName("lendgauge").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    keep_code_compilable(spark)
+    return spark

@@ -8,21 +8,24 @@ from lendgauge.schema import LOAN_COLUMNS, LOAN_TYPES, NUMBER_COLUMNS, require_c
 from lendgauge.sources import files
 
 # RFC 4180 with a header line. Padding is data and is left for the cleaning step.
-CSV_OPTIONS = {
+WRITE_OPTIONS = {
     "header": "true",
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# An empty field is null. Giving null a spelling of its own keeps a quoted "" as empty text.
+READ_OPTIONS = {**WRITE_OPTIONS, "nullValue": "\0"}
 
 
-def read_loans_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_loans_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """A raw book from CSV files that share one header; unreadable numbers become null.
 
-    Columns are matched by name and extra ones are kept. Deliveries that cannot be trusted this
-    far go through :func:`read_lines` and the extract loaders.
+    Columns are matched by name and extra ones are kept. ``multi_line`` allows line breaks inside
+    fields, but then a file cannot be split among tasks. Deliveries that cannot be trusted this far
+    go through :func:`read_lines` and the extract loaders.
     """
-    reader = spark.read.options(**CSV_OPTIONS, enforceSchema="false")
+    reader = spark.read.options(**READ_OPTIONS, enforceSchema=False, multiLine=multi_line)
     text = reader.csv(files.require(spark, path))
     require_columns(text, LOAN_COLUMNS)
     return text.withColumns(

@@ -7,7 +7,7 @@ skipped. A table expects one writer at a time.
 
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,20 +51,18 @@ class BatchLog:
             writer.parquet(folder)
             self.folders[batch] = folder
 
-    def append_unseen(self, batch: int, rows: DataFrame, key: str) -> None:
-        """Store one row for each value of the integer ``key`` that no earlier batch holds.
+    def unseen(self, rows: DataFrame, key: str) -> DataFrame:
+        """One of ``rows`` for each value of the integer ``key`` that no stored batch holds.
 
         The table is its own record of what was seen, so a repeat is caught however late it comes.
         Keys rise over time, which lets Parquet statistics skip most of the older batches.
         """
-        if batch in self.folders:
-            return
-        unseen = rows.dropDuplicates([key])
-        if self.folders:
-            lowest, highest = rows.agg(F.min(key), F.max(key)).first()
-            seen = self.read().select(key).where(F.col(key).between(lowest, highest))
-            unseen = unseen.join(seen, key, "anti")
-        self.append(batch, unseen)
+        distinct = rows.dropDuplicates([key])
+        if not self.folders:
+            return distinct
+        lowest, highest = rows.agg(F.min(key), F.max(key)).first()
+        seen = self.read().select(key).where(F.col(key).between(lowest, highest))
+        return distinct.join(seen, key, "anti")
 
     def read(self, batches: Iterable[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default of all."""
@@ -81,53 +79,63 @@ class BatchLog:
 
 
 class SnapshotTable(BatchLog):
-    """A small table of which every batch stores the complete new content."""
+    """A table of which every batch stores the complete new content."""
 
     def current(self) -> DataFrame:
         """The content after the last batch."""
         return self.read([self.last_batch] if self.folders else [])
 
+    def obsolete_folders(self) -> list[str]:
+        """Folders that the last batch supersedes; a retention job may remove them."""
+        return [folder for batch, folder in self.folders.items() if batch < self.last_batch]
+
 
-class KeyedTable:
-    """A large table in which a batch replaces the rows of the keys that it holds.
+class LayeredTable:
+    """A large table kept as a full copy and the batches of changes made since.
 
-    A batch writes only those rows, and reading overlays them on the last full copy. Every
+    A batch writes only its changes, and reading lays them over the copy with ``overlay``. Every
     ``COMPACT_AFTER_BATCHES`` batches a new full copy is written, which keeps reads cheap.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: str, unique: bool = True):
-        """``unique=False`` allows any number of rows per key and guards against hot ones."""
-        self.key, self.unique = key, unique
-        self._copies = BatchLog(spark, files.child(path, "full"), schema)
-        self._changes = BatchLog(spark, files.child(path, "changes"), schema)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        change_schema: str,
+        overlay: Callable[[DataFrame, DataFrame], DataFrame],
+    ):
+        """``overlay`` gets the copy and all later changes, these with their ``batch`` number."""
+        self._copies = SnapshotTable(spark, files.child(path, "full"), schema)
+        self._changes = BatchLog(spark, files.child(path, "changes"), change_schema)
+        self._overlay = overlay
 
     @property
     def last_batch(self) -> int:
         """The number of the last batch applied, or -1."""
         return max(self._copies.last_batch, self._changes.last_batch)
 
-    def upsert(self, batch: int, rows: DataFrame) -> None:
-        """Insert or replace by key, unless this batch was applied already."""
-        if batch <= self.last_batch:
-            return
-        (self._changes if self._copies.folders else self._copies).append(batch, rows)
-        if len(self._changes.batches_after(self._copies.last_batch)) >= COMPACT_AFTER_BATCHES:
-            self.compact()
+    def create(self, batch: int, rows: DataFrame) -> None:
+        """Store the first full copy, unless the table exists already."""
+        if self.last_batch < 0:
+            self._copies.append(batch, rows)
+
+    def merge(self, batch: int, changes: DataFrame) -> None:
+        """Apply a batch of changes, unless it was applied already."""
+        if batch > self.last_batch:
+            self._changes.append(batch, changes)
+            if len(self._changes.batches_after(self._copies.last_batch)) >= COMPACT_AFTER_BATCHES:
+                self.compact()
+
+    def last_copy(self) -> DataFrame:
+        """The last full copy: enough for any column that changes never touch."""
+        return self._copies.current()
 
     def read(self) -> DataFrame:
         """The current content."""
-        base = self._copies.read_numbered([self._copies.last_batch] if self._copies.folders else [])
-        later = self._changes.batches_after(self._copies.last_batch)
-        if not later:
-            return base.drop("batch")
-        changes = self._changes.read_numbered(later)
-        newest = changes.groupBy(self.key).agg(F.max("batch").alias("_newest"))
-        rows = base.unionByName(changes)
-        if self.unique:
-            rows = rows.join(newest, self.key, "left")
-        else:
-            rows = Lookup(newest, self.key).attach_to(rows, "left")
-        return rows.where("batch >= coalesce(_newest, 0)").drop("batch", "_newest")
+        if later := self._changes.batches_after(self._copies.last_batch):
+            return self._overlay(self.last_copy(), self._changes.read_numbered(later))
+        return self.last_copy()
 
     def compact(self) -> None:
         """Write the current content as one plain Parquet folder under ``full``."""
@@ -137,7 +145,28 @@ class KeyedTable:
     def obsolete_folders(self) -> list[str]:
         """Folders that the last full copy supersedes; a retention job may remove them."""
         last_copy = self._copies.last_batch
-        return [
-            *(folder for batch, folder in self._copies.folders.items() if batch < last_copy),
-            *(folder for batch, folder in self._changes.folders.items() if batch <= last_copy),
-        ]
+        folded = [folder for batch, folder in self._changes.folders.items() if batch <= last_copy]
+        return self._copies.obsolete_folders() + folded
+
+
+class KeyedTable(LayeredTable):
+    """A layered table in which a batch replaces all rows of the keys that it holds."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: str, unique: bool = True):
+        """``unique=False`` allows any number of rows per key and guards against hot ones."""
+        super().__init__(spark, path, schema, schema, self._replace)
+        self._key, self._unique = key, unique
+
+    def upsert(self, batch: int, rows: DataFrame) -> None:
+        """Insert or replace by key, unless this batch was applied already."""
+        self.create(batch, rows)
+        self.merge(batch, rows)
+
+    def _replace(self, copy: DataFrame, changes: DataFrame) -> DataFrame:
+        newest = changes.groupBy(self._key).agg(F.max("batch").alias("_newest"))
+        rows = copy.unionByName(changes, allowMissingColumns=True)
+        if self._unique:
+            rows = rows.join(newest, self._key, "left")
+        else:
+            rows = Lookup(newest, self._key).attach_to(rows, "left")
+        return rows.where("batch <=> _newest").select(*copy.columns)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendgauge.distributed.staging import new_run_folder, run_together
 from lendgauge.sources import files
-from lendgauge.sources.csv import CSV_OPTIONS
+from lendgauge.sources.csv import READ_OPTIONS, WRITE_OPTIONS
 
 _CLAIMS = "_lendgauge"
 
@@ -64,8 +64,8 @@ class Output:
     def csv(self, name: str, frame: DataFrame) -> DataFrame:
         """Store ``frame`` as CSV with a header, even if empty, and return it as read back."""
         path = self.claim(name)
-        frame.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
-        return self.spark.read.schema(frame.schema).options(**CSV_OPTIONS, multiLine=True).csv(path)
+        frame.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+        return self.spark.read.options(**READ_OPTIONS).csv(path, frame.schema, multiLine=True)
 
     def text(self, name: str, content: str) -> str:
         """Store a document as one UTF-8 file and return its path."""

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lendgauge.session import keep_code_compilable
 from lendgauge.sources import files
 from lendgauge.sources.csv import read_loans_csv
 
@@ -35,15 +36,22 @@ class DataFolder:
 
     def book_path(self, spark: SparkSession) -> str:
         """The explicit book, else the sample if asked for, else the full book, else the sample."""
+        if found := self._first_book(spark):
+            return found
+        raise FileNotFoundError(f"no loan book at {' or '.join(self._book_places())}")
+
+    def reads_sample(self, spark: SparkSession) -> bool:
+        """Whether the book is the trial sample, on request or for lack of a full one."""
+        return self._first_book(spark) == self.sample_path
+
+    def _book_places(self) -> list[str]:
         if self.book:
-            return files.require(spark, self.book)
-        if self.use_sample:
-            return files.require(spark, self.sample_path)
-        places = (self.table_path("loans"), files.child(self.root, "loans.csv"), self.sample_path)
-        for path in places:
-            if files.exists(spark, path):
-                return path
-        raise FileNotFoundError(f"no loan book found; looked for {', '.join(places)}")
+            return [str(self.book)]
+        full = [self.table_path("loans"), files.child(self.root, "loans.csv")]
+        return [self.sample_path] if self.use_sample else [*full, self.sample_path]
+
+    def _first_book(self, spark: SparkSession) -> str | None:
+        return next((path for path in self._book_places() if files.exists(spark, path)), None)
 
 
 Data = DataFolder | str
@@ -56,11 +64,15 @@ def has_table(spark: SparkSession, data: Data, name: str) -> bool:
 
 def read_table(spark: SparkSession, data: Data, name: str) -> DataFrame:
     """An input table as it is stored."""
+    keep_code_compilable(spark)
     return spark.read.parquet(files.require(spark, DataFolder.of(data).table_path(name)))
 
 
 def read_loans(spark: SparkSession, data: Data) -> DataFrame:
     """The raw loan book: CSV if its name says so, otherwise Parquet."""
-    path = DataFolder.of(data).book_path(spark)
-    is_csv = ".csv" in path.rstrip("/").rpartition("/")[2].lower()
-    return read_loans_csv(spark, path) if is_csv else spark.read.parquet(path)
+    keep_code_compilable(spark)
+    folder = DataFolder.of(data)
+    path = folder.book_path(spark)
+    if ".csv" in path.rstrip("/").rpartition("/")[2].lower():
+        return read_loans_csv(spark, path, multi_line=path == folder.sample_path)
+    return spark.read.parquet(path)

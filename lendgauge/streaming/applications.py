@@ -49,7 +49,7 @@ def stream_application_drift(
     weekly = SnapshotTable(spark, output.claim("weekly_drift"), _DRIFT_SCHEMA)
 
     def store(rows: DataFrame, batch: int) -> None:
-        seen.append_unseen(batch, rows, "application_id")
+        seen.append(batch, seen.unseen(rows, "application_id"))
         added = seen.read([batch]).selectExpr("week_start", "grade AS segment", "1L AS loans")
         cells = mix.current().unionByName(added).groupBy("week_start", "segment")
         mix.append(batch, cells.agg(F.sum("loans").alias("loans")))
@@ -81,7 +81,7 @@ def stream_score_applications(
 
     def store(rows: DataFrame, batch: int) -> None:
         scored = with_scores(pipeline, rows).select(*_SCORE_TYPES)
-        scores.append_unseen(batch, scored, "application_id")
+        scores.append(batch, scores.unseen(scored, "application_id"))
 
     stream = read_stream(spark, data, "loan_applications", APPLICATION_TYPES, pace)
     run_stream(stream, output.claim("scoring_checkpoint"), store, pace)

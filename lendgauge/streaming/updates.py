@@ -71,7 +71,7 @@ def stream_daily_status_counts(
     counts = SnapshotTable(spark, output.claim("daily_status_counts"), _COUNTS_SCHEMA)
 
     def store(rows: DataFrame, batch: int) -> None:
-        seen.append_unseen(batch, rows, "update_id")
+        seen.append(batch, seen.unseen(rows, "update_id"))
         counts.append(batch, _with_postings(counts.current(), seen.read([batch])))
 
     run_stream(postings, output.claim("daily_status_checkpoint"), store, pace)

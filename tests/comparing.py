@@ -5,6 +5,7 @@ from pathlib import Path
 
 import duckdb
 
+from lendgauge.functions.reshape import constant_table
 from tests.tables import TABLE_TYPES
 
 
@@ -19,6 +20,12 @@ def query_folder(data, sql):
         return connection.sql(sql).to_arrow_table().to_pylist()
 
 
+def evaluate(spark, expression, values, kind="string"):
+    """``expression`` of the column ``x`` for each of ``values``."""
+    table = constant_table(spark, ({"x": value} for value in values), f"x {kind}")
+    return [row[0] for row in table.select(expression).collect()]
+
+
 def rows(frame):
     """A DataFrame as dictionaries."""
     return [row.asDict() for row in frame.collect()]
