@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendgauge.distributed.staging import materialize
 from lendgauge.jobs import JOBS
+from lendgauge.operators.audit import IS_BLOCKING_SQL
 from lendgauge.plans.ingest import import_loans_from_database
 from lendgauge.session import get_session
 from lendgauge.sources import files
@@ -46,7 +47,7 @@ SHORT_NAMES = {
 }
 # For the jobs that pass judgement: conditions on the result's rows, the first one met deciding.
 VERDICTS = {
-    "quality_audit": {"status = 'FAIL' AND severity IN ('BLOCKER', 'ERROR')": ExitStatus.CHECK_FAILED},
+    "quality_audit": {IS_BLOCKING_SQL: ExitStatus.CHECK_FAILED},
     "audit_summary": {"gate_status = 'FAILED'": ExitStatus.CHECK_FAILED},
     "full_portfolio_run": {"gate_status = 'FAILED'": ExitStatus.CHECK_FAILED},
     "validation_suite": {"status = 'FAIL'": ExitStatus.CHECK_FAILED},
@@ -89,6 +90,7 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--data", default="data", help="the data folder (default: data)")
     common.add_argument("--loans", help="a CSV or Parquet book in place of the data folder's")
     common.add_argument("--sample", action="store_true", help="run on the trial sample")
+    common.add_argument("--where", help="keep only these loans, for example \"grade = 'A'\"")
     common.add_argument("--out", help="where to write (default: <data>/reports[/sample]/<job>)")
     common.add_argument("--rows", type=int, default=40, help="rows to print of each table")
     common.add_argument("--master", help="the Spark master, unless spark-submit sets it")
@@ -123,7 +125,7 @@ def _options(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> ExitStatus:
     name = arguments.job
-    data = DataFolder(arguments.data, arguments.loans, arguments.sample)
+    data = DataFolder(arguments.data, arguments.loans, arguments.sample, arguments.where)
     output = Output(spark, arguments.out or _default_folder(spark, name, data))
     if name == IMPORT_JOB:
         result = import_loans_from_database(spark, out=output)
@@ -148,8 +150,8 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> ExitStatus:
 
 
 def _default_folder(spark: SparkSession, job: str, data: DataFolder) -> str:
-    """Jobs that make inputs write to the data folder. Sample results never mix with real ones."""
+    """Jobs that make inputs write to the data folder. Partial results never replace full ones."""
     if job in (IMPORT_JOB, "stratified_loan_sample"):
         return data.root
-    apart = [SAMPLE_FOLDER] if data.reads_sample(spark) else []
+    apart = [SAMPLE_FOLDER] if data.reads_sample(spark) else ["filtered"] if data.where else []
     return files.child(data.root, "reports", *apart, job)

@@ -36,8 +36,6 @@ MITIGATING_FACTORS = {
 NO_RISK_FACTORS = "No severe risk anomalies detected"
 NO_MITIGATING_FACTORS = "Standard underwriting baseline"
 
-SCORE_SCHEMA = "application_id bigint, probability double, risk_tier string"
-
 _EXPLAINING_COLUMNS = ("application_id", "int_rate", "dti", "term", "grade", "purpose")
 
 
@@ -55,16 +53,10 @@ def with_scores(
     return scored.withColumn("risk_tier", risk_tier(F.col("probability")))
 
 
-def score_applications(
-    pipeline: PipelineModel, applications: DataFrame, features: Features = STANDARD_FEATURES
-) -> DataFrame:
-    """One score per application. Copies are dropped after scoring, when rows are narrowest."""
-    return (
-        with_probability(pipeline, features.clean(applications))
-        .groupBy("application_id")
-        .agg(F.max("probability").alias("probability"))
-        .withColumn("risk_tier", risk_tier(F.col("probability")))
-    )
+def one_score_each(scored: DataFrame) -> DataFrame:
+    """One row per scored application. Copies are dropped only now, when rows are narrowest."""
+    distinct = scored.groupBy("application_id").agg(F.max("probability").alias("probability"))
+    return distinct.withColumn("risk_tier", risk_tier(F.col("probability")))
 
 
 def explain_applications(applications: DataFrame, *carried: str) -> DataFrame:

@@ -58,6 +58,7 @@ VALIDATION_SEVERITIES = {
     "emp_title_missingness": "INFO",
 }
 
+IS_BLOCKING_SQL = "status != 'PASS' AND severity IN ('BLOCKER', 'ERROR', 'FAIL')"
 PAYMENT_GAP_SQL = "datediff(last_payment_date, issue_date)"
 _IS_PAID_OFF = f"loan_status = '{FULLY_PAID}'"
 _IS_PAID_OFF_EARLY = f"{_IS_PAID_OFF} AND {PAYMENT_GAP_SQL} < 365"
@@ -93,7 +94,7 @@ def validation_suite(raw: DataFrame) -> DataFrame:
 
 def blocking_failures(checks: DataFrame) -> DataFrame:
     """The failed checks of either suite that would make a published figure wrong."""
-    return checks.where("status != 'PASS' AND severity IN ('BLOCKER', 'ERROR', 'FAIL')")
+    return checks.where(IS_BLOCKING_SQL)
 
 
 def audit_summary(audit: DataFrame) -> DataFrame:

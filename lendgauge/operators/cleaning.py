@@ -66,6 +66,11 @@ def clean_book(raw: DataFrame) -> DataFrame:
     return with_sql_columns(clean_columns(raw, LOAN_TYPES), DERIVED_SQL)
 
 
+def clean_keeping_raw(raw: DataFrame) -> DataFrame:
+    """:func:`clean_book` with the row as delivered in the struct ``_raw``."""
+    return clean_book(raw.selectExpr("*", "struct(*) AS _raw"))
+
+
 def clean_updates(raw: DataFrame) -> DataFrame:
     """The declared columns of the servicing feed, with trimmed text."""
     return clean_columns(raw, UPDATE_TYPES).select(*UPDATE_TYPES)

@@ -109,6 +109,14 @@ def reporting_periods(book: Book) -> DataFrame:
     )
 
 
+def with_period_label(book: DataFrame) -> DataFrame:
+    """Mark each loan's ``period`` as ``MTD``, ``PMTD`` or null, for drilling into a card."""
+    dated = book.withColumn("_latest", book.agg(F.max("issue_date")).scalar())
+    months_back = months_apart("_latest", "issue_date")
+    label = F.when(months_back == 0, "MTD").when(months_back == 1, "PMTD")
+    return dated.withColumn("period", label).drop("_latest")
+
+
 def _with_months_back(totals: DataFrame, *by: str) -> DataFrame:
     latest = F.max("issue_period").over(Window.partitionBy(*by))
     return totals.withColumn("months_back", months_apart(latest, "issue_period"))

@@ -12,7 +12,7 @@ from lendgauge.distributed.staging import collect_small
 from lendgauge.functions.numbers import or_zero, pct
 from lendgauge.functions.reshape import constant_table
 from lendgauge.functions.text import list_sql
-from lendgauge.operators.cleaning import clean_book
+from lendgauge.operators.cleaning import clean_keeping_raw
 from lendgauge.operators.totals import Book, totals_by_each
 
 VALUE_LIST_COLUMNS = ("loan_status", "term", "grade", "home_ownership", "verification_status")
@@ -140,7 +140,7 @@ def split_by_rules(
     breaches = _breaches(rules) | {("id", "duplicate"): "row_count > 1"}
     labels = sorted((f"{column}:{kind}", sql) for (column, kind), sql in breaches.items())
     reasons = ", ".join(f"if({sql}, '{label}', NULL)" for label, sql in labels)
-    book = clean_book(raw.selectExpr("*", "struct(*) AS _raw"))
+    book = clean_keeping_raw(raw)
     judged = (
         repeated_ids(raw)
         .attach_to(book, "left")

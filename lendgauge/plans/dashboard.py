@@ -27,6 +27,11 @@ def loan_details(spark: SparkSession, data: Data) -> DataFrame:
     return details.details_grid(load_book(spark, data))
 
 
+def kpi_cards(spark: SparkSession, data: Data) -> DataFrame:
+    """Every KPI card of the dashboard in one row."""
+    return kpis.kpi_cards(load_book(spark, data))
+
+
 def kpi_cards_by_selection(spark: SparkSession, data: Data) -> DataFrame:
     """Every KPI card for each saved filter selection."""
     return slicers.kpi_cards_by_selection(load_book(spark, data), _selections(spark, data))

@@ -21,12 +21,12 @@ from lendgauge.operators import (
 )
 from lendgauge.operators.cleaning import clean_book
 from lendgauge.operators.totals import Rollup
-from lendgauge.plans.inputs import load_book, load_rules
+from lendgauge.plans.inputs import load_book, load_raw_book, load_rules
 from lendgauge.plans.quality import QUALITY_DOCUMENT
 from lendgauge.plans.reports import ALL_GROUPINGS, steering_tables
 from lendgauge.schema import LOAN_COLUMNS
 from lendgauge.sources.output import Destination, Output, Tables, built
-from lendgauge.sources.tables import SAMPLE_FOLDER, SAMPLE_NAME, Data, read_loans
+from lendgauge.sources.tables import SAMPLE_FOLDER, SAMPLE_NAME, Data
 
 # The exported breakdowns and risk tables, with the column that each is by.
 BREAKDOWN_EXPORTS = {
@@ -87,7 +87,7 @@ def export_json_reports(
     spark: SparkSession, data: Data, out: Destination = None, with_models: bool = True
 ) -> DataFrame:
     """Write the machine-readable documents, and list each with its records as read back."""
-    output, raw = Output.of(spark, out), read_loans(spark, data)
+    output, raw = Output.of(spark, out), load_raw_book(spark, data)
 
     def quality() -> list[str]:
         checks = materialize(audit.quality_audit(raw, load_rules(spark, data)))
@@ -116,7 +116,7 @@ def stratified_loan_sample(
 
     With the data folder as ``out``, it lands where sample runs look for it.
     """
-    drawn = materialize(sampling.stratified_sample(read_loans(spark, data), size))
+    drawn = materialize(sampling.stratified_sample(load_raw_book(spark, data), size))
     apart = Output(spark, Output.of(spark, out).path(SAMPLE_FOLDER))
     apart.csv(SAMPLE_NAME, drawn.select(*LOAN_COLUMNS))
     return clean_book(drawn).select("id", "loan_status", "grade", "loan_amount", "stratum_rows")

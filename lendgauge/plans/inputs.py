@@ -1,17 +1,24 @@
-"""The cleaned inputs that jobs start from."""
+"""The inputs that jobs start from."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendgauge.operators.cleaning import clean_book, clean_updates
+from lendgauge.operators.cleaning import clean_book, clean_keeping_raw, clean_updates
 from lendgauge.operators.rules import DEFAULT_RULES, ColumnRule, read_rules
-from lendgauge.sources.tables import Data, has_table, read_loans, read_table
+from lendgauge.sources.tables import Data, DataFolder, has_table, read_loans, read_table
 
 
 def load_book(spark: SparkSession, data: Data) -> DataFrame:
     """The cleaned loan book; fails, naming them, if source columns are missing."""
-    return clean_book(read_loans(spark, data))
+    book, condition = clean_book(read_loans(spark, data)), DataFolder.of(data).where
+    return book.where(condition) if condition else book
+
+
+def load_raw_book(spark: SparkSession, data: Data) -> DataFrame:
+    """The loans of :func:`load_book` as they were delivered."""
+    raw, condition = read_loans(spark, data), DataFolder.of(data).where
+    return clean_keeping_raw(raw).where(condition).select("_raw.*") if condition else raw
 
 
 def load_updates(spark: SparkSession, data: Data) -> DataFrame:

@@ -2,21 +2,23 @@
 
 from dataclasses import asdict
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from lendgauge.distributed.staging import run_together
 from lendgauge.functions.reshape import constant_table
 from lendgauge.ml import evaluation, models, scoring, split
 from lendgauge.ml.features import STANDARD_FEATURES, feature_table, fit_preparation
-from lendgauge.plans.inputs import load_book
+from lendgauge.plans.inputs import load_book, load_raw_book
 from lendgauge.schema import require_columns
+from lendgauge.sources import files
 from lendgauge.sources.output import Destination, Output
-from lendgauge.sources.tables import Data, read_loans, read_table
+from lendgauge.sources.tables import Data, read_table
 
 
 def model_feature_table(spark: SparkSession, data: Data, out: Destination = None) -> DataFrame:
     """The model's filled and scaled input; ``feature_preparation.json`` holds what was learned."""
-    examples = STANDARD_FEATURES.examples(read_loans(spark, data))
+    examples = STANDARD_FEATURES.examples(load_raw_book(spark, data))
     preparation = fit_preparation(examples)
     Output.of(spark, out).json("feature_preparation", asdict(preparation))
     return feature_table(examples, preparation)
@@ -24,12 +26,12 @@ def model_feature_table(spark: SparkSession, data: Data, out: Destination = None
 
 def stratified_split(spark: SparkSession, data: Data, seed: int = split.SEED) -> DataFrame:
     """Every loan's place in the holdout or in one of the five training folds."""
-    return split.split_table(STANDARD_FEATURES.examples(read_loans(spark, data)), seed)
+    return split.split_table(STANDARD_FEATURES.examples(load_raw_book(spark, data)), seed)
 
 
 def logistic_coefficients(spark: SparkSession, data: Data) -> DataFrame:
     """The coefficients of the logistic model fitted on the whole book."""
-    model = models.fit_on_book(read_loans(spark, data))
+    model = models.fit_on_book(load_raw_book(spark, data))
     return constant_table(spark, model.coefficients if model else [], models.COEFFICIENT_SCHEMA)
 
 
@@ -40,7 +42,7 @@ def train_default_models(spark: SparkSession, data: Data, out: Destination = Non
     ``logistic_coefficients`` and ``boosted_importances``.
     """
     output = Output.of(spark, out)
-    benchmark = evaluation.benchmark_models(read_loans(spark, data))
+    benchmark = evaluation.benchmark_models(load_raw_book(spark, data))
     if benchmark.models:
         logistic, boosted = benchmark.models[models.LOGISTIC], benchmark.models[models.BOOSTED]
         coefficients = constant_table(spark, logistic.coefficients, models.COEFFICIENT_SCHEMA)
@@ -58,7 +60,7 @@ def train_default_models(spark: SparkSession, data: Data, out: Destination = Non
 def boosted_default_scores(spark: SparkSession, data: Data, out: Destination = None) -> DataFrame:
     """Cross-validated probabilities, stored as ``boosted_scores`` with ``fold_roc_auc``."""
     output = Output.of(spark, out)
-    scores = evaluation.cross_validated_scores(read_loans(spark, data))
+    scores = evaluation.cross_validated_scores(load_raw_book(spark, data))
     stored = output.table("boosted_scores", scores)
     output.table("fold_roc_auc", evaluation.fold_areas(stored))
     return stored
@@ -66,7 +68,7 @@ def boosted_default_scores(spark: SparkSession, data: Data, out: Destination = N
 
 def holdout_calibration(spark: SparkSession, data: Data) -> DataFrame:
     """Predicted against realised default rate in ten score bands of the holdout."""
-    return evaluation.holdout_calibration(read_loans(spark, data))
+    return evaluation.holdout_calibration(load_raw_book(spark, data))
 
 
 def rate_benchmark_metrics(spark: SparkSession, data: Data) -> DataFrame:
@@ -74,16 +76,33 @@ def rate_benchmark_metrics(spark: SparkSession, data: Data) -> DataFrame:
     return evaluation.rate_benchmark(load_book(spark, data))
 
 
-def score_applications(spark: SparkSession, data: Data) -> DataFrame:
-    """Each application's default probability and risk tier, from a model of the whole book."""
-    applications = read_table(spark, data, "loan_applications")
-    require_columns(applications, ("application_id", *STANDARD_FEATURES.names))
-    model = models.fit_on_book(read_loans(spark, data))
-    if model is None:
-        return constant_table(spark, [], scoring.SCORE_SCHEMA)
-    return scoring.score_applications(model.pipeline, applications)
+def score_applications(spark: SparkSession, data: Data, model_path: str | None = None) -> DataFrame:
+    """Each application's default probability and risk tier.
+
+    The model is the one saved at ``model_path``, or else logistic regression on the whole book.
+    """
+    return scoring.one_score_each(_scored_applications(spark, data, model_path))
 
 
 def explain_applications(spark: SparkSession, data: Data) -> DataFrame:
     """The rule-based risk factors and mitigating factors of every application."""
     return scoring.explain_applications(read_table(spark, data, "loan_applications"))
+
+
+def assess_applications(
+    spark: SparkSession, data: Data, model_path: str | None = None
+) -> DataFrame:
+    """The underwriter's view of each application: its score and tier together with the factors."""
+    scored = _scored_applications(spark, data, model_path)
+    return scoring.explain_applications(scored, "probability", "risk_tier")
+
+
+def _scored_applications(spark: SparkSession, data: Data, model_path: str | None) -> DataFrame:
+    applications = read_table(spark, data, "loan_applications")
+    require_columns(applications, ("application_id", *STANDARD_FEATURES.names))
+    if model_path:
+        saved = PipelineModel.load(files.require(spark, model_path))
+        return scoring.with_scores(saved, applications)
+    if model := models.fit_on_book(load_raw_book(spark, data)):
+        return scoring.with_scores(model.pipeline, applications)
+    return applications.selectExpr("*", "0D AS probability", "'' AS risk_tier").limit(0)

@@ -4,34 +4,34 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendgauge.distributed.staging import materialize
 from lendgauge.operators import audit, documents, estimates, profile, rules
-from lendgauge.plans.inputs import load_book, load_rules
+from lendgauge.plans.inputs import load_book, load_raw_book, load_rules
 from lendgauge.sources.output import Destination, Output
-from lendgauge.sources.tables import Data, read_loans
+from lendgauge.sources.tables import Data
 
 QUALITY_DOCUMENT = "data_quality_report"
 
 
 def quality_audit(spark: SparkSession, data: Data, out: Destination = None) -> DataFrame:
     """Run the thirteen quality checks and write them, with the gate, as a JSON document."""
-    checks = materialize(audit.quality_audit(read_loans(spark, data), load_rules(spark, data)))
+    checks = materialize(audit.quality_audit(load_raw_book(spark, data), load_rules(spark, data)))
     Output.of(spark, out).json(QUALITY_DOCUMENT, documents.quality_document(checks))
     return checks
 
 
 def audit_summary(spark: SparkSession, data: Data) -> DataFrame:
     """The audit in one row: failures per severity and the publication gate."""
-    checks = audit.quality_audit(read_loans(spark, data), load_rules(spark, data))
+    checks = audit.quality_audit(load_raw_book(spark, data), load_rules(spark, data))
     return audit.audit_summary(checks)
 
 
 def validation_suite(spark: SparkSession, data: Data) -> DataFrame:
     """The assumptions behind a single year's dashboard, each as PASS, FAIL, WARN or INFO."""
-    return audit.validation_suite(read_loans(spark, data))
+    return audit.validation_suite(load_raw_book(spark, data))
 
 
 def load_assertions(spark: SparkSession, data: Data, expected_rows: int | None = None) -> DataFrame:
     """The strict post-load assertions, including the guards against misread dates."""
-    return audit.load_assertions(read_loans(spark, data), expected_rows)
+    return audit.load_assertions(load_raw_book(spark, data), expected_rows)
 
 
 def book_fingerprint(
@@ -42,7 +42,7 @@ def book_fingerprint(
     expected_received: int | None = None,
 ) -> DataFrame:
     """The counts and totals that identify this copy of the book."""
-    raw = read_loans(spark, data)
+    raw = load_raw_book(spark, data)
     return profile.book_fingerprint(raw, expected_rows, expected_funded, expected_received)
 
 
@@ -58,7 +58,7 @@ def slicer_value_counts(spark: SparkSession, data: Data) -> DataFrame:
 
 def duplicate_loan_ids(spark: SparkSession, data: Data) -> DataFrame:
     """The ids that break the one-row-per-loan grain, and the money counted twice."""
-    return profile.duplicate_loan_ids(read_loans(spark, data))
+    return profile.duplicate_loan_ids(load_raw_book(spark, data))
 
 
 def profile_columns(spark: SparkSession, data: Data) -> DataFrame:

@@ -19,12 +19,12 @@ from lendgauge.operators import (
     signals,
 )
 from lendgauge.operators.totals import Book, Rollup
-from lendgauge.plans.inputs import load_book, load_rules
+from lendgauge.plans.inputs import load_book, load_raw_book, load_rules
 from lendgauge.plans.modeling import train_default_models
 from lendgauge.plans.quality import quality_audit
 from lendgauge.schema import GRADES
 from lendgauge.sources.output import Destination, Output, Tables
-from lendgauge.sources.tables import Data, read_loans
+from lendgauge.sources.tables import Data
 
 RISKIEST_PAIRS = 8
 
@@ -143,7 +143,7 @@ def executive_report_document(
     spark: SparkSession, data: Data, out: Destination = None, with_models: bool = True
 ) -> DataFrame:
     """Write ``executive_report.md`` and return its lines."""
-    output, raw = Output.of(spark, out), read_loans(spark, data)
+    output, raw = Output.of(spark, out), load_raw_book(spark, data)
     book, checks, models = run_together(
         spark,
         [

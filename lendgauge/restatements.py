@@ -9,6 +9,17 @@ from collections.abc import Mapping
 from importlib.resources import files
 from importlib.resources.abc import Traversable
 
+# Prose columns, which the SQL leaves out.
+PROSE_COLUMNS = {
+    "policy_recommendations": ("trigger_text", "threshold", "rationale", "caveat"),
+    "portfolio_drift": ("interpretation",),
+    "profile_columns": ("data_type",),
+    "quality_audit": ("message",),
+    "risk_findings": ("interpretation", "caveat"),
+    "stress_test": ("description",),
+    "validation_suite": ("message",),
+}
+
 
 def restatements() -> dict[str, str]:
     """Each restated result by name, as one self-contained statement."""
@@ -38,4 +49,5 @@ def _self_contained(query: str, shared: Mapping[str, str]) -> str:
 def _needed(query: str, shared: Mapping[str, str]) -> list[str]:
     """The shared tables that ``query`` reads, each after those that it reads itself."""
     read = (name for name in re.findall(r"(?:FROM|JOIN)\s+(\w+)", query) if name in shared)
-    return list(dict.fromkeys(one for name in read for one in (*_needed(shared[name], shared), name)))
+    in_order = (table for name in read for table in (*_needed(shared[name], shared), name))
+    return list(dict.fromkeys(in_order))

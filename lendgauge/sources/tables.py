@@ -14,11 +14,15 @@ SAMPLE_NAME = "loans_sample.csv"
 
 @dataclass(frozen=True)
 class DataFolder:
-    """A data folder whose loan book may be swapped for another file or for the trial sample."""
+    """A data folder whose loan book may be swapped for another file or for the trial sample.
+
+    ``where`` is a SQL condition on the cleaned columns that narrows every job to those loans.
+    """
 
     root: str
     book: str | None = None
     use_sample: bool = False
+    where: str | None = None
 
     @staticmethod
     def of(data: "Data") -> "DataFolder":

@@ -7,13 +7,14 @@ from lendgauge.distributed.staging import materialize
 from lendgauge.ml.models import fit_on_book
 from lendgauge.ml.scoring import with_scores
 from lendgauge.ml.store import load_model, save_model
-from lendgauge.operators.cleaning import clean_applications, clean_book
+from lendgauge.operators.cleaning import clean_applications
 from lendgauge.operators.drift import stability_index
 from lendgauge.operators.totals import totals_by, without_nulls
+from lendgauge.plans.inputs import load_book, load_raw_book
 from lendgauge.schema import APPLICATION_TYPES, ddl
 from lendgauge.sources.incremental import BatchLog, SnapshotTable, schema_of
 from lendgauge.sources.output import Destination, Output
-from lendgauge.sources.tables import Data, read_loans
+from lendgauge.sources.tables import Data
 from lendgauge.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
 
 _MIX_SCHEMA = "week_start date, segment string, loans bigint"
@@ -35,7 +36,7 @@ def stream_application_drift(
     the counts, so that a late application revises its own week.
     """
     output = Output.of(spark, out)
-    by_grade = without_nulls(totals_by(clean_book(read_loans(spark, data)), "grade"), "grade")
+    by_grade = without_nulls(totals_by(load_book(spark, data), "grade"), "grade")
     baseline = materialize(
         by_grade.selectExpr("date(NULL) AS week_start", "grade AS segment", "loans")
     )
@@ -73,7 +74,7 @@ def stream_score_applications(
     model_folder = output.claim("scoring_model")
     pipeline = load_model(spark, model_folder)
     if pipeline is None:
-        model = fit_on_book(read_loans(spark, data))
+        model = fit_on_book(load_raw_book(spark, data))
         if model is None:
             return scores.read()
         pipeline = model.pipeline

@@ -7,12 +7,12 @@ from lendgauge.distributed.staging import run_together
 from lendgauge.functions.reshape import computed_once
 from lendgauge.functions.text import list_sql
 from lendgauge.operators.audit import FRACTION_COLUMNS, KPI_COLUMNS, MAX_FRACTION, MONEY_COLUMNS
-from lendgauge.operators.cleaning import clean_book, clean_columns
+from lendgauge.operators.cleaning import clean_book, clean_columns, clean_keeping_raw
 from lendgauge.operators.totals import totals_by
 from lendgauge.schema import KNOWN_STATUSES, RAW_LOAN_TYPES
 from lendgauge.sources.incremental import BatchLog, SnapshotTable, schema_of
 from lendgauge.sources.output import Destination, Output
-from lendgauge.sources.tables import Data
+from lendgauge.sources.tables import Data, DataFolder
 from lendgauge.streaming.runner import CATCH_UP, Pace, read_stream, replay_state, run_stream
 
 # The audit's blocking checks that a single row can fail.
@@ -34,7 +34,7 @@ def stream_monthly_kpis(
 ) -> DataFrame:
     """Keep ``monthly_kpis``, the headline measures per issue month and loan quality."""
     output = Output.of(spark, out)
-    book = clean_book(read_stream(spark, data, "loans", RAW_LOAN_TYPES, pace))
+    book = clean_book(_raw_loans(spark, data, pace))
     monthly = totals_by(book, "issue_period", "loan_quality").selectExpr(
         "issue_period AS issue_month",
         "loan_quality",
@@ -57,7 +57,7 @@ def stream_quality_gate(
 ) -> DataFrame:
     """Route loans to ``gate_accepted`` or ``gate_rejected``, and keep ``gate_history`` per day."""
     output = Output.of(spark, out)
-    stream = read_stream(spark, data, "loans", RAW_LOAN_TYPES, pace)
+    stream = _raw_loans(spark, data, pace)
     accepted, rejected = (
         BatchLog(spark, output.claim(name), schema_of(rows))
         for name, rows in zip(("gate_accepted", "gate_rejected"), route(stream), strict=True)
@@ -79,7 +79,7 @@ def stream_quality_gate(
 def route(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The loans that pass every row check, cleaned, and the others, raw and with ``reasons``."""
     failures = ", ".join(f"if({sql}, '{name}', NULL)" for name, sql in ROW_CHECKS.items())
-    book = clean_book(raw.selectExpr("*", "struct(*) AS _raw"))
+    book = clean_keeping_raw(raw)
     judged = computed_once(book, reasons=F.expr(f"concat_ws(',', {failures})"))
     return (
         judged.where("reasons = ''").drop("_raw", "reasons"),
@@ -87,6 +87,13 @@ def route(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
 
 
+def _raw_loans(spark: SparkSession, data: Data, pace: Pace) -> DataFrame:
+    folder = DataFolder.of(data)
+    if folder != DataFolder(folder.root):
+        raise ValueError("a stream follows the whole loans table of its data folder")
+    return read_stream(spark, folder, "loans", RAW_LOAN_TYPES, pace)
+
+
 def _daily_results(history: DataFrame, accepted: DataFrame, rejected: DataFrame) -> DataFrame:
     """Add one batch to the history, counting what was actually stored."""
     passed = accepted.selectExpr("issue_date", "1L AS loans")

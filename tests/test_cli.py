@@ -42,6 +42,16 @@ def test_job_parameters_are_options(tmp_path, capsys):
     assert "default_rate_shock_10pct" in printed and "exclude_grades_d_e" in printed
 
 
+def test_any_job_can_run_on_a_slice_without_replacing_full_results(tmp_path, capsys):
+    write_tables(tmp_path, loans=[loan(1, grade=" A"), loan(2), loan(2)])
+    slice_of_book = ("--data", tmp_path, "--where", "grade = 'A' AND issue_year = 2021")
+    assert run("validate", *slice_of_book) == ExitStatus.OK
+    assert run("summary_kpis", *slice_of_book) == ExitStatus.OK
+    assert "|Total Loan Applications|1.0" in capsys.readouterr().out
+    assert [path.name for path in (tmp_path / "reports").iterdir()] == ["filtered"]
+    assert run("stream_monthly_kpis", *slice_of_book) == ExitStatus.BAD_REQUEST
+
+
 def test_a_stream_job_resumes_in_its_default_folder(tmp_path, capsys):
     for _ in range(2):
         write_tables(tmp_path, loans=[loan()])

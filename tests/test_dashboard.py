@@ -32,6 +32,11 @@ def test_december_precedes_january(turn_of_year):
     assert tuple(periods) == (5, date(2021, 1, 1), date(2020, 12, 1))
 
 
+def test_loans_are_labelled_with_their_period(turn_of_year):
+    labels = {row.id: row.period for row in kpis.with_period_label(turn_of_year).collect()}
+    assert labels == {1: "PMTD", 2: "MTD", 3: "MTD", 4: None, 5: None}
+
+
 def test_an_empty_previous_month_gives_no_change(spark):
     book = book_of(spark, [loan(1, issue_date="01-01-2021"), loan(2, issue_date="01-03-2021")])
     applications = keyed(kpis.summary_kpis(book), "kpi")["Total Loan Applications"]

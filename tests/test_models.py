@@ -7,7 +7,6 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml import PipelineModel
 
 from lendgauge.functions.reshape import constant_table
 from lendgauge.ml import evaluation, metrics, models, scoring, split
@@ -103,7 +102,7 @@ def test_both_models_generalise_and_are_delivered_ready_to_score(spark, medium_d
     total = read_loans(spark, medium_data).count()
     safe = application(1, grade="A", int_rate=0.06, dti=0.05)
     risky = application(2, grade="G", int_rate=0.22, dti=0.29, term="60 months", purpose=None)
-    requests = frame(spark, "loan_applications", [safe, risky])
+    requests = write_tables(tmp_path / "data", loan_applications=[safe, risky, risky])
     assert list(results) == [models.LOGISTIC, models.BOOSTED]
     for name, row in results.items():
         held_out = row.tn + row.fp + row.fn + row.tp
@@ -113,8 +112,8 @@ def test_both_models_generalise_and_are_delivered_ready_to_score(spark, medium_d
         assert row.cv_roc_auc_mean > 0.65 and 0 < row.cv_roc_auc_std < 0.05
         assert row.recall == round(row.tp / (row.tp + row.fn), 4)
 
-        scored = scoring.with_scores(PipelineModel.load(str(tmp_path / name)), requests)
-        explained = keyed(scoring.explain_applications(scored, "probability"), "application_id")
+        assessed = modeling.assess_applications(spark, requests, model_path=str(tmp_path / name))
+        explained = keyed(assessed, "application_id")
         assert explained[1].probability < 0.4 < 0.6 < explained[2].probability
         assert explained[2].risk_drivers == "high_rate,high_dti,long_term,subprime_grade"
     weights = keyed(spark.read.parquet(str(tmp_path / "logistic_coefficients")), "feature", "category")
@@ -225,6 +224,7 @@ def test_a_missing_feature_is_named(spark, tmp_path):
     [
         modeling.logistic_coefficients,
         modeling.score_applications,
+        modeling.assess_applications,
         modeling.boosted_default_scores,
         modeling.holdout_calibration,
         modeling.train_default_models,
