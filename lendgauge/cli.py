@@ -80,7 +80,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     except FileNotFoundError as error:
         print(f"error: {error}", file=sys.stderr)
         return ExitStatus.INPUT_MISSING
-    except (FileExistsError, ValueError) as error:
+    except ValueError as error:
         print(f"error: {error}", file=sys.stderr)
         return ExitStatus.BAD_REQUEST
 
@@ -150,8 +150,8 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> ExitStatus:
 
 
 def _default_folder(spark: SparkSession, job: str, data: DataFolder) -> str:
-    """Jobs that make inputs write to the data folder. Partial results never replace full ones."""
-    if job in (IMPORT_JOB, "stratified_loan_sample"):
+    """The sample goes to the data folder. Partial results never replace full ones."""
+    if job == "stratified_loan_sample":
         return data.root
     apart = [SAMPLE_FOLDER] if data.reads_sample(spark) else ["filtered"] if data.where else []
     return files.child(data.root, "reports", *apart, job)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendgauge.distributed.staging import fits_broadcast, materialize, size_in_bytes
+from lendgauge.distributed.staging import fits_broadcast, materialize_sized
 
 HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 10_000
@@ -50,9 +50,9 @@ class Lookup:
     """
 
     def __init__(self, table: DataFrame, key: str):
-        self.table = materialize(table)
+        self.table, size = materialize_sized(table)
         self.key = key
-        self._is_small = fits_broadcast(size_in_bytes(self.table))
+        self._is_small = fits_broadcast(size)
 
     def attach_to(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows`` to this table; ``how`` is ``inner``, ``left``, ``semi`` or ``anti``."""

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendgauge.distributed.joins import join_null_safe
-from lendgauge.distributed.staging import fits_broadcast, materialize, size_in_bytes
+from lendgauge.distributed.staging import fits_broadcast, materialize_measured, size_in_bytes
 from lendgauge.functions.numbers import or_zero
 from lendgauge.functions.reshape import constant_rows
 
@@ -23,44 +23,59 @@ CELLS_PER_SPLIT = 4096
 MAX_LISTED_VALUES = 250_000
 
 _TARGET = ("_quantile", "_side", "_weight", "_rank")
+# A cell some 4% wide on a logarithmic scale; all doubles fit in about 70,000 of them. Adding 750
+# makes the logarithm of even the smallest double positive.
+_ZONE_SQL = f"coalesce(signum(_value) * rint((ln(abs(_value)) + 750) * {ZONES_PER_LOG_UNIT}), 0)"
 
 
 def exact_quantiles(
-    frame: DataFrame, value: str, quantiles: Mapping[str, Fraction], by: Sequence[str] = ()
+    frame: DataFrame,
+    value: str,
+    quantiles: Mapping[str, Fraction],
+    by: Sequence[str] = (),
+    frequency: str | None = None,
 ) -> DataFrame:
     """One row per group with a column for each named quantile of ``value``.
 
     Of ``n`` sorted values counted from 0, quantile ``q`` lies at position ``q * (n - 1)``,
     interpolated linearly. Null and NaN are skipped, and a group without values has no row.
+    ``frequency`` names a column that says how many times each row counts.
     """
     values = (
-        frame.select(*by, F.col(value).cast("double").alias("_value"))
-        .where(F.col("_value").isNotNull() & ~F.isnan("_value"))
-        .withColumn("_zone", _zone(F.col("_value")))
+        frame.select(
+            *by,
+            F.col(value).cast("double").alias("_value"),
+            (F.col(frequency) if frequency else F.lit(1)).alias("_times"),
+        )
+        .where("_value IS NOT NULL AND NOT isnan(_value)")
+        .withColumn("_zone", F.expr(_ZONE_SQL))
     )
     is_settled = F.col("_low") == F.col("_high")
+    largest_open = or_zero(F.max(F.when(~is_settled, F.col("_count"))))
     settled = []
     targets = _first_targets(values, quantiles, by)
     while True:
-        targets = materialize(targets)
-        settled.append(targets.where(is_settled))
-        unsettled = targets.where(~is_settled)
-        size = size_in_bytes(unsettled)
-        if size == 0:
-            return _interpolate(reduce(DataFrame.unionByName, settled), quantiles, by)
-        targets = _narrow(values, F.broadcast(unsettled) if fits_broadcast(size) else unsettled, by)
-
-
-def _zone(value: Column) -> Column:
-    """A cell some 4% wide on a logarithmic scale; all doubles fit in about 70,000 of them."""
-    above_smallest_double = F.ln(F.abs(value)) + 750
-    return or_zero(F.signum(value) * F.rint(above_smallest_double * ZONES_PER_LOG_UNIT))
+        cells, measured = materialize_measured(
+            targets, size=size_in_bytes(targets), largest_open=largest_open
+        )
+        settled.append(cells.where(is_settled))
+        if measured["largest_open"] == 0:
+            break
+        unsettled = cells.where(~is_settled)
+        is_small = fits_broadcast(measured["size"])
+        targets = _narrow(values, F.broadcast(unsettled) if is_small else unsettled, by)
+        if measured["largest_open"] <= MAX_LISTED_VALUES:
+            settled.append(targets)
+            break
+    return _interpolate(reduce(DataFrame.unionByName, settled), quantiles, by)
 
 
 def _histogram(values: DataFrame, keys: Sequence[str], cell: Column) -> DataFrame:
     """Count and extremes of each cell, and how many values of the same ``keys`` lie below it."""
     cells = values.groupBy(*keys, cell).agg(
-        F.count("*").alias("_count"), F.min("_value").alias("_low"), F.max("_value").alias("_high")
+        F.sum("_times").alias("_count"),
+        F.min("_value").alias("_low"),
+        F.max("_value").alias("_high"),
     )
     through = F.sum("_count").over(Window.partitionBy(*keys).orderBy("_low"))
     return cells.withColumn("_below", through - F.col("_count"))

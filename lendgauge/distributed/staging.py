@@ -4,10 +4,10 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lendgauge.functions.text import quoted
@@ -46,15 +46,28 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def size_in_bytes(frame: DataFrame) -> int:
-    """Measure the memory that the rows of ``frame`` take; 0 only if it has none."""
+def materialize_measured(frame: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """:func:`materialize`, and the aggregates ``figures`` of its rows, taken in the same job."""
+    observation = Observation()
+    named = (figure.alias(name) for name, figure in figures.items())
+    return materialize(frame.observe(observation, *named)), observation.get
+
+
+def materialize_sized(frame: DataFrame) -> tuple[DataFrame, int]:
+    """:func:`materialize`, and the bytes that its rows take."""
+    stored, measured = materialize_measured(frame, size=size_in_bytes(frame))
+    return stored, measured["size"]
+
+
+def size_in_bytes(frame: DataFrame) -> Column:
+    """Aggregate: the memory that the rows of ``frame`` take; 0 only if it has none."""
     sizes = [f"{8 * (len(frame.columns) + 1)}L"]
     for name, kind in frame.dtypes:
         if kind in ("string", "binary"):
             sizes.append(f"coalesce(octet_length({quoted(name)}), 0)")
         elif kind.startswith(("array", "map", "struct")):
             sizes.append(f"coalesce(2 * octet_length(CAST({quoted(name)} AS STRING)), 0)")
-    return frame.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0]
+    return F.expr(f"coalesce(sum({' + '.join(sizes)}), 0)")
 
 
 def fits_broadcast(size: int) -> bool:
@@ -64,8 +77,8 @@ def fits_broadcast(size: int) -> bool:
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
     """Materialize a join side and mark it for broadcast only if its measured size allows."""
-    stored = materialize(frame)
-    return F.broadcast(stored) if fits_broadcast(size_in_bytes(stored)) else stored
+    stored, size = materialize_sized(frame)
+    return F.broadcast(stored) if fits_broadcast(size) else stored
 
 
 def collect_small(frame: DataFrame, what: str, max_rows: int = MAX_COLLECTED_ROWS) -> list[Row]:

@@ -59,7 +59,22 @@ def parsed_date_sql(column: str) -> str:
     other text to ``--``; the cast then rejects days that do not exist.
     """
     year_first = f"regexp_replace({column}, {text_sql(_DATE_OR_ANYTHING)}, '$3$4-$2$5-$1$6')"
-    return f"try_cast({year_first} AS DATE)"
+    return f"coalesce({_usual_date_sql(column)}, try_cast({year_first} AS DATE))"
+
+
+def _usual_date_sql(column: str) -> str:
+    """Read only ``dd-MM-yyyy``, which nearly all dates are, three times as fast as a pattern."""
+
+    def part(start: int, length: int = 1) -> str:
+        return f"substring(binary({column}), {start}, {length})"
+
+    is_usual = (
+        f"octet_length({column}) = 10 AND {part(3)} = binary('-') AND {part(6)} = binary('-')"
+        f" AND {part(2)} >= binary('0') AND {part(2)} <= binary('9')"
+        f" AND NOT endswith({column}, '0000')"
+    )
+    year_first = f"string(concat({part(7, 4)}, {part(3, 4)}, {part(1, 2)}))"
+    return f"if({is_usual}, try_cast({year_first} AS DATE), NULL)"
 
 
 def cleaned_sql(name: str, stored_type: str, declared_type: str) -> str:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendgauge.distributed.staging import materialize, run_together
-from lendgauge.ml.features import STANDARD_FEATURES, Features, fit_preparations
+from lendgauge.ml.features import STANDARD_FEATURES, Features, training_sets
 from lendgauge.ml.metrics import calibration, classification_metrics
 from lendgauge.ml.models import BOOSTED, LEARNERS, LOGISTIC, DefaultModel, with_probability
 from lendgauge.ml.split import FOLDS, HOLDOUT, training_table
@@ -40,21 +40,17 @@ def score_unseen(
     The holdout is never trained on. Returns the models by name and fold, and the scored rows as
     ``model_name, id, label, fold, probability``; both are empty if a training set lacks a label.
     """
-
-    def trains_without(fold: int) -> str:
-        return f"fold NOT IN ({HOLDOUT}, {fold})"
-
-    memberships = ", ".join(f"if({trains_without(fold)}, {fold}, NULL)" for fold in left_out)
-    prepared = fit_preparations(examples, F.expr(f"array_compact(array({memberships}))"), features)
+    conditions = [f"fold NOT IN ({HOLDOUT}, {fold})" for fold in left_out]
+    sets = training_sets(examples, conditions, features)
     columns = ("id", "label", "fold")
-    if not all(all(prepared[fold].label_counts) for fold in left_out):
+    if not all(one.has_both_labels for one in sets):
         return {}, examples.selectExpr("'' AS model_name", *columns, "0D AS probability").limit(0)
-    fits = {
-        (name, fold): partial(LEARNERS[name], examples.where(trains_without(fold)), prepared[fold])
-        for name in names
-        for fold in left_out
+    fits = [partial(LEARNERS[name], examples, sets) for name in names]
+    models = {
+        (name, fold): model
+        for name, fitted in zip(names, run_together(examples.sparkSession, fits), strict=True)
+        for fold, model in zip(left_out, fitted, strict=True)
     }
-    models = dict(zip(fits, run_together(examples.sparkSession, fits.values()), strict=True))
     scored = (
         with_probability(model.pipeline, examples.where(F.col("fold") == fold)).select(
             F.lit(name).alias("model_name"), *columns, "probability"

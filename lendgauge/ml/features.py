@@ -1,19 +1,17 @@
-"""What the model may look at, and how those columns are filled, scaled and encoded."""
+"""What the model may look at, and how those columns are filled and scaled."""
 
 import math
-from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from fractions import Fraction
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, VectorAssembler
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendgauge.distributed.quantiles import exact_quantiles
-from lendgauge.distributed.staging import collect_small, run_together
-from lendgauge.functions.reshape import single_row, stacked
-from lendgauge.functions.text import list_sql, text_sql
+from lendgauge.distributed.staging import collect_small, materialize, run_together
+from lendgauge.functions.reshape import stacked
+from lendgauge.functions.text import text_sql
 from lendgauge.operators.cleaning import clean_columns
 from lendgauge.operators.flags import OUTCOME_SQL
 from lendgauge.schema import LOAN_TYPES
@@ -71,15 +69,6 @@ class Scale:
     mean: float
     deviation: float
 
-    @staticmethod
-    def of(summary: Row, median: float) -> "Scale":
-        """Pool the moments of the present values with the filled-in ones."""
-        if summary.is_constant:
-            return Scale(median, median, 0.0)
-        filled_share, offset = summary.missing_share, median - summary.mean
-        variance = (1 - filled_share) * (summary.variance + filled_share * offset**2)
-        return Scale(median, summary.mean + filled_share * offset, math.sqrt(variance))
-
     def sql(self, column: str) -> str:
         """SQL for the filled and standardised ``column``."""
         if not self.deviation:
@@ -110,91 +99,90 @@ class Preparation:
         text = {name: f"coalesce({name}, {modes.get(name, 'NULL')})" for name in self.features.text}
         return numeric | text
 
-    def slots(self) -> list[tuple[str, str]]:
-        """The feature and category behind each position of the encoded vector."""
-        indicators = [(name, value) for name, values in self.categories.items() for value in values]
-        return [(name, "") for name in self.features.numeric] + indicators
-
-    def encoder(self, spark: SparkSession) -> PipelineModel:
-        """Stock Spark ML stages that add the vector ``features`` to rows with cleaned features.
-
-        A category that training did not see gets the last index, which sets no indicator.
-        """
-        filled = self.filled_sql()
-        scaled = [f"{name}_z" for name in self.features.numeric]
-        columns = [f"coalesce({filled[name]}, 0D) AS {name}" for name in scaled]
-        last_indexes = {}
-        for name, values in self.categories.items():
-            place = f"array_position(array({list_sql(values)}), {filled[name]})"
-            columns.append(f"pmod({place} - 1, {len(values) + 1}) AS {name}_index")
-            last_indexes[f"{name}_index"] = F.lit(len(values))
-        indicators = [f"{name}_indicators" for name in self.categories]
-
-        stages = [SQLTransformer(statement=f"SELECT *, {', '.join(columns)} FROM __THIS__")]
-        if indicators:
-            one_hot = OneHotEncoder(inputCols=list(last_indexes), outputCols=indicators)
-            stages.append(one_hot.fit(single_row(spark).withColumns(last_indexes)))
-        stages.append(VectorAssembler(inputCols=[*scaled, *indicators], outputCol="features"))
-        return PipelineModel(stages)
-
-    def balancing_weight(self) -> Column:
-        """Row weights that give both labels half of the total."""
-        negative, positive = (sum(self.label_counts) / (2 * count) for count in self.label_counts)
-        return F.when(F.col("label") == 1, positive).otherwise(negative)
+    def label_weights(self) -> list[float]:
+        """The weights of a row with label 0 and 1 that give both labels half of the total."""
+        return [sum(self.label_counts) / (2 * count) for count in self.label_counts]
+
+
+@dataclass(frozen=True)
+class TrainingSet:
+    """The examples that meet the SQL ``condition``, and the preparation learned from them."""
+
+    condition: str
+    preparation: Preparation
+
+    @property
+    def has_both_labels(self) -> bool:
+        """Whether there is anything to learn."""
+        return all(self.preparation.label_counts)
 
 
 def fit_preparation(examples: DataFrame, features: Features = STANDARD_FEATURES) -> Preparation:
     """Learn fills, scales and categories from all of ``examples``."""
-    return fit_preparations(examples, F.array(F.lit(0)), features)[0]
-
+    return training_sets(examples, ["true"], features)[0].preparation
 
-def fit_preparations(
-    examples: DataFrame, memberships: Column, features: Features = STANDARD_FEATURES
-) -> dict[int, Preparation]:
-    """Learn the preparations of several overlapping training sets in the same few scans.
 
-    ``memberships`` is the array of the numbers of the sets that a row belongs to.
-    """
-    rows = examples.withColumn("training_set", F.explode(memberships))
-    per_feature = ["training_set", "position"]
-    numbers = rows.select("training_set", stacked(features.numeric, "position", "value", "double"))
-    moments = numbers.groupBy(*per_feature).agg(
-        F.avg(F.col("value").isNull().cast("int")).alias("missing_share"),
-        F.avg("value").alias("mean"),
-        F.var_pop("value").alias("variance"),
-        (F.min("value") == F.max("value")).alias("is_constant"),
-    )
-    values = (
-        rows.select("training_set", "label", stacked(features.text, "position", "value", "string"))
-        .groupBy(*per_feature, "value")
-        .agg(F.count("*").alias("rows"), F.sum("label").alias("defaults"))
-    )
-    middle = {"median": Fraction(1, 2)}
-    medians, summaries, counts = run_together(
+def training_sets(
+    examples: DataFrame, conditions: Sequence[str], features: Features = STANDARD_FEATURES
+) -> list[TrainingSet]:
+    """Prepare several overlapping subsets of ``examples``, reading each feature only once."""
+    coded = (*features.text, "label")
+    numbers = _value_counts(examples, conditions, features.numeric, "double")
+    codes = _value_counts(examples, conditions, coded, "string")
+    spreads, counts = run_together(
         examples.sparkSession,
         [
-            lambda: collect_small(exact_quantiles(numbers, "value", middle, per_feature), "medians"),
-            lambda: collect_small(moments, "numeric features"),
-            lambda: collect_small(values, "categories in the text features"),
+            lambda: collect_small(_spreads(_per_set(materialize(numbers))), "numeric features"),
+            lambda: collect_small(_per_set(codes).dropna(), "categories in the text features"),
         ],
     )
 
-    prepared: dict[int, Preparation] = defaultdict(lambda: Preparation(features))
-    summary_of = {(row.training_set, row.position): row for row in summaries}
-    for row in sorted(medians):
-        scale = Scale.of(summary_of[row.training_set, row.position], row.median)
-        prepared[row.training_set].scales[features.numeric[row.position]] = scale
-    for row in sorted(counts, key=lambda row: (row.position, -row.rows, row.value or "")):
-        preparation = prepared[row.training_set]
-        if row.value is not None:
-            preparation.categories.setdefault(features.text[row.position], []).append(row.value)
-        if row.position == 0:
-            preparation.label_counts[0] += row.rows - row.defaults
-            preparation.label_counts[1] += row.defaults
-    return prepared
+    prepared = [Preparation(features) for _ in conditions]
+    for row in sorted(spreads):
+        scale = Scale(row.median, row.median + row.offset, math.sqrt(row.square - row.offset**2))
+        prepared[row.set_no].scales[features.numeric[row.position]] = scale
+    for row in sorted(counts, key=lambda row: (row.position, -row.rows, row.value)):
+        name, preparation = coded[row.position], prepared[row.set_no]
+        if name == "label":
+            preparation.label_counts[int(row.value)] = row.rows
+        else:
+            preparation.categories.setdefault(name, []).append(row.value)
+    return [TrainingSet(*pair) for pair in zip(conditions, prepared, strict=True)]
 
 
 def feature_table(examples: DataFrame, preparation: Preparation) -> DataFrame:
     """``id``, ``label`` and the prepared features as plain columns."""
     prepared = (f"{sql} AS {name}" for name, sql in preparation.filled_sql().items())
     return examples.selectExpr("id", "label", *prepared)
+
+
+def _value_counts(
+    examples: DataFrame, conditions: Sequence[str], columns: Sequence[str], kind: str
+) -> DataFrame:
+    """Per ``position`` of a column and ``value``, the array of its ``counts`` in each subset."""
+    counts = ", ".join(f"count_if({condition})" for condition in conditions)
+    values = examples.select("*", stacked(columns, "position", "value", kind))
+    return values.groupBy("position", "value").agg(F.expr(f"array({counts}) AS counts"))
+
+
+def _per_set(counts: DataFrame) -> DataFrame:
+    listed = counts.selectExpr("posexplode(counts) AS (set_no, rows)", "position", "value")
+    return listed.where("rows > 0")
+
+
+def _spreads(counts: DataFrame) -> DataFrame:
+    """Each feature's median, and the mean ``offset`` and ``square`` offset from it once filled.
+
+    The mean lies within a deviation of the median, so these give the variance without cancelling.
+    """
+    feature = ["set_no", "position"]
+    medians = exact_quantiles(counts, "value", {"median": Fraction(1, 2)}, feature, "rows")
+    return (
+        counts.join(F.broadcast(medians), feature)
+        .withColumn("offset", F.expr("coalesce(value - median, 0)"))
+        .groupBy(*feature, "median")
+        .agg(
+            F.expr("sum(rows * offset) / sum(rows) AS offset"),
+            F.expr("sum(rows * offset * offset) / sum(rows) AS square"),
+        )
+    )

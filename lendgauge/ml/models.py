@@ -1,32 +1,38 @@
-"""Class-balanced logistic regression and gradient-boosted trees, trained with Spark ML."""
+"""Class-balanced logistic regression and gradient-boosted trees, as Spark ML pipelines."""
 
-from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass
-from statistics import fmean
+from functools import partial
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import SQLTransformer
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendgauge.functions.text import text_sql
-from lendgauge.ml.features import STANDARD_FEATURES, Features, Preparation, fit_preparation
+from lendgauge.distributed.staging import run_together
+from lendgauge.functions.text import list_sql, text_sql
+from lendgauge.ml.features import (
+    STANDARD_FEATURES,
+    Features,
+    Preparation,
+    TrainingSet,
+    training_sets,
+)
+from lendgauge.ml.logistic import INTERCEPT, Slot, fit_coefficients
 from lendgauge.ml.split import SEED
 
 LOGISTIC = "logistic_regression"
 BOOSTED = "gradient_boosting"
 
-LOGISTIC_SETTINGS = {"maxIter": 1000, "tol": 1e-6}
 # Every tree level is a pass over the data, so there are few shallow trees with a long step.
 BOOSTING_SETTINGS = {"maxIter": 10, "maxDepth": 3, "stepSize": 0.3, "minInstancesPerNode": 20}
+MIN_BINS = 32
 
 COEFFICIENT_SCHEMA = "feature string, category string, coefficient double"
 IMPORTANCE_SCHEMA = "feature string, importance double"
 
-_INTERCEPT = ("intercept", "")
-
 
 @dataclass(frozen=True)
 class DefaultModel:
@@ -40,37 +46,16 @@ class DefaultModel:
     importances: list[dict] | None = None
 
 
-def fit_logistic(examples: DataFrame, preparation: Preparation) -> DefaultModel:
-    """Logistic regression with an L2 penalty of strength C = 1.
+def fit_logistic(examples: DataFrame, sets: Sequence[TrainingSet]) -> list[DefaultModel]:
+    """Logistic regression for each training set."""
+    solutions = zip(sets, fit_coefficients(examples, sets), strict=True)
+    return [_linear_model(one.preparation, weights) for one, weights in solutions]
 
-    The fitted model is one SQL expression, so scoring builds no vectors.
-    """
-    # Spark averages the loss over the rows, so the penalty has to be divided by their number too.
-    penalty = 1 / sum(preparation.label_counts)
-    learner = LogisticRegression(
-        weightCol="weight", regParam=penalty, standardization=False, **LOGISTIC_SETTINGS
-    )
-    encoder = preparation.encoder(examples.sparkSession)
-    weights = _centred_weights(learner.fit(_encoded(examples, preparation, encoder)), preparation)
-    probability = f"1 / (1 + exp(-({_log_odds_sql(weights, preparation)})))"
-    scorer = SQLTransformer(statement=f"SELECT *, {probability} AS probability FROM __THIS__")
-    coefficients = [
-        {"feature": feature, "category": category, "coefficient": weight}
-        for (feature, category), weight in weights.items()
-    ]
-    return DefaultModel(PipelineModel([scorer]), coefficients=coefficients)
 
-
-def fit_boosted(examples: DataFrame, preparation: Preparation) -> DefaultModel:
-    """Gradient-boosted trees. A feature's importance is summed over its indicators."""
-    learner = GBTClassifier(weightCol="weight", seed=SEED, **BOOSTING_SETTINGS)
-    encoder = preparation.encoder(examples.sparkSession)
-    trees = learner.fit(_encoded(examples, preparation, encoder))
-    shares: dict[str, float] = defaultdict(float)
-    for (name, _), share in zip(preparation.slots(), trees.featureImportances.toArray(), strict=True):
-        shares[name] += float(share)
-    importances = [{"feature": name, "importance": share} for name, share in shares.items()]
-    return DefaultModel(PipelineModel([*encoder.stages, trees]), importances=importances)
+def fit_boosted(examples: DataFrame, sets: Sequence[TrainingSet]) -> list[DefaultModel]:
+    """Gradient-boosted trees for each training set."""
+    fits = [partial(_fit_trees, examples.where(one.condition), one.preparation) for one in sets]
+    return run_together(examples.sparkSession, fits)
 
 
 LEARNERS = {LOGISTIC: fit_logistic, BOOSTED: fit_boosted}
@@ -81,8 +66,8 @@ def fit_on_book(
 ) -> DefaultModel | None:
     """Train on every loan; there is no model unless both outcomes occur."""
     examples = features.examples(loans)
-    preparation = fit_preparation(examples, features)
-    return LEARNERS[name](examples, preparation) if all(preparation.label_counts) else None
+    (whole,) = training_sets(examples, ["true"], features)
+    return LEARNERS[name](examples, [whole])[0] if whole.has_both_labels else None
 
 
 def with_probability(pipeline: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -93,37 +78,57 @@ def with_probability(pipeline: PipelineModel, rows: DataFrame) -> DataFrame:
     return scored.select(*rows.columns, probability.alias("probability"))
 
 
-def _encoded(examples: DataFrame, preparation: Preparation, encoder: PipelineModel) -> DataFrame:
-    # Declaring the label binary saves the learner a pass to count the classes.
-    label = F.col("label").cast("double").alias("label", metadata={"ml_attr": {"type": "binary"}})
-    weight = preparation.balancing_weight().alias("weight")
-    return encoder.transform(examples).select("features", label, weight)
+def _linear_model(preparation: Preparation, weights: dict[Slot, float]) -> DefaultModel:
+    """The model as one SQL expression, so that scoring builds no vectors."""
+    filled = preparation.filled_sql()
+    slots = [(name, "") for name in preparation.features.numeric]
+    terms = [f"{weights[INTERCEPT]!r}D"]
+    terms += [f"{weights[name, '']!r}D * {filled[f'{name}_z']}" for name in preparation.scales]
+    for name, values in preparation.categories.items():
+        slots += [(name, value) for value in values]
+        by_value = ", ".join(f"{text_sql(value)}, {weights[name, value]!r}D" for value in values)
+        terms.append(f"coalesce(try_element_at(map({by_value}), {filled[name]}), 0D)")
+    probability = f"1 / (1 + exp(-({' + '.join(terms)})))"
+    scorer = SQLTransformer(statement=f"SELECT *, {probability} AS probability FROM __THIS__")
+    coefficients = [
+        {"feature": feature, "category": category, "coefficient": weights[feature, category]}
+        for feature, category in (*slots, INTERCEPT)
+    ]
+    return DefaultModel(PipelineModel([scorer]), coefficients=coefficients)
 
 
-def _centred_weights(
-    model: LogisticRegressionModel, preparation: Preparation
-) -> dict[tuple[str, str], float]:
-    """The coefficients by feature and category, those of each text feature summing to zero.
+def _fit_trees(examples: DataFrame, preparation: Preparation) -> DefaultModel:
+    """A text feature takes one nominal place in the vector, not one for each of its indicators.
 
-    A feature's indicators add up to one, so a shift common to its coefficients can move into the
-    intercept without changing the loss. The penalty is least when no such shift is left. That
-    direction is so flat that the optimiser would need several times as many passes to get there,
-    yet it decides the score of an unseen category.
+    A tree can still split any single category off, and every pass handles a sixth of the columns.
     """
-    weights = dict(zip(preparation.slots(), model.coefficients.toArray().tolist(), strict=True))
-    shifts = {
-        name: fmean(weights[name, value] for value in values)
-        for name, values in preparation.categories.items()
-    }
-    centred = {(name, value): w - shifts.get(name, 0) for (name, value), w in weights.items()}
-    return centred | {_INTERCEPT: model.intercept + sum(shifts.values())}
+    filled, categories = preparation.filled_sql(), preparation.categories
+    inputs = {name: f"coalesce({filled[f'{name}_z']}, 0D)" for name in preparation.features.numeric}
+    for name, values in categories.items():
+        inputs[name] = f"array_position(array({list_sql(values)}), {filled[name]}) - 1D"
+    listed = ", ".join(f"{sql} AS {name}_input" for name, sql in inputs.items())
+    encoder = [
+        SQLTransformer(statement=f"SELECT *, {listed} FROM __THIS__"),
+        VectorAssembler(inputCols=[f"{name}_input" for name in inputs], outputCol="features"),
+    ]
 
+    nominal = [
+        {"idx": place, "num_vals": max(len(categories[name]), 2)}
+        for place, name in enumerate(inputs)
+        if name in categories
+    ]
+    layout = {"ml_attr": {"num_attrs": len(inputs), "attrs": {"nominal": nominal} if nominal else {}}}
+    negative, positive = preparation.label_weights()
+    encoded = PipelineModel(encoder).transform(examples)
+    training = encoded.select(
+        F.col("features").alias("features", metadata=layout),
+        "label",
+        F.when(F.col("label") == 1, positive).otherwise(negative).alias("weight"),
+    )
+    bins = max([MIN_BINS, *map(len, categories.values())])
+    learner = GBTClassifier(weightCol="weight", maxBins=bins, seed=SEED, **BOOSTING_SETTINGS)
+    trees = learner.fit(training)
 
-def _log_odds_sql(weights: dict[tuple[str, str], float], preparation: Preparation) -> str:
-    filled = preparation.filled_sql()
-    terms = [f"{weights[_INTERCEPT]!r}D"]
-    terms += [f"{weights[name, '']!r}D * {filled[f'{name}_z']}" for name in preparation.scales]
-    for name, values in preparation.categories.items():
-        by_value = ", ".join(f"{text_sql(value)}, {weights[name, value]!r}D" for value in values)
-        terms.append(f"coalesce(try_element_at(map({by_value}), {filled[name]}), 0D)")
-    return " + ".join(terms)
+    shares = zip(inputs, trees.featureImportances.toArray().tolist(), strict=True)
+    importances = [{"feature": name, "importance": share} for name, share in shares]
+    return DefaultModel(PipelineModel([*encoder, trees]), importances=importances)

@@ -24,15 +24,22 @@ def approx_distinct_profile(book: DataFrame, columns: Sequence[str] = LOAN_COLUM
     The figures for the whole book are the union of the yearly HyperLogLog sketches.
     """
     # The sketch takes only some types and skips empty text; a hash stands in for any value.
+    hashes = (
+        f"if({quoted(name)} IS NULL, NULL, xxhash64({quoted(name)})) AS hash_{no}"
+        for no, name in enumerate(columns)
+    )
     cells = ", ".join(
-        f"{text_sql(name)}, count_if({quoted(name)} IS NULL),"
-        f" hll_sketch_agg(if({quoted(name)} IS NULL, NULL, xxhash64({quoted(name)})),"
-        f" {HLL_REGISTER_BITS})"
-        for name in columns
+        f"{text_sql(name)}, count(*) - count(hash_{no}),"
+        f" hll_sketch_agg(hash_{no}, {HLL_REGISTER_BITS})"
+        for no, name in enumerate(columns)
     )
-    yearly = book.groupBy("issue_year").agg(
-        F.count("*").alias("rows"),
-        F.expr(f"stack({len(columns)}, {cells})").alias("column_name", "nulls", "sketch"),
+    yearly = (
+        book.selectExpr("issue_year", *hashes)
+        .groupBy("issue_year")
+        .agg(
+            F.count("*").alias("rows"),
+            F.expr(f"stack({len(columns)}, {cells})").alias("column_name", "nulls", "sketch"),
+        )
     )
     every_column = constant_table(
         book.sparkSession, ({"column_name": name} for name in columns), "column_name string"

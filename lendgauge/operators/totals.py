@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from lendgauge.distributed.staging import materialize, size_in_bytes
+from lendgauge.distributed.staging import materialize_sized
 from lendgauge.functions.reshape import name_at, stacked
 from lendgauge.operators.flags import IS_CHARGED_OFF_SQL, NET_MARGIN_SQL, with_dimensions
 
@@ -74,9 +74,9 @@ class Rollup:
         }
         sets = [sorted(grouping) for grouping in self._ids]
         grouped = self.loans.groupingSets(sets, *columns)
-        cells = materialize(_measure(grouped, F.grouping_id().alias("_grouping")))
+        cells, size = materialize_sized(_measure(grouped, F.grouping_id().alias("_grouping")))
         # In a single partition, the reports built on the cells need no shuffle at all.
-        self._cells = cells.coalesce(1) if size_in_bytes(cells) <= MAX_SINGLE_TASK_BYTES else cells
+        self._cells = cells.coalesce(1) if size <= MAX_SINGLE_TASK_BYTES else cells
 
     @staticmethod
     def of(book: "Book", groupings: Sequence[Sequence[str]]) -> "Rollup":

@@ -11,7 +11,7 @@ from lendgauge.ml import evaluation, models, scoring, split
 from lendgauge.ml.features import STANDARD_FEATURES, feature_table, fit_preparation
 from lendgauge.plans.inputs import load_book, load_raw_book
 from lendgauge.schema import require_columns
-from lendgauge.sources import files
+from lendgauge.sources import files, versions
 from lendgauge.sources.output import Destination, Output
 from lendgauge.sources.tables import Data, read_table
 
@@ -38,7 +38,7 @@ def logistic_coefficients(spark: SparkSession, data: Data) -> DataFrame:
 def train_default_models(spark: SparkSession, data: Data, out: Destination = None) -> DataFrame:
     """Train and evaluate both models.
 
-    Each is saved under its name for ``PipelineModel.load``, next to the tables
+    Each is saved under its name as a Spark ML pipeline, next to the tables
     ``logistic_coefficients`` and ``boosted_importances``.
     """
     output = Output.of(spark, out)
@@ -101,7 +101,7 @@ def _scored_applications(spark: SparkSession, data: Data, model_path: str | None
     applications = read_table(spark, data, "loan_applications")
     require_columns(applications, ("application_id", *STANDARD_FEATURES.names))
     if model_path:
-        saved = PipelineModel.load(files.require(spark, model_path))
+        saved = PipelineModel.load(versions.resolve(spark, files.require(spark, model_path)))
         return scoring.with_scores(saved, applications)
     if model := models.fit_on_book(load_raw_book(spark, data)):
         return scoring.with_scores(model.pipeline, applications)

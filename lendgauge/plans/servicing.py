@@ -31,13 +31,13 @@ def merge_loan_updates(
     initial = servicing.unserviced(load_book(spark, data))
     book = LayeredTable(
         spark,
-        output.claim("serviced_book"),
+        output.path("serviced_book"),
         schema_of(initial),
         ddl(servicing.CHANGE_TYPES),
         servicing.apply_changes,
     )
-    journal = BatchLog(spark, output.claim("update_journal"), ddl(UPDATE_TYPES))
-    orphans = BatchLog(spark, output.claim("orphan_updates"), ddl(UPDATE_TYPES))
+    journal = BatchLog(spark, output.path("update_journal"), ddl(UPDATE_TYPES))
+    orphans = BatchLog(spark, output.path("orphan_updates"), ddl(UPDATE_TYPES))
 
     def enter_new_updates() -> None:
         new = materialize(journal.unseen(load_updates(spark, data), "update_id"))
@@ -68,9 +68,9 @@ def loan_status_history(spark: SparkSession, data: Data, out: Destination = None
     ``history_updates`` records what has been taken in, and is written before the history is.
     """
     output = Output.of(spark, out)
-    path = output.claim("status_history")
+    path = output.path("status_history")
     table = KeyedTable(spark, path, history.HISTORY_SCHEMA, "loan_id", unique=False)
-    journal = BatchLog(spark, output.claim("history_updates"), ddl(UPDATE_TYPES))
+    journal = BatchLog(spark, output.path("history_updates"), ddl(UPDATE_TYPES))
 
     postings = load_updates(spark, data).where("loan_status IS NOT NULL")
     journal.append(journal.last_batch + 1, journal.unseen(postings, "update_id"))

@@ -37,6 +37,14 @@ def write_text(spark: SparkSession, location: str, text: str) -> None:
         stream.close()
 
 
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Give the file ``target`` the content of the file ``source``."""
+    remove_source, configuration = False, spark._jsc.hadoopConfiguration()
+    getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").copy(
+        *_locate(spark, source), *_locate(spark, target), remove_source, configuration
+    )
+
+
 def _locate(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(location))
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from lendgauge.distributed.joins import Lookup
 from lendgauge.functions.reshape import constant_table
 from lendgauge.sources import files
+from lendgauge.sources.versions import MARKER, MARKING
 
 COMPACT_AFTER_BATCHES = 16
 
-_COMMITTED = re.compile(r"(.*/batch=(\d+)/attempt=\w+)/_SUCCESS")
+_COMMITTED = re.compile(rf"(.*/batch=(\d+)/attempt=\w+)/{MARKER}")
 
 
 def schema_of(frame: DataFrame) -> str:
@@ -31,7 +32,7 @@ class BatchLog:
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark, self.path, self.schema = spark, path, schema
-        markers = files.matching(spark, files.child(path, "batch=*", "attempt=*", "_SUCCESS"))
+        markers = files.matching(spark, files.child(path, "batch=*", "attempt=*", MARKER))
         self.folders = {int(found[2]): found[1] for found in map(_COMMITTED.fullmatch, markers)}
 
     @property
@@ -47,8 +48,7 @@ class BatchLog:
         """Store a batch unless it is stored already."""
         if batch not in self.folders:
             folder = files.child(self.path, f"batch={batch}", f"attempt=a{uuid.uuid4().hex[:12]}")
-            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.parquet(folder)
+            rows.write.options(**MARKING).parquet(folder)
             self.folders[batch] = folder
 
     def unseen(self, rows: DataFrame, key: str) -> DataFrame:

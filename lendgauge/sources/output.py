@@ -1,4 +1,4 @@
-"""The folder in which a job delivers its tables and documents."""
+"""The folder in which a job delivers its tables, models and documents."""
 
 import json
 from collections.abc import Callable, Mapping, Sequence
@@ -8,11 +8,9 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from lendgauge.distributed.staging import new_run_folder, run_together
-from lendgauge.sources import files
+from lendgauge.sources import files, versions
 from lendgauge.sources.csv import READ_OPTIONS, WRITE_OPTIONS
 
-_CLAIMS = "_lendgauge"
-
 # A table may be given as a function, so that any jobs needed to build it run beside the others.
 Table = DataFrame | Callable[[], DataFrame]
 Tables = Mapping[str, Table]
@@ -26,8 +24,8 @@ def built(table: Table) -> DataFrame:
 class Output:
     """Writes named results into one folder and hands back what was stored.
 
-    A rerun replaces the results of the same names. Each name is recorded before it is first
-    written, and a path that is there without that record is someone else's and is refused.
+    A rerun replaces the results of the same names: tables and models get a new version, which
+    :meth:`read` and :meth:`load_model` then return, and single files are written anew.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
@@ -44,12 +42,19 @@ class Output:
         """Where the result ``name`` goes."""
         return files.child(self.folder, name)
 
+    def location(self, name: str) -> str:
+        """The plain Parquet folder that holds the table ``name`` at present."""
+        return versions.resolve(self.spark, files.require(self.spark, self.path(name)))
+
+    def read(self, name: str) -> DataFrame:
+        """The table ``name`` as the last complete run left it."""
+        return self.spark.read.parquet(self.location(name))
+
     def table(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Store ``frame`` as Parquet and return the stored table."""
-        path = self.claim(name)
-        writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.parquet(path, partitionBy=list(partition_by))
-        self.delivered[name] = self.spark.read.schema(frame.schema).parquet(path)
+        """Store ``frame`` as Parquet in place of any earlier table, and return the stored one."""
+        folder = versions.upcoming(self.spark, self.path(name))
+        frame.write.options(**versions.MARKING).parquet(folder, partitionBy=list(partition_by))
+        self.delivered[name] = self.spark.read.schema(frame.schema).parquet(folder)
         return self.delivered[name]
 
     def tables(self, tables: Tables) -> dict[str, DataFrame]:
@@ -61,34 +66,37 @@ class Output:
         stored = run_together(self.spark, [partial(store, name) for name in tables])
         return dict(zip(tables, stored, strict=True))
 
-    def csv(self, name: str, frame: DataFrame) -> DataFrame:
-        """Store ``frame`` as CSV with a header, even if empty, and return it as read back."""
-        path = self.claim(name)
-        frame.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
-        return self.spark.read.options(**READ_OPTIONS).csv(path, frame.schema, multiLine=True)
+    def csv(self, name: str, report: DataFrame) -> DataFrame:
+        """Store a report table as the single file ``<name>.csv`` and return it as read back.
+
+        The file has a header even if the table is empty. It is meant for a spreadsheet; tables
+        that grow with the book belong in :meth:`table`.
+        """
+        staging, path = new_run_folder(self.spark), self.path(f"{name}.csv")
+        report.coalesce(1).write.options(**WRITE_OPTIONS, maxRecordsPerFile=0).csv(staging)
+        (written,) = files.matching(self.spark, files.child(staging, "part-*"))
+        files.copy(self.spark, written, path)
+        return self.spark.read.options(**READ_OPTIONS).csv(path, report.schema, multiLine=True)
 
     def text(self, name: str, content: str) -> str:
         """Store a document as one UTF-8 file and return its path."""
-        path = self.claim(name)
-        files.write_text(self.spark, path, content)
-        return path
+        files.write_text(self.spark, self.path(name), content)
+        return self.path(name)
 
     def json(self, name: str, document: object) -> str:
         """Store plain Python values as ``<name>.json`` and return its path."""
         return self.text(f"{name}.json", json.dumps(document, indent=2, ensure_ascii=False) + "\n")
 
     def model(self, name: str, pipeline: PipelineModel) -> None:
-        """Store a fitted pipeline for ``PipelineModel.load``."""
-        pipeline.write().overwrite().save(self.claim(name))
-
-    def claim(self, name: str) -> str:
-        """Record ``name`` as a result of this library and return its path."""
-        record = files.child(self.folder, _CLAIMS, name)
-        if not files.exists(self.spark, record):
-            if files.exists(self.spark, self.path(name)):
-                raise FileExistsError(f"{self.path(name)} exists and was not written by lendgauge")
-            files.write_text(self.spark, record, "")
-        return self.path(name)
+        """Store a fitted pipeline in place of any earlier one."""
+        folder = versions.upcoming(self.spark, self.path(name))
+        pipeline.save(folder)
+        files.write_text(self.spark, files.child(folder, versions.MARKER), "")
+
+    def load_model(self, name: str) -> PipelineModel | None:
+        """The pipeline last stored as ``name``, or ``None`` if none was stored completely."""
+        folder = versions.current(self.spark, self.path(name))
+        return PipelineModel.load(folder) if folder else None
 
 
 Destination = Output | str | None

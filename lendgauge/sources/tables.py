@@ -5,18 +5,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from lendgauge.session import keep_code_compilable
-from lendgauge.sources import files
+from lendgauge.sources import files, versions
 from lendgauge.sources.csv import read_loans_csv
 
 SAMPLE_FOLDER = "sample"
-SAMPLE_NAME = "loans_sample.csv"
+SAMPLE_NAME = "loans_sample"
 
 
 @dataclass(frozen=True)
 class DataFolder:
     """A data folder whose loan book may be swapped for another file or for the trial sample.
 
-    ``where`` is a SQL condition on the cleaned columns that narrows every job to those loans.
+    ``book`` is a CSV or Parquet path, or a table that another job delivered. ``where`` is a SQL
+    condition on the cleaned columns that narrows every job to those loans.
     """
 
     root: str
@@ -32,7 +33,7 @@ class DataFolder:
     @property
     def sample_path(self) -> str:
         """Where the trial sample is kept."""
-        return files.child(self.root, SAMPLE_FOLDER, SAMPLE_NAME)
+        return files.child(self.root, SAMPLE_FOLDER, f"{SAMPLE_NAME}.csv")
 
     def table_path(self, name: str) -> str:
         """Where the table ``name`` is kept."""
@@ -79,4 +80,4 @@ def read_loans(spark: SparkSession, data: Data) -> DataFrame:
     path = folder.book_path(spark)
     if ".csv" in path.rstrip("/").rpartition("/")[2].lower():
         return read_loans_csv(spark, path, multi_line=path == folder.sample_path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(versions.resolve(spark, path) if folder.book else path)

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from lendgauge.distributed.staging import materialize
 from lendgauge.ml.models import fit_on_book
 from lendgauge.ml.scoring import with_scores
-from lendgauge.ml.store import load_model, save_model
 from lendgauge.operators.cleaning import clean_applications
 from lendgauge.operators.drift import stability_index
 from lendgauge.operators.totals import totals_by, without_nulls
@@ -45,9 +44,9 @@ def stream_application_drift(
         .where("grade IS NOT NULL")
         .selectExpr("application_id", "trunc(date(submitted_at), 'week') AS week_start", "grade")
     )
-    seen = BatchLog(spark, output.claim("graded_applications"), schema_of(graded))
-    mix = SnapshotTable(spark, output.claim("weekly_grades"), _MIX_SCHEMA)
-    weekly = SnapshotTable(spark, output.claim("weekly_drift"), _DRIFT_SCHEMA)
+    seen = BatchLog(spark, output.path("graded_applications"), schema_of(graded))
+    mix = SnapshotTable(spark, output.path("weekly_grades"), _MIX_SCHEMA)
+    weekly = SnapshotTable(spark, output.path("weekly_drift"), _DRIFT_SCHEMA)
 
     def store(rows: DataFrame, batch: int) -> None:
         seen.append(batch, seen.unseen(rows, "application_id"))
@@ -57,7 +56,7 @@ def stream_application_drift(
         drift = stability_index(mix.current().unionByName(baseline), "week_start")
         weekly.append(batch, drift.withColumnRenamed("loans", "applications"))
 
-    run_stream(graded, output.claim("weekly_drift_checkpoint"), store, pace)
+    run_stream(graded, output.path("weekly_drift_checkpoint"), store, pace)
     return weekly.current()
 
 
@@ -70,20 +69,19 @@ def stream_score_applications(
     comparable. Nothing is scored while the book lacks one of the two outcomes.
     """
     output = Output.of(spark, out)
-    scores = BatchLog(spark, output.claim("application_scores"), ddl(_SCORE_TYPES))
-    model_folder = output.claim("scoring_model")
-    pipeline = load_model(spark, model_folder)
+    scores = BatchLog(spark, output.path("application_scores"), ddl(_SCORE_TYPES))
+    pipeline = output.load_model("scoring_model")
     if pipeline is None:
         model = fit_on_book(load_raw_book(spark, data))
         if model is None:
             return scores.read()
         pipeline = model.pipeline
-        save_model(spark, pipeline, model_folder)
+        output.model("scoring_model", pipeline)
 
     def store(rows: DataFrame, batch: int) -> None:
         scored = with_scores(pipeline, rows).select(*_SCORE_TYPES)
         scores.append(batch, scores.unseen(scored, "application_id"))
 
     stream = read_stream(spark, data, "loan_applications", APPLICATION_TYPES, pace)
-    run_stream(stream, output.claim("scoring_checkpoint"), store, pace)
+    run_stream(stream, output.path("scoring_checkpoint"), store, pace)
     return scores.read()

@@ -41,14 +41,14 @@ def stream_monthly_kpis(
         "loans AS applications",
         *("funded_amount", "amount_received", "avg_interest_rate", "avg_dti"),
     )
-    table = SnapshotTable(spark, output.claim("monthly_kpis"), schema_of(monthly))
+    table = SnapshotTable(spark, output.path("monthly_kpis"), schema_of(monthly))
 
     def store(rows: DataFrame, batch: int) -> None:
         if batch <= table.last_batch:
             replay_state(rows)
         table.append(batch, rows)
 
-    run_stream(monthly, output.claim("monthly_kpis_checkpoint"), store, pace, "complete")
+    run_stream(monthly, output.path("monthly_kpis_checkpoint"), store, pace, "complete")
     return table.current()
 
 
@@ -59,10 +59,10 @@ def stream_quality_gate(
     output = Output.of(spark, out)
     stream = _raw_loans(spark, data, pace)
     accepted, rejected = (
-        BatchLog(spark, output.claim(name), schema_of(rows))
+        BatchLog(spark, output.path(name), schema_of(rows))
         for name, rows in zip(("gate_accepted", "gate_rejected"), route(stream), strict=True)
     )
-    history = SnapshotTable(spark, output.claim("gate_history"), _HISTORY_SCHEMA)
+    history = SnapshotTable(spark, output.path("gate_history"), _HISTORY_SCHEMA)
 
     def store(raw: DataFrame, batch: int) -> None:
         passed, failed = route(raw)
@@ -72,7 +72,7 @@ def stream_quality_gate(
         outcome = _daily_results(history.current(), accepted.read([batch]), rejected.read([batch]))
         history.append(batch, outcome)
 
-    run_stream(stream, output.claim("gate_checkpoint"), store, pace)
+    run_stream(stream, output.path("gate_checkpoint"), store, pace)
     return history.current()
 
 

@@ -35,14 +35,14 @@ def stream_latest_loan_state(
     """
     output = Output.of(spark, out)
     state = latest_loan_state(_feed(spark, data, pace))
-    table = KeyedTable(spark, output.claim("loan_state"), schema_of(state), "loan_id")
+    table = KeyedTable(spark, output.path("loan_state"), schema_of(state), "loan_id")
 
     def store(changed: DataFrame, batch: int) -> None:
         if batch <= table.last_batch:
             replay_state(changed)
         table.upsert(batch, changed)
 
-    run_stream(state, output.claim("loan_state_checkpoint"), store, pace, "update", ROCKSDB_STATE)
+    run_stream(state, output.path("loan_state_checkpoint"), store, pace, "update", ROCKSDB_STATE)
     return table.read()
 
 
@@ -67,14 +67,14 @@ def stream_daily_status_counts(
             f"bigint(floor(CAST({delay} AS DECIMAL(24, 6)))) AS delay_seconds",
         )
     )
-    seen = BatchLog(spark, output.claim("status_postings"), schema_of(postings))
-    counts = SnapshotTable(spark, output.claim("daily_status_counts"), _COUNTS_SCHEMA)
+    seen = BatchLog(spark, output.path("status_postings"), schema_of(postings))
+    counts = SnapshotTable(spark, output.path("daily_status_counts"), _COUNTS_SCHEMA)
 
     def store(rows: DataFrame, batch: int) -> None:
         seen.append(batch, seen.unseen(rows, "update_id"))
         counts.append(batch, _with_postings(counts.current(), seen.read([batch])))
 
-    run_stream(postings, output.claim("daily_status_checkpoint"), store, pace)
+    run_stream(postings, output.path("daily_status_checkpoint"), store, pace)
     return counts.current()
 
 

@@ -123,8 +123,8 @@ def test_salting_spreads_a_key_that_has_half_the_rows(spark, skewed):
 
 def test_size_counts_text_and_arrays(spark):
     wide = spark.range(10).selectExpr("repeat('é', 500) AS text", "array_repeat(id, 100) AS ids")
-    assert 10 * (1000 + 400) < staging.size_in_bytes(wide) < 10 * 3000
-    assert staging.size_in_bytes(wide.where("false")) == 0
+    assert 10 * (1000 + 400) < staging.materialize_sized(wide)[1] < 10 * 3000
+    assert staging.materialize_sized(wide.where("false"))[1] == 0
 
 
 def test_a_large_table_is_not_collected(spark):

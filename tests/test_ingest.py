@@ -16,6 +16,8 @@ from lendgauge.plans.inputs import load_book
 from lendgauge.schema import LOAN_COLUMNS, MissingColumnsError
 from lendgauge.sources.csv import read_lines, read_loans_csv
 from lendgauge.sources.database import Database, read_loans_jdbc
+from lendgauge.sources.output import Output
+from lendgauge.sources.tables import DataFolder
 from tests.comparing import assert_same_rows, evaluate, keyed, rows
 from tests.tables import BYTE_ORDER_MARK, HEADER, book_of, csv_line, frame, loan, write_tables
 
@@ -81,11 +83,11 @@ def test_a_file_loads_wholly_or_not_at_all(spark, tmp_path, messy_data):
         "bad_lines": 0,
         "missing_columns": 0,
     }
-    verdicts = keyed(spark.read.parquet(str(out / "extract_status")), "status")
+    verdicts = keyed(Output(spark, out).read("extract_status"), "status")
     assert verdicts["missing_columns"].missing_columns == ["term", "dti"]
     assert verdicts["bad_lines"].first_bad_line == 3
     assert verdicts["bad_lines"].file_name.endswith("bad.csv")
-    stored = spark.read.parquet(str(out / "extract_loans")).select(*LOAN_COLUMNS)
+    stored = Output(spark, out).read("extract_loans").select(*LOAN_COLUMNS)
     assert_same_rows(rows(stored), rows(book_of(spark, LOANS).select(*LOAN_COLUMNS)))
     with pytest.raises(FileNotFoundError):
         ingest.load_extract_files(spark, messy_data, out, str(tmp_path / "nowhere"))
@@ -95,8 +97,8 @@ def test_every_line_is_loaded_or_quarantined_unchanged(spark, tmp_path, messy_da
     ingest.load_rows_with_quarantine(spark, messy_data, tmp_path)
     delivered = spark.read.parquet(f"{messy_data}/extract_lines.parquet")
     lines = keyed(delivered.where("line_no > 1 AND line_text != ''"), "file_id", "line_no")
-    loaded = spark.read.parquet(str(tmp_path / "loaded_rows"))
-    refused = keyed(spark.read.parquet(str(tmp_path / "quarantined_lines")), "file_id", "line_no")
+    loaded = Output(spark, tmp_path).read("loaded_rows")
+    refused = keyed(Output(spark, tmp_path).read("quarantined_lines"), "file_id", "line_no")
     assert sorted([*keyed(loaded, "file_id", "line_no"), *refused]) == sorted(lines)
     assert all(row.line_text == lines[place].line_text for place, row in refused.items())
     verdicts = {row.verdict for row in refused.values()}
@@ -122,8 +124,8 @@ def test_a_refresh_replaces_fact_table_and_calendar(spark, tmp_path, messy_data)
     out = tmp_path / "out"
     ingest.refresh_dashboard_model(spark, messy_data, out)
     ingest.refresh_dashboard_model(spark, write_tables(tmp_path / "data", loans=LOANS), out)
-    assert spark.read.parquet(str(out / "fact_loans")).count() == 3
-    assert spark.read.parquet(str(out / "calendar")).count() == 365
+    assert Output(spark, out).read("fact_loans").count() == 3
+    assert Output(spark, out).read("calendar").count() == 365
 
 
 def test_import_reads_a_view_in_parallel_ranges(spark, tmp_path, monkeypatch):
@@ -136,7 +138,8 @@ def test_import_reads_a_view_in_parallel_ranges(spark, tmp_path, monkeypatch):
 
     assert read_loans_jdbc(spark, Database.from_environment()).rdd.getNumPartitions() == 4
     ingest.import_loans_from_database(spark, out=tmp_path)
-    assert_same_rows(rows(ingest.clean_loans(spark, tmp_path)), rows(book_of(spark, LOANS)))
+    imported = DataFolder(str(tmp_path), book=str(tmp_path / "imported_loans"))
+    assert_same_rows(rows(ingest.clean_loans(spark, imported)), rows(book_of(spark, LOANS)))
 
 
 def test_connection_settings_keep_the_password_out_of_sight():

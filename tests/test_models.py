@@ -13,6 +13,7 @@ from lendgauge.ml import evaluation, metrics, models, scoring, split
 from lendgauge.ml.features import STANDARD_FEATURES, Features, LeakageError, fit_preparation
 from lendgauge.plans import modeling
 from lendgauge.schema import MissingColumnsError
+from lendgauge.sources.output import Output
 from lendgauge.sources.tables import read_loans, read_table
 from lendgauge.streaming.applications import stream_score_applications
 from tests.comparing import keyed
@@ -116,9 +117,9 @@ def test_both_models_generalise_and_are_delivered_ready_to_score(spark, medium_d
         explained = keyed(assessed, "application_id")
         assert explained[1].probability < 0.4 < 0.6 < explained[2].probability
         assert explained[2].risk_drivers == "high_rate,high_dti,long_term,subprime_grade"
-    weights = keyed(spark.read.parquet(str(tmp_path / "logistic_coefficients")), "feature", "category")
+    weights = keyed(Output(spark, tmp_path).read("logistic_coefficients"), "feature", "category")
     assert weights["grade", "A"].coefficient < weights["grade", "G"].coefficient
-    importances = spark.read.parquet(str(tmp_path / "boosted_importances")).toPandas()
+    importances = Output(spark, tmp_path).read("boosted_importances").toPandas()
     assert importances.importance.sum() == pytest.approx(1)
 
 
@@ -130,7 +131,7 @@ def test_cross_validated_trees_beat_the_interest_rate(spark, medium_data, tmp_pa
     assert roc_area(scores.probability, scores.label) > by_rate
 
     areas = {fold: roc_area(part.probability, part.label) for fold, part in scores.groupby("fold")}
-    for fold, row in keyed(spark.read.parquet(str(tmp_path / "fold_roc_auc")), "fold").items():
+    for fold, row in keyed(Output(spark, tmp_path).read("fold_roc_auc"), "fold").items():
         assert row.roc_auc == pytest.approx(areas[fold])
         assert row.roc_auc_std == pytest.approx(np.std(list(areas.values())))
 

@@ -9,6 +9,7 @@ from lendgauge.operators import audit, profile, rules
 from lendgauge.plans import ingest, quality
 from lendgauge.plans.inputs import load_book
 from lendgauge.schema import LOAN_COLUMNS
+from lendgauge.sources.output import Output
 from tests.comparing import keyed
 from tests.tables import book_of, frame, loan, write_tables
 
@@ -127,9 +128,9 @@ def test_quarantine_keeps_raw_values_and_a_rerun_replaces_it(spark, tmp_path, me
     ingest.quarantine_invalid_loans(spark, messy_data, out)
     loans = [loan(1, term=" 36 months"), loan(2), loan(2, grade=" H", dti=2.0, issue_date="soon")]
     ingest.quarantine_invalid_loans(spark, write_tables(tmp_path / "data", loans=loans), out)
-    (accepted,) = spark.read.parquet(str(out / "accepted_loans")).collect()
+    (accepted,) = Output(spark, out).read("accepted_loans").collect()
     assert (accepted.id, accepted.term) == (1, "36 months")
-    rejected = keyed(spark.read.parquet(str(out / "quarantined_loans")), "grade")
+    rejected = keyed(Output(spark, out).read("quarantined_loans"), "grade")
     assert rejected["B"].reasons == "id:duplicate"
     assert rejected[" H"].reasons == "dti:range,grade:domain,id:duplicate,issue_date:required"
     assert rejected[" H"].issue_date == "soon"

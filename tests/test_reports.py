@@ -11,6 +11,7 @@ from lendgauge.operators.totals import Rollup
 from lendgauge.plans import dashboard, exports, monitoring, reports, risk
 from lendgauge.plans.inputs import load_book
 from lendgauge.schema import LOAN_COLUMNS
+from lendgauge.sources import versions
 from lendgauge.sources.output import Output, built
 from lendgauge.sources.tables import DataFolder, read_loans
 from tests.comparing import assert_same_rows, keyed, rows
@@ -21,13 +22,10 @@ def delivered(folder):
     return {path.name for path in folder.iterdir() if path.name[0] not in "._"}
 
 
-def read_csv(folder):
+def read_csv(path):
     """The header and the data rows of an exported table."""
-    header, body = None, []
-    for part in sorted(folder.glob("part-*.csv")):
-        with part.open(encoding="utf-8", newline="") as lines:
-            header, *more = csv.reader(lines)
-        body += more
+    with path.open(encoding="utf-8", newline="") as lines:
+        header, *body = csv.reader(lines)
     return header, body
 
 
@@ -52,7 +50,7 @@ def test_the_dashboard_states_its_rows_and_months(spark, small_data, tmp_path):
     assert delivered(tmp_path) == {
         *("reporting_periods", "summary_kpis", "good_bad_loan_kpis", "loan_status_grid", "overview")
     }
-    periods = spark.read.parquet(str(tmp_path / "reporting_periods")).first()
+    periods = Output(spark, tmp_path).read("reporting_periods").first()
     assert periods.row_count == read_loans(spark, small_data).count()
     assert 28 <= (periods.mtd_month - periods.pmtd_month).days <= 31
 
@@ -64,7 +62,7 @@ def test_ten_charts_or_only_the_four_on_risk(spark, small_data, tmp_path):
     assert len(delivered(tmp_path)) == 10
 
     def chart(name):
-        return spark.read.parquet(str(tmp_path / name)).toPandas()
+        return Output(spark, tmp_path).read(name).toPandas()
 
     states = risk.state_concentration(spark, small_data).where("address_state IS NOT NULL")
     assert list(chart("top_states").address_state) == [row.address_state for row in states.take(15)]
@@ -77,7 +75,7 @@ def test_ten_charts_or_only_the_four_on_risk(spark, small_data, tmp_path):
 def test_csv_exports_match_the_jobs_and_are_replaced(spark, medium_data, empty_data, tmp_path):
     listing = dict(exports.export_csv_tables(spark, medium_data, tmp_path).collect())
     assert len(listing) == 27
-    assert listing == {name: len(read_csv(tmp_path / name)[1]) for name in delivered(tmp_path)}
+    assert listing == {path.stem: len(read_csv(path)[1]) for path in tmp_path.glob("[!.]*")}
     twins = {
         "summary_kpis": dashboard.summary_kpis,
         "risk_ranking": risk.risk_ranking,
@@ -89,7 +87,8 @@ def test_csv_exports_match_the_jobs_and_are_replaced(spark, medium_data, empty_d
     }
     for name, job in twins.items():
         expected = job(spark, medium_data)
-        exported = spark.read.csv(str(tmp_path / name), expected.schema, header=True, escape='"')
+        reader = spark.read.options(header=True, escape='"').schema(expected.schema)
+        exported = reader.csv(str(tmp_path / f"{name}.csv"))
         assert_same_rows(rows(exported), rows(expected))
 
     listing = dict(exports.export_csv_tables(spark, empty_data, tmp_path).collect())
@@ -101,7 +100,8 @@ def test_csv_exports_match_the_jobs_and_are_replaced(spark, medium_data, empty_d
         "concentration": 9,
         "scenarios": 4,
     }
-    assert read_csv(tmp_path / "risk_ranking") == (risk.risk_ranking(spark, empty_data).columns, [])
+    header = risk.risk_ranking(spark, empty_data).columns
+    assert read_csv(tmp_path / "risk_ranking.csv") == (header, [])
 
 
 def test_csv_keeps_quotes_line_breaks_and_padding(spark, tmp_path):
@@ -140,7 +140,7 @@ def test_a_failed_gate_holds_nothing_back(spark, small_data, tmp_path):
         *("summary_kpis", "headline_risk_metrics", "hhi_concentration", "model_evaluation"),
         *("drift_monitoring", "scenarios", "recommendations", "data_quality_report.json"),
     }
-    briefing = keyed(spark.read.parquet(str(tmp_path / "briefing")), "position")
+    briefing = keyed(Output(spark, tmp_path).read("briefing"), "position")
     funded = read_loans(spark, small_data).groupBy().sum("loan_amount").first()[0]
     assert briefing[1].text == f"- Funded: ${funded / 1e6:.2f}M"
 
@@ -161,11 +161,18 @@ def test_the_executive_report_has_its_five_sections(spark, small_data, tmp_path)
     assert (sizes["Stress scenarios"], sizes["Model benchmark"]) == (2 + 4, 2 + 2)
 
 
-def test_output_refuses_to_replace_what_it_did_not_write(spark, tmp_path):
+def test_a_table_is_replaced_only_by_a_complete_one_and_nothing_is_removed(spark, tmp_path):
     (tmp_path / "notes").mkdir()
     (tmp_path / "notes" / "mine.txt").write_text("keep")
-    with pytest.raises(FileExistsError, match="notes"):
-        Output(spark, tmp_path).table("notes", spark.range(1))
+    output = Output(spark, tmp_path)
+    first = output.table("notes", spark.range(1))
+    with pytest.raises(Exception, match="power cut"):
+        output.table("notes", spark.range(9).where("id < 8 OR raise_error('power cut')"))
+    assert output.read("notes").count() == 1
+
+    output.table("notes", spark.range(2))
+    assert (output.read("notes").count(), first.count()) == (2, 1)
+    assert len(versions.superseded(spark, output.path("notes"))) == 1
     assert (tmp_path / "notes" / "mine.txt").read_text() == "keep"
 
 
