@@ -52,6 +52,7 @@ VERDICTS = {
     "full_portfolio_run": {"gate_status = 'FAILED'": ExitStatus.CHECK_FAILED},
     "validation_suite": {"status = 'FAIL'": ExitStatus.CHECK_FAILED},
     "load_assertions": {"status = 'FAIL'": ExitStatus.CHECK_FAILED},
+    "source_freshness": {"status = 'STALE'": ExitStatus.CHECK_FAILED},
     "book_fingerprint": {"NOT is_verified": ExitStatus.INPUT_MISMATCH},
     "extract_fingerprint": {
         "verdict = 'missing'": ExitStatus.INPUT_MISSING,
@@ -65,6 +66,7 @@ _OPTION_KINDS = {
     int: {"type": int},
     int | None: {"type": int},
     float: {"type": float},
+    str: {},
     str | None: {},
     Sequence[str]: {"nargs": "+"},
 }

@@ -46,6 +46,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_by(frame: DataFrame, column: str) -> DataFrame:
+    """Like :func:`materialize`, for a table that is read in parts: as Parquet split by ``column``."""
+    spark = frame.sparkSession
+    folder = new_run_folder(spark)
+    frame.write.parquet(folder, partitionBy=column)
+    return spark.read.schema(frame.schema).parquet(folder)
+
+
 def materialize_measured(frame: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """:func:`materialize`, and the aggregates ``figures`` of its rows, taken in the same job."""
     observation = Observation()

@@ -177,6 +177,7 @@ def _spreads(counts: DataFrame) -> DataFrame:
     """
     feature = ["set_no", "position"]
     medians = exact_quantiles(counts, "value", {"median": Fraction(1, 2)}, feature, "rows")
+    # There is one median per training set and feature, whatever the size of the book.
     return (
         counts.join(F.broadcast(medians), feature)
         .withColumn("offset", F.expr("coalesce(value - median, 0)"))

@@ -1,5 +1,6 @@
 """Class-balanced logistic regression and gradient-boosted trees, as Spark ML pipelines."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -11,7 +12,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendgauge.distributed.staging import run_together
+from lendgauge.distributed.staging import materialize, run_together
 from lendgauge.functions.text import list_sql, text_sql
 from lendgauge.ml.features import (
     STANDARD_FEATURES,
@@ -22,6 +23,7 @@ from lendgauge.ml.features import (
 )
 from lendgauge.ml.logistic import INTERCEPT, Slot, fit_coefficients
 from lendgauge.ml.split import SEED
+from lendgauge.operators.cleaning import with_sql_columns
 
 LOGISTIC = "logistic_regression"
 BOOSTED = "gradient_boosting"
@@ -29,10 +31,14 @@ BOOSTED = "gradient_boosting"
 # Every tree level is a pass over the data, so there are few shallow trees with a long step.
 BOOSTING_SETTINGS = {"maxIter": 10, "maxDepth": 3, "stepSize": 0.3, "minInstancesPerNode": 20}
 MIN_BINS = 32
+# For the trees, each bin of a number ends this many times higher than it starts.
+BIN_RATIO = 1.125
 
 COEFFICIENT_SCHEMA = "feature string, category string, coefficient double"
 IMPORTANCE_SCHEMA = "feature string, importance double"
 
+_SINGLE_PARTITION_ROWS = 100_000
+
 
 @dataclass(frozen=True)
 class DefaultModel:
@@ -54,7 +60,8 @@ def fit_logistic(examples: DataFrame, sets: Sequence[TrainingSet]) -> list[Defau
 
 def fit_boosted(examples: DataFrame, sets: Sequence[TrainingSet]) -> list[DefaultModel]:
     """Gradient-boosted trees for each training set."""
-    fits = [partial(_fit_trees, examples.where(one.condition), one.preparation) for one in sets]
+    cells = _counted_cells(examples, sets[0].preparation)
+    fits = [partial(_fit_trees, cells.where(one.condition), one.preparation) for one in sets]
     return run_together(examples.sparkSession, fits)
 
 
@@ -97,7 +104,26 @@ def _linear_model(preparation: Preparation, weights: dict[Slot, float]) -> Defau
     return DefaultModel(PipelineModel([scorer]), coefficients=coefficients)
 
 
-def _fit_trees(examples: DataFrame, preparation: Preparation) -> DefaultModel:
+def _counted_cells(examples: DataFrame, preparation: Preparation) -> DataFrame:
+    """The distinct examples once their numbers are binned, each with the ``rows`` it stands for.
+
+    Trees split on bins anyway. Binning first means that their thirty passes go over a table that
+    stops growing, at some hundreds of millions of cells, however large the book becomes. The bins
+    are fixed, so they carry nothing from one fold to another. The layout depends only on the rows
+    themselves, which makes the learner's sample of split points the same on every run.
+    """
+    binned = {
+        name: f"coalesce(signum({name}) * pow({BIN_RATIO}D, rint(log({BIN_RATIO}D, abs({name})))),"
+        f" {name})"
+        for name in preparation.features.numeric
+    }
+    keys = [name for name in examples.columns if name != "id"]
+    cells = with_sql_columns(examples, binned).groupBy(*keys).agg(F.count("*").alias("rows"))
+    partitions = math.ceil(math.sqrt(sum(preparation.label_counts) / _SINGLE_PARTITION_ROWS))
+    return materialize(cells.repartition(partitions, *keys).sortWithinPartitions(*keys))
+
+
+def _fit_trees(cells: DataFrame, preparation: Preparation) -> DefaultModel:
     """A text feature takes one nominal place in the vector, not one for each of its indicators.
 
     A tree can still split any single category off, and every pass handles a sixth of the columns.
@@ -119,11 +145,11 @@ def _fit_trees(examples: DataFrame, preparation: Preparation) -> DefaultModel:
     ]
     layout = {"ml_attr": {"num_attrs": len(inputs), "attrs": {"nominal": nominal} if nominal else {}}}
     negative, positive = preparation.label_weights()
-    encoded = PipelineModel(encoder).transform(examples)
+    encoded = PipelineModel(encoder).transform(cells)
     training = encoded.select(
         F.col("features").alias("features", metadata=layout),
         "label",
-        F.when(F.col("label") == 1, positive).otherwise(negative).alias("weight"),
+        (F.col("rows") * F.when(F.col("label") == 1, positive).otherwise(negative)).alias("weight"),
     )
     bins = max([MIN_BINS, *map(len, categories.values())])
     learner = GBTClassifier(weightCol="weight", maxBins=bins, seed=SEED, **BOOSTING_SETTINGS)

@@ -1,12 +1,10 @@
 """Repeatable stratified holdouts and folds with exact sizes."""
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendgauge.distributed.ordering import number_rows
-from lendgauge.distributed.staging import materialize
+from lendgauge.distributed.staging import materialize_by
 
 SEED = 42
 FOLDS = 5
@@ -14,13 +12,12 @@ HOLDOUT_ONE_IN = 5
 HOLDOUT = 0
 
 _ROWS_PER_TURN = 16
-_MIN_PARTITION_ROWS, _MAX_PARTITION_ROWS = 125_000, 2_000_000
 
 
 def assign_folds(
     examples: DataFrame, with_holdout: bool = True, folds: int = FOLDS, seed: int = SEED
 ) -> DataFrame:
-    """Add ``fold``, 1 to ``folds`` or ``HOLDOUT`` for a fifth of each label, and ``row_no``.
+    """Add ``fold``, 1 to ``folds`` or ``HOLDOUT`` for a fifth of each label.
 
     ``randomSplit`` only approximates sizes and depends on how rows are partitioned. Here each
     label's rows are ordered by a hash of the id and dealt out like cards, which is exact to one
@@ -37,23 +34,12 @@ def assign_folds(
     else:
         fold = f"turn % {folds} + 1"
     dealt = numbered.withColumn("turn", F.expr(turn))
-    return dealt.select(*examples.columns, F.expr(fold).cast("int").alias("fold"), "row_no")
+    return dealt.select(*examples.columns, F.expr(fold).cast("int").alias("fold"))
 
 
 def training_table(examples: DataFrame, with_holdout: bool = True) -> DataFrame:
-    """The examples with their ``fold``, stored for the many passes of training.
-
-    Tree learners sample each partition for their split points. Laying the rows out by their own
-    numbers makes that sample, and so the model, the same on every run.
-    """
-    rows, cores = examples.count(), examples.sparkSession.sparkContext.defaultParallelism
-    partitions = min(rows / _MIN_PARTITION_ROWS, max(cores, rows / _MAX_PARTITION_ROWS))
-    return materialize(
-        assign_folds(examples, with_holdout)
-        .repartition(max(math.ceil(partitions), 1), "row_no")
-        .sortWithinPartitions("row_no", "label")
-        .drop("row_no")
-    )
+    """The examples with their ``fold``, stored so that each fold can be read on its own."""
+    return materialize_by(assign_folds(examples, with_holdout), "fold")
 
 
 def split_table(examples: DataFrame, seed: int = SEED) -> DataFrame:

@@ -93,9 +93,25 @@ def monthly_spine(book: Book, *by: str) -> DataFrame:
     )
 
 
+def year_over_year(book: Book) -> DataFrame:
+    """Each month, and its calendar year so far, against the same stretch a year earlier."""
+    month = F.col("issue_month")
+    this_year = Window.partitionBy(F.year(month)).orderBy(month)
+    compared = ("applications", "funded_amount", "ytd_applications", "ytd_funded_amount")
+    growth = (
+        growth_pct(name, F.lag(name, 12).over(Window.orderBy(month))).alias(f"{name}_yoy_pct")
+        for name in compared
+    )
+    return (
+        monthly_spine(book)
+        .withColumns({f"ytd_{name}": F.sum(name).over(this_year) for name in compared[:2]})
+        .select(month, *compared, *growth)
+    )
+
+
 def daily_month_to_date(book: Book) -> DataFrame:
     """For every day, its month so far against the same stretch of the month before."""
-    days = _every_day(book, "loans", "funded_amount", "amount_received", "rate_sum", "rate_count")
+    days = every_day(book, "loans", "funded_amount", "amount_received", "rate_sum", "rate_count")
     day = F.col("calendar_date")
     so_far = Window.partitionBy(F.trunc(day, "month")).orderBy(day)
     figures = {
@@ -137,13 +153,14 @@ def daily_volume_alerts(book: Book) -> DataFrame:
         .otherwise("STABLE")
     )
     return (
-        _every_day(book, "loans")
+        every_day(book, "loans")
         .withColumns({"days_since_last_loan": F.datediff(day, last_active), "expected_loans": usual})
         .withColumns({"change_pct": growth_pct(loans, expected), "severity": severity})
     )
 
 
-def _every_day(book: Book, *measures: str) -> DataFrame:
+def every_day(book: Book, *measures: str) -> DataFrame:
+    """Additive ``measures`` for each ``calendar_date`` from the first issue date to the last."""
     daily = without_nulls(totals_by(book, "issue_date"), "issue_date")
     series = daily.selectExpr("issue_date AS calendar_date", *measures)
     return fill_gaps(series, "calendar_date", "day")

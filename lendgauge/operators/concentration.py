@@ -1,12 +1,13 @@
-"""How much of the funded book rests on a few states, purposes, grades or employers."""
+"""How much of the funded book rests on a few states, purposes, grades, employers or borrowers."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendgauge.distributed.ordering import running_sums
-from lendgauge.functions.numbers import fixed, or_zero, pct
+from lendgauge.functions.numbers import fixed, or_zero, pct, total
 from lendgauge.functions.reshape import constant_table
 from lendgauge.functions.text import list_sql
+from lendgauge.operators.flags import IS_CHARGED_OFF_SQL
 from lendgauge.operators.totals import Book, segment_totals, totals_by
 
 # Per column: its title in the top-N table and the list lengths reported.
@@ -116,3 +117,29 @@ def exposure_curve(book: Book, column: str = "emp_title") -> DataFrame:
             pct("running_segments", "total_segments").alias("cum_segment_pct"),
         )
     )
+
+
+def repeat_borrowers(book: DataFrame) -> DataFrame:
+    """Borrowers by the number of different loans that they hold, with their funding and defaults.
+
+    A single row for one loan each means that ``member_id`` merely numbers the loans again.
+    """
+    borrowers = (
+        book.where("member_id IS NOT NULL")
+        .groupBy("member_id")
+        .agg(
+            F.count_distinct("id").alias("loans_held"),
+            total("loan_amount").alias("funded"),
+            F.expr(f"max({IS_CHARGED_OFF_SQL}) AS has_defaulted"),
+        )
+    )
+    return (
+        borrowers.groupBy("loans_held")
+        .agg(
+            F.count("*").alias("borrowers"),
+            F.sum("funded").alias("funded_amount"),
+            F.max("funded").alias("largest_exposure"),
+            pct(F.count_if("has_defaulted"), F.count("*")).alias("defaulted_borrowers_pct"),
+        )
+        .orderBy("loans_held")
+    )

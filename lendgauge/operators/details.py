@@ -28,9 +28,9 @@ DETAIL_SQL = {
 _GRID_ORDER = ("issue_date", "id", *sorted(DETAIL_SQL.keys() - {"issue_date", "id"}))
 
 
-def detail_columns(book: DataFrame) -> DataFrame:
-    """The seventeen columns of the grid, with rates in percent."""
-    return book.selectExpr(*(f"{sql} AS {name}" for name, sql in DETAIL_SQL.items()))
+def detail_columns(book: DataFrame, *leading: str) -> DataFrame:
+    """The seventeen columns of the grid, with rates in percent, after any ``leading`` ones."""
+    return book.selectExpr(*leading, *(f"{sql} AS {name}" for name, sql in DETAIL_SQL.items()))
 
 
 def details_grid(book: DataFrame) -> DataFrame:

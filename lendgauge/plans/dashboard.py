@@ -27,6 +27,22 @@ def loan_details(spark: SparkSession, data: Data) -> DataFrame:
     return details.details_grid(load_book(spark, data))
 
 
+def earliest_loans(spark: SparkSession, data: Data, count: int = slicers.PAGE_ROWS) -> DataFrame:
+    """The top of the details grid: the book's earliest loans."""
+    return details.earliest_loans(load_book(spark, data), count)
+
+
+def reporting_month_loans(spark: SparkSession, data: Data) -> DataFrame:
+    """The loans behind the month-to-date cards and those of the month before."""
+    labelled = kpis.with_period_label(load_book(spark, data))
+    return details.detail_columns(labelled.where("period IS NOT NULL"), "period")
+
+
+def volume_breakdown(spark: SparkSession, data: Data, by: str = "address_state") -> DataFrame:
+    """One overview chart: applications, funding and cash by any column or band."""
+    return overview.breakdown(load_book(spark, data), by)
+
+
 def kpi_cards(spark: SparkSession, data: Data) -> DataFrame:
     """Every KPI card of the dashboard in one row."""
     return kpis.kpi_cards(load_book(spark, data))
@@ -67,6 +83,11 @@ def state_month_spine(spark: SparkSession, data: Data) -> DataFrame:
     return calendar.monthly_spine(load_book(spark, data), "address_state")
 
 
+def year_over_year(spark: SparkSession, data: Data) -> DataFrame:
+    """Each month's and each year-to-date's originations against those of a year earlier."""
+    return calendar.year_over_year(load_book(spark, data))
+
+
 def monthly_cohorts(spark: SparkSession, data: Data) -> DataFrame:
     """Origination cohorts with default rate, running totals, growth and a moving average."""
     return cohorts.monthly_cohorts(load_book(spark, data))

@@ -1,10 +1,19 @@
 """Watching originations for shifts over time."""
 
+from datetime import UTC, date, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from lendgauge.operators import calendar, drift
+from lendgauge.operators import alerts, calendar, drift
 from lendgauge.plans.inputs import load_book
-from lendgauge.sources.tables import Data
+from lendgauge.sources.tables import Data, has_table, read_table
+
+# The feeds beside the book, and the column that tells when a row came in.
+ARRIVAL_COLUMNS = {
+    "loan_updates": "received_at",
+    "loan_applications": "submitted_at",
+    "extract_files": "received_at",
+}
 
 
 def portfolio_drift(
@@ -29,3 +38,28 @@ def monthly_feature_psi(spark: SparkSession, data: Data) -> DataFrame:
 def daily_volume_alerts(spark: SparkSession, data: Data) -> DataFrame:
     """Each day's originations against recent history, to notice a frozen or abnormal source."""
     return calendar.daily_volume_alerts(load_book(spark, data))
+
+
+def kpi_control_chart(
+    spark: SparkSession,
+    data: Data,
+    weeks: int = alerts.CONTROL_WEEKS,
+    sigmas: float = alerts.CONTROL_SIGMAS,
+) -> DataFrame:
+    """Weekly volume, funding, default rate and price, each against its recent band."""
+    return alerts.kpi_control_chart(load_book(spark, data), weeks, sigmas)
+
+
+def source_freshness(
+    spark: SparkSession,
+    data: Data,
+    as_of: str | None = None,
+    max_age_days: int = alerts.MAX_AGE_DAYS,
+) -> DataFrame:
+    """How long ago the book and each feed last got a row, on the day ``as_of`` or else today."""
+    moments = {"loans": load_book(spark, data).select("issue_date")}
+    for name, column in ARRIVAL_COLUMNS.items():
+        if has_table(spark, data, name):
+            moments[name] = read_table(spark, data, name).select(column)
+    day = date.fromisoformat(as_of) if as_of else datetime.now(UTC).date()
+    return alerts.source_freshness(moments, day, max_age_days)

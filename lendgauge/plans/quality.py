@@ -1,10 +1,12 @@
 """Auditing and profiling the book before anything is published from it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lendgauge.distributed.staging import materialize
-from lendgauge.operators import audit, documents, estimates, profile, rules
-from lendgauge.plans.inputs import load_book, load_raw_book, load_rules
+from lendgauge.operators import alerts, audit, documents, estimates, profile, reconciliation, rules
+from lendgauge.plans.inputs import load_book, load_raw_book, load_rules, load_updates
+from lendgauge.sources.incremental import BatchLog, schema_of
 from lendgauge.sources.output import Destination, Output
 from lendgauge.sources.tables import Data
 
@@ -24,6 +26,15 @@ def audit_summary(spark: SparkSession, data: Data) -> DataFrame:
     return audit.audit_summary(checks)
 
 
+def audit_history(spark: SparkSession, data: Data, out: Destination = None) -> DataFrame:
+    """Add this run's checks to ``audit_runs``, and tell new failures from standing ones."""
+    checks = audit.quality_audit(load_raw_book(spark, data), load_rules(spark, data))
+    stamped = checks.withColumn("checked_at", F.current_timestamp())
+    runs = BatchLog(spark, Output.of(spark, out).path("audit_runs"), schema_of(stamped))
+    runs.append(runs.last_batch + 1, stamped)
+    return alerts.check_trends(runs.read_numbered(runs.folders).withColumnRenamed("batch", "run_no"))
+
+
 def validation_suite(spark: SparkSession, data: Data) -> DataFrame:
     """The assumptions behind a single year's dashboard, each as PASS, FAIL, WARN or INFO."""
     return audit.validation_suite(load_raw_book(spark, data))
@@ -61,6 +72,31 @@ def duplicate_loan_ids(spark: SparkSession, data: Data) -> DataFrame:
     return profile.duplicate_loan_ids(load_raw_book(spark, data))
 
 
+def post_load_sanity(spark: SparkSession, data: Data) -> DataFrame:
+    """The figures to glance at after a load: rows, statuses and the span of issue dates."""
+    return profile.load_sanity(load_book(spark, data))
+
+
+def null_counts(spark: SparkSession, data: Data) -> DataFrame:
+    """The missing values of every source column."""
+    return profile.null_counts(load_book(spark, data))
+
+
+def numeric_ranges(spark: SparkSession, data: Data) -> DataFrame:
+    """Count, mean, spread and extremes of the numeric measures, from a single scan."""
+    return profile.numeric_ranges(load_book(spark, data))
+
+
+def breakdown_coverage(spark: SparkSession, data: Data) -> DataFrame:
+    """The loans and the money that each chart leaves out, and so lacks against the headline."""
+    return reconciliation.breakdown_coverage(load_book(spark, data))
+
+
+def feed_reconciliation(spark: SparkSession, data: Data) -> DataFrame:
+    """Where the book and the servicing feed disagree, and the loans that only one of them knows."""
+    return reconciliation.feed_reconciliation(load_book(spark, data), load_updates(spark, data))
+
+
 def profile_columns(spark: SparkSession, data: Data) -> DataFrame:
     """Type, nulls, exact distinct count and range of every column of the cleaned book."""
     return profile.profile_columns(load_book(spark, data))

@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from lendgauge.operators import (
+    association,
     concentration,
     economics,
     flags,
+    outlook,
     policy,
     scenarios,
     segments,
@@ -105,6 +107,11 @@ def employer_exposure_curve(spark: SparkSession, data: Data) -> DataFrame:
     return concentration.exposure_curve(load_book(spark, data), "emp_title")
 
 
+def repeat_borrowers(spark: SparkSession, data: Data) -> DataFrame:
+    """How many borrowers hold one loan or several, with their funding and defaults."""
+    return concentration.repeat_borrowers(load_book(spark, data))
+
+
 def pricing_power(spark: SparkSession, data: Data) -> DataFrame:
     """How closely the rate charged follows the default rate realised."""
     return signals.pricing_power(load_book(spark, data))
@@ -125,6 +132,16 @@ def segment_significance(spark: SparkSession, data: Data) -> DataFrame:
     return signals.segment_significance(load_book(spark, data))
 
 
+def default_association(spark: SparkSession, data: Data) -> DataFrame:
+    """Ten attributes ranked by how strongly they go with default, each with a chi-squared test."""
+    return association.default_association(load_book(spark, data))
+
+
+def grade_adjusted_risk(spark: SparkSession, data: Data) -> DataFrame:
+    """How much of each segment's extra risk remains once its grade mix is allowed for."""
+    return association.adjusted_risk(load_book(spark, data), "grade")
+
+
 def risk_findings(spark: SparkSession, data: Data) -> DataFrame:
     """The standing risk findings, with sample size, effect size and caveat."""
     return signals.risk_findings(load_book(spark, data))
@@ -152,6 +169,21 @@ def scenario_grid_by_state(spark: SparkSession, data: Data) -> DataFrame:
     return scenarios.scenario_grid(load_book(spark, data), what_ifs, "address_state")
 
 
+def expected_loss(spark: SparkSession, data: Data) -> DataFrame:
+    """The loss to provide for on the open loans of each term and grade."""
+    return outlook.expected_loss(load_book(spark, data))
+
+
+def instalment_schedule(spark: SparkSession, data: Data) -> DataFrame:
+    """The instalments that the book's contracts call for in each month."""
+    return outlook.instalment_schedule(load_book(spark, data))
+
+
+def approval_cutoffs(spark: SparkSession, data: Data) -> DataFrame:
+    """Volume, default rate and margin had lending stopped after each sub-grade."""
+    return outlook.approval_cutoffs(load_book(spark, data))
+
+
 def policy_recommendations(spark: SparkSession, data: Data) -> DataFrame:
     """The actions that the credit-policy rules trigger."""
     return policy.policy_recommendations(load_book(spark, data))

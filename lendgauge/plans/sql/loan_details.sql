@@ -1,15 +1 @@
-SELECT
-    row_number() OVER (
-        ORDER BY
-            issue_date, id, address_state, total_payment, annual_income, 100 * dti, emp_length,
-            loan_amount, grade, home_ownership, installment, 100 * int_rate, loan_status, purpose,
-            sub_grade, term, verification_status
-    ) AS row_no,
-    id, purpose, home_ownership, grade, sub_grade, issue_date, loan_status, term, emp_length,
-    address_state, verification_status, annual_income,
-    100 * dti AS dti_pct,
-    100 * int_rate AS interest_rate_pct,
-    installment,
-    loan_amount AS funded_amount,
-    total_payment AS amount_received
-FROM book
+SELECT * FROM numbered_grid

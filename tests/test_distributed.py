@@ -55,6 +55,13 @@ def test_quantiles_are_exact(spark, monkeypatch, value_groups, listed_values):
         assert list(found[group])[1:] == pytest.approx(expected, rel=1e-13, abs=0)
 
 
+def test_a_frequency_counts_like_repeated_rows(spark):
+    values, times = [1.0, 1.001, 1.002, 5.0, 9.0], [3, 1, 10**12, 2, 10**12 + 2]
+    counted = table(spark, x=values, n=times)
+    found = quantiles.exact_quantiles(counted, "x", SHARES, frequency="n").first()
+    assert tuple(found) == pytest.approx((1, 1.002, 3.001, 9))
+
+
 def test_quantiles_of_nothing_are_null(spark):
     nothing = spark.range(0).select(F.col("id").alias("x"))
     assert list(quantiles.exact_quantiles(nothing, "x", SHARES).first()) == [None] * len(SHARES)

@@ -10,7 +10,13 @@ import pytest
 
 from lendgauge.functions.reshape import constant_table
 from lendgauge.ml import evaluation, metrics, models, scoring, split
-from lendgauge.ml.features import STANDARD_FEATURES, Features, LeakageError, fit_preparation
+from lendgauge.ml.features import (
+    STANDARD_FEATURES,
+    Features,
+    LeakageError,
+    fit_preparation,
+    training_sets,
+)
 from lendgauge.plans import modeling
 from lendgauge.schema import MissingColumnsError
 from lendgauge.sources.output import Output
@@ -98,6 +104,29 @@ def test_scores_match_the_converged_model_even_for_unseen_values(spark, solved):
     assert [scores[number].risk_tier for number in requests.application_id] == list(expected)
 
 
+def test_models_that_share_their_passes_equal_separate_fits(spark, messy_data):
+    examples = examples_of(spark, messy_data)
+    conditions = ["id % 2 = 0", "grade IS DISTINCT FROM 'A'", "id BETWEEN 2 AND 40"]
+    fitted = models.fit_logistic(examples, training_sets(examples, conditions))
+    for condition, model in zip(conditions, fitted, strict=True):
+        exact = ExactLogistic(examples.where(condition).toPandas())
+        found = {(row["feature"], row["category"]): row["coefficient"] for row in model.coefficients}
+        assert found == pytest.approx(dict(zip(exact.slots, exact.best, strict=True)), abs=1e-4)
+
+
+@pytest.mark.parametrize("name", models.LEARNERS)
+def test_separable_labels_and_empty_features_can_be_learned(spark, name):
+    empty = {"purpose": None, "dti": None}
+    loans = [
+        loan(id, loan_status=status, int_rate=rate, annual_income=1.2**id, **empty)
+        for status, rate in (("Current", 0.05), ("Charged Off", 0.25))
+        for id in range(60)
+    ]
+    raw = frame(spark, "loans", loans)
+    scored = scoring.with_scores(models.fit_on_book(raw, name).pipeline, raw).collect()
+    assert all(abs(row.probability - (row.int_rate > 0.1)) < 0.1 for row in scored)
+
+
 def test_both_models_generalise_and_are_delivered_ready_to_score(spark, medium_data, tmp_path):
     results = keyed(modeling.train_default_models(spark, medium_data, tmp_path), "model_name")
     total = read_loans(spark, medium_data).count()

@@ -9,13 +9,7 @@ from lendgauge.operators import concentration, drift, policy, scenarios, segment
 from lendgauge.plans.inputs import load_book
 from lendgauge.schema import MissingColumnsError
 from tests.comparing import keyed
-from tests.tables import book_of, loan
-
-
-def cohort(size, defaults=0, **changes):
-    """``size`` loans of 1,000; a default returns 400 and any other loan 1,200."""
-    lost = loan(loan_status="Charged Off", total_payment=400) | changes
-    return [lost] * defaults + [loan(**changes)] * (size - defaults)
+from tests.tables import book_of, cohort, loan
 
 
 def test_any_column_can_be_a_dimension(spark):
