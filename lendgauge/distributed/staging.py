@@ -47,7 +47,7 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def materialize_by(frame: DataFrame, column: str) -> DataFrame:
-    """Like :func:`materialize`, for a table that is read in parts: as Parquet split by ``column``."""
+    """Like :func:`materialize`, but as Parquet split by ``column``, so it can be read in parts."""
     spark = frame.sparkSession
     folder = new_run_folder(spark)
     frame.write.parquet(folder, partitionBy=column)

@@ -11,7 +11,7 @@ from lendgauge.distributed.staging import materialize, run_together
 from lendgauge.ml.features import STANDARD_FEATURES, Features, training_sets
 from lendgauge.ml.metrics import calibration, classification_metrics
 from lendgauge.ml.models import BOOSTED, LEARNERS, LOGISTIC, DefaultModel, with_probability
-from lendgauge.ml.split import FOLDS, HOLDOUT, training_table
+from lendgauge.ml.split import FOLDS, HOLDOUT, HOLDOUT_ONE_IN, SEED, training_table
 from lendgauge.operators.flags import OUTCOME_SQL
 
 RATE_THRESHOLD = 0.15
@@ -60,9 +60,14 @@ def score_unseen(
     return models, reduce(DataFrame.unionByName, scored)
 
 
-def benchmark_models(loans: DataFrame, features: Features = STANDARD_FEATURES) -> Benchmark:
+def benchmark_models(
+    loans: DataFrame,
+    features: Features = STANDARD_FEATURES,
+    holdout_one_in: int = HOLDOUT_ONE_IN,
+    seed: int = SEED,
+) -> Benchmark:
     """Train both models, measure them on the holdout, and cross-validate them on the rest."""
-    examples = training_table(features.examples(loans))
+    examples = training_table(features.examples(loans), holdout_one_in, seed)
     models, scored = score_unseen(examples, (HOLDOUT, *_ALL_FOLDS), list(LEARNERS), features)
     on_holdout, in_folds = f"FILTER (WHERE fold = {HOLDOUT})", f"FILTER (WHERE fold != {HOLDOUT})"
     figures = (
@@ -86,7 +91,7 @@ def cross_validated_scores(
 
     There are no rows unless each fold can have both labels.
     """
-    examples = training_table(features.examples(loans), with_holdout=False)
+    examples = training_table(features.examples(loans), holdout_one_in=None)
     if examples.select("fold", "label").distinct().count() < 2 * FOLDS:
         return examples.selectExpr("id", "label", "fold", "0D AS probability").limit(0)
     _, scored = score_unseen(examples, _ALL_FOLDS, [name], features)

@@ -139,8 +139,10 @@ def training_sets(
 
     prepared = [Preparation(features) for _ in conditions]
     for row in sorted(spreads):
-        scale = Scale(row.median, row.median + row.offset, math.sqrt(row.square - row.offset**2))
-        prepared[row.set_no].scales[features.numeric[row.position]] = scale
+        name, deviation = features.numeric[row.position], math.sqrt(row.variance)
+        if not math.isfinite(deviation):
+            raise ValueError(f"{name} has values too large to be standardised")
+        prepared[row.set_no].scales[name] = Scale(row.median, row.mean, deviation)
     for row in sorted(counts, key=lambda row: (row.position, -row.rows, row.value)):
         name, preparation = coded[row.position], prepared[row.set_no]
         if name == "label":
@@ -171,9 +173,9 @@ def _per_set(counts: DataFrame) -> DataFrame:
 
 
 def _spreads(counts: DataFrame) -> DataFrame:
-    """Each feature's median, and the mean ``offset`` and ``square`` offset from it once filled.
+    """Each feature's ``median``, and its ``mean`` and ``variance`` once filled with that.
 
-    The mean lies within a deviation of the median, so these give the variance without cancelling.
+    The mean lies within a deviation of the median, so moments about the median lose no precision.
     """
     feature = ["set_no", "position"]
     medians = exact_quantiles(counts, "value", {"median": Fraction(1, 2)}, feature, "rows")
@@ -186,4 +188,6 @@ def _spreads(counts: DataFrame) -> DataFrame:
             F.expr("sum(rows * offset) / sum(rows) AS offset"),
             F.expr("sum(rows * offset * offset) / sum(rows) AS square"),
         )
+        .withColumn("mean", F.expr("median + offset"))
+        .withColumn("variance", F.expr("square - offset * offset"))
     )

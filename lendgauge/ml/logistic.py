@@ -175,7 +175,8 @@ def _minimise(measure: Callable[[np.ndarray], Derivatives], start: np.ndarray) -
     best, step = start.copy(), np.zeros_like(start)
     lowest, expected_gain = np.full(len(start), np.inf), np.full(len(start), np.inf)
     for _ in range(MAX_PASSES):
-        for no, (objective, gradient, hessian) in enumerate(zip(*measure(best - step), strict=True)):
+        per_set = zip(*measure(best - step), strict=True)
+        for no, (objective, gradient, hessian) in enumerate(per_set):
             if objective <= lowest[no]:
                 best[no], lowest[no] = best[no] - step[no], objective
                 step[no] = np.linalg.solve(hessian, gradient)

@@ -56,10 +56,12 @@ def classification_metrics(
 
 def calibration(scored: DataFrame, bands: int = 10) -> DataFrame:
     """Predicted against realised default rate in equally large bands of rising probability."""
-    numbered = number_rows(scored.select("probability", "id", "label"), ["probability", "id", "label"])
+    order = ["probability", "id", "label"]
+    numbered = number_rows(scored.select(order), order)
     size, longer = f"(group_rows DIV {bands:d})", f"(group_rows % {bands:d})"
     band = (
-        f"greatest((row_no - 1) DIV ({size} + 1), (row_no - 1 - {longer}) DIV nullif({size}, 0)) + 1"
+        f"1 + greatest((row_no - 1) DIV ({size} + 1),"
+        f" (row_no - 1 - {longer}) DIV nullif({size}, 0))"
     )
     return (
         numbered.groupBy(F.expr(band).cast("int").alias("decile"))

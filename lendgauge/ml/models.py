@@ -143,11 +143,11 @@ def _fit_trees(cells: DataFrame, preparation: Preparation) -> DefaultModel:
         for place, name in enumerate(inputs)
         if name in categories
     ]
-    layout = {"ml_attr": {"num_attrs": len(inputs), "attrs": {"nominal": nominal} if nominal else {}}}
+    layout = {"num_attrs": len(inputs), "attrs": {"nominal": nominal} if nominal else {}}
     negative, positive = preparation.label_weights()
     encoded = PipelineModel(encoder).transform(cells)
     training = encoded.select(
-        F.col("features").alias("features", metadata=layout),
+        F.col("features").alias("features", metadata={"ml_attr": layout}),
         "label",
         (F.col("rows") * F.when(F.col("label") == 1, positive).otherwise(negative)).alias("weight"),
     )

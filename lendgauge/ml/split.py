@@ -15,31 +15,35 @@ _ROWS_PER_TURN = 16
 
 
 def assign_folds(
-    examples: DataFrame, with_holdout: bool = True, folds: int = FOLDS, seed: int = SEED
+    examples: DataFrame, holdout_one_in: int | None = HOLDOUT_ONE_IN, seed: int = SEED
 ) -> DataFrame:
-    """Add ``fold``, 1 to ``folds`` or ``HOLDOUT`` for a fifth of each label.
+    """Add ``fold``: ``HOLDOUT`` for one in ``holdout_one_in`` of each label, else 1 to ``FOLDS``.
 
     ``randomSplit`` only approximates sizes and depends on how rows are partitioned. Here each
     label's rows are ordered by a hash of the id and dealt out like cards, which is exact to one
     row. They are dealt several at a time while they last, so that copies of a loan mostly stay on
     the same side.
     """
+    if holdout_one_in is not None and holdout_one_in < 2:
+        raise ValueError("the holdout can be at most one in 2 of the examples")
     others = [name for name in examples.columns if name != "label"]
     numbered = number_rows(examples, [F.xxhash64(F.lit(seed), "id"), *others], by=["label"])
-    lap = _ROWS_PER_TURN * HOLDOUT_ONE_IN * folds
+    lap = _ROWS_PER_TURN * (holdout_one_in or 1) * FOLDS
     turn = f"(row_no - 1) DIV if(row_no <= group_rows DIV {lap} * {lap}, {_ROWS_PER_TURN}, 1)"
-    if with_holdout:
-        training_turn = f"turn - turn DIV {HOLDOUT_ONE_IN} - 1"
-        fold = f"if(turn % {HOLDOUT_ONE_IN} = 0, {HOLDOUT}, ({training_turn}) % {folds} + 1)"
+    if holdout_one_in:
+        training_turn = f"turn - turn DIV {holdout_one_in} - 1"
+        fold = f"if(turn % {holdout_one_in} = 0, {HOLDOUT}, ({training_turn}) % {FOLDS} + 1)"
     else:
-        fold = f"turn % {folds} + 1"
+        fold = f"turn % {FOLDS} + 1"
     dealt = numbered.withColumn("turn", F.expr(turn))
     return dealt.select(*examples.columns, F.expr(fold).cast("int").alias("fold"))
 
 
-def training_table(examples: DataFrame, with_holdout: bool = True) -> DataFrame:
+def training_table(
+    examples: DataFrame, holdout_one_in: int | None = HOLDOUT_ONE_IN, seed: int = SEED
+) -> DataFrame:
     """The examples with their ``fold``, stored so that each fold can be read on its own."""
-    return materialize_by(assign_folds(examples, with_holdout), "fold")
+    return materialize_by(assign_folds(examples, holdout_one_in, seed), "fold")
 
 
 def split_table(examples: DataFrame, seed: int = SEED) -> DataFrame:

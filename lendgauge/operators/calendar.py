@@ -154,7 +154,8 @@ def daily_volume_alerts(book: Book) -> DataFrame:
     )
     return (
         every_day(book, "loans")
-        .withColumns({"days_since_last_loan": F.datediff(day, last_active), "expected_loans": usual})
+        .withColumn("days_since_last_loan", F.datediff(day, last_active))
+        .withColumn("expected_loans", usual)
         .withColumns({"change_pct": growth_pct(loans, expected), "severity": severity})
     )
 

@@ -34,7 +34,7 @@ def briefing_lines(summary: DataFrame) -> DataFrame:
         sentence("- Loans: {}", F.format_number("total_loans", 0)),
         sentence("- Funded: {}", short_money("funded_amount")),
         sentence("- Received: {}", short_money("amount_received")),
-        sentence("- Net margin: {}, a return of {}%", short_money("net_margin"), fixed("return_pct")),
+        sentence("- Net margin: {} or {}%", short_money("net_margin"), fixed("return_pct")),
         sentence(
             "- Charged off: {} loans or {}%, at a loss of {}",
             F.format_number("charged_off_loans", 0),
@@ -46,8 +46,8 @@ def briefing_lines(summary: DataFrame) -> DataFrame:
             fixed("grade_a_default_pct"),
             fixed("grade_g_default_pct"),
         ),
-        sentence("- Long loans default {} times as often as short ones", fixed("term_risk_multiple")),
-        sentence("- Small business loans have a margin of {}", short_money("small_business_margin")),
+        sentence("- Long loans default {} times as often as short", fixed("term_risk_multiple")),
+        sentence("- Margin of small business loans: {}", short_money("small_business_margin")),
         sentence("- The five largest states hold {}% of funding", fixed("top5_state_share_pct")),
     )
 
@@ -135,6 +135,7 @@ def _table(rows: DataFrame, columns: dict[str, ColumnOrName], start: int = 0) ->
         ({"position": position, "text": text} for position, text in enumerate(head, start)),
         "position int, text string",
     )
-    cells = (F.translate(as_column(cell).cast("string"), "|\r\n", "/  ") for cell in columns.values())
+    texts = (as_column(cell).cast("string") for cell in columns.values())
+    cells = (F.translate(text, "|\r\n", "/  ") for text in texts)
     body = sentence(framed(["{}"] * len(columns)), *cells)
     return heading.union(rows.select(F.lit(start + len(head)), body))

@@ -14,7 +14,10 @@ from lendgauge.schema import LOAN_COLUMNS, LONG_TERM
 
 SPLIT_MONTH = 7
 BASELINE_MONTHS = 6
-PSI_FEATURES = ("grade", "term", "purpose", "home_ownership", "verification_status", "address_state")
+PSI_FEATURES = (
+    *("grade", "term", "purpose"),
+    *("home_ownership", "verification_status", "address_state"),
+)
 DRIFT_GROUPING = ("issue_month", "grade", "term")
 
 # Smoothing of the population stability index, and the sizes from which a shift is reported.

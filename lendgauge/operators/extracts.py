@@ -21,7 +21,11 @@ PRECEDENCE = ("extract_date", "file_id", "line_no")
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _IS_DATA = "line_no > 1 AND line_text != ''"
-_CLAIMS = {"declared_rows": "row_count", "declared_funded": "funded", "declared_received": "received"}
+_CLAIMS = {
+    "declared_rows": "row_count",
+    "declared_funded": "funded",
+    "declared_received": "received",
+}
 
 
 def file_layouts(lines: DataFrame) -> DataFrame:
@@ -138,7 +142,9 @@ def _typed(lines: DataFrame) -> DataFrame:
     """Turn the text of each loan column into its cleaned value."""
     others = [name for name in lines.columns if name not in LOAN_TYPES]
     typed = (
-        plain_number_sql(name, kind) if name in NUMBER_COLUMNS else cleaned_sql(name, "string", kind)
+        plain_number_sql(name, kind)
+        if name in NUMBER_COLUMNS
+        else cleaned_sql(name, "string", kind)
         for name, kind in LOAN_TYPES.items()
     )
     named = (f"{sql} AS {name}" for sql, name in zip(typed, LOAN_COLUMNS, strict=True))

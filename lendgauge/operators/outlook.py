@@ -28,8 +28,9 @@ def expected_loss(
     is_closed = F.coalesce(status.isin(*CLOSED_STATUSES), F.lit(False))
     has_history = F.col("closed_loans") >= min_closed
 
-    def experience(name: str) -> Column:
-        return F.when(has_history, F.col(name)).otherwise(F.sum(name).over(Window.partitionBy()))
+    def experience_pct(part: str, of: str) -> Column:
+        book_part, book_whole = (F.sum(name).over(Window.partitionBy()) for name in (part, of))
+        return F.when(has_history, pct(part, of)).otherwise(pct(book_part, book_whole))
 
     frequency, severity = F.col("default_probability_pct"), F.col("loss_given_default_pct")
     loss = F.when(frequency == 0, 0).otherwise(F.col("open_funded") * frequency * severity / 10_000)
@@ -50,8 +51,8 @@ def expected_loss(
             "open_funded",
             "closed_loans",
             F.when(has_history, "own").otherwise("book").alias("basis"),
-            pct(experience("defaults"), experience("closed_loans")).alias("default_probability_pct"),
-            pct(experience("lost"), experience("defaulted")).alias("loss_given_default_pct"),
+            experience_pct("defaults", of="closed_loans").alias("default_probability_pct"),
+            experience_pct("lost", of="defaulted").alias("loss_given_default_pct"),
         )
         .where("open_loans > 0")
         .withColumn("expected_loss_usd", loss)

@@ -43,7 +43,7 @@ POLICY_RULES = (
         confidence="HIGH",
         trigger="The purpose has returned less cash than it was lent",
         threshold="below $0, from 50 loans",
-        rationale="Loans for {} stand at a margin of {} dollars; their price does not cover losses.",
+        rationale="Loans for {} have a margin of {} dollars; their price does not cover losses.",
         caveat="Open loans are still repaying, which understates a young purpose.",
     ),
     PolicyRule(

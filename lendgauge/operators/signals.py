@@ -17,7 +17,10 @@ from lendgauge.schema import GRADES, LONG_TERM, SMALL_BUSINESS, TERMS
 
 LIFT_DIMENSIONS = ("term", "grade", "purpose", "address_state")
 PRICING_DIMENSIONS = ("sub_grade", "grade", "purpose")
-CORRELATED_FEATURES = ("loan_amount", "int_rate", "annual_income", "dti", "installment", "total_acc")
+CORRELATED_FEATURES = (
+    *("loan_amount", "int_rate", "annual_income"),
+    *("dti", "installment", "total_acc"),
+)
 ORDERED_TIERS = {
     "grade": GRADES,
     "term": TERMS,
@@ -152,7 +155,8 @@ def pricing_power(
         segment_totals(book, dimensions)
         .where(F.col("loans") >= min_loans)
         .withColumns({"price": price, "risk": F.when(price.isNotNull(), F.col("default_rate_pct"))})
-        .withColumns({f"{name}_rank": average_rank(name, "dimension") for name in ("price", "risk")})
+        .withColumn("price_rank", average_rank("price", "dimension"))
+        .withColumn("risk_rank", average_rank("risk", "dimension"))
     )
     return (
         _listed(points, "dimension", dimensions)

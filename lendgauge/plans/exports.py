@@ -1,9 +1,8 @@
 """Files for use outside Spark: CSV tables, JSON documents and the trial sample."""
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lendgauge.distributed.staging import materialize, run_together
 from lendgauge.ml.evaluation import Benchmark, benchmark_models
@@ -25,6 +24,7 @@ from lendgauge.plans.inputs import load_book, load_raw_book, load_rules
 from lendgauge.plans.quality import QUALITY_DOCUMENT
 from lendgauge.plans.reports import ALL_GROUPINGS, steering_tables
 from lendgauge.schema import LOAN_COLUMNS
+from lendgauge.sources.csv import count_records
 from lendgauge.sources.output import Destination, Output, Tables, built
 from lendgauge.sources.tables import SAMPLE_FOLDER, SAMPLE_NAME, Data
 
@@ -75,12 +75,13 @@ def export_csv_tables(spark: SparkSession, data: Data, out: Destination = None)
     output = Output.of(spark, out)
     tables = exported_tables(Rollup(load_book(spark, data), EXPORT_GROUPINGS))
 
-    def export(name: str) -> DataFrame:
-        written = output.csv(name, built(tables[name]))
-        return written.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
+    def export(name: str) -> str:
+        return output.csv(name, built(tables[name]))
 
-    listings = run_together(spark, [partial(export, name) for name in tables])
-    return reduce(DataFrame.unionByName, listings)
+    written = run_together(spark, [partial(export, name) for name in tables])
+    return count_records(spark, written).selectExpr(
+        "substring_index(file_name, '.', 1) AS table_name", "row_count"
+    )
 
 
 def export_json_reports(
@@ -102,7 +103,8 @@ def export_json_reports(
         return [output.json("model_evaluation", _model_document(benchmark_models(raw)))]
 
     written = run_together(spark, [quality, analyses, *([models] if with_models else [])])
-    return spark.read.text([path for paths in written for path in paths], wholetext=True).selectExpr(
+    texts = spark.read.text([path for paths in written for path in paths], wholetext=True)
+    return texts.selectExpr(
         "substring_index(_metadata.file_name, '.', 1) AS document_name",
         "bigint(json_array_length(coalesce(get_json_object(value, '$.checks'), value)))"
         " AS record_count",

@@ -35,14 +35,20 @@ def logistic_coefficients(spark: SparkSession, data: Data) -> DataFrame:
     return constant_table(spark, model.coefficients if model else [], models.COEFFICIENT_SCHEMA)
 
 
-def train_default_models(spark: SparkSession, data: Data, out: Destination = None) -> DataFrame:
-    """Train and evaluate both models.
+def train_default_models(
+    spark: SparkSession,
+    data: Data,
+    out: Destination = None,
+    holdout_one_in: int = split.HOLDOUT_ONE_IN,
+    seed: int = split.SEED,
+) -> DataFrame:
+    """Train and evaluate the logistic and the boosted default model.
 
     Each is saved under its name as a Spark ML pipeline, next to the tables
     ``logistic_coefficients`` and ``boosted_importances``.
     """
-    output = Output.of(spark, out)
-    benchmark = evaluation.benchmark_models(load_raw_book(spark, data))
+    output, loans = Output.of(spark, out), load_raw_book(spark, data)
+    benchmark = evaluation.benchmark_models(loans, holdout_one_in=holdout_one_in, seed=seed)
     if benchmark.models:
         logistic, boosted = benchmark.models[models.LOGISTIC], benchmark.models[models.BOOSTED]
         coefficients = constant_table(spark, logistic.coefficients, models.COEFFICIENT_SCHEMA)

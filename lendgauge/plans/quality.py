@@ -32,7 +32,8 @@ def audit_history(spark: SparkSession, data: Data, out: Destination = None) -> D
     stamped = checks.withColumn("checked_at", F.current_timestamp())
     runs = BatchLog(spark, Output.of(spark, out).path("audit_runs"), schema_of(stamped))
     runs.append(runs.last_batch + 1, stamped)
-    return alerts.check_trends(runs.read_numbered(runs.folders).withColumnRenamed("batch", "run_no"))
+    numbered = runs.read_numbered(runs.folders).withColumnRenamed("batch", "run_no")
+    return alerts.check_trends(numbered)
 
 
 def validation_suite(spark: SparkSession, data: Data) -> DataFrame:

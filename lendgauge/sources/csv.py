@@ -1,5 +1,7 @@
 """Loan books and delivered extracts held as CSV."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +35,13 @@ def read_loans_csv(spark: SparkSession, path: str, multi_line: bool = False) ->
     )
 
 
+def count_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Each CSV file's ``file_name`` and ``row_count`` below the header, whatever its columns."""
+    reader = spark.read.options(**READ_OPTIONS).schema("first_field string")
+    records = reader.csv(list(paths), header=False, multiLine=True)
+    return records.groupBy("_metadata.file_name").agg((F.count("*") - 1).alias("row_count"))
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of the files under ``path``: ``file_id, file_name, line_no, line_text``.
 

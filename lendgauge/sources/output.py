@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendgauge.distributed.staging import new_run_folder, run_together
 from lendgauge.sources import files, versions
-from lendgauge.sources.csv import READ_OPTIONS, WRITE_OPTIONS
+from lendgauge.sources.csv import WRITE_OPTIONS
 
 # A table may be given as a function, so that any jobs needed to build it run beside the others.
 Table = DataFrame | Callable[[], DataFrame]
@@ -66,8 +66,8 @@ class Output:
         stored = run_together(self.spark, [partial(store, name) for name in tables])
         return dict(zip(tables, stored, strict=True))
 
-    def csv(self, name: str, report: DataFrame) -> DataFrame:
-        """Store a report table as the single file ``<name>.csv`` and return it as read back.
+    def csv(self, name: str, report: DataFrame) -> str:
+        """Store a report table as the single file ``<name>.csv`` and return its path.
 
         The file has a header even if the table is empty. It is meant for a spreadsheet; tables
         that grow with the book belong in :meth:`table`.
@@ -76,7 +76,7 @@ class Output:
         report.coalesce(1).write.options(**WRITE_OPTIONS, maxRecordsPerFile=0).csv(staging)
         (written,) = files.matching(self.spark, files.child(staging, "part-*"))
         files.copy(self.spark, written, path)
-        return self.spark.read.options(**READ_OPTIONS).csv(path, report.schema, multiLine=True)
+        return path
 
     def text(self, name: str, content: str) -> str:
         """Store a document as one UTF-8 file and return its path."""

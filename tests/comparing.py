@@ -1,6 +1,7 @@
 """Comparing tables regardless of row order, and querying a data folder with DuckDB."""
 
 import math
+from operator import itemgetter
 from pathlib import Path
 
 import duckdb
@@ -34,7 +35,7 @@ def rows(frame):
 def keyed(frame, *key):
     """The rows of a DataFrame by their key, which must be unique."""
     collected = frame.collect()
-    by_key = {row[key[0]] if len(key) == 1 else tuple(row[k] for k in key): row for row in collected}
+    by_key = {itemgetter(*key)(row): row for row in collected}
     assert len(by_key) == len(collected), f"{key} is not unique"
     return by_key
 

@@ -197,7 +197,10 @@ _DOMAINS = {
     "address_state": ("NY", "CA", "TX", "OH", "WA", "FL", "VT"),
     "application_type": ("INDIVIDUAL",),
     "emp_length": schema.EMP_LENGTHS,
-    "emp_title": ("Self-employed", 'Ore, "North"', "Éclair", "商事", "\U0001f3e6 Bank", "Ｚed", "a  b"),
+    "emp_title": (
+        *("Self-employed", 'Ore, "North"', "Éclair"),
+        *("商事", "\U0001f3e6 Bank", "Ｚed", "a  b"),
+    ),
     "grade": schema.GRADES,
     "home_ownership": schema.HOME_OWNERSHIPS,
     "loan_status": (*schema.KNOWN_STATUSES, "Fully Paid", "Late"),
@@ -208,6 +211,7 @@ _DOMAINS = {
 }
 _PADS = (" ", "  ", "\t", "\N{NO-BREAK SPACE}", "\N{EM SPACE} ", "\N{IDEOGRAPHIC SPACE}", "\x85")
 _UNREADABLE_DATES = ("", "soon", "31-02-2021", "14-03-21", "2021-3-4", "00-00-0000", "1-1-2021 x")
+_ODD_NUMBERS = ("13.4%", "12,500", "99999999999", " 7", "+7", "1e3", ".5", "7.", "7.5")
 
 
 def _sometimes(dice, usual, *odd):
@@ -223,7 +227,8 @@ def _messy_date(dice):
     day = date(2020, 10, 20) + timedelta(days=dice.randrange(460))
     if (day.year, day.month) == (2021, 5):
         day = day.replace(month=7)
-    spellings = (f"{day:%d/%m/%Y}", f"{day}", f"{day.day}-{day.month}-{day.year}", f"\t{day:%Y/%m/%d} ")
+    unpadded = f"{day.day}-{day.month}-{day.year}"
+    spellings = (f"{day:%d/%m/%Y}", f"{day}", unpadded, f"\t{day:%Y/%m/%d} ")
     return _sometimes(dice, f"{day:%d-%m-%Y}", None, dice.choice(_UNREADABLE_DATES), *spellings)
 
 
@@ -235,7 +240,9 @@ def _messy_loan(dice, id):
         **{name: _messy_date(dice) for name in schema.DATE_COLUMNS},
         "member_id": _sometimes(dice, 5000 + id, None),
         "annual_income": _sometimes(
-            dice, dice.choice((60_000.0, round(dice.uniform(9e3, 2e5), 2))), None, NAN, 0.0, -1.0, 5e7
+            dice,
+            dice.choice((60_000.0, round(dice.uniform(9e3, 2e5), 2))),
+            *(None, NAN, 0.0, -1.0, 5e7),
         ),
         "dti": _sometimes(dice, dice.randrange(36) / 100, None, NAN, -0.0001, 1.0, 1.2, 18.5),
         "installment": _sometimes(dice, round(dice.uniform(20, 900), 2), None, NAN, -3.5),
@@ -277,7 +284,7 @@ def _messy_file(dice, file_id):
         row = {name: None if value is NAN else value for name, value in row.items()}
         text = csv_line(row, columns)
         if file_id % 3 == 0:
-            junk = dice.choice(("13.4%", "12,500", "99999999999", " 7", "+7", "1e3", ".5", "7.", "7.5"))
+            junk = dice.choice(_ODD_NUMBERS)
             broken = csv_line(row | {dice.choice(schema.NUMBER_COLUMNS): junk}, columns)
             no_id = csv_line(row | {"id": None}, columns)
             text = _sometimes(dice, text, broken, broken, no_id, text + ",", "1,2", " ", header)

@@ -58,7 +58,7 @@ def test_date_reading_agrees_with_python_on_random_text(spark):
     texts = [dice.choice("--/").join(dice.choices(parts, k=3)) for _ in range(5000)]
     for _ in range(20_000):
         # Dates of the usual length, a few of whose characters are replaced.
-        spoilt = (dice.choice("019-/ T+\t\x00é") if dice.random() < 0.2 else c for c in "21-01-2020")
+        spoilt = [dice.choice((*4 * c, dice.choice("019-/ T+\t\x00é"))) for c in "21-01-2020"]
         texts.append("".join(spoilt))
     assert evaluate(spark, F.expr(parsed_date_sql("x")), texts) == [read(text) for text in texts]
 
@@ -69,7 +69,8 @@ def test_any_text_survives_as_a_sql_constant(spark):
 
 
 def test_cleaning_keeps_rows_and_derives_labels(spark):
-    odd = loan(2, loan_status="fully paid", issue_date="soon", dti=NAN, emp_length=None, purpose=" ")
+    odd = loan(2, loan_status="fully paid", issue_date="soon", dti=NAN)
+    odd |= {"emp_length": None, "purpose": " "}
     book = keyed(book_of(spark, [loan(1, term=" 36 months", emp_length="10+ years"), odd]), "id")
     assert (book[1].term, book[1].issue_month_short) == ("36 months", "Mar")
     assert (book[1].loan_quality, book[1].emp_length_order) == ("Good Loan", 10)
@@ -86,11 +87,13 @@ def test_missing_columns_are_named_and_extra_ones_kept(spark):
     raw = frame(spark, "loans", [loan()])
     with pytest.raises(MissingColumnsError, match="grade, loan_amount"):
         clean_book(raw.drop("loan_amount", "grade"))
-    assert clean_book(raw.withColumn("sales channel", F.lit(" web"))).first()["sales channel"] == " web"
+    wider = raw.withColumn("sales channel", F.lit(" web"))
+    assert clean_book(wider).first()["sales channel"] == " web"
 
 
 def test_bands_include_only_their_upper_edge(spark):
-    ratios = {-0.01: None, 0: "0-10%", 10: "0-10%", 10.01: "10-15%", 100: "25%+", 101: None, None: None}
+    ratios = {0: "0-10%", 10: "0-10%", 10.01: "10-15%", 100: "25%+"}
+    ratios |= dict.fromkeys((-0.01, 101, None))
     assert evaluate(spark, DTI_BANDS.of(F.col("x")), ratios, "double") == list(ratios.values())
     sizes = {0: None, 5000: "<$5K", 5001: "$5-10K", 1_000_000: "$25K+", 1_000_001: None}
     assert evaluate(spark, LOAN_SIZE_BANDS.of(F.col("x")), sizes, "int") == list(sizes.values())
@@ -109,12 +112,14 @@ def test_margin_does_not_overflow(spark):
 
 
 def test_exact_halves_are_published_away_from_zero(spark):
-    published = evaluate(spark, fixed(pct("x", F.lit(20_000))).cast("string"), [201, -201, 29], "int")
+    share = fixed(pct("x", F.lit(20_000))).cast("string")
+    published = evaluate(spark, share, [201, -201, 29], "int")
     assert published == ["1.01", "-1.01", "0.15"]
 
 
 def test_money_labels(spark):
-    cards = {999: "$999", 1005: "$1.01K", 999_999: "$1000.00K", 2_500_000_000: "$2.50B", -5000: "$-5000"}
+    cards = {999: "$999", 1005: "$1.01K", 999_999: "$1000.00K"}
+    cards |= {2_500_000_000: "$2.50B", -5000: "$-5000"}
     assert evaluate(spark, card_money("x"), cards, "bigint") == list(cards.values())
     prose = {1_250_000: "$1.25M", -3400: "-$3.4K", 12.5: "$12.50", 2_197_903_550: "$2,197.90M"}
     assert evaluate(spark, short_money("x"), prose, "double") == list(prose.values())

@@ -37,7 +37,8 @@ def test_sample_runs_keep_out_of_the_published_folder(tmp_path, capsys):
 
 def test_job_parameters_are_options(tmp_path, capsys):
     (tmp_path / "book.csv").write_text(f"{HEADER}\n{csv_line(loan())}\n")
-    run("scenario", "--loans", tmp_path / "book.csv", "--shock-pct", 10, "--excluded-grades", "D", "E")
+    options = ("--shock-pct", 10, "--excluded-grades", "D", "E")
+    run("scenario", "--loans", tmp_path / "book.csv", *options)
     printed = capsys.readouterr().out
     assert "default_rate_shock_10pct" in printed and "exclude_grades_d_e" in printed
 
@@ -77,15 +78,17 @@ def test_only_a_failed_gate_fails_the_run(tmp_path, ids, status):
     ],
 )
 def test_fingerprints_tell_verified_missing_and_mismatching_apart(tmp_path, notes, status):
-    write_tables(tmp_path, extract_files=notes, extract_lines=file_lines(1, HEADER, csv_line(loan())))
+    lines = file_lines(1, HEADER, csv_line(loan()))
+    write_tables(tmp_path, extract_files=notes, extract_lines=lines)
     assert run("extract_fingerprint", "--data", tmp_path) == status
 
 
 def test_errors_are_reported_without_a_traceback(tmp_path, capsys):
     assert run("report", "--data", tmp_path) == ExitStatus.INPUT_MISSING
     write_tables(tmp_path, loans=[loan()])
-    assert run("book_fingerprint", "--data", tmp_path, "--expected-rows", 2) == ExitStatus.INPUT_MISMATCH
-    assert run("risk_by_category", "--data", tmp_path, "--columns", "colour") == ExitStatus.BAD_REQUEST
+    data = ("--data", tmp_path)
+    assert run("book_fingerprint", *data, "--expected-rows", 2) == ExitStatus.INPUT_MISMATCH
+    assert run("risk_by_category", *data, "--columns", "colour") == ExitStatus.BAD_REQUEST
     assert "missing columns: colour" in capsys.readouterr().err
 
 

@@ -103,7 +103,8 @@ def test_a_long_month_is_compared_with_all_of_a_short_one(spark):
     days = ("27-02-2021", "28-02-2021", "31-03-2021")
     book = book_of(spark, [loan(id, issue_date=day) for id, day in enumerate(days)])
     by_day = keyed(calendar.daily_month_to_date(book), "calendar_date")
-    assert [by_day[date(2021, 3, day)].pmtd_applications for day in (26, 27, 28, 31)] == [0, 1, 2, 2]
+    compared = [by_day[date(2021, 3, day)].pmtd_applications for day in (26, 27, 28, 31)]
+    assert compared == [0, 1, 2, 2]
 
 
 def test_the_earliest_loans_are_the_top_of_the_grid(spark, messy_data):

@@ -80,7 +80,8 @@ def test_rows_are_numbered_without_gaps_across_ranges(spark):
     numbered = number_rows(table(spark, g=groups, x=values), [F.desc("x")], by=["g"])
     by_place = keyed(numbered, "g", "row_no")
     for group, size in Counter(groups).items():
-        expected = sorted((x for g, x in zip(groups, values, strict=True) if g == group), reverse=True)
+        members = (x for g, x in zip(groups, values, strict=True) if g == group)
+        expected = sorted(members, reverse=True)
         assert [by_place[group, place + 1].x for place in range(size)] == expected
         assert by_place[group, 1].group_rows == size
 

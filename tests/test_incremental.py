@@ -1,4 +1,4 @@
-"""Jobs that keep state must end with the same table however input arrives and wherever they stop."""
+"""Jobs with state must end with the same table however input arrives and wherever they stop."""
 
 import itertools
 from datetime import datetime
@@ -16,6 +16,7 @@ from lendgauge.restatements import restatements
 from lendgauge.schema import LOAN_COLUMNS
 from lendgauge.sources import incremental
 from lendgauge.sources.incremental import BatchLog, KeyedTable
+from lendgauge.sources.versions import MARKING
 from lendgauge.streaming import applications, loans
 from lendgauge.streaming.runner import Pace
 from tests.comparing import assert_same_rows, keyed, query_folder, rows
@@ -120,7 +121,8 @@ def test_the_gate_stores_every_loan_on_exactly_one_side(spark, tmp_path):
     (accepted,) = spark.read.parquet(str(tmp_path / "out" / "gate_accepted")).collect()
     (rejected,) = spark.read.parquet(str(tmp_path / "out" / "gate_rejected")).collect()
     assert (accepted.id, accepted.term) == (1, "36 months")
-    assert (rejected.issue_date, rejected.reasons) == ("soon", "incomplete,unknown_status,wrong_unit")
+    assert rejected.issue_date == "soon"
+    assert rejected.reasons == "incomplete,unknown_status,wrong_unit"
 
 
 def test_a_merge_touches_only_its_fields_and_sets_orphans_aside(spark, tmp_path):
@@ -150,7 +152,8 @@ def test_done_files_are_skipped_and_a_note_waits_for_its_file(spark, tmp_path):
     assert ingest.upsert_extract_files(spark, data, out).first().loan_amount == 100
     write_tables(data, extract_lines=delivery(2, None))
     for _ in range(2):
-        assert [row.loan_amount for row in ingest.upsert_extract_files(spark, data, out).collect()] == [None]
+        (stored,) = ingest.upsert_extract_files(spark, data, out).collect()
+        assert stored.loan_amount is None
     done = keyed(spark.read.parquet(str(out / "done_files")), "file_id")
     assert {file_id: row.batch for file_id, row in done.items()} == {1: 0, 2: 1}
 
@@ -171,7 +174,7 @@ def test_a_late_update_corrects_only_its_own_loan(spark, tmp_path):
 
 
 def test_a_batch_without_its_marker_is_invisible_and_a_replay_is_skipped(spark, tmp_path):
-    unfinished = pairs(spark, lost=0).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    unfinished = pairs(spark, lost=0).write.options(**dict.fromkeys(MARKING, False))
     unfinished.parquet(str(tmp_path / "batch=0" / "attempt=cut"))
     assert content(BatchLog(spark, str(tmp_path), SCHEMA)) == {}
     BatchLog(spark, str(tmp_path), SCHEMA).append(0, pairs(spark, kept=1))

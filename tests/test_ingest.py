@@ -43,10 +43,11 @@ def test_fields_agree_with_the_standard_library_on_random_lines(spark):
 
 
 def test_only_plain_numbers_are_read(spark):
-    integers = {"-7": -7, "007": 7, **dict.fromkeys(("2147483648", "7.0", "+7", " 7", "7\n", "-", "٧"))}
+    not_integers = ("2147483648", "7.0", "+7", " 7", "7\n", "-", "٧")
+    integers = {"-7": -7, "007": 7, **dict.fromkeys(not_integers)}
     assert evaluate(spark, F.expr(plain_number_sql("x", "int")), integers) == [*integers.values()]
-    decimals = {"0.25": 0.25, "3": 3.0, **dict.fromkeys((".5", "5.", "1e3", "NaN", "1D", "9" * 400))}
-    assert evaluate(spark, F.expr(plain_number_sql("x", "double")), decimals) == [*decimals.values()]
+    doubles = {"0.25": 0.25, "3": 3.0, **dict.fromkeys((".5", "5.", "1e3", "NaN", "1D", "9" * 400))}
+    assert evaluate(spark, F.expr(plain_number_sql("x", "double")), doubles) == [*doubles.values()]
 
 
 def test_a_csv_book_equals_the_same_rows_in_parquet(spark, tmp_path):
@@ -114,7 +115,8 @@ def test_views_follow_the_latest_table(spark, tmp_path, messy_data, database):
 
     prefix = f"{database}." if database else ""
     enriched = keyed(spark.table(prefix + views.ENRICHED_VIEW), "id")[1]
-    assert (enriched.term, enriched.issue_year, enriched.issue_month_name) == ("60 months", 2021, "March")
+    assert enriched.term == "60 months"
+    assert (enriched.issue_year, enriched.issue_month_name) == (2021, "March")
     assert (enriched.is_closed, enriched.int_rate_pct, enriched.net_margin) == (1, 10, 200)
     details = spark.table(prefix + views.DETAILS_VIEW)
     assert_same_rows(rows(details), rows(detail_columns(load_book(spark, data))))

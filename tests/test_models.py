@@ -1,7 +1,6 @@
 """Splits, training and scoring, against a plain NumPy solution and against held-out loans."""
 
 import json
-import random
 from collections import Counter
 
 import numpy as np
@@ -110,7 +109,7 @@ def test_models_that_share_their_passes_equal_separate_fits(spark, messy_data):
     fitted = models.fit_logistic(examples, training_sets(examples, conditions))
     for condition, model in zip(conditions, fitted, strict=True):
         exact = ExactLogistic(examples.where(condition).toPandas())
-        found = {(row["feature"], row["category"]): row["coefficient"] for row in model.coefficients}
+        found = {(c["feature"], c["category"]): c["coefficient"] for c in model.coefficients}
         assert found == pytest.approx(dict(zip(exact.slots, exact.best, strict=True)), abs=1e-4)
 
 
@@ -168,7 +167,7 @@ def test_cross_validated_trees_beat_the_interest_rate(spark, medium_data, tmp_pa
 def test_trees_learn_nothing_from_noise_and_repeat_exactly(spark, messy_data):
     raw = read_loans(spark, messy_data)
     first, second = (
-        evaluation.cross_validated_scores(loans).toPandas().sort_values(["id", "fold", "probability"])
+        evaluation.cross_validated_scores(loans).sort("id", "fold", "probability").toPandas()
         for loans in (raw, raw.repartition(5))
     )
     assert roc_area(first.probability, first.label) == pytest.approx(0.5, abs=0.06)
@@ -197,7 +196,8 @@ def test_higher_deciles_default_more(spark, medium_data):
 @pytest.mark.parametrize("size", [3, 10, 27])
 def test_calibration_bands_put_the_longer_ones_first(spark, size):
     tied = ({"id": 1, "label": 0, "probability": 0.5} for _ in range(size))
-    bands = metrics.calibration(constant_table(spark, tied, "id long, label int, probability double"))
+    scored = constant_table(spark, tied, "id long, label int, probability double")
+    bands = metrics.calibration(scored)
     expected = [len(part) for part in np.array_split(range(size), 10) if len(part)]
     assert [row.loans for row in bands.collect()] == expected
 
@@ -207,7 +207,8 @@ def test_calibration_bands_put_the_longer_ones_first(spark, size):
 def test_the_split_is_exact_even_and_independent_of_input_order(request, spark, source):
     examples = examples_of(spark, request.getfixturevalue(source))
     places = split.split_table(examples)
-    assert Counter(places.collect()) == Counter(split.split_table(examples.repartition(7)).collect())
+    reordered = split.split_table(examples.repartition(7))
+    assert Counter(places.collect()) == Counter(reordered.collect())
     for _, part in places.toPandas().groupby("label"):
         is_test = part.subset == "test"
         assert abs(is_test.sum() - len(part) / 5) < 1
@@ -217,6 +218,22 @@ def test_the_split_is_exact_even_and_independent_of_input_order(request, spark,
         assert roc_area(part.id, is_test) == pytest.approx(0.5, abs=3 / len(part) ** 0.5)
 
 
+def test_the_holdout_follows_its_size_and_its_seed(spark):
+    examples = spark.range(1000).selectExpr("id", "int(id % 5 = 0) AS label")
+    first, second = (
+        split.assign_folds(examples, 4, seed).where(f"fold = {split.HOLDOUT}").collect()
+        for seed in (1, 2)
+    )
+    assert Counter(row.label for row in first) == {0: 200, 1: 50}
+    assert len(set(first) & set(second)) < 100
+
+
+def test_an_infinite_feature_is_named(spark):
+    raw = frame(spark, "loans", [loan(), loan(), loan(dti=float("inf"))])
+    with pytest.raises(ValueError, match="dti"):
+        fit_preparation(STANDARD_FEATURES.examples(raw))
+
+
 def test_the_preparation_is_delivered_for_reuse(spark, tmp_path):
     loans = [
         loan(1, loan_amount=100, grade="B", dti=None, purpose=None),

@@ -52,7 +52,8 @@ def test_a_segment_that_only_holds_weaker_grades_is_cleared(spark):
 
     (crude,) = association.default_association(book, ["verification_status"]).collect()
     assert crude.is_significant
-    assert crude.chi_square == pytest.approx(1000 * (105 * 455 - 395 * 45) ** 2 / 500**2 / 150 / 850)
+    cross_product = 105 * 455 - 395 * 45
+    assert crude.chi_square == pytest.approx(1000 * cross_product**2 / (500 * 500 * 150 * 850))
     adjusted = association.adjusted_risk(book, "grade", ["verification_status"])
     verified = keyed(adjusted, "segment")["Verified"]
     assert (verified.crude_multiple, verified.adjusted_multiple) == pytest.approx((1.4, 1))

@@ -41,7 +41,9 @@ def not_passing(checks):
     return {row.check_name: row for row in checks.collect() if row.status != "PASS"}
 
 
-@pytest.mark.parametrize("suite", [audit.quality_audit, audit.validation_suite, audit.load_assertions])
+@pytest.mark.parametrize(
+    "suite", [audit.quality_audit, audit.validation_suite, audit.load_assertions]
+)
 def test_a_sound_book_passes(spark, suite):
     assert not_passing(suite(frame(spark, "loans", SOUND))) == {}
 
@@ -117,7 +119,8 @@ def test_rules_apply_only_to_columns_of_their_kind(spark):
         {"column_name": "colour", "is_required": True},
     ]
     book = book_of(spark, [*SOUND, loan(4, grade=None)])
-    scorecard = rules.rule_violations(book, rules.read_rules(frame(spark, "column_rules", declared)))
+    column_rules = rules.read_rules(frame(spark, "column_rules", declared))
+    scorecard = rules.rule_violations(book, column_rules)
     violations = {(row.column_name, row.rule): row.violations for row in scorecard.collect()}
     assert violations == {("grade", "domain"): 3, ("term", "domain"): 1, ("dti", "range"): 1}
     assert rules.rule_violations(book, []).count() == 0
@@ -188,6 +191,7 @@ def test_estimated_state_quartiles_are_close(spark, data_and_loans):
     assert len(estimates) == (loans.groupby("address_state")[measures].count() > 0).sum().sum()
     for (state, measure), row in estimates.items():
         values = loans[measure][loans.address_state == state].dropna()
-        assert (row.value_count, row.min_value, row.max_value) == (len(values), min(values), max(values))
+        assert row.value_count == len(values)
+        assert (row.min_value, row.max_value) == (min(values), max(values))
         for share, estimate in ((0.25, row.p25), (0.5, row.p50), (0.75, row.p75)):
             assert is_near_quantile(values, estimate, share, 0.005)

@@ -3,6 +3,7 @@
 import csv
 import json
 from collections import Counter
+from statistics import fmean
 
 import pytest
 
@@ -12,6 +13,7 @@ from lendgauge.plans import dashboard, exports, monitoring, reports, risk
 from lendgauge.plans.inputs import load_book
 from lendgauge.schema import LOAN_COLUMNS
 from lendgauge.sources import versions
+from lendgauge.sources.csv import count_records, read_loans_csv
 from lendgauge.sources.output import Output, built
 from lendgauge.sources.tables import DataFolder, read_loans
 from tests.comparing import assert_same_rows, keyed, rows
@@ -107,7 +109,9 @@ def test_csv_exports_match_the_jobs_and_are_replaced(spark, medium_data, empty_d
 def test_csv_keeps_quotes_line_breaks_and_padding(spark, tmp_path):
     titles = ['a "b", c', "two\nlines", " padded ", "", None, "back\\slash", "#1"]
     table = frame(spark, "loans", [loan(id, emp_title=title) for id, title in enumerate(titles)])
-    assert_same_rows(rows(Output(spark, tmp_path).csv("loans", table)), rows(table))
+    path = Output(spark, tmp_path).csv("loans", table)
+    assert_same_rows(rows(read_loans_csv(spark, path, multi_line=True)), rows(table))
+    assert dict(count_records(spark, [path]).collect()) == {"loans.csv": len(titles)}
 
 
 def test_json_documents_carry_the_rows_of_their_jobs(spark, small_data, empty_data, tmp_path):
@@ -187,7 +191,7 @@ def test_the_sample_is_proportional_unbiased_and_repeatable(request, spark, tmp_
     assert all(abs(drawn[status] - 600 * size / len(book)) < 1 for status, size in strata.items())
     assert all(row.stratum_rows == strata[row.loan_status] for row in sample)
     for limit in sorted(row.id for row in book)[:: len(book) // 4]:
-        in_sample, in_book = (sum(row.id <= limit for row in side) / len(side) for side in (sample, book))
+        in_sample, in_book = (fmean(row.id <= limit for row in side) for side in (sample, book))
         assert in_sample == pytest.approx(in_book, abs=0.07)
 
     written = read_loans(spark, DataFolder(str(tmp_path), use_sample=True))
@@ -197,4 +201,5 @@ def test_the_sample_is_proportional_unbiased_and_repeatable(request, spark, tmp_
 
 @pytest.mark.parametrize(("size", "expected"), [(7, 7), (600, 40)])
 def test_copies_of_one_row_are_separate_candidates(spark, size, expected):
-    assert sampling.stratified_sample(frame(spark, "loans", [loan()] * 40), size).count() == expected
+    copies = frame(spark, "loans", [loan()] * 40)
+    assert sampling.stratified_sample(copies, size).count() == expected

@@ -13,7 +13,8 @@ from tests.tables import book_of, cohort, loan
 
 
 def test_any_column_can_be_a_dimension(spark):
-    book = book_of(spark, cohort(4, 1, emp_title="a") + cohort(1, emp_title="b") + cohort(5, emp_title=None))
+    employed = cohort(4, 1, emp_title="a") + cohort(1, emp_title="b")
+    book = book_of(spark, employed + cohort(5, emp_title=None))
     (only,) = segments.segment_risk(book, ["emp_title"], min_loans=2).collect()
     assert (only.segment, only.default_rate_pct, only.share_of_loans_pct) == ("a", 25, 40)
     with pytest.raises(MissingColumnsError, match="colour"):
@@ -39,14 +40,16 @@ def test_four_equal_states_are_still_moderately_concentrated(spark):
 
 
 def test_a_grade_that_does_better_than_the_one_before_is_reported(spark):
-    book = book_of(spark, cohort(10, 1, grade="A") + cohort(10, 3, grade="B") + cohort(10, 2, grade="C"))
+    loans = cohort(10, 1, grade="A") + cohort(10, 3, grade="B") + cohort(10, 2, grade="C")
+    book = book_of(spark, loans)
     ladder = signals.default_monotonicity(book, {"grade": "ABC"}).collect()
     assert [row.is_violation for row in ladder] == [False, True, False]
     assert {(row.is_monotonic, row.spearman_rho) for row in ladder} == {(False, 0.5)}
 
 
 def test_a_flat_price_has_no_correlation(spark):
-    book = book_of(spark, cohort(21, 1, grade="A") + cohort(37, 9, grade="B") + cohort(53, 30, grade="C"))
+    loans = cohort(21, 1, grade="A") + cohort(37, 9, grade="B") + cohort(53, 30, grade="C")
+    book = book_of(spark, loans)
     (grades,) = signals.pricing_power(book, ["grade"]).collect()
     assert (grades.segments_compared, grades.pearson_r, grades.spearman_rho) == (3, None, None)
     assert {row.pearson_r for row in signals.feature_correlations(book).collect()} == {None}
@@ -103,7 +106,8 @@ def test_stability_index_counts_segments_missing_on_either_side(spark):
     )
     counts = constant_table(spark, cells, "cohort string, segment string, loans bigint")
     index = keyed(drift.stability_index(counts, "cohort"), "cohort")
-    shares = [[(share + 1e-4) / 1.0003 for share in pair] for pair in ((0.6, 0), (0.4, 0.25), (0, 0.75))]
+    plain_shares = ((0.6, 0), (0.4, 0.25), (0, 0.75))
+    shares = [[(share + 1e-4) / 1.0003 for share in pair] for pair in plain_shares]
     expected = sum((now - was) * math.log(now / was) for was, now in shares)
     assert (index["moved"].psi, index["moved"].severity) == (round(expected, 4), "ALERT")
     assert (index["same"].psi, index["same"].severity) == (0, "STABLE")
@@ -116,7 +120,8 @@ def test_drift_follows_the_split_month(spark):
     assert drift.portfolio_drift(book).count() == 0
     assert drift.missingness_drift(book).count() == 0
     shifts = keyed(drift.portfolio_drift(book, split_month=6), "metric")
-    assert (shifts["default_rate_pct"].abs_change, shifts["default_rate_pct"].severity) == (3, "ALERT")
+    defaults = shifts["default_rate_pct"]
+    assert (defaults.abs_change, defaults.severity) == (3, "ALERT")
     assert shifts["avg_interest_rate_pct"].severity == "STABLE"
 
 
