@@ -15,6 +15,7 @@ from lendgauge.functions.text import quoted
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 MAX_COLLECTED_ROWS = 100_000
 MAX_CONCURRENT_JOBS = 12
+MIN_TASK_ROWS = 125_000
 
 Result = TypeVar("Result")
 
@@ -89,6 +90,11 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return F.broadcast(stored) if fits_broadcast(size) else stored
 
 
+def without_tiny_tasks(frame: DataFrame, rows: int) -> DataFrame:
+    """Merge the partitions of a table of some ``rows`` rows if they are too small to pay off."""
+    return frame.coalesce(rows // MIN_TASK_ROWS + 1)
+
+
 def collect_small(frame: DataFrame, what: str, max_rows: int = MAX_COLLECTED_ROWS) -> list[Row]:
     """Fetch a table of settings or report lines; refuse one that is unexpectedly large."""
     rows = frame.take(max_rows + 1)

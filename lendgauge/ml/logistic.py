@@ -17,6 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendgauge.distributed.staging import without_tiny_tasks
 from lendgauge.functions.text import list_sql
 from lendgauge.ml.features import Features, Scale, TrainingSet
 
@@ -44,7 +45,8 @@ def fit_coefficients(examples: DataFrame, sets: Sequence[TrainingSet]) -> list[d
     A category that occurs only outside a set gets the coefficient 0 there.
     """
     features, slots = sets[0].preparation.features, _slots(sets)
-    coded = _coded(examples, sets, slots).persist()
+    rows = max(sum(one.preparation.label_counts) for one in sets)
+    coded = without_tiny_tasks(_coded(examples, sets, slots), rows).persist()
     try:
         measure = partial(_derivatives, _design(coded, sets, slots), features)
         solutions = _minimise(measure, np.zeros((len(sets), len(slots))))
@@ -147,27 +149,25 @@ def _pair_sums(design: DataFrame, features: Features, coefficients: np.ndarray)
 
 def _derivatives(design: DataFrame, features: Features, coefficients: np.ndarray) -> Derivatives:
     """One pass over the examples, at one row of ``coefficients`` for each training set."""
-    table = np.array(_pair_sums(design, features, coefficients).collect())
-    set_no, first, second = table[:, :3].astype(int).T
+    sets, slots = coefficients.shape
+    penalty = np.append(0.0, np.ones(slots - 1))
+    objective, gradient = coefficients**2 @ penalty / 2, coefficients * penalty
+    upper_half = np.stack([np.diag(penalty)] * sets)
+
     numbers = 1 + len(features.numeric)
-    losses, slopes, curvatures = np.split(table[:, 3:], [1, 1 + numbers], axis=1)
-
-    penalised = np.arange(coefficients.shape[1]) > 0
-    objective = coefficients**2 @ penalised / 2
-    gradient = coefficients * penalised
-    upper = np.stack([np.diag(penalised.astype(float))] * len(coefficients))
-
-    for row in np.flatnonzero(second == 0):
-        objective[set_no[row]] += losses[row, 0]
-        gradient[set_no[row], :numbers] += slopes[row]
-        upper[set_no[row]][np.triu_indices(numbers)] += curvatures[row]
-    for row in np.flatnonzero((first == 0) & (second > 0)):
-        gradient[set_no[row], second[row]] += slopes[row, 0]
-        upper[set_no[row], :numbers, second[row]] += curvatures[row, :numbers]
-        upper[set_no[row], second[row], second[row]] += curvatures[row, 0]
-    both = first > 0
-    upper[set_no[both], first[both], second[both]] += curvatures[both, 0]
-    return Derivatives(objective, gradient, upper + np.triu(upper, 1).swapaxes(1, 2))
+    for set_no, first, second, loss, *sums in _pair_sums(design, features, coefficients).collect():
+        slopes, curvatures, hessian = sums[:numbers], sums[numbers:], upper_half[set_no]
+        if second == 0:  # All examples.
+            objective[set_no] += loss
+            gradient[set_no, :numbers] += slopes
+            hessian[np.triu_indices(numbers)] += curvatures
+        elif first == 0:  # Those of one category.
+            gradient[set_no, second] += slopes[0]
+            hessian[:numbers, second] += curvatures[:numbers]
+            hessian[second, second] += curvatures[0]
+        else:
+            hessian[first, second] += curvatures[0]
+    return Derivatives(objective, gradient, upper_half + np.triu(upper_half, 1).swapaxes(1, 2))
 
 
 def _minimise(measure: Callable[[np.ndarray], Derivatives], start: np.ndarray) -> np.ndarray:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendgauge.distributed.ordering import number_rows
-from lendgauge.distributed.staging import materialize_by
+from lendgauge.distributed.staging import materialize_by, without_tiny_tasks
 
 SEED = 42
 FOLDS = 5
@@ -43,7 +43,8 @@ def training_table(
     examples: DataFrame, holdout_one_in: int | None = HOLDOUT_ONE_IN, seed: int = SEED
 ) -> DataFrame:
     """The examples with their ``fold``, stored so that each fold can be read on its own."""
-    return materialize_by(assign_folds(examples, holdout_one_in, seed), "fold")
+    dealt = assign_folds(examples, holdout_one_in, seed)
+    return materialize_by(without_tiny_tasks(dealt, examples.count()), "fold")
 
 
 def split_table(examples: DataFrame, seed: int = SEED) -> DataFrame:

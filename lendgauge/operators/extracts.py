@@ -82,17 +82,18 @@ def loans_of_loaded_files(lines: DataFrame, judged_files: DataFrame) -> DataFram
     return typed.select(*LOAN_COLUMNS, "file_id", "line_no")
 
 
-def newest_loans(lines: DataFrame, notes: DataFrame) -> DataFrame:
-    """One row per loan in the files that ``notes`` lists: its readable line of top precedence."""
-    layouts = file_layouts(lines).join(notes.select("file_id", "extract_date"), "file_id")
-    judged = _judged(Lookup(layouts, "file_id").attach_to(lines.where(_IS_DATA)))
-    version = F.struct(*PRECEDENCE, *LOAN_COLUMNS)
-    return (
-        judged.where(F.col("verdict") == LOADED)
-        .groupBy("id")
-        .agg(F.max(version).alias("newest"))
-        .select(*(f"newest.{name}" for name in (*LOAN_COLUMNS, *PRECEDENCE)))
-    )
+def readable_loans(lines: DataFrame, notes: DataFrame) -> DataFrame:
+    """The typed rows of the good lines in the files that ``notes`` lists, with the notes' dates."""
+    dates = notes.select("file_id", "extract_date", "received_at")
+    layouts = Lookup(file_layouts(lines).join(dates, "file_id"), "file_id")
+    judged = _judged(layouts.attach_to(lines.where(_IS_DATA)))
+    return judged.where(F.col("verdict") == LOADED).drop("line_text", "verdict")
+
+
+def newest_loans(loans: DataFrame) -> DataFrame:
+    """Of the :func:`readable_loans` that share an id, the one of top precedence."""
+    newest = loans.groupBy("id").agg(F.max(F.struct(*PRECEDENCE, *LOAN_COLUMNS)).alias("newest"))
+    return newest.select(*(f"newest.{name}" for name in (*LOAN_COLUMNS, *PRECEDENCE)))
 
 
 def superseding(delivered: DataFrame, stored: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from lendgauge.functions.reshape import rows_of
 from lendgauge.operators.calendar import fill_gaps
 from lendgauge.operators.cleaning import LOAN_QUALITY_SQL
 from lendgauge.operators.flags import IS_CHARGED_OFF_SQL
-from lendgauge.schema import LOAN_COLUMNS, UPDATE_TYPES
+from lendgauge.schema import LOAN_COLUMNS, LOAN_TYPES, UPDATE_TYPES
 
 SERVICED_FIELDS = ("loan_status", "grade", "total_payment")
 MAX_MONTHS_ON_BOOK = 60
@@ -28,6 +28,7 @@ _STAMP_TYPES = {
     **{f"{field}_update": _SETTING.format(UPDATE_TYPES[field]) for field in SERVICED_FIELDS},
 }
 CHANGE_TYPES = {"id": "bigint", "updates_applied": "bigint", **_STAMP_TYPES}
+SERVICED_TYPES = {**LOAN_TYPES, "loan_quality": "string", **CHANGE_TYPES}
 
 
 def latest(field: str) -> Column:

@@ -6,14 +6,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendgauge.distributed.ordering import running_sums
-from lendgauge.functions.bands import DTI_BANDS, QUINTILE_LABELS
+from lendgauge.distributed.staging import collect_small
+from lendgauge.functions.bands import DTI_BANDS, LOAN_SIZE_BANDS, QUINTILE_LABELS
 from lendgauge.functions.labels import sentence
 from lendgauge.functions.numbers import average_rank, correlation, or_zero, pct
 from lendgauge.functions.reshape import constant_table, name_at, stacked
 from lendgauge.operators.flags import IS_CHARGED_OFF_SQL
 from lendgauge.operators.segments import multiple_of_book
-from lendgauge.operators.totals import RISK_DIMENSIONS, Book, segment_totals
-from lendgauge.schema import GRADES, LONG_TERM, SMALL_BUSINESS, TERMS
+from lendgauge.operators.totals import (
+    RISK_DIMENSIONS,
+    Book,
+    segment_totals,
+    totals_by,
+    without_nulls,
+)
+from lendgauge.schema import EMP_LENGTHS, GRADES, LONG_TERM, SMALL_BUSINESS, TERMS
 
 LIFT_DIMENSIONS = ("term", "grade", "purpose", "address_state")
 PRICING_DIMENSIONS = ("sub_grade", "grade", "purpose")
@@ -27,6 +34,11 @@ ORDERED_TIERS = {
     "dti_band": DTI_BANDS.labels,
     "income_quintile": QUINTILE_LABELS,
 }
+_BUSINESS_ORDERS = {
+    **ORDERED_TIERS,
+    "loan_size_band": LOAN_SIZE_BANDS.labels,
+    "emp_length": EMP_LENGTHS,
+}
 MODERATE_SAMPLE = 100
 ROBUST_SAMPLE = 300
 Z_95 = 1.96
@@ -170,6 +182,15 @@ def pricing_power(
     )
 
 
+def natural_tiers(book: Book, dimension: str) -> Sequence[str]:
+    """The values of ``dimension`` in their business order if they have one, otherwise sorted."""
+    if dimension in _BUSINESS_ORDERS:
+        return _BUSINESS_ORDERS[dimension]
+    values = without_nulls(totals_by(book, dimension), dimension).orderBy(dimension)
+    labels = values.select(F.col(dimension).cast("string"))
+    return [label for (label,) in collect_small(labels, f"values of {dimension}")]
+
+
 def default_monotonicity(
     book: Book, tiers: Mapping[str, Sequence[str]] = ORDERED_TIERS
 ) -> DataFrame:

@@ -2,16 +2,16 @@
 
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_BATCHES = 3
 
 
-def arrival_batches(rows: DataFrame, count: int = DEFAULT_BATCHES) -> list[DataFrame]:
-    """Up to ``count`` non-empty batches of similar size, in order of ``received_at``.
+def arrival_batches(rows: DataFrame, count: int = DEFAULT_BATCHES) -> list[Column]:
+    """Conditions on ``received_at`` for up to ``count`` non-empty batches, earliest first.
 
-    The cuts are estimates, but every row is in exactly one batch.
+    The batches are only roughly equal in size, but every row is in exactly one.
     """
     if count < 1:
         raise ValueError("the number of batches must be at least 1")
@@ -22,4 +22,4 @@ def arrival_batches(rows: DataFrame, count: int = DEFAULT_BATCHES) -> list[DataF
         return []
     cuts = [F.lit(start).cast("timestamp_ntz") for start in dict.fromkeys(found)][1:]
     has_reached = [F.lit(True), *(arrival >= cut for cut in cuts), F.lit(False)]
-    return [rows.where(this & ~following) for this, following in pairwise(has_reached)]
+    return [this & ~following for this, following in pairwise(has_reached)]

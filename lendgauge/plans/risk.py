@@ -117,9 +117,13 @@ def pricing_power(spark: SparkSession, data: Data) -> DataFrame:
     return signals.pricing_power(load_book(spark, data))
 
 
-def default_monotonicity(spark: SparkSession, data: Data) -> DataFrame:
-    """Whether default rates rise steadily along the ordered risk tiers."""
-    return signals.default_monotonicity(load_book(spark, data))
+def default_monotonicity(
+    spark: SparkSession, data: Data, columns: Sequence[str] = tuple(signals.ORDERED_TIERS)
+) -> DataFrame:
+    """Whether default rates rise steadily along the ordered tiers of ``columns``."""
+    book = load_book(spark, data)
+    tiers = {name: signals.natural_tiers(book, name) for name in columns}
+    return signals.default_monotonicity(book, tiers)
 
 
 def segment_lift(spark: SparkSession, data: Data) -> DataFrame:

@@ -8,41 +8,46 @@ from lendgauge.operators import history, servicing
 from lendgauge.plans.batches import DEFAULT_BATCHES, arrival_batches
 from lendgauge.plans.inputs import load_book, load_updates
 from lendgauge.schema import UPDATE_TYPES, ddl
-from lendgauge.sources.incremental import BatchLog, KeyedTable, LayeredTable, schema_of
+from lendgauge.sources.incremental import BatchLog, KeyedTable, LayeredTable
 from lendgauge.sources.output import Destination, Output
 from lendgauge.sources.tables import Data
 
 
+def serviced_book(output: Output) -> LayeredTable:
+    """The book that :func:`merge_loan_updates` keeps; ``read`` gives all of its columns."""
+    return LayeredTable(
+        output.spark,
+        output.path("serviced_book"),
+        ddl(servicing.SERVICED_TYPES),
+        ddl(servicing.CHANGE_TYPES),
+        servicing.apply_changes,
+    )
+
+
 def merge_loan_updates(
     spark: SparkSession,
     data: Data,
     out: Destination = None,
     batches: int = DEFAULT_BATCHES,
-    compact: bool = True,
+    compact: bool = False,
 ) -> DataFrame:
     """Merge the feed into ``serviced_book``, a copy of the book made by the first run.
 
     New updates are first entered in ``update_journal``, batch by batch. The book and
     ``orphan_updates`` then catch up on the journal's batches, so a run can stop anywhere and the
     next one neither loses nor repeats an update. A batch costs only its own size. The book is
-    rewritten once at the end, which frequent small runs can skip with ``compact=False``.
+    rewritten as a whole only once many batches have piled up, or on request with ``compact``.
     """
     output = Output.of(spark, out)
     initial = servicing.unserviced(load_book(spark, data))
-    book = LayeredTable(
-        spark,
-        output.path("serviced_book"),
-        schema_of(initial),
-        ddl(servicing.CHANGE_TYPES),
-        servicing.apply_changes,
-    )
+    book = serviced_book(output)
     journal = BatchLog(spark, output.path("update_journal"), ddl(UPDATE_TYPES))
     orphans = BatchLog(spark, output.path("orphan_updates"), ddl(UPDATE_TYPES))
 
     def enter_new_updates() -> None:
         new = materialize(journal.unseen(load_updates(spark, data), "update_id"))
-        for updates in arrival_batches(new, batches):
-            journal.append(max(journal.last_batch, 0) + 1, updates)
+        for in_batch in arrival_batches(new, batches):
+            journal.append(max(journal.last_batch, 0) + 1, new.where(in_batch))
 
     def set_orphans_aside() -> None:
         if unchecked := journal.batches_after(orphans.last_batch):

@@ -30,10 +30,14 @@ def schema_of(frame: DataFrame) -> str:
 class BatchLog:
     """An append-only table made of numbered batches."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self.spark, self.path, self.schema = spark, path, schema
+    def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
+        """``schema`` may be left out once the table has a batch."""
+        self.spark, self.path = spark, path
         markers = files.matching(spark, files.child(path, "batch=*", "attempt=*", MARKER))
         self.folders = {int(found[2]): found[1] for found in map(_COMMITTED.fullmatch, markers)}
+        if not (schema or self.folders):
+            raise FileNotFoundError(f"no complete batch at {path}")
+        self.schema = schema or schema_of(spark.read.parquet(self.folders[self.last_batch]))
 
     @property
     def last_batch(self) -> int:

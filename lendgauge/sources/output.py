@@ -44,7 +44,9 @@ class Output:
 
     def location(self, name: str) -> str:
         """The plain Parquet folder that holds the table ``name`` at present."""
-        return versions.resolve(self.spark, files.require(self.spark, self.path(name)))
+        if folder := versions.current(self.spark, self.path(name)):
+            return folder
+        raise FileNotFoundError(f"no complete version of a table at {self.path(name)}")
 
     def read(self, name: str) -> DataFrame:
         """The table ``name`` as the last complete run left it."""

@@ -16,6 +16,7 @@ from lendgauge.restatements import restatements
 from lendgauge.schema import LOAN_COLUMNS
 from lendgauge.sources import incremental
 from lendgauge.sources.incremental import BatchLog, KeyedTable
+from lendgauge.sources.output import Output
 from lendgauge.sources.versions import MARKING
 from lendgauge.streaming import applications, loans
 from lendgauge.streaming.runner import Pace
@@ -125,19 +126,23 @@ def test_the_gate_stores_every_loan_on_exactly_one_side(spark, tmp_path):
     assert rejected.reasons == "incomplete,unknown_status,wrong_unit"
 
 
-def test_a_merge_touches_only_its_fields_and_sets_orphans_aside(spark, tmp_path):
+@pytest.mark.parametrize("compact", [False, True])
+def test_a_merge_touches_only_its_fields_and_sets_orphans_aside(spark, tmp_path, compact):
     feed = [
         update(1, 1, "2021-06-01", loan_status=" Charged Off"),
         update(2, 1, "2021-05-01", "2021-09-01", loan_status="Current", grade="D"),
         *[update(3, 99, "2021-07-01", total_payment=5)] * 2,
     ]
     data = write_tables(tmp_path / "data", loans=[loan(1), loan(2)], loan_updates=feed)
-    servicing.merge_loan_updates(spark, data, tmp_path / "out")
+    servicing.merge_loan_updates(spark, data, tmp_path / "out", compact=compact)
 
-    newest_copy = max((tmp_path / "out" / "serviced_book" / "full").iterdir())
-    stored = spark.read.parquet(str(newest_copy)).select(*LOAN_COLUMNS)
+    if compact:
+        newest_copy = max((tmp_path / "out" / "serviced_book" / "full").iterdir())
+        stored = spark.read.parquet(str(newest_copy))
+    else:
+        stored = servicing.serviced_book(Output(spark, tmp_path / "out")).read()
     expected = book_of(spark, [loan(1, loan_status="Charged Off", grade="D"), loan(2)])
-    assert_same_rows(rows(stored), rows(expected.select(*LOAN_COLUMNS)))
+    assert_same_rows(rows(stored.select(*LOAN_COLUMNS)), rows(expected.select(*LOAN_COLUMNS)))
     orphans = spark.read.parquet(str(tmp_path / "out" / "orphan_updates"))
     assert list(keyed(orphans, "update_id")) == [3]
 
@@ -177,10 +182,12 @@ def test_a_batch_without_its_marker_is_invisible_and_a_replay_is_skipped(spark,
     unfinished = pairs(spark, lost=0).write.options(**dict.fromkeys(MARKING, False))
     unfinished.parquet(str(tmp_path / "batch=0" / "attempt=cut"))
     assert content(BatchLog(spark, str(tmp_path), SCHEMA)) == {}
+    with pytest.raises(FileNotFoundError):
+        BatchLog(spark, str(tmp_path))
     BatchLog(spark, str(tmp_path), SCHEMA).append(0, pairs(spark, kept=1))
     reopened = BatchLog(spark, str(tmp_path), SCHEMA)
     reopened.append(0, pairs(spark, replayed=2))
-    assert content(reopened) == {"kept": 1}
+    assert content(reopened) == content(BatchLog(spark, str(tmp_path))) == {"kept": 1}
 
 
 @pytest.mark.parametrize("unique", [True, False])
@@ -200,9 +207,10 @@ def test_compaction_keeps_the_content_and_deletes_nothing(spark, tmp_path, monke
 def test_arrival_batches_are_ordered_and_complete(spark):
     days = [1, 1, 1, 1, 1, 2, 3, 4, 5]
     feed = [update(number, 1, f"2021-01-0{day}") for number, day in enumerate(days)]
+    updates = frame(spark, "loan_updates", feed)
     batches = [
-        sorted(row.received_at.day for row in batch.collect())
-        for batch in arrival_batches(frame(spark, "loan_updates", feed), count=5)
+        sorted(row.received_at.day for row in updates.where(in_batch).collect())
+        for in_batch in arrival_batches(updates, count=5)
     ]
     assert len(batches) > 1
     assert all(batches)

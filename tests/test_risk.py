@@ -47,6 +47,12 @@ def test_a_grade_that_does_better_than_the_one_before_is_reported(spark):
     assert {(row.is_monotonic, row.spearman_rho) for row in ladder} == {(False, 0.5)}
 
 
+def test_tiers_without_a_business_order_are_sorted_by_value(spark):
+    book = book_of(spark, [loan(total_acc=accounts) for accounts in (10, 9, None, 9)])
+    assert signals.natural_tiers(book, "total_acc") == ["9", "10"]
+    assert signals.natural_tiers(book, "emp_length")[-1] == "10+ years"
+
+
 def test_a_flat_price_has_no_correlation(spark):
     loans = cohort(21, 1, grade="A") + cohort(37, 9, grade="B") + cohort(53, 30, grade="C")
     book = book_of(spark, loans)
