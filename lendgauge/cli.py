@@ -91,6 +91,7 @@ def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--data", default="data", help="the data folder (default: data)")
     common.add_argument("--loans", help="a CSV or Parquet book in place of the data folder's")
+    common.add_argument("--is-clean", action="store_true", help="a loading job stored the book")
     common.add_argument("--sample", action="store_true", help="run on the trial sample")
     common.add_argument("--where", help="keep only these loans, for example \"grade = 'A'\"")
     common.add_argument("--out", help="where to write (default: <data>/reports[/sample]/<job>)")
@@ -127,7 +128,9 @@ def _options(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> ExitStatus:
     name = arguments.job
-    data = DataFolder(arguments.data, arguments.loans, arguments.sample, arguments.where)
+    data = DataFolder(
+        arguments.data, arguments.loans, arguments.sample, arguments.where, arguments.is_clean
+    )
     output = Output(spark, arguments.out or _default_folder(spark, name, data))
     if name == IMPORT_JOB:
         result = import_loans_from_database(spark, out=output)

@@ -107,10 +107,10 @@ def _linear_model(preparation: Preparation, weights: dict[Slot, float]) -> Defau
 def _counted_cells(examples: DataFrame, preparation: Preparation) -> DataFrame:
     """The distinct examples once their numbers are binned, each with the ``rows`` it stands for.
 
-    Trees split on bins anyway. Binning first means that their thirty passes go over a table that
-    stops growing, at some hundreds of millions of cells, however large the book becomes. The bins
-    are fixed, so they carry nothing from one fold to another. The layout depends only on the rows
-    themselves, which makes the learner's sample of split points the same on every run.
+    Trees split on bins anyway. Binning first means that their thirty passes go over a table whose
+    size the bins bound, however large the book becomes. The bins are fixed, so they carry nothing
+    from one fold to another. The layout depends only on the rows themselves, which makes the
+    learner's sample of split points the same on every run.
     """
     binned = {
         name: f"coalesce(signum({name}) * pow({BIN_RATIO}D, rint(log({BIN_RATIO}D, abs({name})))),"

@@ -13,6 +13,7 @@ from lendgauge.schema import (
     GOOD_STATUSES,
     LOAN_TYPES,
     UPDATE_TYPES,
+    missing_columns,
     require_columns,
 )
 
@@ -66,6 +67,16 @@ def clean_book(raw: DataFrame) -> DataFrame:
     return with_sql_columns(clean_columns(raw, LOAN_TYPES), DERIVED_SQL)
 
 
+def completed_book(stored: DataFrame) -> DataFrame:
+    """:func:`clean_book` for loans that were stored clean: only absent derived columns are added.
+
+    The stored columns pass through untouched, so filters on them reach the files and partitions.
+    """
+    require_columns(stored, LOAN_TYPES)
+    absent = missing_columns(stored, DERIVED_SQL)
+    return with_sql_columns(stored, {name: DERIVED_SQL[name] for name in absent})
+
+
 def clean_keeping_raw(raw: DataFrame) -> DataFrame:
     """:func:`clean_book` with the row as delivered in the struct ``_raw``."""
     return clean_book(raw.selectExpr("*", "struct(*) AS _raw"))

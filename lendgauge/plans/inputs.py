@@ -4,21 +4,32 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendgauge.operators.cleaning import clean_book, clean_keeping_raw, clean_updates
+from lendgauge.functions.text import quoted
+from lendgauge.operators.cleaning import (
+    clean_book,
+    clean_keeping_raw,
+    clean_updates,
+    completed_book,
+)
 from lendgauge.operators.rules import DEFAULT_RULES, ColumnRule, read_rules
 from lendgauge.sources.tables import Data, DataFolder, has_table, read_loans, read_table
 
 
 def load_book(spark: SparkSession, data: Data) -> DataFrame:
     """The cleaned loan book; fails, naming them, if source columns are missing."""
-    book, condition = clean_book(read_loans(spark, data)), DataFolder.of(data).where
-    return book.where(condition) if condition else book
+    folder, stored = DataFolder.of(data), read_loans(spark, data)
+    book = completed_book(stored) if folder.is_clean else clean_book(stored)
+    return book.where(folder.where) if folder.where else book
 
 
 def load_raw_book(spark: SparkSession, data: Data) -> DataFrame:
-    """The loans of :func:`load_book` as they were delivered."""
-    raw, condition = read_loans(spark, data), DataFolder.of(data).where
-    return clean_keeping_raw(raw).where(condition).select("_raw.*") if condition else raw
+    """The loans of :func:`load_book` as they are stored."""
+    folder, stored = DataFolder.of(data), read_loans(spark, data)
+    if not folder.where:
+        return stored
+    if folder.is_clean:
+        return completed_book(stored).where(folder.where).select(*map(quoted, stored.columns))
+    return clean_keeping_raw(stored).where(folder.where).select("_raw.*")
 
 
 def load_updates(spark: SparkSession, data: Data) -> DataFrame:

@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression slows planning down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs bring no classes of their own, and a class loader per session slows every stage.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -17,13 +17,15 @@ class DataFolder:
     """A data folder whose loan book may be swapped for another file or for the trial sample.
 
     ``book`` is a CSV or Parquet path, or a table that another job delivered. ``where`` is a SQL
-    condition on the cleaned columns that narrows every job to those loans.
+    condition on the cleaned columns that narrows every job to those loans. ``is_clean`` says that
+    the book was stored by a loading job, which lets Parquet skip the rows that ``where`` excludes.
     """
 
     root: str
     book: str | None = None
     use_sample: bool = False
     where: str | None = None
+    is_clean: bool = False
 
     @staticmethod
     def of(data: "Data") -> "DataFolder":

@@ -1,4 +1,4 @@
-"""Trimming, date reading and the other per-row functions."""
+"""Trimming, date reading and the other per-row functions. All odd text here is made up."""
 
 import random
 import re
@@ -57,7 +57,7 @@ def test_date_reading_agrees_with_python_on_random_text(spark):
     parts = ("0", "1", "02", "12", "13", "29", "31", "2020", "2021", "0001", "", " 7", "+3")
     texts = [dice.choice("--/").join(dice.choices(parts, k=3)) for _ in range(5000)]
     for _ in range(20_000):
-        # Dates of the usual length, a few of whose characters are replaced.
+        # Made-up dates of the usual length, a few of whose characters are replaced.
         spoilt = [dice.choice((*4 * c, dice.choice("019-/ T+\t\x00é"))) for c in "21-01-2020"]
         texts.append("".join(spoilt))
     assert evaluate(spark, F.expr(parsed_date_sql("x")), texts) == [read(text) for text in texts]

@@ -1,4 +1,7 @@
-"""Loading from CSV files and databases, and the tables and views made from a book."""
+"""Loading from CSV files and databases, and the tables and views made from a book.
+
+The malformed lines and numbers are made up for the tests.
+"""
 
 import csv
 import random

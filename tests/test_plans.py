@@ -5,6 +5,9 @@ import re
 import pytest
 
 from lendgauge.jobs import JOBS
+from lendgauge.plans.ingest import publish_loan_views
+from lendgauge.sources.tables import DataFolder
+from tests.comparing import assert_same_rows, rows
 
 _MONEY = {"loan_amount", "total_payment"}
 # Jobs that must read the book once, with the only columns that they may read.
@@ -31,3 +34,16 @@ def test_one_pruned_scan_is_aggregated_before_any_shuffle(spark, small_data, cap
     after_scan = steps[steps.index("Scan") :]
     assert after_scan.index("HashAggregate") < after_scan.index("Exchange")
     assert not {"CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"} & set(steps)
+
+
+@pytest.mark.parametrize("name", ["summary_kpis", "audit_summary"])
+def test_a_slice_of_a_stored_book_is_pushed_to_its_files(spark, messy_data, tmp_path, capsys, name):
+    publish_loan_views(spark, messy_data, tmp_path)
+    condition = "grade = 'A' AND issue_year = 2021"
+    stored = DataFolder(messy_data, str(tmp_path / "typed_loans"), where=condition, is_clean=True)
+    result = JOBS[name](spark, stored)
+    result.explain("formatted")
+    plan = capsys.readouterr().out
+    assert re.search(r"PushedFilters: .*EqualTo\(grade,A\)", plan)
+    assert re.search(r"PartitionFilters: .*issue_year#\d+ = 2021", plan)
+    assert_same_rows(rows(result), rows(JOBS[name](spark, DataFolder(messy_data, where=condition))))
