@@ -1,6 +1,6 @@
 """Class-balanced logistic regression with an L2 penalty of strength C = 1, as grouped sums.
 
-Spark ML's solver reads the examples some sixty times for each model, and cross-validation needs
+Spark ML's solver reads the examples some fifty times for each model, and cross-validation needs
 six models. Newton's method needs fewer than ten passes, and here all training sets share them. A
 pass is one aggregation: the examples are summed per combination of categories, and those sums are
 added up per pair of categories. Only that matrix, whose size does not depend on the number of
