@@ -43,27 +43,38 @@ def is_among(key: str, values: Sequence[int]) -> Column:
 
 
 class Lookup:
-    """A table with one row per integer key, to be joined to tables that repeat the key.
+    """A table with one row per key, to be joined to tables that repeat the key.
 
     It is computed once and measured. A small one is broadcast. A large one is shuffled, and the
-    rows of the other side's hot keys are then salted over many tasks.
+    rows of the other side's hot keys are then salted over many tasks. Null matches null only with
+    ``nulls_match``.
     """
 
-    def __init__(self, table: DataFrame, key: str):
+    def __init__(self, table: DataFrame, *keys: str, nulls_match: bool = False):
         self.table, size = materialize_sized(table)
-        self.key = key
+        self.keys = list(keys)
+        self.is_empty = size == 0
         self._is_small = fits_broadcast(size)
+        self._nulls_match = nulls_match
 
     def attach_to(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows`` to this table; ``how`` is ``inner``, ``left``, ``semi`` or ``anti``."""
         if self._is_small:
-            return rows.join(F.broadcast(self.table), self.key, how)
-        hot = hot_keys(rows, self.key)
+            return self._join(rows, F.broadcast(self.table), self.keys, how)
+        types = dict(self.table.dtypes)
+        typed_keys = ", ".join(f"CAST({key} AS {types[key]})" for key in self.keys)
+        hashed = f"xxhash64({typed_keys})"
+        hot = hot_keys(rows.selectExpr(f"{hashed} AS hashed"), "hashed")
         if not hot:
-            return rows.join(self.table, self.key, how)
+            return self._join(rows, self.table, self.keys, how)
         spread = min(MAX_SALTS, max(hot.values()) // HOT_KEY_ROWS + 1)
-        salts = F.when(is_among(self.key, list(hot)), spread).otherwise(1)
+        salts = F.when(is_among(hashed, list(hot)), spread).otherwise(1)
         # The input partition separates even identical rows, and a retried task sees the same one.
         salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
         copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        return salted.join(copies, [self.key, "_salt"], how).drop("_salt")
+        return self._join(salted, copies, [*self.keys, "_salt"], how).drop("_salt")
+
+    def _join(self, rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+        if self._nulls_match:
+            return join_null_safe(rows, table, keys, how)
+        return rows.join(table, keys, how)

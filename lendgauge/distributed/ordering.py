@@ -10,16 +10,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendgauge.distributed.joins import join_null_safe
-from lendgauge.distributed.staging import broadcast_if_small, materialize
-from lendgauge.functions.numbers import ColumnOrName
+from lendgauge.distributed.staging import broadcast_if_small, materialize, materialize_measured
+from lendgauge.functions.numbers import ColumnOrName, or_zero
 
 
 def number_rows(
     frame: DataFrame, order: Sequence[ColumnOrName], by: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``row_no``, counting from 1 along ``order`` within ``by``, and ``group_rows``."""
-    ranges = _ranges(frame, [*by, *order]).sortWithinPartitions(*by, *order)
-    return number_runs(ranges.withColumn("_range", F.spark_partition_id()), "_range", by)
+    return number_placed(materialize(place_rows(frame, [*by, *order])), by)
 
 
 def number_runs(frame: DataFrame, run: str, by: Sequence[str] = ()) -> DataFrame:
@@ -28,7 +27,20 @@ def number_runs(frame: DataFrame, run: str, by: Sequence[str] = ()) -> DataFrame
     The rows that share ``by`` and ``run`` must be adjacent within one partition, and ``run`` must
     sort those stretches. The ``run`` column is dropped.
     """
-    placed = materialize(frame.withColumn("_place", F.monotonically_increasing_id()))
+    placed = frame.withColumn("_place", F.monotonically_increasing_id())
+    return number_placed(materialize(placed), by, run)
+
+
+def place_rows(frame: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    """Sort the rows and note where each one lies, for :func:`number_placed`."""
+    ranges = _ranges(frame, order).sortWithinPartitions(*order)
+    return ranges.withColumns(
+        {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    )
+
+
+def number_placed(placed: DataFrame, by: Sequence[str] = (), run: str = "_range") -> DataFrame:
+    """Turn the notes of :func:`place_rows` into row numbers, once the rows have been stored."""
     group = Window.partitionBy(*by)
     shifts = (
         placed.groupBy(*by, run)
@@ -54,7 +66,10 @@ def running_sums(
 
     ``order`` should identify a row within its group, and the values must not be null.
     """
-    ranges = materialize(_ranges(frame, [*by, *order]).withColumn("_range", F.spark_partition_id()))
+    ranges, measured = materialize_measured(
+        _ranges(frame, [*by, *order]).withColumn("_range", F.spark_partition_id()),
+        last_range=or_zero(F.max("_range")),
+    )
     group = Window.partitionBy(*by)
     shifts = (
         ranges.groupBy(*by, "_range")
@@ -74,13 +89,14 @@ def running_sums(
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    running = {
-        f"running_{name}": F.col(f"_before_{name}") + F.sum(name).over(within_range)
-        for name in values
-    }
+    # A checkpoint forgets its layout, and hashing the ranges would put several into one task.
+    summed = ranges.repartitionById(measured["last_range"] + 1, "_range").withColumns(
+        {f"running_{name}": F.sum(name).over(within_range) for name in values}
+    )
+    shifted = {f"running_{name}": F.expr(f"_before_{name} + running_{name}") for name in values}
     return (
-        _join_per_run(ranges, shifts, by, "_range")
-        .withColumns(running)
+        _join_per_run(summed, shifts, by, "_range")
+        .withColumns(shifted)
         .drop("_range", *(f"_before_{name}" for name in values))
     )
 

@@ -47,19 +47,34 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def materialize_by(frame: DataFrame, column: str) -> DataFrame:
-    """Like :func:`materialize`, but as Parquet split by ``column``, so it can be read in parts."""
+def stage(frame: DataFrame, by: str | None = None) -> DataFrame:
+    """Like :func:`materialize`, but as compressed Parquet, so that it can be read in parts.
+
+    Readers skip the columns they do not need, and the values of ``by`` they do not ask for. The
+    order of the rows is not kept.
+    """
     spark = frame.sparkSession
     folder = new_run_folder(spark)
-    frame.write.parquet(folder, partitionBy=column)
+    frame.write.parquet(folder, partitionBy=by, compression="zstd")
     return spark.read.schema(frame.schema).parquet(folder)
 
 
 def materialize_measured(frame: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """:func:`materialize`, and the aggregates ``figures`` of its rows, taken in the same job."""
+    return _measured(materialize, frame, figures)
+
+
+def stage_measured(frame: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """:func:`stage`, and the aggregates ``figures`` of its rows, taken in the same job."""
+    return _measured(stage, frame, figures)
+
+
+def _measured(
+    keep: Callable[[DataFrame], DataFrame], frame: DataFrame, figures: dict[str, Column]
+) -> tuple[DataFrame, dict[str, Any]]:
     observation = Observation()
     named = (figure.alias(name) for name, figure in figures.items())
-    return materialize(frame.observe(observation, *named)), observation.get
+    return keep(frame.observe(observation, *named)), observation.get
 
 
 def materialize_sized(frame: DataFrame) -> tuple[DataFrame, int]:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendgauge.distributed.ordering import number_rows
-from lendgauge.distributed.staging import materialize_by, without_tiny_tasks
+from lendgauge.distributed.staging import stage, without_tiny_tasks
 
 SEED = 42
 FOLDS = 5
@@ -44,7 +44,7 @@ def training_table(
 ) -> DataFrame:
     """The examples with their ``fold``, stored so that each fold can be read on its own."""
     dealt = assign_folds(examples, holdout_one_in, seed)
-    return materialize_by(without_tiny_tasks(dealt, examples.count()), "fold")
+    return stage(without_tiny_tasks(dealt, examples.count()), by="fold")
 
 
 def split_table(examples: DataFrame, seed: int = SEED) -> DataFrame:
