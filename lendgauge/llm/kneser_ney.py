@@ -7,6 +7,7 @@ the whole question. Only the unigrams, one per word of the vocabulary, go everyw
 
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -20,8 +21,6 @@ from lendgauge.llm.corpus import training_sample
 from lendgauge.llm.ngrams import BEGIN, RESERVED_IDS, UNKNOWN, NgramCoder, pack, unpack, words_of
 
 NGRAMS_PER_SHARD = 250_000
-# For counts of 1, 2 and 3 or more, where the training text is too small to estimate them.
-FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 
 @dataclass(frozen=True)
@@ -87,13 +86,17 @@ def train_kneser_ney(
 
 
 def estimate_discounts(*ngrams_seen: int) -> np.ndarray:
-    """The discounts of counts 0 to 3, from the numbers of n-grams seen 1, 2, 3 and 4 times."""
-    if all(ngrams_seen):
-        seen, counts = np.array(ngrams_seen), np.arange(1, 4)
-        estimates = counts - (counts + 1) * seen[0] / (seen[0] + 2 * seen[1]) * seen[1:] / seen[:-1]
-        if all(estimates > 0):
-            return np.array([0, *estimates])
-    return np.array([0, *FALLBACK_DISCOUNTS])
+    """The discounts of counts 0 to 3, from the numbers of n-grams seen 1, 2, 3 and 4 times.
+
+    A count that is too rare for an estimate of its own gets the single discount of plain
+    Kneser-Ney, or one half if even that cannot be estimated.
+    """
+    once, twice = ngrams_seen[:2]
+    plain, discounts = once / (once + 2 * twice) if once and twice else 0.5, [0.0]
+    for count, (seen, seen_more) in enumerate(pairwise(ngrams_seen), 1):
+        estimate = count - (count + 1) * plain * seen_more / max(seen, 1)
+        discounts.append(estimate if seen and 0 < estimate < count else plain)
+    return np.array(discounts)
 
 
 class Shard:
