@@ -17,6 +17,8 @@ ESCAPE = "\N{SYMBOL FOR ESCAPE}"
 # What is escaped, each by its place here. Common tokenizers reserve the last two as well.
 CONTROL_STRINGS = (ESCAPE, BEGIN, TURN_END, ROLE_OPEN, ROLE_CLOSE, "[INST]", "[/INST]")
 
+_PAGE = 512
+
 
 def format_reply_trees(
     messages: DataFrame, branches: int | None = 1, loss_roles: Sequence[str] = ("assistant",)
@@ -79,8 +81,19 @@ def parse_turns(conversation: Column) -> Column:
 
 
 def loss_text(conversation: Column, spans: Column) -> Column:
-    """All text under the loss mask, unescaped, with nothing between the spans."""
-    parts = F.transform(
-        spans, lambda span: conversation.substr(span["start"].cast("int") + 1, span["length"])
-    )
-    return unescape(F.array_join(parts, ""))
+    """All text under the loss mask, unescaped, with nothing between the spans.
+
+    Finding a code point means counting from the start, so spans are looked up in short pages.
+    """
+
+    def masked(pages: Column) -> Column:
+        def covered(span: Column) -> Column:
+            page, within = (span["start"] / _PAGE).cast("int"), (span["start"] % _PAGE).cast("int")
+            touched = F.slice(pages, page + 1, ((within + span["length"]) / _PAGE).cast("int") + 1)
+            return F.array_join(touched, "").substr(within + 1, span["length"])
+
+        return F.array_join(F.transform(spans, covered), "")
+
+    paged = F.regexp_extract_all(conversation, F.lit(f"(?s).{{1,{_PAGE}}}"), 0)
+    # As the element of an array, the pages are cut once instead of once per span.
+    return unescape(F.transform(F.array(paged), masked)[0])
