@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lendgauge.distributed.staging import materialize_sized, stage
 from lendgauge.llm.corpus import IDENTITY, text_of, texts, with_findings, with_text, without
 
-BLOCK_BYTES = 128 << 20
+BLOCK_BYTES = 64 << 20
 WINDOW_WORDS = 10
 # A document is scanned in stretches, so that no row per word carries more of it than this.
 STRETCH_WORDS = 512
