@@ -32,6 +32,11 @@ def read_corpus_table(spark: SparkSession, data: str, name: str = "documents") -
     return spark.read.parquet(files.require(spark, files.child(data, f"{name}.parquet")))
 
 
+def chat_transcripts(spark: SparkSession, data: str) -> DataFrame:
+    """Every conversation as training text, with the spans of its loss mask."""
+    return chat.format_reply_trees(chain_turns(read_corpus_table(spark, data, "conversations")))
+
+
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format linear conversations, and digest the turns and the loss text read back from them."""
     text = F.col("text")
