@@ -19,9 +19,21 @@ from lendgauge.schema import LOAN_TYPES
 # What a lender knows when it decides. Anything else might carry the outcome and is refused.
 KNOWN_AT_ORIGINATION = frozenset(
     (
-        *("address_state", "application_type", "emp_length", "grade", "home_ownership"),
-        *("purpose", "sub_grade", "term", "verification_status"),
-        *("annual_income", "dti", "installment", "int_rate", "loan_amount", "total_acc"),
+        "address_state",
+        "application_type",
+        "emp_length",
+        "grade",
+        "home_ownership",
+        "purpose",
+        "sub_grade",
+        "term",
+        "verification_status",
+        "annual_income",
+        "dti",
+        "installment",
+        "int_rate",
+        "loan_amount",
+        "total_acc",
     )
 )
 
@@ -52,10 +64,11 @@ class Features:
         """Clean the feature columns of loans or applications; fails if one is missing."""
         return clean_columns(rows, {name: LOAN_TYPES[name] for name in self.names})
 
-    def examples(self, loans: DataFrame) -> DataFrame:
-        """Raw or cleaned loans as ``id``, ``label`` and the cleaned features, and nothing else."""
+    def examples(self, loans: DataFrame, *carried: str) -> DataFrame:
+        """Raw or cleaned loans as ``id``, ``label``, the cleaned features and the ``carried``."""
         cleaned = clean_columns(self.clean(loans), {"id": "bigint", "loan_status": "string"})
-        return cleaned.selectExpr("id", f"{OUTCOME_SQL['is_charged_off']} AS label", *self.names)
+        label = f"{OUTCOME_SQL['is_charged_off']} AS label"
+        return cleaned.selectExpr("id", label, *self.names, *carried)
 
 
 STANDARD_FEATURES = Features()
@@ -125,7 +138,10 @@ def fit_preparation(examples: DataFrame, features: Features = STANDARD_FEATURES)
 def training_sets(
     examples: DataFrame, conditions: Sequence[str], features: Features = STANDARD_FEATURES
 ) -> list[TrainingSet]:
-    """Prepare several overlapping subsets of ``examples``, reading each feature only once."""
+    """Prepare several overlapping subsets of ``examples``, reading each feature only once.
+
+    What is collected is one row per category, as the models have one coefficient for each.
+    """
     coded = (*features.text, "label")
     numbers = _value_counts(examples, conditions, features.numeric, "double")
     codes = _value_counts(examples, conditions, coded, "string")
@@ -133,7 +149,7 @@ def training_sets(
         examples.sparkSession,
         [
             lambda: collect_small(_spreads(_per_set(materialize(numbers))), "numeric features"),
-            lambda: collect_small(_per_set(codes).dropna(), "categories in the text features"),
+            lambda: _per_set(codes).dropna().collect(),
         ],
     )
 

@@ -1,44 +1,44 @@
-"""Class-balanced logistic regression and gradient-boosted trees, as Spark ML pipelines."""
+"""Class-balanced logistic regression and gradient-boosted trees, as Spark ML pipelines.
+
+Both learn from every loan as it is, encoded as a sparse vector: the standardised numbers, and one
+indicator for each value of each text feature.
+"""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
+from statistics import fmean
+from typing import NamedTuple
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendgauge.distributed.staging import materialize, run_together
-from lendgauge.functions.text import list_sql, text_sql
-from lendgauge.ml.features import (
-    STANDARD_FEATURES,
-    Features,
-    Preparation,
-    TrainingSet,
-    training_sets,
+from lendgauge.distributed.staging import (
+    MIN_TASK_ROWS,
+    materialize,
+    run_together,
+    stage,
+    without_tiny_tasks,
 )
-from lendgauge.ml.logistic import INTERCEPT, Slot, fit_coefficients
+from lendgauge.ml.features import STANDARD_FEATURES, Features, TrainingSet, training_sets
 from lendgauge.ml.split import SEED
-from lendgauge.operators.cleaning import with_sql_columns
 
 LOGISTIC = "logistic_regression"
 BOOSTED = "gradient_boosting"
 
+# The penalty applies to the features as they are prepared, so the learner must not rescale it.
+LOGISTIC_SETTINGS = {"maxIter": 1000, "tol": 1e-9, "standardization": False}
 # Every tree level is a pass over the data, so there are few shallow trees with a long step.
 BOOSTING_SETTINGS = {"maxIter": 10, "maxDepth": 3, "stepSize": 0.3, "minInstancesPerNode": 20}
-MIN_BINS = 32
-# For the trees, each bin of a number ends this many times higher than it starts.
-BIN_RATIO = 1.125
 
 COEFFICIENT_SCHEMA = "feature string, category string, coefficient double"
 IMPORTANCE_SCHEMA = "feature string, importance double"
 
-_SINGLE_PARTITION_ROWS = 100_000
-
 
 @dataclass(frozen=True)
 class DefaultModel:
@@ -52,17 +52,29 @@ class DefaultModel:
     importances: list[dict] | None = None
 
 
+class _Encoded(NamedTuple):
+    """Weighted training ``rows``, and the feature and category behind each place of a vector."""
+
+    encoder: PipelineModel
+    rows: DataFrame
+    slots: list[tuple[str, str]]
+
+
 def fit_logistic(examples: DataFrame, sets: Sequence[TrainingSet]) -> list[DefaultModel]:
-    """Logistic regression for each training set."""
-    solutions = zip(sets, fit_coefficients(examples, sets), strict=True)
-    return [_linear_model(one.preparation, weights) for one, weights in solutions]
+    """Logistic regression with an L2 penalty of strength C = 1, for each training set."""
+    return run_together(examples.sparkSession, [partial(_fit_linear, examples, s) for s in sets])
 
 
 def fit_boosted(examples: DataFrame, sets: Sequence[TrainingSet]) -> list[DefaultModel]:
-    """Gradient-boosted trees for each training set."""
-    cells = _counted_cells(examples, sets[0].preparation)
-    fits = [partial(_fit_trees, cells.where(one.condition), one.preparation) for one in sets]
-    return run_together(examples.sparkSession, fits)
+    """Gradient-boosted trees for each training set.
+
+    The learner samples its split points by position. The rows are therefore laid out by their
+    content alone, which gives the same trees on every run.
+    """
+    tasks = max(sum(one.preparation.label_counts) for one in sets) // MIN_TASK_ROWS + 1
+    spread = examples.repartition(tasks, *examples.columns)
+    laid_out = materialize(spread.sortWithinPartitions(*examples.columns))
+    return run_together(examples.sparkSession, [partial(_fit_trees, laid_out, s) for s in sets])
 
 
 LEARNERS = {LOGISTIC: fit_logistic, BOOSTED: fit_boosted}
@@ -71,8 +83,8 @@ LEARNERS = {LOGISTIC: fit_logistic, BOOSTED: fit_boosted}
 def fit_on_book(
     loans: DataFrame, name: str = LOGISTIC, features: Features = STANDARD_FEATURES
 ) -> DefaultModel | None:
-    """Train on every loan; there is no model unless both outcomes occur."""
-    examples = features.examples(loans)
+    """Train on every loan, reading the book once; there is no model unless both outcomes occur."""
+    examples = stage(features.examples(loans))
     (whole,) = training_sets(examples, ["true"], features)
     return LEARNERS[name](examples, [whole])[0] if whole.has_both_labels else None
 
@@ -85,76 +97,78 @@ def with_probability(pipeline: PipelineModel, rows: DataFrame) -> DataFrame:
     return scored.select(*rows.columns, probability.alias("probability"))
 
 
-def _linear_model(preparation: Preparation, weights: dict[Slot, float]) -> DefaultModel:
-    """The model as one SQL expression, so that scoring builds no vectors."""
-    filled = preparation.filled_sql()
-    slots = [(name, "") for name in preparation.features.numeric]
-    terms = [f"{weights[INTERCEPT]!r}D"]
-    terms += [f"{weights[name, '']!r}D * {filled[f'{name}_z']}" for name in preparation.scales]
-    for name, values in preparation.categories.items():
-        slots += [(name, value) for value in values]
-        by_value = ", ".join(f"{text_sql(value)}, {weights[name, value]!r}D" for value in values)
-        terms.append(f"coalesce(try_element_at(map({by_value}), {filled[name]}), 0D)")
-    probability = f"1 / (1 + exp(-({' + '.join(terms)})))"
-    scorer = SQLTransformer(statement=f"SELECT *, {probability} AS probability FROM __THIS__")
+def _fit_linear(examples: DataFrame, training: TrainingSet) -> DefaultModel:
+    encoder, rows, slots = _encode(examples, training)
+    # Spark minimises the mean loss, and the weights add up to the number of rows.
+    penalty = 1 / sum(training.preparation.label_counts)
+    linear = LogisticRegression(weightCol="weight", regParam=penalty, **LOGISTIC_SETTINGS).fit(rows)
+
+    weights: dict[str, list[float]] = {}
+    for (feature, _), weight in zip(slots, linear.coefficients.toArray().tolist(), strict=True):
+        weights.setdefault(feature, []).append(weight)
+    # Moving a feature's mean coefficient into the intercept changes no loss and lowers the penalty.
+    # This is the direction in which the solver is slowest.
+    means = {name: fmean(weights[name]) for name in training.preparation.categories}
+    weights = {name: [one - means.get(name, 0) for one in own] for name, own in weights.items()}
+    intercept = linear.intercept + sum(means.values())
+
+    listed = zip([*slots, ("intercept", "")], [*chain(*weights.values()), intercept], strict=True)
     coefficients = [
-        {"feature": feature, "category": category, "coefficient": weights[feature, category]}
-        for feature, category in (*slots, INTERCEPT)
+        {"feature": feature, "category": category, "coefficient": value}
+        for (feature, category), value in listed
     ]
-    return DefaultModel(PipelineModel([scorer]), coefficients=coefficients)
-
+    indexing = encoder.stages[: 2 if means else 1]
+    scorer = _linear_scorer(training.preparation.features, weights, intercept)
+    return DefaultModel(PipelineModel([*indexing, scorer]), coefficients=coefficients)
+
+
+def _linear_scorer(
+    features: Features, weights: dict[str, list[float]], intercept: float
+) -> SQLTransformer:
+    """The model as one expression that looks coefficients up by index and builds no vectors."""
+    terms = [
+        f"{own[0]!r}D * _{name}_z"
+        if name in features.numeric
+        else f"from_json('{[*own, 0]}', 'array<double>')[int(_{name}_index)]"
+        for name, own in weights.items()
+    ]
+    probability = f"1 / (1 + exp(-({intercept!r}D + {' + '.join(terms)})))"
+    return SQLTransformer(statement=f"SELECT *, {probability} AS probability FROM __THIS__")
 
-def _counted_cells(examples: DataFrame, preparation: Preparation) -> DataFrame:
-    """The distinct examples once their numbers are binned, each with the ``rows`` it stands for.
 
-    Trees split on bins anyway. Binning first means that their thirty passes go over a table whose
-    size the bins bound, however large the book becomes. The bins are fixed, so they carry nothing
-    from one fold to another. The layout depends only on the rows themselves, which makes the
-    learner's sample of split points the same on every run.
-    """
-    binned = {
-        name: f"coalesce(signum({name}) * pow({BIN_RATIO}D, rint(log({BIN_RATIO}D, abs({name})))),"
-        f" {name})"
-        for name in preparation.features.numeric
-    }
-    keys = [name for name in examples.columns if name != "id"]
-    cells = with_sql_columns(examples, binned).groupBy(*keys).agg(F.count("*").alias("rows"))
-    partitions = math.ceil(math.sqrt(sum(preparation.label_counts) / _SINGLE_PARTITION_ROWS))
-    return materialize(cells.repartition(partitions, *keys).sortWithinPartitions(*keys))
+def _fit_trees(examples: DataFrame, training: TrainingSet) -> DefaultModel:
+    encoder, rows, slots = _encode(examples, training)
+    trees = GBTClassifier(weightCol="weight", seed=SEED, **BOOSTING_SETTINGS).fit(rows)
+    shares = dict.fromkeys(training.preparation.features.names, 0.0)
+    for (feature, _), share in zip(slots, trees.featureImportances.toArray().tolist(), strict=True):
+        shares[feature] += share
+    importances = [{"feature": name, "importance": share} for name, share in shares.items()]
+    return DefaultModel(PipelineModel([*encoder.stages, trees]), importances=importances)
 
 
-def _fit_trees(cells: DataFrame, preparation: Preparation) -> DefaultModel:
-    """A text feature takes one nominal place in the vector, not one for each of its indicators.
+def _encode(examples: DataFrame, training: TrainingSet) -> _Encoded:
+    """Unseen values get the last index, whose indicator is the one that the encoder drops.
 
-    A tree can still split any single category off, and every pass handles a sixth of the columns.
+    Values are indexed behind a prefix, because Spark ML cannot name an indicator ``''``.
     """
-    filled, categories = preparation.filled_sql(), preparation.categories
-    inputs = {name: f"coalesce({filled[f'{name}_z']}, 0D)" for name in preparation.features.numeric}
-    for name, values in categories.items():
-        inputs[name] = f"array_position(array({list_sql(values)}), {filled[name]}) - 1D"
-    listed = ", ".join(f"{sql} AS {name}_input" for name, sql in inputs.items())
-    encoder = [
-        SQLTransformer(statement=f"SELECT *, {listed} FROM __THIS__"),
-        VectorAssembler(inputCols=[f"{name}_input" for name in inputs], outputCol="features"),
-    ]
-
-    nominal = [
-        {"idx": place, "num_vals": max(len(categories[name]), 2)}
-        for place, name in enumerate(inputs)
-        if name in categories
-    ]
-    layout = {"num_attrs": len(inputs), "attrs": {"nominal": nominal} if nominal else {}}
+    preparation, filled = training.preparation, training.preparation.filled_sql()
+    numeric, text = preparation.features.numeric, list(preparation.categories)
+    numbers = {f"_{name}_z": f"coalesce({filled[f'{name}_z']}, 0D)" for name in numeric}
+    labels = {f"_{name}_label": f"concat('=', {filled[name]})" for name in text}
+    indexes, indicators = ([f"_{name}_{kind}" for name in text] for kind in ("index", "indicators"))
+
+    listed = ", ".join(f"{sql} AS {name}" for name, sql in (numbers | labels).items())
+    stages = [SQLTransformer(statement=f"SELECT *, {listed} FROM __THIS__")]
+    if text:
+        indexer = StringIndexer(inputCols=list(labels), outputCols=indexes, handleInvalid="keep")
+        stages += [indexer, OneHotEncoder(inputCols=indexes, outputCols=indicators)]
+    stages.append(VectorAssembler(inputCols=[*numbers, *indicators], outputCol="features"))
+    rows = without_tiny_tasks(examples.where(training.condition), sum(preparation.label_counts))
+    encoder = Pipeline(stages=stages).fit(rows)
+
+    slots = [(name, "") for name in numeric]
+    for name, values in zip(text, encoder.stages[1].labelsArray if text else [], strict=True):
+        slots += [(name, value.removeprefix("=")) for value in values]
     negative, positive = preparation.label_weights()
-    encoded = PipelineModel(encoder).transform(cells)
-    training = encoded.select(
-        F.col("features").alias("features", metadata={"ml_attr": layout}),
-        "label",
-        (F.col("rows") * F.when(F.col("label") == 1, positive).otherwise(negative)).alias("weight"),
-    )
-    bins = max([MIN_BINS, *map(len, categories.values())])
-    learner = GBTClassifier(weightCol="weight", maxBins=bins, seed=SEED, **BOOSTING_SETTINGS)
-    trees = learner.fit(training)
-
-    shares = zip(inputs, trees.featureImportances.toArray().tolist(), strict=True)
-    importances = [{"feature": name, "importance": share} for name, share in shares]
-    return DefaultModel(PipelineModel([*encoder, trees]), importances=importances)
+    weight = F.when(F.col("label") == 1, positive).otherwise(negative).alias("weight")
+    return _Encoded(encoder, encoder.transform(rows).select("features", "label", weight), slots)

@@ -6,6 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendgauge.functions.labels import sentence
 from lendgauge.ml.features import STANDARD_FEATURES, Features
 from lendgauge.ml.models import with_probability
 from lendgauge.operators.cleaning import clean_columns
@@ -35,6 +36,20 @@ MITIGATING_FACTORS = {
 }
 NO_RISK_FACTORS = "No severe risk anomalies detected"
 NO_MITIGATING_FACTORS = "Standard underwriting baseline"
+# Each factor in words, with the SQL of the borrower's own figure.
+_RATE, _DTI = (f"format_number(100 * {name}, 1)" for name in ("int_rate", "dti"))
+FACTOR_WORDING = {
+    "high_rate": ("a high interest rate of {}%", _RATE),
+    "high_dti": ("debt payments of {}% of income", _DTI),
+    "long_term": ("a long term of {}", "term"),
+    "subprime_grade": ("the weak grade {}", "grade"),
+    "small_business": ("the risky purpose {}", "purpose"),
+    "low_rate": ("a low interest rate of {}%", _RATE),
+    "low_dti": ("debt payments of only {}% of income", _DTI),
+    "short_term": ("a short term of {}", "term"),
+    "prime_grade": ("the strong grade {}", "grade"),
+}
+NOTICE = "This is a statistical estimate to support an analyst, not a credit decision."
 
 _EXPLAINING_COLUMNS = ("application_id", "int_rate", "dti", "term", "grade", "purpose")
 
@@ -59,6 +74,22 @@ def one_score_each(scored: DataFrame) -> DataFrame:
     return distinct.withColumn("risk_tier", risk_tier(F.col("probability")))
 
 
+def with_explanation(scored: DataFrame) -> DataFrame:
+    """Add to :func:`with_scores` an ``explanation`` in words, with the borrower's own figures."""
+
+    def listed(factors: Mapping[str, str]) -> Column:
+        said = (F.when(F.expr(factors[name]), sentence(*_wording(name))) for name in factors)
+        return F.coalesce(F.nullif(F.concat_ws(", ", *said), F.lit("")), F.lit("nothing notable"))
+
+    explanation = sentence(
+        "Estimated default risk: {}%. Against the application: {}. In its favour: {}. " + NOTICE,
+        F.format_number(100 * F.col("probability"), 1),
+        listed(RISK_FACTORS),
+        listed(MITIGATING_FACTORS),
+    )
+    return scored.withColumn("explanation", explanation)
+
+
 def explain_applications(applications: DataFrame, *carried: str) -> DataFrame:
     """One row per application with its rule-based risk factors and mitigating factors.
 
@@ -82,6 +113,11 @@ def explain_applications(applications: DataFrame, *carried: str) -> DataFrame:
     )
 
 
+def _wording(factor: str) -> tuple[str, Column]:
+    template, figure = FACTOR_WORDING[factor]
+    return template, F.expr(figure)
+
+
 def _listing_sql(factors: Mapping[str, str], otherwise: str) -> str:
     names = ", ".join(f"if({name}, '{name}', NULL)" for name in factors)
     return f"if({' OR '.join(factors)}, concat_ws(',', {names}), '{otherwise}')"

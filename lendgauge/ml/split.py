@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendgauge.distributed.ordering import number_rows
-from lendgauge.distributed.staging import stage, without_tiny_tasks
+from lendgauge.distributed.staging import stage, stage_measured, without_tiny_tasks
 
 SEED = 42
 FOLDS = 5
@@ -43,13 +43,14 @@ def training_table(
     examples: DataFrame, holdout_one_in: int | None = HOLDOUT_ONE_IN, seed: int = SEED
 ) -> DataFrame:
     """The examples with their ``fold``, stored so that each fold can be read on its own."""
-    dealt = assign_folds(examples, holdout_one_in, seed)
-    return stage(without_tiny_tasks(dealt, examples.count()), by="fold")
+    stored, measured = stage_measured(examples, rows=F.count("*"))
+    dealt = assign_folds(stored, holdout_one_in, seed)
+    return stage(without_tiny_tasks(dealt, measured["rows"]), by="fold")
 
 
 def split_table(examples: DataFrame, seed: int = SEED) -> DataFrame:
     """``id, label, subset, fold`` of every example; test rows have no fold."""
-    return assign_folds(examples.select("id", "label"), seed=seed).selectExpr(
+    return assign_folds(stage(examples.select("id", "label")), seed=seed).selectExpr(
         "id",
         "label",
         f"if(fold = {HOLDOUT}, 'test', 'train') AS subset",

@@ -5,9 +5,9 @@ from dataclasses import asdict
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from lendgauge.distributed.staging import run_together
+from lendgauge.distributed.staging import run_together, stage
 from lendgauge.functions.reshape import constant_table
-from lendgauge.ml import evaluation, models, scoring, split
+from lendgauge.ml import backtest, evaluation, models, scoring, split
 from lendgauge.ml.features import STANDARD_FEATURES, feature_table, fit_preparation
 from lendgauge.plans.inputs import load_book, load_raw_book
 from lendgauge.schema import require_columns
@@ -18,7 +18,7 @@ from lendgauge.sources.tables import Data, read_table
 
 def model_feature_table(spark: SparkSession, data: Data, out: Destination = None) -> DataFrame:
     """The model's filled and scaled input; ``feature_preparation.json`` holds what was learned."""
-    examples = STANDARD_FEATURES.examples(load_raw_book(spark, data))
+    examples = stage(STANDARD_FEATURES.examples(load_raw_book(spark, data)))
     preparation = fit_preparation(examples)
     Output.of(spark, out).json("feature_preparation", asdict(preparation))
     return feature_table(examples, preparation)
@@ -77,6 +77,11 @@ def holdout_calibration(spark: SparkSession, data: Data) -> DataFrame:
     return evaluation.holdout_calibration(load_raw_book(spark, data))
 
 
+def backtest_default_model(spark: SparkSession, data: Data) -> DataFrame:
+    """How the linear model would have done in each issue quarter, knowing only earlier loans."""
+    return backtest.backtest(load_raw_book(spark, data))
+
+
 def rate_benchmark_metrics(spark: SparkSession, data: Data) -> DataFrame:
     """The model metrics of the interest rate alone: the benchmark that a model must beat."""
     return evaluation.rate_benchmark(load_book(spark, data))
@@ -98,9 +103,10 @@ def explain_applications(spark: SparkSession, data: Data) -> DataFrame:
 def assess_applications(
     spark: SparkSession, data: Data, model_path: str | None = None
 ) -> DataFrame:
-    """The underwriter's view of each application: its score and tier together with the factors."""
-    scored = _scored_applications(spark, data, model_path)
-    return scoring.explain_applications(scored, "probability", "risk_tier")
+    """The underwriter's view of each application: score, tier, factors and an explanation."""
+    scored = scoring.with_explanation(_scored_applications(spark, data, model_path))
+    explained = scoring.explain_applications(scored, "probability", "risk_tier", "explanation")
+    return explained.select(*explained.drop("explanation").columns, "explanation")
 
 
 def _scored_applications(spark: SparkSession, data: Data, model_path: str | None) -> DataFrame:

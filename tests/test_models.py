@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from lendgauge.functions.reshape import constant_table
 from lendgauge.ml import evaluation, metrics, models, scoring, split
@@ -17,6 +18,7 @@ from lendgauge.ml.features import (
     training_sets,
 )
 from lendgauge.plans import modeling
+from lendgauge.plans.inputs import load_book
 from lendgauge.schema import MissingColumnsError
 from lendgauge.sources.output import Output
 from lendgauge.sources.tables import read_loans, read_table
@@ -103,7 +105,7 @@ def test_scores_match_the_converged_model_even_for_unseen_values(spark, solved):
     assert [scores[number].risk_tier for number in requests.application_id] == list(expected)
 
 
-def test_models_that_share_their_passes_equal_separate_fits(spark, messy_data):
+def test_models_that_are_trained_together_equal_separate_fits(spark, messy_data):
     examples = examples_of(spark, messy_data)
     conditions = ["id % 2 = 0", "grade IS DISTINCT FROM 'A'", "id BETWEEN 2 AND 40"]
     fitted = models.fit_logistic(examples, training_sets(examples, conditions))
@@ -145,6 +147,9 @@ def test_both_models_generalise_and_are_delivered_ready_to_score(spark, medium_d
         explained = keyed(assessed, "application_id")
         assert explained[1].probability < 0.4 < 0.6 < explained[2].probability
         assert explained[2].risk_drivers == "high_rate,high_dti,long_term,subprime_grade"
+        for figure in ("rate of 22.0%", "29.0% of income", "60 months", "grade G", scoring.NOTICE):
+            assert figure in explained[2].explanation
+        assert "In its favour: a low interest rate of 6.0%" in explained[1].explanation
     weights = keyed(Output(spark, tmp_path).read("logistic_coefficients"), "feature", "category")
     assert weights["grade", "A"].coefficient < weights["grade", "G"].coefficient
     importances = Output(spark, tmp_path).read("boosted_importances").toPandas()
@@ -164,6 +169,55 @@ def test_cross_validated_trees_beat_the_interest_rate(spark, medium_data, tmp_pa
         assert row.roc_auc_std == pytest.approx(np.std(list(areas.values())))
 
 
+def few_profiles(spark, grades):
+    """20,000 loans that differ only in their grade and its rate; worse grades default more."""
+    fixed = [F.lit(value).alias(name) for name, value in loan().items() if name != "id"]
+    lost = f"pmod(xxhash64(id), 100) < 3 + 12 * (id % {grades})"
+    varied = {
+        "grade": F.expr(f"chr(65 + id % {grades})"),
+        "int_rate": F.expr(f"0.06D + 0.04D * (id % {grades})"),
+        "loan_status": F.expr(f"if({lost}, 'Charged Off', 'Fully Paid')"),
+    }
+    return spark.range(20_000).select("id", *fixed).withColumns(varied)
+
+
+def test_trees_learn_from_a_book_with_four_profiles(spark):
+    scores = evaluation.cross_validated_scores(few_profiles(spark, 4)).toPandas()
+    by_rate = roc_area(scores.id % 4, scores.label)
+    assert roc_area(scores.probability, scores.label) > by_rate - 0.03 > 0.65
+
+
+def test_both_models_learn_from_a_book_with_three_profiles(spark):
+    results = evaluation.benchmark_models(few_profiles(spark, 3)).metrics.collect()
+    assert [row.roc_auc > 0.65 for row in results] == [True, True]
+
+
+def test_ten_thousand_purposes_get_a_coefficient_each(spark):
+    loans = few_profiles(spark, 4).withColumn("purpose", F.expr("concat('use ', id DIV 2)"))
+    model = models.fit_on_book(loans)
+    fitted = {row["category"]: row["coefficient"] for row in model.coefficients}
+    scored = scoring.with_scores(model.pipeline, STANDARD_FEATURES.examples(loans)).toPandas()
+    # At the minimum, a coefficient equals the weighted residuals of the rows that have its value.
+    weights = len(scored) / (2 * np.bincount(scored.label)[scored.label])
+    residuals = (weights * (scored.label - scored.probability)).groupby(scored.purpose).sum()
+    assert len(residuals) == 10_000
+    assert [fitted[name] for name in residuals.index] == pytest.approx(list(residuals), abs=1e-3)
+
+
+def test_the_backtest_scores_each_quarter_by_its_past_alone(spark, small_data):
+    dated = load_book(spark, small_data).withColumn("start", F.trunc("issue_date", "quarter"))
+    examples = STANDARD_FEATURES.examples(dated, "start").toPandas().dropna(subset="start")
+    results = keyed(modeling.backtest_default_model(spark, small_data), "quarter_start")
+    assert list(results) == sorted(set(examples.start))[1:]
+    for start, row in results.items():
+        past, own = examples[examples.start < start], examples[examples.start == start]
+        exact, labels = ExactLogistic(past), own.label.to_numpy()
+        scores = exact.probability(exact.encode(own))
+        assert row[1:4] == (len(past), len(own), labels.sum())
+        expected = (scores.mean(), np.mean((scores - labels) ** 2), roc_area(scores, labels))
+        assert row[4:] == pytest.approx(expected, abs=1e-3)
+
+
 def test_trees_learn_nothing_from_noise_and_repeat_exactly(spark, messy_data):
     raw = read_loans(spark, messy_data)
     first, second = (
@@ -274,6 +328,7 @@ def test_a_missing_feature_is_named(spark, tmp_path):
         modeling.assess_applications,
         modeling.boosted_default_scores,
         modeling.holdout_calibration,
+        modeling.backtest_default_model,
         modeling.train_default_models,
         stream_score_applications,
     ],
