@@ -5,7 +5,7 @@ positions that is attached to the lines, after which each line is judged on its
 is therefore spread over as many tasks as many small ones.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendgauge.distributed.joins import Lookup
@@ -21,6 +21,7 @@ PRECEDENCE = ("extract_date", "file_id", "line_no")
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _IS_DATA = "line_no > 1 AND line_text != ''"
+_NULL_NUMBERS = " + ".join(f"int({name} IS NULL)" for name in NUMBER_COLUMNS)
 _CLAIMS = {
     "declared_rows": "row_count",
     "declared_funded": "funded",
@@ -46,16 +47,34 @@ def file_layouts(lines: DataFrame) -> DataFrame:
     )
 
 
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Every line with its ``verdict`` and 24 typed fields, which count only if it loaded.
+
+    Headers and empty lines are no data and have no verdict. A header carries its file's layout.
+    This is the dear step, so store its result if more than one table is made from it.
+    """
+    typed = _typed_fields(Lookup(file_layouts(lines), "file_id").attach_to(lines, "left"))
+    return typed.select(
+        *lines.columns,
+        *LOAN_COLUMNS,
+        F.when(F.expr(_IS_DATA), _verdict()).alias("verdict"),
+        F.expr(f"{_IS_DATA} AS is_data"),
+        F.expr(f"{_IS_DATA} AND field_count = column_count AS is_whole"),
+        "column_count",
+        F.expr("if(line_no = 1, positions, NULL) AS positions"),
+    )
+
+
 def judge_lines(lines: DataFrame) -> DataFrame:
-    """Every data line with its ``verdict`` and 24 typed fields, which count only if it loaded."""
-    layouts = Lookup(file_layouts(lines), "file_id")
-    return _judged(layouts.attach_to(lines.where(_IS_DATA), "left"))
+    """The data lines of :func:`parse_lines`; only the refused ones keep their ``line_text``."""
+    data = parse_lines(lines).where("is_data").select(*lines.columns, *LOAN_COLUMNS, "verdict")
+    return data.withColumn("line_text", F.expr(f"if(verdict = '{LOADED}', NULL, line_text)"))
 
 
-def judge_files(lines: DataFrame) -> DataFrame:
+def judge_files(parsed: DataFrame) -> DataFrame:
     """Per file: its layout, ``status``, ``missing_columns``, ``bad_lines``, ``first_bad_line``."""
-    layouts = Lookup(file_layouts(lines), "file_id")
-    is_bad = F.expr(f"{_IS_DATA} AND verdict != '{LOADED}'")
+    layouts = parsed.where("line_no = 1").select("file_id", "column_count", "positions")
+    is_bad = F.col("verdict") != LOADED
     missing = f"filter(array({list_sql(LOAN_COLUMNS)}), (name, i) -> coalesce(positions[i], 0) = 0)"
     status = (
         F.when(F.size("missing_columns") > 0, "missing_columns")
@@ -63,37 +82,38 @@ def judge_files(lines: DataFrame) -> DataFrame:
         .otherwise(LOADED)
     )
     return (
-        _judged(layouts.attach_to(lines, "left"))
-        .groupBy("file_id")
+        parsed.groupBy("file_id")
         .agg(
             F.count_if(is_bad).alias("bad_lines"),
             F.min(F.when(is_bad, F.col("line_no"))).alias("first_bad_line"),
         )
-        .join(layouts.table, "file_id", "left")
+        .join(layouts, "file_id", "left")
         .withColumn("missing_columns", F.expr(missing))
         .withColumn("status", status)
     )
 
 
-def loans_of_loaded_files(lines: DataFrame, judged_files: DataFrame) -> DataFrame:
+def loans_of_loaded_files(parsed: DataFrame, judged_files: DataFrame) -> DataFrame:
     """The typed rows, with their origin, of the files that :func:`judge_files` accepted."""
-    accepted = judged_files.where(F.col("status") == LOADED).select("file_id", "positions")
-    typed = _typed(_with_fields(Lookup(accepted, "file_id").attach_to(lines.where(_IS_DATA))))
-    return typed.select(*LOAN_COLUMNS, "file_id", "line_no")
+    accepted = Lookup(judged_files.where(F.col("status") == LOADED).select("file_id"), "file_id")
+    loans = accepted.attach_to(parsed.where("is_data"), "semi")
+    return loans.select(*LOAN_COLUMNS, "file_id", "line_no")
 
 
 def readable_loans(lines: DataFrame, notes: DataFrame) -> DataFrame:
     """The typed rows of the good lines in the files that ``notes`` lists, with the notes' dates."""
     dates = notes.select("file_id", "extract_date", "received_at")
     layouts = Lookup(file_layouts(lines).join(dates, "file_id"), "file_id")
-    judged = _judged(layouts.attach_to(lines.where(_IS_DATA)))
-    return judged.where(F.col("verdict") == LOADED).drop("line_text", "verdict")
+    typed = _typed_fields(layouts.attach_to(lines.where(_IS_DATA)))
+    loaded = computed_once(typed, verdict=_verdict()).where(F.col("verdict") == LOADED)
+    return loaded.select(*PRECEDENCE, "received_at", *LOAN_COLUMNS)
 
 
-def newest_loans(loans: DataFrame) -> DataFrame:
+def newest_loans(loans: DataFrame, *carried: str) -> DataFrame:
     """Of the :func:`readable_loans` that share an id, the one of top precedence."""
-    newest = loans.groupBy("id").agg(F.max(F.struct(*PRECEDENCE, *LOAN_COLUMNS)).alias("newest"))
-    return newest.select(*(f"newest.{name}" for name in (*LOAN_COLUMNS, *PRECEDENCE)))
+    ranked = F.struct(*PRECEDENCE, *LOAN_COLUMNS, *carried)
+    newest = loans.groupBy("id").agg(F.max(ranked).alias("newest"))
+    return newest.select(*(f"newest.{name}" for name in (*LOAN_COLUMNS, *PRECEDENCE, *carried)))
 
 
 def superseding(delivered: DataFrame, stored: DataFrame) -> DataFrame:
@@ -103,15 +123,13 @@ def superseding(delivered: DataFrame, stored: DataFrame) -> DataFrame:
     return delivered.join(known, "id", "left").where(is_newer).drop("_stored")
 
 
-def file_fingerprints(lines: DataFrame, notes: DataFrame) -> DataFrame:
+def file_fingerprints(parsed: DataFrame, notes: DataFrame) -> DataFrame:
     """Each file's size and money totals, and whether they match what its sender declared."""
-    rows = _with_fields(Lookup(file_layouts(lines), "file_id").attach_to(lines, "left"))
-    is_whole = F.expr(f"{_IS_DATA} AND field_count = column_count")
-    measured = rows.groupBy("file_id").agg(
+    measured = parsed.groupBy("file_id").agg(
         F.coalesce(F.max("column_count"), F.lit(0)).alias("column_count"),
-        F.expr(f"count_if({_IS_DATA}) AS row_count"),
-        total(F.expr(plain_number_sql("loan_amount", "int")), is_whole).alias("funded"),
-        total(F.expr(plain_number_sql("total_payment", "int")), is_whole).alias("received"),
+        F.count_if("is_data").alias("row_count"),
+        total("loan_amount", F.col("is_whole")).alias("funded"),
+        total("total_payment", F.col("is_whole")).alias("received"),
     )
     as_declared = " AND ".join(
         f"coalesce({claim} = {figure}, true)" for claim, figure in _CLAIMS.items()
@@ -152,17 +170,18 @@ def _typed(lines: DataFrame) -> DataFrame:
     return lines.selectExpr(*others, *named)
 
 
-def _judged(lines: DataFrame) -> DataFrame:
-    """Type the fields and add the verdict. A number is bad if typing it made it null."""
-    nulls = " + ".join(f"int({name} IS NULL)" for name in NUMBER_COLUMNS)
-    texts = _with_fields(lines).selectExpr("*", f"{nulls} AS _empty", "id IS NULL AS _lacks_id")
-    verdict = (
+def _typed_fields(lines: DataFrame) -> DataFrame:
+    """The typed fields of lines with a layout, and what :func:`_verdict` needs of their texts."""
+    facts = (f"{_NULL_NUMBERS} AS _empty", "id IS NULL AS _lacks_id")
+    return _typed(_with_fields(lines).selectExpr("*", *facts))
+
+
+def _verdict() -> Column:
+    """A number is bad if typing it made it null."""
+    return (
         F.when(F.expr("coalesce(array_contains(positions, 0), true)"), "missing_columns")
         .when(F.expr("field_count != column_count"), "field_count")
         .when(F.col("_lacks_id"), "no_id")
-        .when(F.expr(f"{nulls} > _empty"), "bad_number")
+        .when(F.expr(f"{_NULL_NUMBERS} > _empty"), "bad_number")
         .otherwise(LOADED)
     )
-    return computed_once(_typed(texts), verdict=verdict).drop(
-        "field_count", "positions", "column_count", "_empty", "_lacks_id"
-    )

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from lendgauge import schema
 from lendgauge.distributed.joins import Lookup
-from lendgauge.distributed.staging import collect_small
+from lendgauge.distributed.staging import collect_small, stage
 from lendgauge.functions.numbers import or_zero, pct
 from lendgauge.functions.reshape import constant_table
-from lendgauge.functions.text import list_sql
+from lendgauge.functions.text import list_sql, quoted
 from lendgauge.operators.cleaning import clean_keeping_raw
 from lendgauge.operators.totals import Book, totals_by_each
 
@@ -146,11 +146,22 @@ def split_by_rules(
         .attach_to(book, "left")
         .withColumn("reasons", F.expr(f"concat_ws(',', {reasons})"))
     )
-    accepted = judged.where("reasons = ''").drop("_raw", "row_count", "reasons")
-    rejected = judged.where("reasons != ''").selectExpr(
-        "_raw.*", "size(split(reasons, ',')) AS rule_count", "reasons"
+    accepted, rejected = sides(stage_verdicts(judged.drop("row_count")))
+    rule_count = F.size(F.split("reasons", ",")).alias("rule_count")
+    return accepted, rejected.select(*map(quoted, raw.columns), rule_count, "reasons")
+
+
+def stage_verdicts(judged: DataFrame) -> DataFrame:
+    """Store cleaned loans with ``_raw`` and ``reasons``, so that both sides share one cleaning."""
+    return stage(judged.withColumn("_raw", F.expr("if(reasons = '', NULL, _raw)")))
+
+
+def sides(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The loans without ``reasons``, cleaned, and the others, raw and with their reasons."""
+    return (
+        judged.where("reasons = ''").drop("_raw", "reasons"),
+        judged.where("reasons != ''").select("_raw.*", "reasons"),
     )
-    return accepted, rejected
 
 
 def value_counts(

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendgauge.distributed.staging import run_together
-from lendgauge.functions.reshape import computed_once
 from lendgauge.functions.text import list_sql
 from lendgauge.operators.audit import FRACTION_COLUMNS, KPI_COLUMNS, MAX_FRACTION, MONEY_COLUMNS
 from lendgauge.operators.cleaning import clean_book, clean_columns, clean_keeping_raw
+from lendgauge.operators.rules import sides, stage_verdicts
 from lendgauge.operators.totals import totals_by
 from lendgauge.schema import KNOWN_STATUSES, RAW_LOAN_TYPES
 from lendgauge.sources.incremental import BatchLog, SnapshotTable, schema_of
@@ -39,7 +39,10 @@ def stream_monthly_kpis(
         "issue_period AS issue_month",
         "loan_quality",
         "loans AS applications",
-        *("funded_amount", "amount_received", "avg_interest_rate", "avg_dti"),
+        "funded_amount",
+        "amount_received",
+        "avg_interest_rate",
+        "avg_dti",
     )
     table = SnapshotTable(spark, output.path("monthly_kpis"), schema_of(monthly))
 
@@ -60,12 +63,12 @@ def stream_quality_gate(
     stream = _raw_loans(spark, data, pace)
     accepted, rejected = (
         BatchLog(spark, output.path(name), schema_of(rows))
-        for name, rows in zip(("gate_accepted", "gate_rejected"), route(stream), strict=True)
+        for name, rows in zip(("gate_accepted", "gate_rejected"), sides(judge(stream)), strict=True)
     )
     history = SnapshotTable(spark, output.path("gate_history"), _HISTORY_SCHEMA)
 
     def store(raw: DataFrame, batch: int) -> None:
-        passed, failed = route(raw)
+        passed, failed = sides(stage_verdicts(judge(raw)))
         run_together(
             spark, [lambda: accepted.append(batch, passed), lambda: rejected.append(batch, failed)]
         )
@@ -76,15 +79,10 @@ def stream_quality_gate(
     return history.current()
 
 
-def route(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The loans that pass every row check, cleaned, and the others, raw and with ``reasons``."""
+def judge(raw: DataFrame) -> DataFrame:
+    """The cleaned loans, each with its ``_raw`` row and the row checks it fails as ``reasons``."""
     failures = ", ".join(f"if({sql}, '{name}', NULL)" for name, sql in ROW_CHECKS.items())
-    book = clean_keeping_raw(raw)
-    judged = computed_once(book, reasons=F.expr(f"concat_ws(',', {failures})"))
-    return (
-        judged.where("reasons = ''").drop("_raw", "reasons"),
-        judged.where("reasons != ''").select("_raw.*", "reasons"),
-    )
+    return clean_keeping_raw(raw).withColumn("reasons", F.expr(f"concat_ws(',', {failures})"))
 
 
 def _raw_loans(spark: SparkSession, data: Data, pace: Pace) -> DataFrame:
