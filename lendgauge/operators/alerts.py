@@ -42,6 +42,7 @@ def source_freshness(
         reduce(DataFrame.unionByName, (summary(*source) for source in moments.items()))
         .withColumn("age_days", F.datediff(F.lit(as_of), "newest_day"))
         .withColumn("status", F.when(F.col("age_days") <= max_age_days, "FRESH").otherwise("STALE"))
+        .withColumn("as_of", F.lit(as_of))
     )
 
 

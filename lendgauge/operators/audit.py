@@ -1,30 +1,30 @@
 """Data-quality checks on the whole book, and the gate that decides on publication.
 
 A check is a pair of aggregate expressions, so a whole suite is one aggregation. Only the number
-of distinct ids needs a shuffle; it comes from a scan of that one column.
+of distinct ids and the names of unknown values need a shuffle; they come from narrow scans.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lendgauge.functions.text import text_sql, trimmed_sql
-from lendgauge.operators.cleaning import clean_book, with_sql_columns
+from lendgauge.functions.reshape import constant_table
+from lendgauge.functions.text import text_sql
+from lendgauge.operators.cleaning import clean_book, clean_keeping_raw, with_sql_columns
 from lendgauge.operators.flags import IS_CHARGED_OFF_SQL
 from lendgauge.operators.rules import DEFAULT_RULES, ColumnRule, rule_for
 from lendgauge.schema import FULLY_PAID, LOAN_COLUMNS, LOAN_TYPES, SHORT_TERM, missing_columns
 
 # The columns that the KPIs depend on, those stored as fractions, and those that hold money.
-KPI_COLUMNS = (
-    *("id", "loan_amount", "total_payment", "int_rate"),
-    *("dti", "issue_date", "loan_status", "term"),
-)
+KPI_COLUMNS = tuple("id loan_amount total_payment int_rate dti issue_date loan_status term".split())
 FRACTION_COLUMNS = ("int_rate", "dti")
 MONEY_COLUMNS = ("loan_amount", "total_payment", "installment", "annual_income")
 MAX_FRACTION = 1.5
 MAX_EARLY_PAYOFF_PCT = 5
+# A message names this many unknown values per column; ``offending_values`` lists them all.
+MAX_NAMED_VALUES = 20
 
 # The checks of each suite, in reporting order, with their severities.
 AUDIT_SEVERITIES = {
@@ -62,18 +62,23 @@ IS_BLOCKING_SQL = "status != 'PASS' AND severity IN ('BLOCKER', 'ERROR', 'FAIL')
 PAYMENT_GAP_SQL = "datediff(last_payment_date, issue_date)"
 _IS_PAID_OFF = f"loan_status = '{FULLY_PAID}'"
 _IS_PAID_OFF_EARLY = f"{_IS_PAID_OFF} AND {PAYMENT_GAP_SQL} < 365"
-_PROBED_ROWS = 200
+_DOMAIN_CHECKS = {
+    "loan_status_domain": ("loan_status",),
+    "categorical_domains": ("term", "grade", "home_ownership"),
+}
+_DOMAIN_COLUMNS = tuple(name for columns in _DOMAIN_CHECKS.values() for name in columns)
 
 
 @dataclass(frozen=True)
 class Check:
     """``observed`` and ``detail`` are aggregate SQL; ``passes`` is SQL on those two.
 
-    ``message`` may mention ``{observed}`` and ``{detail}``.
+    ``message`` may mention ``{observed}`` and ``{detail}``; ``expected`` says what passes.
     """
 
     observed: str
     message: str
+    expected: str
     detail: str = "''"
     passes: str = "observed = 0"
 
@@ -111,6 +116,59 @@ def audit_summary(audit: DataFrame) -> DataFrame:
     ).selectExpr("*", "if(blockers + errors = 0, 'PASSED', 'FAILED') AS gate_status")
 
 
+def audit_expectations(
+    spark: SparkSession, rules: Sequence[ColumnRule] = DEFAULT_RULES
+) -> DataFrame:
+    """What each check of the audit demands, as ``check_name, severity, expected``."""
+    checks = _checks(rules)
+    rows = (
+        {"check_name": name, "severity": severity, "expected": checks[name].expected}
+        for name, severity in AUDIT_SEVERITIES.items()
+    )
+    return constant_table(spark, rows, "check_name string, severity string, expected string")
+
+
+def failed_gates(book: DataFrame, by: str, rules: Sequence[ColumnRule]) -> DataFrame:
+    """The groups of cleaned loans that fail the gate on their own, with their ``failed_checks``."""
+    checks = {
+        name: check
+        for name, check in _checks(rules).items()
+        if AUDIT_SEVERITIES.get(name) in ("BLOCKER", "ERROR")
+    }
+    surplus_rows = "count(*) - count(DISTINCT id)"
+    checks["unique_loan_ids"] = replace(checks["unique_loan_ids"], observed=surplus_rows)
+    names = F.array_join(F.sort_array(F.collect_list("check_name")), ",")
+    return (
+        book.groupBy(by)
+        .agg(_measures(checks))
+        .where(f"NOT {_passes_sql(checks)}")
+        .groupBy(by)
+        .agg(names.alias("failed_checks"))
+    )
+
+
+def earlier_books(raw: DataFrame, months: int) -> list[DataFrame]:
+    """The raw loans issued by the end of each of the ``months`` before the book's latest month."""
+    book = clean_keeping_raw(raw)
+    latest = F.lit(book.agg(F.max("issue_date")).first()[0]).cast("date")
+    cut_offs = (F.last_day(F.add_months(latest, -back)) for back in range(months, 0, -1))
+    return [book.where(F.col("issue_date") <= cut_off).select("_raw.*") for cut_off in cut_offs]
+
+
+def cell_tests(rules: Sequence[ColumnRule]) -> dict[str, dict[str, str]]:
+    """For each check that single cells can break: by column, the SQL that is true of a bad one."""
+    domains = {
+        check: {name: rule_for(rules, name).outside_domain_sql(name) for name in columns}
+        for check, columns in _DOMAIN_CHECKS.items()
+    }
+    return {
+        "kpi_columns_completeness": {name: f"{name} IS NULL" for name in KPI_COLUMNS},
+        **domains,
+        "rate_fractional_units": {name: f"{name} > {MAX_FRACTION}" for name in FRACTION_COLUMNS},
+        "non_negative_amounts": {name: f"{name} < 0" for name in MONEY_COLUMNS},
+    }
+
+
 def load_assertions(raw: DataFrame, expected_rows: int | None = None) -> DataFrame:
     """Strict expectations of a freshly loaded year as ``check_name, status, observed``.
 
@@ -167,127 +225,180 @@ def _run_suite(
     raw: DataFrame, rules: Sequence[ColumnRule], severities: Mapping[str, str]
 ) -> DataFrame:
     missing = missing_columns(raw, LOAN_COLUMNS)
-    book = clean_book(
-        with_sql_columns(raw, {name: f"CAST(NULL AS {LOAN_TYPES[name]})" for name in missing})
-    )
-    catalogue = _checks(rules, missing, _possibly_constant(book))
+    whole = with_sql_columns(raw, {name: f"CAST(NULL AS {LOAN_TYPES[name]})" for name in missing})
+    book = clean_book(whole.withColumn("_raw_term", F.col("term")))
+    catalogue = _checks(rules, missing)
     checks = {name: catalogue[name] for name in severities}
-    rows = ", ".join(
-        f"'{name}', '{severities[name]}', double({check.observed}), string({check.detail}),"
-        f" {text_sql(check.message)}"
-        for name, check in checks.items()
-    )
-    passes = " ".join(f"WHEN '{name}' THEN {check.passes}" for name, check in checks.items())
-    measured = book.selectExpr(
-        f"stack({len(checks)}, {rows}) AS (check_name, severity, observed, detail, message)"
-    )
+
+    def per_check(texts: Mapping[str, str]) -> str:
+        cases = " ".join(f"WHEN '{name}' THEN {text_sql(text)}" for name, text in texts.items())
+        return f"CASE check_name {cases} END"
+
+    wording = {name: f"{one.message} Expected: {one.expected}." for name, one in checks.items()}
+    fillings = {
+        "observed": "coalesce(format_number(observed, '#,##0.##'), 'no')",
+        "detail": "coalesce(nullif(detail, ''), 'none')",
+        **{name: f"coalesce(_unknown.{name}, '')" for name in _DOMAIN_COLUMNS},
+    }
+    message = per_check(wording)
+    for place, sql in fillings.items():
+        message = f"replace({message}, '{{{place}}}', {sql})"
     surplus_rows = "observed - if(check_name = 'unique_loan_ids', _distinct_ids, 0)"
-    spelled = "coalesce(format_number(observed, '#,##0.##'), 'no')"
     return (
-        _with_distinct_ids(measured, book)
-        .withColumn("observed", F.expr(surplus_rows))
+        _with_distinct_ids(book.agg(_measures(checks)), book)
+        .withColumns({"observed": F.expr(surplus_rows), "_unknown": _unknown_values(book, rules)})
         .selectExpr(
             "check_name",
-            "severity",
-            f"if(CASE check_name {passes} END, 'PASS', 'FAIL') AS status",
+            f"{per_check(severities)} AS severity",
+            f"if({_passes_sql(checks)}, 'PASS', 'FAIL') AS status",
             "observed",
-            f"replace(replace(message, '{{observed}}', {spelled}), '{{detail}}',"
-            " coalesce(nullif(detail, ''), 'none')) AS message",
+            f"{message} AS message",
         )
     )
 
 
-def _possibly_constant(book: DataFrame) -> list[str]:
-    """The columns that have to be tested on every row.
+def _measures(checks: Mapping[str, Check]) -> Column:
+    rows = ", ".join(
+        f"'{name}', double({check.observed}), string({check.detail})"
+        for name, check in checks.items()
+    )
+    return F.expr(f"stack({len(checks)}, {rows}) AS (check_name, observed, detail)")
 
-    Two different values among the first rows already prove that a column varies, which spares
-    reading and cleaning the ten columns that no other check needs.
-    """
-    first_rows = book.selectExpr(*(f"string({name})" for name in LOAN_COLUMNS)).head(_PROBED_ROWS)
-    values = ({row[index] for row in first_rows} - {None} for index in range(len(LOAN_COLUMNS)))
-    return [name for name, seen in zip(LOAN_COLUMNS, values, strict=True) if len(seen) < 2]
 
+def _passes_sql(checks: Mapping[str, Check]) -> str:
+    cases = " ".join(f"WHEN '{name}' THEN {check.passes}" for name, check in checks.items())
+    return f"CASE check_name {cases} END"
 
-def _checks(
-    rules: Sequence[ColumnRule], missing: Sequence[str], possibly_constant: Sequence[str]
-) -> dict[str, Check]:
-    def outside_domain(*columns: str) -> Check:
-        tests = {name: rule_for(rules, name).outside_domain_sql(name) for name in columns}
-        return _bad_cells(tests, "are outside their domain", with_examples=True)
+
+def _unknown_values(book: DataFrame, rules: Sequence[ColumnRule]) -> Column:
+    """Scalar: per column with a domain, a listing of the values outside it, most frequent first."""
+    cells = ", ".join(
+        f"'{name}', if({rule_for(rules, name).outside_domain_sql(name)}, {name}, NULL)"
+        for name in _DOMAIN_COLUMNS
+    )
+    commonest = Window.partitionBy("name").orderBy(F.desc("count"), "value")
+    spelled = f"""if(place > {MAX_NAMED_VALUES}, 'and more', concat('"', value, '"'))"""
+    listings = (
+        f"listagg(if(name = '{name}', {spelled}, NULL), ', ') WITHIN GROUP (ORDER BY place) {name}"
+        for name in _DOMAIN_COLUMNS
+    )
+    return (
+        book.selectExpr(f"stack({len(_DOMAIN_COLUMNS)}, {cells}) AS (name, value)")
+        .where("value IS NOT NULL")
+        .groupBy("name", "value")
+        .count()
+        .withColumn("place", F.row_number().over(commonest))
+        .where(F.col("place") <= MAX_NAMED_VALUES + 1)
+        .agg(F.struct(*map(F.expr, listings)))
+        .scalar()
+    )
+
+
+def _checks(rules: Sequence[ColumnRule], missing: Sequence[str] = ()) -> dict[str, Check]:
+    tests = cell_tests(rules)
+
+    def outside_domain(check: str) -> Check:
+        expected = "; ".join(_domain_in_words(rule_for(rules, name)) for name in tests[check])
+        return _bad_cells(tests[check], "are outside their domain", expected, "' ({{{0}}})'")
 
     lent, returned = (
         f"coalesce(sum({name}) FILTER (WHERE {IS_CHARGED_OFF_SQL}), 0)"
         for name in ("loan_amount", "total_payment")
     )
-    is_constant = {name: f"min({name}) <=> max({name})" for name in possibly_constant}
+    is_constant = {name: f"min({name}) <=> max({name})" for name in LOAN_COLUMNS}
     issue_range = "concat(min(issue_date), ' to ', max(issue_date))"
     return {
         "schema_columns_present": Check(
-            str(len(missing)), "Missing source columns: {detail}.", text_sql(", ".join(missing))
+            str(len(missing)),
+            "Missing source columns: {detail}.",
+            f"all {len(LOAN_COLUMNS)} source columns",
+            text_sql(", ".join(missing)),
+        ),
+        "unique_loan_ids": Check(
+            "count(*)", "{observed} rows repeat the id of another row.", "each id on 1 row only"
         ),
-        "unique_loan_ids": Check("count(*)", "{observed} rows repeat the id of another row."),
         "kpi_columns_completeness": _bad_cells(
-            {name: f"{name} IS NULL" for name in KPI_COLUMNS}, "that feed KPIs are null"
+            tests["kpi_columns_completeness"],
+            "that feed KPIs are null",
+            f"0 null or unreadable cells in {', '.join(KPI_COLUMNS)}",
         ),
-        "loan_status_domain": outside_domain("loan_status"),
-        "categorical_domains": outside_domain("term", "grade", "home_ownership"),
+        **{check: outside_domain(check) for check in _DOMAIN_CHECKS},
         "rate_fractional_units": _bad_cells(
-            {name: f"{name} > {MAX_FRACTION}" for name in FRACTION_COLUMNS},
+            tests["rate_fractional_units"],
             "look like percentages instead of fractions",
-            with_examples=True,
+            f"{' and '.join(FRACTION_COLUMNS)} of at most {MAX_FRACTION}",
+            "' (up to ', max({0}), ')'",
         ),
         "non_negative_amounts": _bad_cells(
-            {name: f"{name} < 0" for name in MONEY_COLUMNS}, "hold a negative amount"
+            tests["non_negative_amounts"],
+            "hold a negative amount",
+            f"{', '.join(MONEY_COLUMNS)} of at least 0",
         ),
         "charged_off_partial_recovery": Check(
             f"if({lent} > 0, try_divide(100D * {returned}, {lent}), 0)",
             "total_payment is {observed}% of loan_amount on {detail} charged-off loans.",
+            "charged-off loans, if any, to return more than 0% and less than 100% of their funding",
             f"count_if({IS_CHARGED_OFF_SQL})",
             "observed > 0 AND observed < 100 OR detail = '0'",
         ),
         "payment_date_chronology": Check(
             f"count_if({PAYMENT_GAP_SQL} < 0)",
             "{observed} loans have a last_payment_date before their issue_date.",
+            "0 payments before the day of issue",
         ),
         "repayment_duration_plausibility": Check(
             f"100D * count_if({_IS_PAID_OFF_EARLY}) / greatest(count_if({_IS_PAID_OFF}), 1)",
             "{observed}% of paid-off loans have a last_payment_date within a year of issue_date.",
+            f"under {MAX_EARLY_PAYOFF_PCT}% of paid-off loans to end within 365 days",
             passes=f"observed < {MAX_EARLY_PAYOFF_PCT}",
         ),
         "constant_columns_profiling": Check(
-            " + ".join(["0", *(f"int({test})" for test in is_constant.values())]),
+            " + ".join(f"int({test})" for test in is_constant.values()),
             "Columns without two different values: {detail}.",
+            "at least 2 different values in every source column",
             _joined([f"if({test}, '{name}', NULL)" for name, test in is_constant.items()]),
         ),
         "emp_title_missingness": Check(
-            "count_if(emp_title IS NULL)", "{observed} loans have no emp_title."
+            "count_if(emp_title IS NULL)",
+            "{observed} loans have no emp_title.",
+            "0 loans without an employer",
         ),
         "issue_date_freshness": Check(
             "datediff(max(issue_date), min(issue_date))",
             "issue_date spans {observed} days: {detail}.",
+            "at least 1 readable issue_date",
             issue_range,
             "observed IS NOT NULL",
         ),
         "single_issue_year": Check(
             "year(max(issue_date)) - year(min(issue_date)) + 1",
             "issue_date spans {observed} calendar years: {detail}.",
+            "exactly 1 issue year",
             issue_range,
             "observed = 1",
         ),
-        "term_trimmed": _bad_cells({"term": f"term != {trimmed_sql('term')}"}, "are still padded"),
+        "term_trimmed": _bad_cells(
+            {"term": "_raw_term != term"}, "came padded", "no white space around any term"
+        ),
     }
 
 
-def _bad_cells(tests: Mapping[str, str], complaint: str, with_examples: bool = False) -> Check:
-    """Count the cells that meet their column's test; the lowest and highest serve as examples."""
-    parts = []
-    for name, test in tests.items():
-        lowest, highest = (f"{end}({name}) FILTER (WHERE {test})" for end in ("min", "max"))
-        examples = f""", ' ("', {lowest}, '" to "', {highest}, '")'""" if with_examples else ""
-        parts.append(f"concat(nullif(count_if({test}), 0), ' in {name}'{examples})")
+def _domain_in_words(rule: ColumnRule) -> str:
+    if rule.allowed_values is None:
+        return f"any {rule.column_name}"
+    listed = ", ".join(f'"{value}"' for value in rule.allowed_values if value is not None)
+    return f"{rule.column_name} among {listed}" if listed else f"no {rule.column_name}"
+
+
+def _bad_cells(tests: Mapping[str, str], complaint: str, expected: str, shown: str = "''") -> Check:
+    """Count the cells that meet their column's test. ``shown`` is SQL on the column ``{0}``."""
+    parts = [
+        f"concat(nullif(count_if({test}), 0), ' in {name}', {shown.format(name)})"
+        for name, test in tests.items()
+    ]
     observed = " + ".join(f"count_if({test})" for test in tests.values())
-    return Check(observed, f"{{observed}} cells {complaint}: {{detail}}.", _joined(parts))
+    return Check(observed, f"{{observed}} cells {complaint}: {{detail}}.", expected, _joined(parts))
 
 
 def _joined(parts: Sequence[str]) -> str:
-    return f"concat_ws(', ', {', '.join(parts) or 'NULL'})"
+    return f"concat_ws(', ', {', '.join(parts)})"

@@ -1,16 +1,20 @@
 """Auditing and profiling the book before anything is published from it."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendgauge.distributed.staging import materialize
+from lendgauge.distributed.staging import materialize, run_together
 from lendgauge.operators import alerts, audit, documents, estimates, profile, reconciliation, rules
+from lendgauge.operators.offenders import offending_values
 from lendgauge.plans.inputs import load_book, load_raw_book, load_rules, load_updates
 from lendgauge.sources.incremental import BatchLog, schema_of
 from lendgauge.sources.output import Destination, Output
 from lendgauge.sources.tables import Data
 
 QUALITY_DOCUMENT = "data_quality_report"
+BACKFILL_MONTHS = 2
 
 
 def quality_audit(spark: SparkSession, data: Data, out: Destination = None) -> DataFrame:
@@ -26,12 +30,34 @@ def audit_summary(spark: SparkSession, data: Data) -> DataFrame:
     return audit.audit_summary(checks)
 
 
-def audit_history(spark: SparkSession, data: Data, out: Destination = None) -> DataFrame:
-    """Add this run's checks to ``audit_runs``, and tell new failures from standing ones."""
-    checks = audit.quality_audit(load_raw_book(spark, data), load_rules(spark, data))
-    stamped = checks.withColumn("checked_at", F.current_timestamp())
-    runs = BatchLog(spark, Output.of(spark, out).path("audit_runs"), schema_of(stamped))
-    runs.append(runs.last_batch + 1, stamped)
+def audit_offending_values(spark: SparkSession, data: Data, out: Destination = None) -> DataFrame:
+    """Every value that breaks a blocking check; ``audit_expectations`` says what each demands."""
+    declared = load_rules(spark, data)
+    Output.of(spark, out).table("audit_expectations", audit.audit_expectations(spark, declared))
+    return offending_values(load_raw_book(spark, data), declared)
+
+
+def audit_history(
+    spark: SparkSession, data: Data, out: Destination = None, backfill_months: int | None = None
+) -> DataFrame:
+    """Add this run's checks to ``audit_runs``, and tell new failures from standing ones.
+
+    ``backfill_months`` first audits the loans issued by each of so many earlier month ends. Without
+    ``out`` there are no earlier runs to compare with, so it then defaults to 2, and otherwise to 0.
+    """
+    raw, declared = load_raw_book(spark, data), load_rules(spark, data)
+    if backfill_months is None:
+        backfill_months = 0 if out else BACKFILL_MONTHS
+
+    def audited(book: DataFrame) -> DataFrame:
+        checks = audit.quality_audit(book, declared)
+        return materialize(checks.withColumn("checked_at", F.current_timestamp()))
+
+    earlier = audit.earlier_books(raw, backfill_months) if backfill_months else []
+    audits = run_together(spark, [partial(audited, book) for book in (*earlier, raw)])
+    runs = BatchLog(spark, Output.of(spark, out).path("audit_runs"), schema_of(audits[0]))
+    for checks in audits:
+        runs.append(runs.last_batch + 1, checks)
     numbered = runs.read_numbered(runs.folders).withColumnRenamed("batch", "run_no")
     return alerts.check_trends(numbered)
 

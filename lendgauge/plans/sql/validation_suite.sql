@@ -12,6 +12,8 @@ WITH outcomes (check_name, severity, passes, observed) AS (
         date_diff('year', min(issue_date), max(issue_date)) + 1
     FROM book
     UNION ALL
-    SELECT 'term_trimmed', 'FAIL', count(*) = 0, count(*) FROM book WHERE term != trim(term)
+    SELECT 'term_trimmed', 'FAIL', count(*) = 0, count(*)
+    FROM loans
+    WHERE regexp_matches(term, '^[\s\pZ\x0B\x85]|[\s\pZ\x0B\x85]$')
 )
 SELECT check_name, severity, if(passes, 'PASS', severity) AS status, observed FROM outcomes

@@ -19,6 +19,8 @@ PROSE_COLUMNS = {
     "stress_test": ("description",),
     "validation_suite": ("message",),
 }
+# The options under which a job gives what its SQL states, where they are not the defaults.
+RESTATED_OPTIONS = {"audit_history": {"backfill_months": 0}}
 
 
 def restatements() -> dict[str, str]:

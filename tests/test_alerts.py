@@ -16,7 +16,8 @@ def test_a_date_in_the_future_does_not_hide_a_frozen_source(spark, tmp_path):
         loan_applications=[],
     )
     sources = keyed(monitoring.source_freshness(spark, data, as_of="2021-03-10"), "source")
-    assert {name: tuple(row)[1:] for name, row in sources.items()} == {
+    assert {row.as_of for row in sources.values()} == {date(2021, 3, 10)}
+    assert {name: tuple(row)[1:-1] for name, row in sources.items()} == {
         "loans": (3, 1, date(2021, 3, 2), 8, "STALE"),
         "loan_updates": (1, 0, date(2021, 3, 3), 7, "FRESH"),
         "loan_applications": (0, 0, None, None, "STALE"),
@@ -53,3 +54,16 @@ def test_the_history_follows_a_failure_from_new_to_resolved(spark, tmp_path):
         seen.append((ids.trend, ids.failing_runs, ids.previous_observed))
     assert seen == [("OK", 0, None), ("NEW", 1, 0), ("ONGOING", 2, 1), ("RESOLVED", 0, 2)]
     assert checks["constant_columns_profiling"].failing_runs == 4
+
+
+def test_without_earlier_runs_the_history_comes_from_earlier_month_ends(spark, tmp_path):
+    loans = [
+        loan(1, issue_date="31-01-2021"),
+        loan(2, issue_date="28-02-2021", grade="H"),
+        loan(3, issue_date="01-03-2021", dti=18.5),
+    ]
+    checks = keyed(quality.audit_history(spark, write_tables(tmp_path, loans=loans)), "check_name")
+    trends = {name: (row.trend, row.runs, row.failing_runs) for name, row in checks.items()}
+    assert trends["categorical_domains"] == ("ONGOING", 3, 2)
+    assert trends["rate_fractional_units"] == ("NEW", 3, 1)
+    assert trends["unique_loan_ids"] == ("OK", 3, 0)

@@ -8,7 +8,7 @@ import pytest
 from lendgauge.operators import audit, profile, rules
 from lendgauge.plans import ingest, quality
 from lendgauge.plans.inputs import load_book
-from lendgauge.schema import LOAN_COLUMNS
+from lendgauge.schema import KNOWN_STATUSES, LOAN_COLUMNS
 from lendgauge.sources.output import Output
 from tests.comparing import keyed
 from tests.tables import book_of, frame, loan, write_tables
@@ -77,7 +77,7 @@ def test_a_defect_fails_exactly_its_check(spark, defect, check, mention, gate):
     checks = audit.quality_audit(frame(spark, "loans", [*SOUND, loan(4) | defect]))
     failed = not_passing(checks)
     assert list(failed) == [check]
-    assert mention in failed[check].message
+    assert mention in failed[check].message.partition(" Expected: ")[0]
     assert audit.audit_summary(checks).first().gate_status == gate
 
 
@@ -100,7 +100,67 @@ def test_a_stray_year_and_a_padded_term_fail_the_load(spark):
     raw = frame(spark, "loans", [*SOUND, loan(4, issue_date="01-05-2020", term=" 36 months")])
     failed = not_passing(audit.load_assertions(raw, expected_rows=3))
     assert sorted(failed) == ["expected_row_count", "single_issue_year", "term_trimmed"]
-    assert list(not_passing(audit.validation_suite(raw))) == ["single_issue_year"]
+    assert list(not_passing(audit.validation_suite(raw))) == ["single_issue_year", "term_trimmed"]
+
+
+def test_every_check_of_the_validation_suite_can_fail(spark):
+    defects = [
+        loan(1),
+        loan(4, loan_amount=None),
+        loan(5, loan_status="Default"),
+        loan(6, int_rate=13.5),
+        loan(7, issue_date="01-05-2020"),
+        loan(8, term="36 months\t"),
+        loan(9, installment=-1.0),
+        loan(10, loan_status="Charged Off", total_payment=2700),
+        loan(11, last_payment_date="14-03-2021"),
+        loan(12, emp_title=None),
+        loan(13),
+    ]
+    raw = frame(spark, "loans", [*SOUND, *defects]).drop("total_acc")
+    failed = not_passing(audit.validation_suite(raw))
+    assert {name: row.status for name, row in failed.items()} == audit.VALIDATION_SEVERITIES
+    assert {name: row.observed for name, row in failed.items() if row.observed != 1} == {
+        "single_issue_year": 2,
+        "charged_off_partial_recovery": 100,
+        "repayment_duration_plausibility": 10,
+    }
+
+
+def test_a_message_names_the_unknown_values_and_what_was_expected(spark):
+    statuses = ["current", "Late", "In Review", "Late "] + ["Current"] * 30
+    loans = [loan(n, loan_status=status, grade=f"Z{n}") for n, status in enumerate(statuses)]
+    failed = not_passing(audit.quality_audit(frame(spark, "loans", loans)))
+    said, expected = failed["loan_status_domain"].message.split(" Expected: ")
+    assert said.endswith('4 in loan_status ("Late", "In Review", "current").')
+    assert all(f'"{status}"' in expected for status in KNOWN_STATUSES)
+    assert failed["categorical_domains"].message.count('"Z') == audit.MAX_NAMED_VALUES
+    assert "and more" in failed["categorical_domains"].message
+
+
+def test_every_offending_value_is_listed_with_its_rows(spark, tmp_path):
+    loans = [
+        *[loan(7, loan_status=" Late", dti=2.5)] * 2,
+        loan(3, loan_status="Late", issue_date=" soon ", int_rate=float("nan")),
+        loan(4, issue_date=None, grade="", loan_amount=-5, int_rate=1.5),
+        loan(5),
+    ]
+    data, out = write_tables(tmp_path / "data", loans=loans), tmp_path / "out"
+    found = quality.audit_offending_values(spark, data, out).collect()
+    assert {row[:-1] for row in found} == {
+        ("unique_loan_ids", "BLOCKER", "id", "7", None, 2, 7),
+        ("loan_status_domain", "BLOCKER", "loan_status", "Late", None, 3, 3),
+        ("kpi_columns_completeness", "BLOCKER", "issue_date", "soon", None, 1, 3),
+        ("kpi_columns_completeness", "BLOCKER", "issue_date", None, None, 1, 4),
+        ("kpi_columns_completeness", "BLOCKER", "int_rate", None, None, 1, 3),
+        ("categorical_domains", "ERROR", "grade", "", None, 1, 4),
+        ("rate_fractional_units", "ERROR", "dti", None, 2.5, 2, 7),
+        ("non_negative_amounts", "ERROR", "loan_amount", None, -5, 1, 4),
+    }
+    expectations = keyed(Output(spark, out).read("audit_expectations"), "check_name")
+    assert list(expectations) == list(audit.AUDIT_SEVERITIES)
+    assert all(row.expected == expectations[row.check_name].expected for row in found)
+    assert "1.5" in expectations["rate_fractional_units"].expected
 
 
 def test_the_audit_is_written_as_one_document(spark, tmp_path):
