@@ -8,7 +8,7 @@ from lendgauge.operators import history, servicing
 from lendgauge.plans.batches import DEFAULT_BATCHES, arrival_batches
 from lendgauge.plans.inputs import load_book, load_updates
 from lendgauge.schema import UPDATE_TYPES, ddl
-from lendgauge.sources.incremental import BatchLog, KeyedTable, LayeredTable
+from lendgauge.sources.incremental import BatchLog, DistinctLog, KeyedTable, LayeredTable
 from lendgauge.sources.output import Destination, Output
 from lendgauge.sources.tables import Data
 
@@ -41,11 +41,11 @@ def merge_loan_updates(
     output = Output.of(spark, out)
     initial = servicing.unserviced(load_book(spark, data))
     book = serviced_book(output)
-    journal = BatchLog(spark, output.path("update_journal"), ddl(UPDATE_TYPES))
+    journal = DistinctLog(spark, output.path("update_journal"), ddl(UPDATE_TYPES), "update_id")
     orphans = BatchLog(spark, output.path("orphan_updates"), ddl(UPDATE_TYPES))
 
     def enter_new_updates() -> None:
-        new = materialize(journal.unseen(load_updates(spark, data), "update_id"))
+        new = materialize(journal.unseen(load_updates(spark, data)))
         for in_batch in arrival_batches(new, batches):
             journal.append(max(journal.last_batch, 0) + 1, new.where(in_batch))
 
@@ -75,10 +75,10 @@ def loan_status_history(spark: SparkSession, data: Data, out: Destination = None
     output = Output.of(spark, out)
     path = output.path("status_history")
     table = KeyedTable(spark, path, history.HISTORY_SCHEMA, "loan_id", unique=False)
-    journal = BatchLog(spark, output.path("history_updates"), ddl(UPDATE_TYPES))
+    journal = DistinctLog(spark, output.path("history_updates"), ddl(UPDATE_TYPES), "update_id")
 
     postings = load_updates(spark, data).where("loan_status IS NOT NULL")
-    journal.append(journal.last_batch + 1, journal.unseen(postings, "update_id"))
+    journal.append_unseen(journal.last_batch + 1, postings)
     affected = journal.read()
     if table.last_batch >= 0:
         new = journal.read(journal.batches_after(table.last_batch))

@@ -18,6 +18,9 @@ from lendgauge.sources import files
 from lendgauge.sources.versions import MARKER, MARKING
 
 COMPACT_AFTER_BATCHES = 16
+# How many batches make the shortest run of keys. Stored tables depend on this number.
+KEY_RUN_BATCHES = 8
+MAX_KEY_RANGES = 200
 
 _COMMITTED = re.compile(rf"(.*/batch=(\d+)/attempt=\w+)/{MARKER}")
 
@@ -55,19 +58,6 @@ class BatchLog:
             rows.write.options(**MARKING).parquet(folder)
             self.folders[batch] = folder
 
-    def unseen(self, rows: DataFrame, key: str) -> DataFrame:
-        """One of ``rows`` for each value of the integer ``key`` that no stored batch holds.
-
-        The table is its own record of what was seen, so a repeat is caught however late it comes.
-        Keys rise over time, which lets Parquet statistics skip most of the older batches.
-        """
-        distinct = rows.dropDuplicates([key])
-        if not self.folders:
-            return distinct
-        lowest, highest = rows.agg(F.min(key), F.max(key)).first()
-        seen = self.read().select(key).where(F.col(key).between(lowest, highest))
-        return distinct.join(seen, key, "anti")
-
     def read(self, batches: Iterable[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default of all."""
         return self.read_numbered(self.folders if batches is None else batches).drop("batch")
@@ -82,6 +72,65 @@ class BatchLog:
         return reader.parquet(*folders).drop("attempt")
 
 
+class DistinctLog(BatchLog):
+    """A log that is its own record of the integer keys it has seen, however long ago.
+
+    The keys of older batches are also kept in sorted runs, in the folder ``<path>_keys``. Runs are
+    merged like the digits of a binary counter, so a look-up opens a few recent batches and about
+    log n runs. Of these it reads only the row groups that hold keys near the ones it asks for.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: str):
+        super().__init__(spark, path, schema)
+        self._key = key
+        self._runs = BatchLog(spark, f"{path}_keys", f"{key} bigint")
+
+    def append_unseen(self, batch: int, rows: DataFrame) -> None:
+        """Store the :meth:`unseen` rows as a batch, unless it is stored already."""
+        if batch not in self.folders:
+            self.append(batch, self.unseen(rows))
+
+    def unseen(self, rows: DataFrame) -> DataFrame:
+        """One of ``rows`` for each key that no stored batch holds."""
+        distinct = rows.dropDuplicates([self._key])
+        if not self.folders:
+            return distinct
+        return distinct.join(self._seen_keys().where(self._near_sql(rows)), self._key, "anti")
+
+    def obsolete_folders(self) -> list[str]:
+        """The runs of keys that were merged into longer ones; a retention job may remove them."""
+        current = _runs_through(max(self._runs.last_batch, 0))
+        return [folder for run, folder in self._runs.folders.items() if run not in current]
+
+    def _seen_keys(self) -> DataFrame:
+        batches = sorted(self.folders)
+        last_run = len(batches) // KEY_RUN_BATCHES
+        for run in range(max(self._runs.last_batch, 0) + 1, last_run + 1):
+            absorbed = set(_runs_through(run - 1)) - set(_runs_through(run))
+            newest = batches[(run - 1) * KEY_RUN_BATCHES : run * KEY_RUN_BATCHES]
+            self._runs.append(run, self._keys(absorbed, newest).orderBy(self._key))
+        return self._keys(_runs_through(last_run), batches[last_run * KEY_RUN_BATCHES :])
+
+    def _keys(self, runs: Iterable[int], batches: Iterable[int]) -> DataFrame:
+        return self._runs.read(runs).union(self.read(batches).select(self._key))
+
+    def _near_sql(self, rows: DataFrame) -> str:
+        """A condition of at most ``MAX_KEY_RANGES`` ranges that holds for all keys of ``rows``."""
+        key = self._key
+        for ignored_bits in range(16, 64, 8):
+            buckets = rows.where(F.isnotnull(key)).groupBy(F.shiftright(key, ignored_bits))
+            ranges = buckets.agg(F.min(key), F.max(key)).take(MAX_KEY_RANGES + 1)
+            if len(ranges) <= MAX_KEY_RANGES:
+                near = (f"{key} >= {low}L AND {key} <= {high}L" for _, low, high in ranges)
+                return " OR ".join(near) or "false"
+        return "true"
+
+
+def _runs_through(run: int) -> list[int]:
+    """The runs that together hold all keys up to the end of ``run``: one for each of its 1 bits."""
+    return [run >> bit << bit for bit in range(run.bit_length()) if run >> bit & 1]
+
+
 class SnapshotTable(BatchLog):
     """A table of which every batch stores the complete new content."""
 

@@ -11,11 +11,12 @@ from lendgauge.operators.drift import stability_index
 from lendgauge.operators.totals import totals_by, without_nulls
 from lendgauge.plans.inputs import load_book, load_raw_book
 from lendgauge.schema import APPLICATION_TYPES, ddl
-from lendgauge.sources.incremental import BatchLog, SnapshotTable, schema_of
+from lendgauge.sources.incremental import DistinctLog, SnapshotTable, schema_of
 from lendgauge.sources.output import Destination, Output
 from lendgauge.sources.tables import Data
 from lendgauge.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
 
+_KEY = "application_id"
 _MIX_SCHEMA = "week_start date, segment string, loans bigint"
 _DRIFT_SCHEMA = "week_start date, applications bigint, psi double, severity string"
 _SCORE_TYPES = {
@@ -44,12 +45,12 @@ def stream_application_drift(
         .where("grade IS NOT NULL")
         .selectExpr("application_id", "trunc(date(submitted_at), 'week') AS week_start", "grade")
     )
-    seen = BatchLog(spark, output.path("graded_applications"), schema_of(graded))
+    seen = DistinctLog(spark, output.path("graded_applications"), schema_of(graded), _KEY)
     mix = SnapshotTable(spark, output.path("weekly_grades"), _MIX_SCHEMA)
     weekly = SnapshotTable(spark, output.path("weekly_drift"), _DRIFT_SCHEMA)
 
     def store(rows: DataFrame, batch: int) -> None:
-        seen.append(batch, seen.unseen(rows, "application_id"))
+        seen.append_unseen(batch, rows)
         added = seen.read([batch]).selectExpr("week_start", "grade AS segment", "1L AS loans")
         cells = mix.current().unionByName(added).groupBy("week_start", "segment")
         mix.append(batch, cells.agg(F.sum("loans").alias("loans")))
@@ -69,7 +70,7 @@ def stream_score_applications(
     comparable. Nothing is scored while the book lacks one of the two outcomes.
     """
     output = Output.of(spark, out)
-    scores = BatchLog(spark, output.path("application_scores"), ddl(_SCORE_TYPES))
+    scores = DistinctLog(spark, output.path("application_scores"), ddl(_SCORE_TYPES), _KEY)
     pipeline = output.load_model("scoring_model")
     if pipeline is None:
         model = fit_on_book(load_raw_book(spark, data))
@@ -79,8 +80,7 @@ def stream_score_applications(
         output.model("scoring_model", pipeline)
 
     def store(rows: DataFrame, batch: int) -> None:
-        scored = with_scores(pipeline, rows).select(*_SCORE_TYPES)
-        scores.append(batch, scores.unseen(scored, "application_id"))
+        scores.append_unseen(batch, with_scores(pipeline, rows).select(*_SCORE_TYPES))
 
     stream = read_stream(spark, data, "loan_applications", APPLICATION_TYPES, pace)
     run_stream(stream, output.path("scoring_checkpoint"), store, pace)

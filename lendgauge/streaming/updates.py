@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lendgauge.operators.cleaning import clean_updates
 from lendgauge.operators.servicing import latest_loan_state
 from lendgauge.schema import UPDATE_TYPES
-from lendgauge.sources.incremental import BatchLog, KeyedTable, SnapshotTable, schema_of
+from lendgauge.sources.incremental import DistinctLog, KeyedTable, SnapshotTable, schema_of
 from lendgauge.sources.output import Destination, Output
 from lendgauge.sources.tables import Data
 from lendgauge.streaming.runner import (
@@ -67,11 +67,11 @@ def stream_daily_status_counts(
             f"bigint(floor(CAST({delay} AS DECIMAL(24, 6)))) AS delay_seconds",
         )
     )
-    seen = BatchLog(spark, output.path("status_postings"), schema_of(postings))
+    seen = DistinctLog(spark, output.path("status_postings"), schema_of(postings), "update_id")
     counts = SnapshotTable(spark, output.path("daily_status_counts"), _COUNTS_SCHEMA)
 
     def store(rows: DataFrame, batch: int) -> None:
-        seen.append(batch, seen.unseen(rows, "update_id"))
+        seen.append_unseen(batch, rows)
         counts.append(batch, _with_postings(counts.current(), seen.read([batch])))
 
     run_stream(postings, output.path("daily_status_checkpoint"), store, pace)

@@ -5,7 +5,6 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from lendgauge.functions.reshape import constant_table
 from lendgauge.jobs import JOBS
@@ -15,12 +14,13 @@ from lendgauge.plans.batches import arrival_batches
 from lendgauge.restatements import restatements
 from lendgauge.schema import LOAN_COLUMNS
 from lendgauge.sources import incremental
-from lendgauge.sources.incremental import BatchLog, KeyedTable
+from lendgauge.sources.incremental import BatchLog, DistinctLog, KeyedTable
 from lendgauge.sources.output import Output
 from lendgauge.sources.versions import MARKING
 from lendgauge.streaming import applications, loans
 from lendgauge.streaming.runner import Pace
 from tests.comparing import assert_same_rows, keyed, query_folder, rows
+from tests.interrupting import cut_power
 from tests.tables import (
     HEADER,
     book_of,
@@ -48,26 +48,6 @@ RESUMABLE = {
 }
 
 
-class PowerCut(Exception):
-    """Stands for the process dying."""
-
-
-def cut_power(monkeypatch, run, table, after_writing):
-    """Call ``run`` and stop it at its first write to ``table``, just before or just after."""
-    append = BatchLog.append
-
-    def failing_append(log, batch, batch_rows):
-        if after_writing or not log.path.endswith(table):
-            append(log, batch, batch_rows)
-        if log.path.endswith(table):
-            raise PowerCut("power cut")
-
-    with monkeypatch.context() as patch:
-        patch.setattr(BatchLog, "append", failing_append)
-        with pytest.raises((PowerCut, StreamingQueryException), match="power cut"):
-            run()
-
-
 def pairs(spark, **values):
     return constant_table(spark, ({"k": k, "v": v} for v, k in values.items()), SCHEMA)
 
@@ -204,6 +184,19 @@ def test_compaction_keeps_the_content_and_deletes_nothing(spark, tmp_path, monke
     assert all(Path(folder.removeprefix("file:")).is_dir() for folder in obsolete)
 
 
+def test_old_redeliveries_are_caught_without_opening_every_batch(spark, tmp_path):
+    opened = []
+    for batch in range(40):
+        log = DistinctLog(spark, str(tmp_path / "log"), SCHEMA, "k")
+        redelivered = {"oldest": 0, "older": batch // 2 << 20} if batch else {}
+        unseen = log.unseen(pairs(spark, **{f"new {batch}": batch << 20}, **redelivered))
+        opened.append(len({Path(file).parent for file in unseen.inputFiles()}))
+        log.append(batch, unseen)
+    assert content(log) == {f"new {batch}": batch << 20 for batch in range(40)}
+    assert opened[32:] == opened[16:24] == opened[8:16] and max(opened) == 9
+    assert len(log.obsolete_folders()) == 3
+
+
 def test_arrival_batches_are_ordered_and_complete(spark):
     days = [1, 1, 1, 1, 1, 2, 3, 4, 5]
     feed = [update(number, 1, f"2021-01-0{day}") for number, day in enumerate(days)]
