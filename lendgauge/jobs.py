@@ -11,6 +11,7 @@ from lendgauge.plans import (
     ingest,
     modeling,
     monitoring,
+    publishing,
     quality,
     reports,
     risk,
@@ -19,8 +20,19 @@ from lendgauge.plans import (
 from lendgauge.streaming import applications, loans, updates
 
 _MODULES = (
-    *(ingest, dashboard, risk, quality, monitoring, servicing, modeling, reports, exports),
-    *(loans, updates, applications),
+    ingest,
+    publishing,
+    dashboard,
+    risk,
+    quality,
+    monitoring,
+    servicing,
+    modeling,
+    reports,
+    exports,
+    loans,
+    updates,
+    applications,
 )
 
 JOBS: dict[str, Callable[..., DataFrame]] = {

@@ -42,6 +42,10 @@ class Output:
         """Where the result ``name`` goes."""
         return files.child(self.folder, name)
 
+    def has(self, name: str) -> bool:
+        """Whether a run has completely stored the table ``name``."""
+        return versions.current(self.spark, self.path(name)) is not None
+
     def location(self, name: str) -> str:
         """The plain Parquet folder that holds the table ``name`` at present."""
         if folder := versions.current(self.spark, self.path(name)):
