@@ -122,15 +122,20 @@ def exposure_curve(book: Book, column: str = "emp_title") -> DataFrame:
 def repeat_borrowers(book: DataFrame) -> DataFrame:
     """Borrowers by the number of different loans that they hold, with their funding and defaults.
 
-    A single row for one loan each means that ``member_id`` merely numbers the loans again.
+    A loan on several rows counts once, in the version that has repaid the most, as cash only grows;
+    of equals, a charged-off one counts, and then the largest. A single result row for one loan each
+    means that ``member_id`` merely numbers the loans again.
     """
+    version = F.struct("total_payment", F.expr(f"{IS_CHARGED_OFF_SQL} AS is_lost"), "loan_amount")
     borrowers = (
         book.where("member_id IS NOT NULL")
+        .groupBy("member_id", "id")
+        .agg(F.max(version).alias("loan"))
         .groupBy("member_id")
         .agg(
-            F.count_distinct("id").alias("loans_held"),
-            total("loan_amount").alias("funded"),
-            F.expr(f"max({IS_CHARGED_OFF_SQL}) AS has_defaulted"),
+            F.count("*").alias("loans_held"),
+            total("loan.loan_amount").alias("funded"),
+            F.max("loan.is_lost").alias("has_defaulted"),
         )
     )
     return (

@@ -1,7 +1,15 @@
-WITH borrowers AS (
-    SELECT count(DISTINCT id) AS loans_held, sum(lent) AS funded, max(bad) AS has_defaulted
+WITH counted AS (
+    SELECT *
     FROM book
     WHERE member_id IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY member_id, id
+        ORDER BY total_payment DESC NULLS LAST, bad DESC, loan_amount DESC NULLS LAST
+    ) = 1
+),
+borrowers AS (
+    SELECT count(*) AS loans_held, sum(lent) AS funded, max(bad) AS has_defaulted
+    FROM counted
     GROUP BY member_id
 )
 SELECT
