@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendgauge.distributed.ordering import number_rows
+from lendgauge.distributed.ordering import number_placed, place_rows
+from lendgauge.distributed.staging import stage
 
 DETAIL_SQL = {
     "id": "id",
@@ -35,7 +36,9 @@ def detail_columns(book: DataFrame, *leading: str) -> DataFrame:
 
 def details_grid(book: DataFrame) -> DataFrame:
     """Every loan with ``row_no``, its gapless place in issue order, for paging."""
-    numbered = number_rows(detail_columns(book), [F.asc_nulls_last(name) for name in _GRID_ORDER])
+    # Sorting reads its input twice, so the book is cleaned beforehand.
+    details = stage(detail_columns(book))
+    numbered = number_placed(stage(place_rows(details, list(map(F.asc_nulls_last, _GRID_ORDER)))))
     return numbered.select("row_no", *DETAIL_SQL)
 
 

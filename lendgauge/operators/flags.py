@@ -22,11 +22,14 @@ OUTCOME_SQL = {
 }
 
 
-def income_quintiles(book: DataFrame) -> Bands:
-    """Income bands cut at the book's exact quintiles. Equal incomes share a band."""
+def income_quintiles(book: DataFrame, frequency: str | None = None) -> Bands:
+    """Income bands cut at the book's exact quintiles. Equal incomes share a band.
+
+    ``frequency`` names a column that says for how many loans a row stands.
+    """
     *bounded, highest = QUINTILE_LABELS
     shares = {label: Fraction(k, len(QUINTILE_LABELS)) for k, label in enumerate(bounded, 1)}
-    edges = exact_quantiles(book, "annual_income", shares).first().asDict()
+    edges = exact_quantiles(book, "annual_income", shares, frequency=frequency).first().asDict()
     return Bands({**edges, highest: math.inf})
 
 

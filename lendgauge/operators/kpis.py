@@ -4,10 +4,10 @@
 calendar month before it. Both are found from monthly totals, so the book is read only once.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendgauge.functions.dates import months_apart
+from lendgauge.functions.dates import month_start, months_apart
 from lendgauge.functions.labels import trend_arrow
 from lendgauge.functions.numbers import or_zero
 from lendgauge.functions.reshape import rows_of
@@ -111,10 +111,22 @@ def reporting_periods(book: Book) -> DataFrame:
 
 def with_period_label(book: DataFrame) -> DataFrame:
     """Mark each loan's ``period`` as ``MTD``, ``PMTD`` or null, for drilling into a card."""
-    dated = book.withColumn("_latest", book.agg(F.max("issue_date")).scalar())
-    months_back = months_apart("_latest", "issue_date")
-    label = F.when(months_back == 0, "MTD").when(months_back == 1, "PMTD")
-    return dated.withColumn("period", label).drop("_latest")
+    return book.withColumn("period", _period_label(*_period_starts(book)))
+
+
+def reporting_month_loans(book: DataFrame) -> DataFrame:
+    """The loans that :func:`with_period_label` marks, chosen by a range that files can skip by."""
+    mtd, pmtd = _period_starts(book)
+    return book.where(F.col("issue_date") >= pmtd).withColumn("period", _period_label(mtd, pmtd))
+
+
+def _period_starts(book: DataFrame) -> tuple[Column, Column]:
+    latest = F.lit(book.agg(F.max("issue_date")).first()[0]).cast("date")
+    return month_start(latest), F.add_months(month_start(latest), -1)
+
+
+def _period_label(mtd: Column, pmtd: Column) -> Column:
+    return F.when(F.col("issue_date") >= mtd, "MTD").when(F.col("issue_date") >= pmtd, "PMTD")
 
 
 def _with_months_back(totals: DataFrame, *by: str) -> DataFrame:

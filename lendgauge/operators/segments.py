@@ -10,17 +10,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendgauge.distributed.quantiles import exact_quantiles
-from lendgauge.functions.numbers import fixed, pct, rate_multiple
-from lendgauge.functions.reshape import name_at, stacked
-from lendgauge.operators.flags import with_dimensions
+from lendgauge.distributed.staging import stage_measured
+from lendgauge.functions.numbers import fixed, pct, rate_multiple, total
+from lendgauge.operators.flags import income_quintiles
 from lendgauge.operators.totals import (
+    ADDITIVE_SQL,
     RISK_DIMENSIONS,
     Book,
-    Rollup,
     loans_of,
     regroup,
     segment_totals,
     totals_by,
+    totals_by_each,
     without_nulls,
 )
 from lendgauge.schema import CLOSED_STATUSES
@@ -28,6 +29,7 @@ from lendgauge.schema import CLOSED_STATUSES
 CATEGORY_DIMENSIONS = ("grade", "sub_grade", "term", "purpose", "address_state")
 BAND_DIMENSIONS = ("dti_band", "loan_size_band")
 
+_QUINTILE = "income_quintile"
 _VOLUMES = ("loans", "charged_off_loans", "funded_amount", "amount_received", "net_margin")
 
 
@@ -47,15 +49,14 @@ def segment_risk(
 ) -> DataFrame:
     """Default rate, pricing, exact median income and margin per segment, riskiest first.
 
-    Any column or band can be a dimension; an unknown one raises ``MissingColumnsError``.
+    Any column or band can be a dimension; an unknown one raises ``MissingColumnsError``. The book
+    is read once, into totals per segment and income, from which everything else follows.
     """
-    loans = with_dimensions(loans_of(book), dimensions)
-    incomes = loans.select("annual_income", stacked(dimensions, "position", "segment", "string"))
-    medians = exact_quantiles(
-        incomes, "annual_income", {"median_annual_income": Fraction(1, 2)}, ["position", "segment"]
-    ).withColumn("dimension", name_at(dimensions, "position"))
+    cells, book_loans = _income_cells(loans_of(book), dimensions)
+    median = {"median_annual_income": Fraction(1, 2)}
+    medians = exact_quantiles(cells, "annual_income", median, ["dimension", "segment"], "loans")
     return (
-        segment_totals(book if isinstance(book, Rollup) else loans, dimensions)
+        regroup(cells, "dimension", "segment")
         .where(F.col("loans") >= min_loans)
         .join(medians, ["dimension", "segment"], "left")
         .select(
@@ -64,7 +65,7 @@ def segment_risk(
             *_VOLUMES,
             "default_rate_pct",
             "recovery_rate_pct",
-            pct("loans", "book_loans").alias("share_of_loans_pct"),
+            pct("loans", F.lit(book_loans)).alias("share_of_loans_pct"),
             "avg_interest_rate",
             "avg_dti",
             "avg_loan_amount",
@@ -74,6 +75,22 @@ def segment_risk(
     )
 
 
+def _income_cells(loans: DataFrame, dimensions: Sequence[str]) -> tuple[DataFrame, int]:
+    """Stored totals per dimension, non-null segment and income, and the book's number of loans."""
+    lacks_quintiles = _QUINTILE in dimensions and _QUINTILE not in loans.columns
+    if lacks_quintiles:
+        loans = loans.withColumn(_QUINTILE, F.lit(None))
+    totals = totals_by_each(loans, dimensions, "annual_income")
+    cells, measured = stage_measured(
+        totals.select("dimension", "segment", "annual_income", *ADDITIVE_SQL), loans=total("loans")
+    )
+    if lacks_quintiles:
+        is_quintile = F.col("dimension") == _QUINTILE
+        quintile = income_quintiles(cells.where(is_quintile), "loans").of(F.col("annual_income"))
+        cells = cells.withColumn("segment", F.when(is_quintile, quintile).otherwise(cells.segment))
+    return cells.where("segment IS NOT NULL"), measured["loans"] // len(dimensions)
+
+
 def risk_ranking(
     book: Book, dimensions: Sequence[str] = RISK_DIMENSIONS, min_loans: int = 300
 ) -> DataFrame:

@@ -34,8 +34,7 @@ def earliest_loans(spark: SparkSession, data: Data, count: int = slicers.PAGE_RO
 
 def reporting_month_loans(spark: SparkSession, data: Data) -> DataFrame:
     """The loans behind the month-to-date cards and those of the month before."""
-    labelled = kpis.with_period_label(load_book(spark, data))
-    return details.detail_columns(labelled.where("period IS NOT NULL"), "period")
+    return details.detail_columns(kpis.reporting_month_loans(load_book(spark, data)), "period")
 
 
 def volume_breakdown(spark: SparkSession, data: Data, by: str = "address_state") -> DataFrame:

@@ -3,10 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from lendgauge.distributed import quantiles
+from lendgauge.distributed.ordering import running_sums
 from lendgauge.jobs import JOBS
+from lendgauge.plans import ingest, inputs
 from lendgauge.plans.ingest import publish_loan_views
-from lendgauge.sources.tables import DataFolder
+from lendgauge.sources.tables import DataFolder, read_loans, read_table
 from tests.comparing import assert_same_rows, rows
 
 _MONEY = {"loan_amount", "total_payment"}
@@ -21,6 +25,14 @@ SINGLE_SCANS = {
     "daily_volume_alerts": {"issue_date"},
     "expected_loss": {*_MONEY, "term", "grade", "loan_status"},
 }
+# Jobs of several steps, of which only the first may read the book.
+STAGED_ONCE = (
+    "risk_by_category",
+    "risk_by_band",
+    "risk_by_income_quintile",
+    "loan_details",
+    "score_applications",
+)
 
 
 @pytest.mark.parametrize("name", SINGLE_SCANS)
@@ -47,3 +59,50 @@ def test_a_slice_of_a_stored_book_is_pushed_to_its_files(spark, messy_data, tmp_
     assert re.search(r"PushedFilters: .*EqualTo\(grade,A\)", plan)
     assert re.search(r"PartitionFilters: .*issue_year#\d+ = 2021", plan)
     assert_same_rows(rows(result), rows(JOBS[name](spark, DataFolder(messy_data, where=condition))))
+
+
+def counted(frame):
+    """``frame``, and an accumulator of the rows that are read from it."""
+    reads = frame.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    return frame.mapInArrow(count, frame.schema), reads
+
+
+@pytest.mark.parametrize("name", STAGED_ONCE)
+def test_the_book_is_read_once_even_if_all_incomes_differ(spark, small_data, monkeypatch, name):
+    loans = read_loans(spark, small_data).withColumn("annual_income", 50_000 + F.rand(1))
+    watched, reads = counted(loans)
+    monkeypatch.setattr(inputs, "read_loans", lambda *_: watched)
+    monkeypatch.setattr(quantiles, "MAX_LISTED_VALUES", 10)
+    assert JOBS[name](spark, small_data).collect()
+    assert reads.value == loans.count()
+
+
+@pytest.mark.parametrize("name", ["load_extract_files", "load_rows_with_quarantine"])
+def test_lines_are_read_for_their_headers_and_then_once(spark, small_data, monkeypatch, name):
+    lines = read_table(spark, small_data, "extract_lines")
+    watched, reads = counted(lines)
+    monkeypatch.setattr(ingest, "read_table", lambda *_: watched)
+    assert JOBS[name](spark, small_data).collect()
+    assert reads.value == 2 * lines.count()
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_running_sums_give_each_range_its_own_task(spark, capsys):
+    running_sums(spark.range(100), ["id"], ["id"]).explain()
+    plan = capsys.readouterr().out
+    rows_branch = plan[: plan.index("BroadcastExchange")]
+    assert "Window" in rows_branch and "direct_shuffle_partition_id(_range" in rows_branch
+    assert "hashpartitioning" not in rows_branch
+
+
+def test_the_reporting_months_are_pushed_to_a_stored_book(spark, messy_data, tmp_path, capsys):
+    publish_loan_views(spark, messy_data, tmp_path)
+    stored = DataFolder(messy_data, str(tmp_path / "typed_loans"), is_clean=True)
+    JOBS["reporting_month_loans"](spark, stored).explain("formatted")
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(issue_date", capsys.readouterr().out)
