@@ -15,8 +15,12 @@ from lendgauge.schema import LOAN_COLUMNS, LONG_TERM
 SPLIT_MONTH = 7
 BASELINE_MONTHS = 6
 PSI_FEATURES = (
-    *("grade", "term", "purpose"),
-    *("home_ownership", "verification_status", "address_state"),
+    "grade",
+    "term",
+    "purpose",
+    "home_ownership",
+    "verification_status",
+    "address_state",
 )
 DRIFT_GROUPING = ("issue_month", "grade", "term")
 
@@ -175,13 +179,13 @@ def _drift_measures() -> list[dict[str, object]]:
         ]
 
     subjects = {
-        "origination_volume": "The number of loans",
-        "funded_capital_usd": "Funding in dollars",
-        "default_rate_pct": "The default rate in percent",
-        "avg_interest_rate_pct": "The mean interest rate in percent",
-        "avg_dti_pct": "The mean debt-to-income ratio in percent",
-        "grade_distribution_psi": "The stability index of the grade mix",
-        "sixty_month_term_share_pct": "The percentage of 60-month loans",
+        "origination_volume": "Volume: the number of loans",
+        "funded_capital_usd": "Funding: the amount lent in dollars",
+        "default_rate_pct": "Credit quality: the default rate in percent",
+        "avg_interest_rate_pct": "Pricing: the mean interest rate in percent",
+        "avg_dti_pct": "Borrower debt: the mean debt-to-income ratio in percent",
+        "grade_distribution_psi": "Grade mix: the stability index",
+        "sixty_month_term_share_pct": "Term mix: the percentage of 60-month loans",
     }
     is_current = F.col("is_current")
     return [

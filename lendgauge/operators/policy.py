@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from lendgauge.functions.labels import sentence
 from lendgauge.functions.numbers import fixed, pct
 from lendgauge.functions.reshape import rows_of
+from lendgauge.operators.segments import multiple_of_book
 from lendgauge.operators.totals import Book, segment_totals
+from lendgauge.schema import SHORT_TERM
 
 
 @dataclass(frozen=True)
@@ -17,8 +19,8 @@ class PolicyRule:
     """Triggers ``action`` for every segment of ``dimension`` that meets the SQL ``condition``.
 
     The condition sees the columns of ``segment_totals`` and ``funding_rank``, the segment's place
-    by funding. ``metric`` names the figure reported; ``rationale`` has places for the segment and
-    that figure.
+    by funding. ``metric`` names the figure reported, and ``comparison`` one to judge it by;
+    ``rationale`` has places for the segment and these figures.
     """
 
     action: str
@@ -31,6 +33,7 @@ class PolicyRule:
     threshold: str
     rationale: str
     caveat: str
+    comparison: str = "book_multiple"
 
 
 POLICY_RULES = (
@@ -55,7 +58,8 @@ POLICY_RULES = (
         confidence="HIGH",
         trigger="At least one loan in four of the grade is charged off",
         threshold="25% or more, from 100 loans",
-        rationale="Grade {} defaults at {}%; lend less to it or ask for more proof of income.",
+        rationale="Grade {} defaults at {}%, {} times the book's rate;"
+        " lend less to it or ask for more proof of income.",
         caveat="The grade's higher interest may still pay for its losses.",
     ),
     PolicyRule(
@@ -67,8 +71,10 @@ POLICY_RULES = (
         confidence="HIGH",
         trigger="At least one long loan in five is charged off",
         threshold="20% or more, from 100 loans",
-        rationale="Loans over {} default at {}%; reconsider who is offered that term.",
+        rationale="Loans over {} default at {}%, against {}% over 36 months;"
+        " reconsider who is offered that term.",
         caveat="A shorter term raises the instalment and can itself cause defaults.",
+        comparison="short_term_default_pct",
     ),
     PolicyRule(
         action="MAINTAIN",
@@ -79,7 +85,8 @@ POLICY_RULES = (
         confidence="HIGH",
         trigger="The best grade performs as it should",
         threshold="7% or less, from 100 loans",
-        rationale="Grade {} defaults at only {}%; its criteria can stay as they are.",
+        rationale="Grade {} defaults at only {}%, {} times the book's rate;"
+        " its criteria can stay as they are.",
         caveat="Its thin margin leaves little room for dearer funding.",
     ),
     PolicyRule(
@@ -104,7 +111,8 @@ POLICY_RULES = (
         confidence="MEDIUM",
         trigger="The most indebted borrowers default clearly more often than the book",
         threshold="above 1.15 times the book's rate, from 100 loans",
-        rationale="Borrowers with a debt ratio of {} default at {}%; check the affordability test.",
+        rationale="Borrowers with a debt ratio of {} default at {}%, {} times the book's rate;"
+        " check the affordability test.",
         caveat="The debt ratio goes together with grade and income and may not be the cause.",
     ),
 )
@@ -112,12 +120,16 @@ POLICY_RULES = (
 
 def policy_recommendations(book: Book, rules: Sequence[PolicyRule] = POLICY_RULES) -> DataFrame:
     """One row per action and segment that a rule triggers, in the order of the rules."""
-    largest_first = Window.partitionBy("dimension").orderBy(F.desc("funded_amount"), "segment")
+    siblings = Window.partitionBy("dimension")
+    largest_first = siblings.orderBy(F.desc("funded_amount"), "segment")
+    short_term_rate = F.when(F.col("segment") == SHORT_TERM, F.col("default_rate_pct"))
     segments = segment_totals(book, sorted({rule.dimension for rule in rules})).withColumns(
         {
             "funding_rank": F.row_number().over(largest_first),
             "net_margin_usd": F.col("net_margin").cast("double"),
             "state_funded_share_pct": pct("funded_amount", "book_funded"),
+            "book_multiple": multiple_of_book(),
+            "short_term_default_pct": F.max(short_term_rate).over(siblings),
         }
     )
     verdicts = (
@@ -131,7 +143,9 @@ def policy_recommendations(book: Book, rules: Sequence[PolicyRule] = POLICY_RULE
             "confidence": rule.confidence,
             "trigger_text": rule.trigger,
             "threshold": rule.threshold,
-            "rationale": sentence(rule.rationale, "segment", fixed(rule.metric)),
+            "rationale": sentence(
+                rule.rationale, "segment", fixed(rule.metric), fixed(rule.comparison)
+            ),
             "caveat": rule.caveat,
         }
         for rule_no, rule in enumerate(rules)

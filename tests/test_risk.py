@@ -103,6 +103,13 @@ def test_policy_thresholds(spark, action, on_the_limit, just_short):
     assert not triggers(just_short)
 
 
+def test_a_rationale_gives_the_figure_to_compare_with(spark):
+    loans = cohort(100, 50, grade="G", term="60 months") + cohort(300, 30)
+    actions = keyed(policy.policy_recommendations(book_of(spark, loans)), "action")
+    assert "50.00%, 2.50 times the book's rate" in actions["TIGHTEN"].rationale
+    assert "50.00%, against 10.00% over 36 months" in actions["REVIEW"].rationale
+
+
 def test_stability_index_counts_segments_missing_on_either_side(spark):
     mixes = {None: {"a": 6, "b": 4}, "same": {"a": 3, "b": 2}, "moved": {"b": 1, "c": 3}}
     cells = (
