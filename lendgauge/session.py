@@ -13,27 +13,19 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The jobs bring no classes of their own, and a class loader per session slows every stage.
     "spark.sql.artifact.isolation.enabled": "false",
+    # Cleaning all 24 columns in one generated method exceeds the size that the JVM compiles, and
+    # would run about seven times slower. Under this limit Spark splits such a stage instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
-def keep_code_compilable(spark: SparkSession) -> None:
-    """Limit generated methods to the size that the JVM compiles, unless the session sets a limit.
-
-    Cleaning all 24 columns in one fused method exceeds that size, and the method would then be
-    interpreted, about seven times slower. Under the limit Spark splits such a stage instead.
-    """
-    if spark.conf.get("spark.sql.codegen.hugeMethodLimit", None) is None:
-        spark.conf.set("spark.sql.codegen.hugeMethodLimit", "8000")
-
-
 def get_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Cluster sizing is left to ``spark-submit``.
 
-    Results do not depend on these settings, so any other session works as well.
+    Results do not depend on these settings, so any other session works as well, and no job
+    changes the session that it is given.
     """
     builder = SparkSession.builder.appName("lendgauge").config(map={**SETTINGS, **(settings or {})})
-    spark = (builder.master(master) if master else builder).getOrCreate()
-    keep_code_compilable(spark)
-    return spark
+    return (builder.master(master) if master else builder).getOrCreate()

@@ -4,7 +4,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendgauge.session import keep_code_compilable
 from lendgauge.sources import files, versions
 from lendgauge.sources.csv import read_loans_csv
 
@@ -71,13 +70,11 @@ def has_table(spark: SparkSession, data: Data, name: str) -> bool:
 
 def read_table(spark: SparkSession, data: Data, name: str) -> DataFrame:
     """An input table as it is stored."""
-    keep_code_compilable(spark)
     return spark.read.parquet(files.require(spark, DataFolder.of(data).table_path(name)))
 
 
 def read_loans(spark: SparkSession, data: Data) -> DataFrame:
     """The raw loan book: CSV if its name says so, otherwise Parquet."""
-    keep_code_compilable(spark)
     folder = DataFolder.of(data)
     path = folder.book_path(spark)
     if ".csv" in path.rstrip("/").rpartition("/")[2].lower():

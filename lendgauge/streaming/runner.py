@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from lendgauge.schema import ddl
-from lendgauge.session import keep_code_compilable
 from lendgauge.sources import files
 from lendgauge.sources.tables import Data, DataFolder
 
@@ -38,7 +37,6 @@ def read_stream(
     spark: SparkSession, data: Data, table: str, types: Mapping[str, str], pace: Pace
 ) -> DataFrame:
     """The files of an input table as a stream with the declared columns."""
-    keep_code_compilable(spark)
     folder, _, name = files.require(spark, DataFolder.of(data).table_path(table)).rpartition("/")
     # The file source refuses a plain path to one file, but takes a pattern for a file or a folder.
     pattern = files.child(folder, f"{{{name}}}")
