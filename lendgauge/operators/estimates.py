@@ -104,6 +104,9 @@ def approx_quartiles(
         .where(F.col(column).isNotNull() & (F.col("value_count") > 0))
         .selectExpr(
             *(quoted(column), "measure", "value_count", "min_value"),
-            *("quartiles[0] AS p25", "quartiles[1] AS p50", "quartiles[2] AS p75", "max_value"),
+            "quartiles[0] AS p25",
+            "quartiles[1] AS p50",
+            "quartiles[2] AS p75",
+            "max_value",
         )
     )

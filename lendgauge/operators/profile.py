@@ -19,7 +19,11 @@ from lendgauge.schema import LOAN_COLUMNS, LOAN_TYPES, MEASURE_COLUMNS, NUMBER_C
 
 PROFILED_COLUMNS = (
     *LOAN_COLUMNS,
-    *("issue_year", "issue_month", "issue_month_name", "issue_month_short", "loan_quality"),
+    "issue_year",
+    "issue_month",
+    "issue_month_name",
+    "issue_month_short",
+    "loan_quality",
 )
 QUARTILES = {"p25": Fraction(1, 4), "p50": Fraction(1, 2), "p75": Fraction(3, 4)}
 SANITY_SQL = {
@@ -88,8 +92,13 @@ def describe_numeric(book: DataFrame, columns: Sequence[str] = MEASURE_COLUMNS)
         numeric_ranges(book, columns)
         .join(named, "column_name", "left")
         .select(
-            *("column_name", "value_count", "mean_value", "std_dev"),
-            *("min_value", *QUARTILES, "max_value"),
+            "column_name",
+            "value_count",
+            "mean_value",
+            "std_dev",
+            "min_value",
+            *QUARTILES,
+            "max_value",
         )
     )
 

@@ -25,8 +25,12 @@ from lendgauge.schema import EMP_LENGTHS, GRADES, LONG_TERM, SMALL_BUSINESS, TER
 LIFT_DIMENSIONS = ("term", "grade", "purpose", "address_state")
 PRICING_DIMENSIONS = ("sub_grade", "grade", "purpose")
 CORRELATED_FEATURES = (
-    *("loan_amount", "int_rate", "annual_income"),
-    *("dti", "installment", "total_acc"),
+    "loan_amount",
+    "int_rate",
+    "annual_income",
+    "dti",
+    "installment",
+    "total_acc",
 )
 ORDERED_TIERS = {
     "grade": GRADES,
@@ -108,7 +112,11 @@ def risk_findings(book: Book) -> DataFrame:
     observed = F.round("default_rate_pct", 2)
     interpretation = sentence(
         "Loans with {} {} default at {}%, {} times the book's {}%.",
-        *("dimension", "segment", observed, "lift_ratio", "portfolio_default_pct"),
+        "dimension",
+        "segment",
+        observed,
+        "lift_ratio",
+        "portfolio_default_pct",
     )
     return (
         lifts.join(watched, ["dimension", "segment"])
