@@ -23,6 +23,7 @@ FEATURES = {
     "non_letters": ("asin(sqrt(n_non_letters / greatest(word_chars, 1)))", 0.12),
     "dup_lines": ("asin(sqrt(n_dup_lines / greatest(n_lines, 1)))", 0.18),
     "repeats": ("asin(sqrt(n_repeat_words / greatest(n_words, 1)))", 0.20),
+    "stutters": ("asin(sqrt(n_stutters / greatest(n_words, 1)))", 0.12),
 }
 
 

@@ -17,7 +17,8 @@ CHARACTERS = {
     "n_capitals": string.ascii_uppercase.encode(),
     "n_non_letters": (string.digits + string.punctuation).encode(),
 }
-STATISTICS = ("n_words", "word_chars", *CHARACTERS, "n_lines", "n_dup_lines", "n_repeat_words")
+REPETITIONS = ("n_dup_lines", "n_repeat_words", "n_stutters")
+STATISTICS = ("n_words", "word_chars", "n_lines", *CHARACTERS, *REPETITIONS)
 
 
 def text_statistics(docs: DataFrame, *labels: str) -> DataFrame:
@@ -25,7 +26,8 @@ def text_statistics(docs: DataFrame, *labels: str) -> DataFrame:
 
     Words lie between ASCII white space, and ``word_chars`` are their code points. ``n_lines``
     counts the lines that have a word, and ``n_dup_lines`` those equal to an earlier one.
-    ``n_repeat_words`` are the words inside any window of 8 words that the text holds twice.
+    ``n_repeat_words`` are the words inside any window of 8 words that the text holds twice, and
+    ``n_stutters`` those equal to the word just before them.
     """
     schema = ", ".join(f"{name} bigint" for name in STATISTICS)
     kept = (*IDENTITY, *labels)
@@ -34,6 +36,8 @@ def text_statistics(docs: DataFrame, *labels: str) -> DataFrame:
 
 def _count(chunk: pa.RecordBatch) -> Columns:
     words, owner = split_words(chunk["text"])
+    # Equal words of one text share a number, which no word of another text has.
+    numbers = _numbered(pa.array(owner * len(words) + _numbered(words)))
     contents = chunk["text"].cast(pa.large_binary()).to_pylist()
     lines = [[line for line in content.split(b"\n") if line.strip()] for content in contents]
 
@@ -45,21 +49,21 @@ def _count(chunk: pa.RecordBatch) -> Columns:
         "word_chars": per_text(pc.utf8_length(words).to_numpy()),
         "n_lines": [len(each) for each in lines],
         "n_dup_lines": [len(each) - len(set(each)) for each in lines],
-        "n_repeat_words": per_text(_is_repeated(words, owner)),
+        "n_repeat_words": per_text(_is_repeated(numbers)),
+        "n_stutters": per_text(np.diff(numbers, prepend=-1) == 0),
     } | {
         name: [len(content) - len(content.translate(None, members)) for content in contents]
         for name, members in CHARACTERS.items()
     }
 
 
-def _is_repeated(words: pa.Array, owner: np.ndarray) -> np.ndarray:
-    """Whether each word lies in a repeated window.
+def _is_repeated(numbers: np.ndarray) -> np.ndarray:
+    """Whether each of the numbered words lies in a repeated window.
 
     Equal windows of one text get equal numbers, which are built from those of two shorter windows.
     A window that reaches into the next text has no equal.
     """
-    total, width = len(words), 1
-    numbers = _numbered(pa.array(owner * total + _numbered(words)))
+    total, width = len(numbers), 1
     while width < REPEAT_WINDOW:
         step = min(width, REPEAT_WINDOW - width)
         numbers, width = _numbered(pa.array(numbers[:-step] * total + numbers[step:])), width + step

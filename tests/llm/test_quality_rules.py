@@ -67,6 +67,7 @@ def test_junk_goes_and_is_judged_against_its_own_source(spark):
         prose("shouting").upper(),
         " ".join(str(n * 7919) for n in range(60)),
         " ".join(word * 3 for word in prose("long words").split()),
+        " ".join(f"{word} " * 5 for word in prose("stutter", 12).split()),
     ]
     limits = [prose(1, 19), prose(2, 20), "the same eight words come again and again " * 9]
     rows = [
@@ -84,7 +85,7 @@ def test_junk_goes_and_is_judged_against_its_own_source(spark):
     assert {row.doc_id for row in failed} == {300, 302, 900, 901, 902, 903, 904, 906, None}
     assert {(row.kept, row.distance) for row in failed} == {(False, None)}
     outliers = {row.doc_id for row in judged if not (row.kept or row.base_failed)}
-    assert outliers == {200, 201, 202, 203, 204, 412}
+    assert outliers == {200, 201, 202, 203, 204, 205, 412}
 
 
 @pytest.mark.usefixtures("as_if_huge")
