@@ -68,7 +68,8 @@ def judge_perplexity(docs: DataFrame, model: KneserNey, keep_share: float = 0.9)
     """:func:`score_perplexity`, with the ``threshold`` of each row's language and ``kept``.
 
     The threshold is the exact quantile ``keep_share`` of the perplexities of all documents of that
-    ``lang``. Documents up to it are kept, so ties stay together.
+    ``lang``. Documents up to it are kept, so ties stay together. Texts that the model was trained
+    on score far lower than others of the same quality.
 
     A text without words, null or empty, has no perplexity and is not kept. A null language is one
     of its own. Every row gets a result and counts in the quantile, also if it is repeated or has

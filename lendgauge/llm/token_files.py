@@ -5,8 +5,8 @@ A token folder holds two Parquet tables:
 * ``code`` has a single row: ``lengths``, one byte per id with the bits of its canonical code, and
   ``block_ids``. It is written last, so a folder that has it is complete.
 * ``documents`` has a row per document, ascending by ``doc_id`` from file to file: ``start`` (the
-  ids of all documents before it), ``n_tokens``, the bit stream ``content``, and ``checkpoints``,
-  the bit offset of every block in it.
+  ids of all documents before it), ``stop`` (with its own), ``n_tokens``, the bit stream
+  ``content``, and ``checkpoints``, the bit offset of every block in it.
 """
 
 from bisect import bisect_right
@@ -66,7 +66,8 @@ def write_token_files(
         .repartitionById(files, "file")
         .withColumn("start", start)
         .sortWithinPartitions("file", *_ORDER)
-        .select("doc_id", "start", "n_tokens", "checkpoints", "content")
+        .withColumn("stop", F.col("start") + F.col("n_tokens"))
+        .select("doc_id", "start", "stop", "n_tokens", "checkpoints", "content")
         .write.parquet(child(folder, "documents"))
     )
     header = [F.lit(code.lengths.tobytes()).alias("lengths"), F.lit(block_ids).alias("block_ids")]
@@ -87,13 +88,14 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 def read_token_range(spark: SparkSession, folder: str, first: int, end: int) -> DataFrame:
     """Like :func:`read_token_files`, for only the corpus's ids from ``first`` up to ``end``.
 
-    Documents are cut to the range, and only the blocks that reach into it are decoded.
+    Documents are cut to the range. Files outside it are skipped by their statistics, and only the
+    blocks that reach into it are decoded.
     """
     code = read_code(spark, folder)
     size, needed = code.block_ids, f"least(n_tokens, {end:d} - start)"
     blocks = (
         spark.read.parquet(child(folder, "documents"))
-        .where(f"{first:d} < {end:d} AND start < {end:d} AND start + n_tokens > {first:d}")
+        .where(f"{first:d} < {end:d} AND start < {end:d} AND stop > {first:d}")
         .selectExpr("*", f"int(greatest({first:d} - start, 0) DIV {size}) AS skip")
         .selectExpr(
             "doc_id",
