@@ -27,6 +27,12 @@ def require(spark: SparkSession, pattern: str) -> str:
     return str(pattern)
 
 
+def size(spark: SparkSession, location: str) -> int:
+    """The bytes of a file, or of all files in a folder."""
+    file_system, path = _locate(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
 def write_text(spark: SparkSession, location: str, text: str) -> None:
     """Write a small UTF-8 document as a single file."""
     file_system, path = _locate(spark, location)
