@@ -28,8 +28,16 @@ PIECE_VOCABULARY = "piece_bpe_32k.model"
 
 
 def read_corpus_table(spark: SparkSession, data: str, name: str = "documents") -> DataFrame:
-    """The table ``name`` of a data folder."""
-    return spark.read.parquet(files.require(spark, files.child(data, f"{name}.parquet")))
+    """The table ``name`` of a data folder.
+
+    One small file is usually one row group, which a single task would have to work through alone.
+    Its rows are therefore spread over the cores.
+    """
+    path = files.require(spark, files.child(data, f"{name}.parquet"))
+    table = spark.read.parquet(path)
+    if len(table.inputFiles()) == 1 and 1 < (megabytes := files.size(spark, path) >> 20) < 128:
+        return table.repartition(min(megabytes, spark.sparkContext.defaultParallelism))
+    return table
 
 
 def chat_transcripts(spark: SparkSession, data: str) -> DataFrame:
