@@ -10,9 +10,9 @@ from lendgauge.distributed.staging import stage, stage_measured
 def connected_components(links: DataFrame) -> DataFrame:
     """For links between the integers ``a`` and ``b``, each ``node`` and its component's ``root``.
 
-    The root is the component's smallest node, and has no row itself. In every round each node
+    The root is the component's smallest node, and has no row itself. In every phase each node
     hooks onto its smallest neighbour, the trees are flattened, and the links move to their roots.
-    Two rounds at least halve the nodes. Nothing is gathered per component, so one may be huge.
+    Two phases at least halve the nodes. Nothing is gathered per component, so one may be huge.
     """
     links, count = _distinct(links)
     roots = links.toDF("node", "root").limit(0)

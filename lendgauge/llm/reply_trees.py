@@ -69,7 +69,7 @@ def _one_per_message(messages: DataFrame, *columns: str) -> DataFrame:
 def _hops(links: DataFrame) -> tuple[list[Lookup], int]:
     """Table k leads from a message over 2^k messages, with their ``gain``, to the one ``above``.
 
-    Also the size of the largest tree; a longer way can only be going round a cycle.
+    Also the size of the largest tree; a longer way can only be circling in a cycle.
     """
     first = links.selectExpr(*_NODE, "parent_id AS above", "score AS gain")
     hops = [Lookup(first, *_NODE, nulls_match=True)]
