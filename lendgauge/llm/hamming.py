@@ -42,9 +42,10 @@ def close_pairs(fingerprints: DataFrame, max_distance: int, segments: int = 2) -
         rest = F.greatest(max_distance - half - F.bit_count("flip"), F.lit(0))
         entries = _split(crowded.attach_to(entries, "left"), radii, F.lit(half), half)
         probes = _split(crowded.attach_to(probes, "left"), radii, rest, max_distance - half)
+    # Spark's size estimates ignore how the rows multiply, so it must not choose to broadcast them.
     return (
         probes.selectExpr("bucket", "flip", "fingerprint AS a")
-        .join(entries.selectExpr("bucket", "fingerprint AS b"), "bucket")
+        .join(entries.selectExpr("bucket", "fingerprint AS b").hint("merge"), "bucket")
         .where(f"(flip != 0 OR a > b) AND bit_count(a ^ b) <= {max_distance:d}")
         .select("a", "b")
     )
