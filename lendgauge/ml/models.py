@@ -18,7 +18,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendgauge.distributed.staging import MIN_TASK_ROWS, materialize, run_together, stage
+from lendgauge.distributed.staging import (
+    MIN_TASK_ROWS,
+    materialize,
+    run_together,
+    stage,
+    without_tiny_tasks,
+)
 from lendgauge.ml.features import STANDARD_FEATURES, Features, TrainingSet, training_sets
 from lendgauge.ml.split import SEED
 
@@ -33,8 +39,6 @@ BOOSTING_SETTINGS = {"maxIter": 10, "maxDepth": 3, "stepSize": 0.3, "minInstance
 COEFFICIENT_SCHEMA = "feature string, category string, coefficient double"
 IMPORTANCE_SCHEMA = "feature string, importance double"
 
-_MIN_SOLVER_ROWS = 40_000
-
 
 @dataclass(frozen=True)
 class DefaultModel:
@@ -57,20 +61,20 @@ class _Encoded(NamedTuple):
 
 
 def fit_logistic(examples: DataFrame, sets: Sequence[TrainingSet]) -> list[DefaultModel]:
-    """Logistic regression with an L2 penalty of strength C = 1, for each training set.
-
-    The solver makes a hundred passes or more, so even a small book is spread over the idle cores.
-    """
-    spark, rows = examples.sparkSession, _most_rows(sets)
-    idle_cores = min(spark.sparkContext.defaultParallelism // len(sets), rows // _MIN_SOLVER_ROWS)
-    laid_out = _laid_out(examples, max(rows // MIN_TASK_ROWS + 1, idle_cores))
-    return run_together(spark, [partial(_fit_linear, laid_out, one) for one in sets])
+    """Logistic regression with an L2 penalty of strength C = 1, for each training set."""
+    return run_together(examples.sparkSession, [partial(_fit_linear, examples, s) for s in sets])
 
 
 def fit_boosted(examples: DataFrame, sets: Sequence[TrainingSet]) -> list[DefaultModel]:
-    """Gradient-boosted trees for each training set."""
-    laid_out = _laid_out(examples, _most_rows(sets) // MIN_TASK_ROWS + 1)
-    return run_together(examples.sparkSession, [partial(_fit_trees, laid_out, one) for one in sets])
+    """Gradient-boosted trees for each training set.
+
+    The learner samples its split points by position. The rows are therefore laid out by their
+    content alone, which gives the same trees on every run.
+    """
+    tasks = max(sum(one.preparation.label_counts) for one in sets) // MIN_TASK_ROWS + 1
+    spread = examples.repartition(tasks, *examples.columns)
+    laid_out = materialize(spread.sortWithinPartitions(*examples.columns))
+    return run_together(examples.sparkSession, [partial(_fit_trees, laid_out, s) for s in sets])
 
 
 LEARNERS = {LOGISTIC: fit_logistic, BOOSTED: fit_boosted}
@@ -93,19 +97,6 @@ def with_probability(pipeline: PipelineModel, rows: DataFrame) -> DataFrame:
     return scored.select(*rows.columns, probability.alias("probability"))
 
 
-def _most_rows(sets: Sequence[TrainingSet]) -> int:
-    return max(sum(one.preparation.label_counts) for one in sets)
-
-
-def _laid_out(examples: DataFrame, tasks: int) -> DataFrame:
-    """The rows arranged by their content alone.
-
-    The tree learner samples its split points by position, and so gives the same trees on every run.
-    """
-    spread = examples.repartition(tasks, *examples.columns)
-    return materialize(spread.sortWithinPartitions(*examples.columns))
-
-
 def _fit_linear(examples: DataFrame, training: TrainingSet) -> DefaultModel:
     encoder, rows, slots = _encode(examples, training)
     # Spark minimises the mean loss, and the weights add up to the number of rows.
@@ -172,7 +163,7 @@ def _encode(examples: DataFrame, training: TrainingSet) -> _Encoded:
         indexer = StringIndexer(inputCols=list(labels), outputCols=indexes, handleInvalid="keep")
         stages += [indexer, OneHotEncoder(inputCols=indexes, outputCols=indicators)]
     stages.append(VectorAssembler(inputCols=[*numbers, *indicators], outputCol="features"))
-    rows = examples.where(training.condition)
+    rows = without_tiny_tasks(examples.where(training.condition), sum(preparation.label_counts))
     encoder = Pipeline(stages=stages).fit(rows)
 
     slots = [(name, "") for name in numeric]
