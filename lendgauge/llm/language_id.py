@@ -18,14 +18,12 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from lendgauge.distributed.staging import collect_small, stage
-from lendgauge.llm.batches import Columns, map_chunks, split_words
+from lendgauge.llm.batches import Columns, map_chunks, run_starts, split_words
 from lendgauge.llm.corpus import texts, training_sample
-from lendgauge.llm.lattice import Lattice, PieceTrie
+from lendgauge.llm.lattice import STRETCH_CHARS, Lattice, PieceTrie
 
 UNDETERMINED = "und"
 WORD_START = "\N{LOWER ONE EIGHTH BLOCK}"
-# Longer runs of letters are scored in stretches of this length, whose probabilities fit a double.
-STRETCH_CHARS = 28
 SMOOTHING = 0.05
 _STRETCHES_PER_LATTICE = 20_000
 
@@ -102,19 +100,16 @@ def _words(chunk: pa.RecordBatch) -> tuple[pa.Array, np.ndarray]:
 
 
 def _lattices(trie: PieceTrie, words: pa.Array) -> Iterator[tuple[Lattice, np.ndarray]]:
-    """Lattices of bounded size over the stretches of ``words``, with the word of each stretch."""
-    stretches = []
-    for word in words.to_numpy(zero_copy_only=False):
-        marked = WORD_START + word
-        if len(marked) <= STRETCH_CHARS:
-            stretches.append(marked)
-        else:
-            starts = range(0, len(marked), STRETCH_CHARS)
-            stretches.extend(marked[start : start + STRETCH_CHARS] for start in starts)
-    owners = np.repeat(np.arange(len(words)), pc.utf8_length(words).to_numpy() // STRETCH_CHARS + 1)
-    for start in range(0, len(stretches), _STRETCHES_PER_LATTICE):
-        some = slice(start, start + _STRETCHES_PER_LATTICE)
-        yield Lattice(trie, stretches[some]), owners[some]
+    """Lattices over batches of ``words``, each with the places of its words.
+
+    Long words are batched apart, as only they need the passes that link their stretches.
+    """
+    marked = WORD_START + words.to_numpy(zero_copy_only=False)
+    stretches = pc.utf8_length(words).to_numpy() // STRETCH_CHARS + 1
+    for alike in (np.flatnonzero(stretches == 1), np.flatnonzero(stretches > 1)):
+        batch = np.cumsum(stretches[alike]) // _STRETCHES_PER_LATTICE
+        for some in np.split(alike, run_starts(batch))[1:]:
+            yield Lattice(trie, marked[some]), some
 
 
 def _count_words(chunk: pa.RecordBatch) -> Columns:
@@ -153,7 +148,7 @@ def _predict(
     for number, model in enumerate(probabilities.value):
         per_word = np.zeros(len(coded.dictionary))
         for lattice, owners in lattices:
-            np.add.at(per_word, owners, np.log(lattice.likelihoods(model)))
+            per_word[owners] = lattice.log_likelihoods(model)
         log_likelihoods[number] = np.bincount(owner, per_word[codes], len(chunk))
 
     has_letter = pc.match_substring_regex(chunk["text"], r"\pL").to_numpy(zero_copy_only=False)

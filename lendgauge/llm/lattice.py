@@ -6,9 +6,11 @@ from itertools import count
 import numpy as np
 import pandas as pd
 
-from lendgauge.llm.batches import offsets_of
+from lendgauge.llm.batches import offsets_of, ranges, run_starts
 
 UNKNOWN_PIECE = 0
+# The probability of so many characters, each a piece of its own, still fits a double.
+STRETCH_CHARS = 28
 _CODE_POINTS = 0x110000
 
 
@@ -16,7 +18,7 @@ class PieceTrie:
     """The ``pieces`` of a vocabulary, numbered from 1; 0 stands for any character it lacks."""
 
     def __init__(self, pieces: Sequence[str]):
-        self.size = len(pieces) + 1
+        self.size, self.longest = len(pieces) + 1, max(map(len, pieces), default=1)
         nodes, ends = {}, {}
         for number, piece in enumerate(pieces, 1):
             node = 0
@@ -33,24 +35,42 @@ class PieceTrie:
 
 
 class Lattice:
-    """The segmentations of many short, non-empty ``words`` at once.
+    """The segmentations of many non-empty ``words`` at once.
 
     A point lies before each character and after each word. An arc is a piece that leads from one
-    point to another. Arcs come in bundles of one place within the word and one length, earlier
-    places first, so a bundle can be handled by one array operation.
+    point to another. Long words are cut into *stretches*, which are worked on side by side. Arcs
+    come in bundles of one place within the stretch and one length, earlier places first, so a
+    bundle can be handled by one array operation.
+
+    An arc may overshoot its stretch and land on one of the first points of the next. The shares of
+    these landings are handed on, rescaled, so no segmentation is lost and nothing underflows.
     """
 
     def __init__(self, trie: PieceTrie, words: Sequence[str]):
         lengths = np.array([len(word) for word in words], np.int64)
-        offsets = offsets_of(lengths + 1)
-        characters = np.frombuffer(" ".join(words).encode("utf-32-le"), "<u4")
-        self._points, self._firsts, self._lasts = offsets[-1], offsets[:-1], offsets[1:] - 1
+        span, offsets = max(STRETCH_CHARS, trie.longest), offsets_of(lengths)
+        stretches = -(-lengths // span)
+        self._word, rank = np.repeat(np.arange(len(words)), stretches), ranges(0, stretches)
+        begins = offsets[self._word] + rank * span
+        left = offsets[self._word + 1] - begins
+
+        # The second stretches of all words, then the third ones, and so on.
+        by_rank = np.argsort(rank, kind="stable")
+        self._continuing = np.split(by_rank, run_starts(rank[by_rank]))[2:]
+        landings, own = np.arange(trie.longest if self._continuing else 1), np.minimum(left, span)
+        points = offsets_of(own + len(landings))
+        self._points, firsts = points[-1], points[:-1]
+        self._entries = firsts[:, None] + landings
+        self._exits = self._entries + own[:, None]
+
+        characters = np.frombuffer("".join(words).encode("utf-32-le"), "<u4")
+        following = characters.take(ranges(begins, np.diff(points)), mode="clip")
         self._bundles: list[tuple[np.ndarray, int, np.ndarray]] = []
-        for place in range(lengths.max(initial=0)):
-            starts, room = self._firsts[lengths > place] + place, lengths[lengths > place] - place
+        for place in range(own.max(initial=0)):
+            starts, room = firsts[own > place] + place, left[own > place] - place
             nodes = np.zeros(len(starts), np.int64)
             for length in count(1):
-                nodes = trie.step(nodes, characters[starts + length - 1])
+                nodes = trie.step(nodes, following[starts + length - 1])
                 pieces = trie.piece_at[nodes]
                 is_arc = (pieces != UNKNOWN_PIECE) | (length == 1)
                 self._bundles.append((starts[is_arc], length, pieces[is_arc]))
@@ -59,14 +79,18 @@ class Lattice:
                     break
                 starts, room, nodes = starts[goes_on], room[goes_on], nodes[goes_on]
 
-    def likelihoods(self, probabilities: np.ndarray) -> np.ndarray:
-        """Each word's probability, summed over its segmentations, given those of the pieces."""
-        return self._forward(probabilities)[self._lasts]
+    def log_likelihoods(self, probabilities: np.ndarray) -> np.ndarray:
+        """The log of each word's probability, summed over its segmentations."""
+        forward = self._forward(probabilities, self._arrivals(self._transfers(probabilities)))
+        return np.bincount(self._word, np.log(forward[self._exits].sum(axis=1)))
 
     def expected_counts(self, probabilities: np.ndarray, times: np.ndarray) -> np.ndarray:
         """How often each piece is expected to be used if each word occurs so many ``times``."""
-        forward, backward = self._forward(probabilities), np.zeros(self._points)
-        backward[self._lasts] = times / forward[self._lasts]
+        transfers = self._transfers(probabilities)
+        forward = self._forward(probabilities, self._arrivals(transfers))
+        prospects, backward = self._prospects(transfers), np.zeros(self._points)
+        weights = times[self._word] / (forward[self._exits] * prospects).sum(axis=1)
+        backward[self._exits] = prospects * weights[:, None]
         counts = np.zeros(len(probabilities))
         for starts, length, pieces in reversed(self._bundles):
             onward = probabilities[pieces] * backward[starts + length]
@@ -74,9 +98,40 @@ class Lattice:
             np.add.at(counts, pieces, forward[starts] * onward)
         return counts
 
-    def _forward(self, probabilities: np.ndarray) -> np.ndarray:
+    def _forward(self, probabilities: np.ndarray, arrivals: np.ndarray) -> np.ndarray:
         forward = np.zeros(self._points)
-        forward[self._firsts] = 1
+        forward[self._entries] = arrivals
         for starts, length, pieces in self._bundles:
             forward[length:][starts] += forward[starts] * probabilities[pieces]
         return forward
+
+    def _transfers(self, probabilities: np.ndarray) -> np.ndarray | None:
+        """Per stretch, the probability of the ways from each entry to each exit, if needed."""
+        if not self._continuing:
+            return None
+        stretches, landings = self._entries.shape
+        transfers = np.empty((stretches, landings, landings))
+        for entry, only in enumerate(np.eye(landings)):
+            transfers[:, entry] = self._forward(probabilities, only)[self._exits]
+        return transfers
+
+    def _arrivals(self, transfers: np.ndarray | None) -> np.ndarray:
+        """Per stretch, the relative probability of the ways that lead to each of its entries."""
+        shares = self._on_first_landing()
+        for later in self._continuing:
+            reached = np.einsum("si,sij->sj", shares[later - 1], transfers[later - 1])
+            shares[later] = reached / reached.sum(axis=1, keepdims=True)
+        return shares
+
+    def _prospects(self, transfers: np.ndarray | None) -> np.ndarray:
+        """Per stretch, the relative probability of the rest of the word from each of its exits."""
+        shares = self._on_first_landing()
+        for later in reversed(self._continuing):
+            ahead = np.einsum("sij,sj->si", transfers[later], shares[later])
+            shares[later - 1] = ahead / ahead.sum(axis=1, keepdims=True)
+        return shares
+
+    def _on_first_landing(self) -> np.ndarray:
+        shares = np.zeros(self._entries.shape)
+        shares[:, 0] = 1
+        return shares

@@ -1,6 +1,8 @@
 """The forward algorithm against listing all segmentations, and accuracy on held-out texts."""
 
 import math
+import random
+from decimal import Decimal
 from itertools import product
 
 import numpy as np
@@ -39,10 +41,39 @@ def test_sums_and_expected_counts_cover_all_segmentations():
         for way, chance in ways:
             np.add.at(counts, way, weight * chance / sums[-1])
     lattice = Lattice(PieceTrie(PIECES), WORDS)
-    assert lattice.likelihoods(model) == pytest.approx(sums, rel=1e-12, abs=0)
+    assert np.exp(lattice.log_likelihoods(model)) == pytest.approx(sums, rel=1e-12, abs=0)
     assert lattice.expected_counts(model, times) == pytest.approx(counts)
 
 
+def forward_backward(word, model):
+    """One word's log likelihood and expected counts, in decimals, which do not underflow."""
+    arcs = [
+        (start, end, PIECES.index(word[start:end]) + 1 if word[start:end] in PIECES else 0)
+        for start in range(len(word))
+        for end in range(start + 1, min(start + 4, len(word)) + 1)
+        if word[start:end] in PIECES or end == start + 1
+    ]
+    forward, backward, counts = [1] + [0] * len(word), [0] * len(word) + [1], np.zeros(len(model))
+    for start, end, piece in arcs:
+        forward[end] += forward[start] * Decimal(model[piece])
+    for start, end, piece in reversed(arcs):
+        onward = Decimal(model[piece]) * backward[end]
+        backward[start] += onward
+        counts[piece] += float(forward[start] * onward / forward[-1])
+    return float(forward[-1].ln()), counts
+
+
+def test_pieces_that_cross_the_stretches_of_a_long_word_are_summed_too():
+    model, dice = np.random.default_rng(3).dirichlet(np.ones(len(PIECES) + 1)), random.Random(3)
+    sizes = [*range(1, 90), 3000]
+    words = ["".join(dice.choices([*PIECES, "z"], k=size))[:size] for size in sizes]
+    words += ["b" + "ab" * 14, "ab" * 15, "b" + "ab" * 40]
+    logs, counts = zip(*(forward_backward(word, model) for word in words), strict=True)
+    lattice, times = Lattice(PieceTrie(PIECES), words), np.arange(len(words)) % 4 + 1
+    assert lattice.log_likelihoods(model) == pytest.approx(logs, rel=1e-12)
+    assert lattice.expected_counts(model, times) == pytest.approx(times @ np.array(counts))
+
+
 @pytest.fixture(scope="module")
 def models(spark):
     rows = [doc(n, prose(n, lang=lang), lang) for n in range(60) for lang in SYLLABLES]
