@@ -60,6 +60,14 @@ def with_text(found: DataFrame, changed: Column, text: Column) -> DataFrame:
     return rewritten.select(row.alias("row")).select("row.*")
 
 
+def distinct_texts(docs: DataFrame) -> DataFrame:
+    """Every ``text`` once. Only the texts whose hash occurs twice or more are shuffled."""
+    rows = docs.select(hash_of(text_of()).alias("digest"), text_of().alias("text"))
+    copied = Lookup(rows.groupBy("digest").count().where("count > 1").select("digest"), "digest")
+    originals = stage(copied.attach_to(rows, "semi").select("text").distinct())
+    return copied.attach_to(rows, "anti").select("text").unionByName(originals)
+
+
 def training_sample(docs: DataFrame, max_bytes: int, by: Sequence[str] = ()) -> DataFrame:
     """Whole, distinct texts in the order of their hashes, until ``max_bytes`` per group is reached.
 

@@ -2,11 +2,14 @@
 
 The probability of a word needs the counts of every ending of its n-gram and of their contexts. All
 of these have the same word before the last, so that word chooses the shard, and one shard answers
-the whole question. Only the unigrams, one per word of the vocabulary, go everywhere.
+the whole question. A shard stores its longest n-grams and derives the shorter ones when opened.
+The bigrams of a word that spans several shards are summed over them and copied to each. Only the
+unigrams, one per word of the vocabulary, go everywhere.
 """
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -16,11 +19,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendgauge.distributed.staging import stage, stage_measured
-from lendgauge.llm.batches import Columns, map_chunks, map_groups, run_starts
-from lendgauge.llm.corpus import training_sample
-from lendgauge.llm.ngrams import BEGIN, RESERVED_IDS, UNKNOWN, NgramCoder, pack, unpack, words_of
-
-NGRAMS_PER_SHARD = 250_000
+from lendgauge.llm.batches import (
+    Columns,
+    arrow_layout,
+    list_array,
+    map_chunks,
+    map_groups,
+    run_starts,
+)
+from lendgauge.llm.corpus import distinct_texts
+from lendgauge.llm.ngrams import (
+    BEGIN,
+    RESERVED_IDS,
+    UNKNOWN,
+    NgramCoder,
+    ShardMap,
+    pack_by_shard,
+    words_of,
+)
+from lendgauge.llm.packed_rows import pack_rows, unpack_rows
+
+NGRAMS_PER_SHARD = 2_000_000
+COUNTING_BYTES = 8 << 20
+_RARE = range(1, 5)
+_LISTED = "array<struct<ngram bigint, times bigint>>"
+_SHARD = (
+    f"shard int, counts binary, split_bigrams {_LISTED}, unigrams {_LISTED},"
+    " rare array<struct<length int, times bigint, ngrams bigint>>"
+)
+
+Counts = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -32,57 +60,48 @@ class Smoothing:
     """
 
     coder: NgramCoder
-    shards: int
+    shards: ShardMap
     discounts: dict[int, np.ndarray]
     unigrams: np.ndarray
     unknown_words: int
 
-    def shard_of(self, ngrams: np.ndarray) -> np.ndarray:
-        """The shard that holds all counts needed for each n-gram."""
-        return (ngrams >> self.coder.bits & self.coder.mask(1)) % self.shards
-
 
 @dataclass(frozen=True)
 class KneserNey:
-    """A trained model. ``counts`` has a row of packed n-grams and counts per shard and order."""
+    """A trained model. A row of ``counts`` packs n-grams of one ``length`` for one ``shard``."""
 
     smoothing: Smoothing
     counts: DataFrame
 
 
 def train_kneser_ney(
-    trusted: DataFrame, order: int = 3, vocabulary_size: int = 65_536, max_bytes: int = 16_000_000
+    trusted: DataFrame, order: int = 3, vocabulary_size: int = 65_536
 ) -> KneserNey:
-    """Count the n-grams of a sample of ``max_bytes`` of distinct, whole ``trusted`` texts.
+    """Count every n-gram of all distinct ``trusted`` texts; more text makes more shards.
 
-    Every n-gram of the sample is kept. The vocabulary is its most frequent words, of equals the
-    first by name. Without any trusted text, the model knows no word.
+    Nothing is sampled or pruned. The vocabulary is the most frequent words, of equals the first by
+    name. A null text is empty, and other columns are ignored. Without any trusted text, the model
+    knows no word.
     """
-    sample = training_sample(trusted, max_bytes)
-    counted = map_chunks(sample, _count_words, "word string, times bigint")
-    words, seen = stage_measured(_summed(counted, "word"), words=F.count("*"))
-    common = words.orderBy(F.desc("times"), "word").take(vocabulary_size - RESERVED_IDS)
-    coder = NgramCoder([row.word for row in common], order)
-
-    # The highest order counts occurrences; the others count the distinct words that come before.
-    counted = map_chunks(sample, partial(_count_ngrams, coder), "ngram bigint, times bigint")
-    rare = {f"seen_{times}": F.count_if(F.col("times") == times) for times in range(1, 5)}
-    tables, discounts, total = {}, {}, 0
-    for length in range(order, 0, -1):
-        table, measured = stage_measured(_summed(counted, "ngram"), all=F.count("*"), **rare)
-        tables[length], total = table.withColumn("length", F.lit(length)), total + measured["all"]
-        discounts[length] = estimate_discounts(*(measured[times] for times in rare))
-        counted = table.selectExpr(f"ngram & {coder.mask(length - 1)}L AS ngram", "1L AS times")
-
-    shards = total // NGRAMS_PER_SHARD + 1
-    unigrams = _unigram_probabilities(tables.pop(1).toArrow(), coder.id_count, discounts[1])
-    sharded = reduce(DataFrame.unionByName, tables.values()).selectExpr(
-        "*", f"int((shiftright(ngram, {coder.bits}) & {coder.mask(1)}) % {shards}) AS shard"
+    distinct = distinct_texts(trusted)
+    coder, shards, unknown_words = _vocabulary(distinct, order, vocabulary_size)
+    count = partial(_count_ngrams, coder, shards)
+    counted = map_chunks(distinct, count, "shard int, counts binary", chunk_bytes=COUNTING_BYTES)
+    longest = stage(_merged_shards(counted, coder, shards))
+
+    bigrams = stage(_summed(longest.selectExpr("inline(split_bigrams)"), "ngram"))
+    by_word = bigrams.withColumn("word", F.shiftright("ngram", coder.bits))
+    pack = partial(_pack_bigrams, coder, shards)
+    spanning = stage(map_groups(by_word, ["word"], pack, "first int, last int, counts binary"))
+    counts = longest.selectExpr("shard", f"{order} AS length", "counts").unionByName(
+        spanning.selectExpr("explode(sequence(first, last)) AS shard", "2 AS length", "counts")
     )
-    schema = "shard int, length int, gaps array<binary>, times array<binary>"
-    counts = stage(map_groups(sharded, ["shard", "length"], _pack_counts, schema))
-    unknown_words = seen["words"] - len(common) + 1
-    return KneserNey(Smoothing(coder, shards, discounts, unigrams, unknown_words), counts)
+
+    endings = bigrams.selectExpr(f"ngram & {coder.mask(1)}L AS ngram", "1L AS times")
+    unigrams = stage(_summed(longest.selectExpr("inline(unigrams)").unionByName(endings), "ngram"))
+    discounts = _discounts(longest.selectExpr("inline(rare)"), {1: unigrams, 2: bigrams}, order)
+    lowest = _unigram_probabilities(unigrams.toArrow(), coder.id_count, discounts[1])
+    return KneserNey(Smoothing(coder, shards, discounts, lowest, unknown_words), counts)
 
 
 def estimate_discounts(*ngrams_seen: int) -> np.ndarray:
@@ -104,18 +123,26 @@ class Shard:
 
     def __init__(self, smoothing: Smoothing, counts: pa.Table):
         self._smoothing, self._orders = smoothing, []
-        for row in sorted(counts.to_pylist(), key=lambda row: row["length"]):
-            ngrams, times = np.cumsum(unpack(row["gaps"])), unpack(row["times"])
-            contexts = ngrams >> smoothing.coder.bits
+        coder, rows = smoothing.coder, counts.to_pylist()
+        stored = {
+            length: _added([_unpacked(coder, r["counts"]) for r in rows if r["length"] == length])
+            for length in {2, coder.order}
+        }
+        tables = _all_orders(coder, stored[coder.order])
+        if coder.order > 2:
+            whole = ~smoothing.shards.is_split(tables[2][0])
+            tables[2] = _added([_where(tables[2], whole), stored[2]])
+        for length, (ngrams, times) in sorted(tables.items()):
+            contexts = ngrams >> coder.bits
             firsts = run_starts(contexts)
             totals = np.add.reduceat(times, firsts)
-            discounts = smoothing.discounts[row["length"]][np.minimum(times, 3)]
+            discounts = smoothing.discounts[length][np.minimum(times, 3)]
             shares = (times - discounts) / np.repeat(totals, np.diff(firsts, append=len(times)))
             backoffs = np.add.reduceat(discounts, firsts) / totals
             # A miss has the index -1, and so finds the appended value.
             self._orders.append(
                 (
-                    smoothing.coder.mask(row["length"]),
+                    coder.mask(length),
                     (pd.Index(ngrams), np.append(shares, 0)),
                     (pd.Index(contexts[firsts]), np.append(backoffs, 1)),
                 )
@@ -137,14 +164,94 @@ def _summed(counted: DataFrame, key: str) -> DataFrame:
     return counted.groupBy(key).agg(F.sum("times").alias("times"))
 
 
+def _vocabulary(texts: DataFrame, order: int, size: int) -> tuple[NgramCoder, ShardMap, int]:
+    """The coder, shards balanced by the words' frequencies, and the number of unknown words."""
+    counted = _summed(map_chunks(texts, _count_words, "word string, times bigint"), "word")
+    words, seen = stage_measured(
+        counted,
+        words=F.count("word"),
+        uses=F.expr("coalesce(sum(if(word IS NULL, 0, times)), 0)"),
+        texts=F.expr("coalesce(sum(if(word IS NULL, times, 0)), 0)"),
+    )
+    common = words.dropna().orderBy(F.desc("times"), "word").take(size - RESERVED_IDS)
+    coder, uses = NgramCoder([row.word for row in common], order), [row.times for row in common]
+    occurrences = np.array([0] * RESERVED_IDS + uses, np.int64)
+    occurrences[[UNKNOWN, BEGIN]] = seen["uses"] - sum(uses), seen["texts"]
+    return coder, ShardMap(coder, occurrences, NGRAMS_PER_SHARD), seen["words"] - len(common) + 1
+
+
 def _count_words(chunk: pa.RecordBatch) -> Columns:
-    counted = words_of(chunk["text"])[0].value_counts()
+    """The word null counts the texts."""
+    words = words_of(chunk["text"])[0]
+    counted = pa.concat_arrays([words, pa.nulls(len(chunk), words.type)]).value_counts()
     return {"word": counted.field("values"), "times": counted.field("counts")}
 
 
-def _count_ngrams(coder: NgramCoder, chunk: pa.RecordBatch) -> Columns:
+def _count_ngrams(coder: NgramCoder, shards: ShardMap, chunk: pa.RecordBatch) -> Columns:
     ngrams, times = np.unique(coder.encode(chunk["text"])[0], return_counts=True)
-    return {"ngram": ngrams, "times": times}
+    shard, order = shards.shard_of(ngrams), coder.column_order(ngrams, coder.order)
+    order = order[np.argsort(shard[order], kind="stable")]
+    columns = [*coder.columns(ngrams[order], coder.order), times[order]]
+    numbers, packed = zip(*pack_by_shard(shard[order], columns), strict=True)
+    return {"shard": numbers, "counts": packed}
+
+
+def _merged_shards(counted: DataFrame, coder: NgramCoder, shards: ShardMap) -> DataFrame:
+    """Add up each shard's counts as they arrive, so that a task holds only distinct n-grams."""
+    layout = arrow_layout(_SHARD)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, waiting = [], 0
+        for batch in batches:
+            for packed in batch["counts"]:
+                parts.append(_unpacked(coder, packed.as_py()))
+                waiting += len(parts[-1][0])
+                if waiting > NGRAMS_PER_SHARD // 2:
+                    parts, waiting = [_added(parts)], 0
+        described = _described(coder, shards, _added(parts))
+        yield pa.RecordBatch.from_pydict({"shard": batch["shard"][:1], **described}, layout)
+
+    return counted.groupBy("shard").applyInArrow(merge, _SHARD)
+
+
+def _described(coder: NgramCoder, shards: ShardMap, longest: Counts) -> Columns:
+    """A shard's packed counts, and its part of the sums that are taken over all shards."""
+    tables = _all_orders(coder, longest)
+    # In a bigram model no earlier word spreads a pivot, so its first shard has all its counts.
+    is_split = shards.is_split(tables[2][0]) & (coder.order > 2)
+    split, tables[2] = _where(tables[2], is_split), _where(tables[2], ~is_split)
+    rare = [
+        (length, count, np.count_nonzero(times == count))
+        for length, (_, times) in tables.items()
+        for count in _RARE
+    ]
+    return {
+        "counts": [_packed(coder, longest, coder.order)],
+        "split_bigrams": _listed(split),
+        "unigrams": _listed(np.unique(tables[2][0] & coder.mask(1), return_counts=True)),
+        "rare": [rare],
+    }
+
+
+def _all_orders(coder: NgramCoder, longest: Counts) -> dict[int, Counts]:
+    """The highest order counts occurrences; the others count the distinct words before."""
+    tables = {coder.order: longest}
+    for length in range(coder.order - 1, 1, -1):
+        tables[length] = np.unique(tables[length + 1][0] & coder.mask(length), return_counts=True)
+    return tables
+
+
+def _discounts(rare: DataFrame, others: dict[int, DataFrame], order: int) -> dict[int, np.ndarray]:
+    """Each order's discounts, from the shards' ``rare`` n-grams and the tables of the others."""
+    for length, table in others.items():
+        listed = table.where(F.col("times").isin(*_RARE))
+        rare = rare.unionByName(listed.selectExpr(f"{length} AS length", "times", "1L AS ngrams"))
+    totals = rare.groupBy("length", "times").sum("ngrams").collect()
+    seen = {(length, times): ngrams for length, times, ngrams in totals}
+    return {
+        length: estimate_discounts(*(seen.get((length, times), 0) for times in _RARE))
+        for length in range(1, order + 1)
+    }
 
 
 def _unigram_probabilities(table: pa.Table, id_count: int, discounts: np.ndarray) -> np.ndarray:
@@ -155,12 +262,35 @@ def _unigram_probabilities(table: pa.Table, id_count: int, discounts: np.ndarray
     return shares + (np.arange(id_count) != BEGIN) * (1 - shares.sum()) / (id_count - 1)
 
 
-def _pack_counts(rows: pa.Table) -> Columns:
-    ngrams = rows["ngram"].to_numpy()
-    order = np.argsort(ngrams)
-    return {
-        "shard": [rows["shard"][0].as_py()],
-        "length": [rows["length"][0].as_py()],
-        "gaps": [pack(np.diff(ngrams[order], prepend=0))],
-        "times": [pack(rows["times"].to_numpy()[order])],
-    }
+def _pack_bigrams(coder: NgramCoder, shards: ShardMap, rows: pa.Table) -> Columns:
+    word, counts = rows["word"][0].as_py(), (rows["ngram"].to_numpy(), rows["times"].to_numpy())
+    first, last = shards.first[word], shards.last[word]
+    return {"first": [first], "last": [last], "counts": [_packed(coder, counts, 2)]}
+
+
+def _packed(coder: NgramCoder, counts: Counts, length: int) -> bytes:
+    ngrams, times = _where(counts, coder.column_order(counts[0], length))
+    return pack_rows([*coder.columns(ngrams, length), times])
+
+
+def _unpacked(coder: NgramCoder, packed: bytes) -> Counts:
+    *words, times = unpack_rows(packed)
+    return coder.joined(words), times
+
+
+def _added(parts: Sequence[Counts]) -> Counts:
+    """The sum of some counts, sorted by n-gram."""
+    none = np.zeros(0, np.int64)
+    ngrams, times = map(np.concatenate, zip((none, none), *parts, strict=True))
+    ngrams, times = _where((ngrams, times), np.argsort(ngrams))
+    firsts = run_starts(ngrams)
+    return ngrams[firsts], np.add.reduceat(times, firsts)
+
+
+def _where(counts: Counts, chosen: np.ndarray) -> Counts:
+    return counts[0][chosen], counts[1][chosen]
+
+
+def _listed(counts: Counts) -> pa.Array:
+    entries = pa.StructArray.from_arrays(counts, ["ngram", "times"])
+    return list_array(entries, np.array([0, len(entries)]))

@@ -1,17 +1,19 @@
-"""Word n-grams as integers, and a compact form in which arrays of them cross the shuffle.
+"""Word n-grams as integers, and their division into shards of even size.
 
 An n-gram is one integer with the id of its last word in the lowest bits. Masking it gives its
 shorter endings, and shifting it gives its context.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 
-from lendgauge.llm.batches import offsets_of, ranges, split_words
+from lendgauge.llm.batches import offsets_of, ranges, run_starts, split_words
+from lendgauge.llm.packed_rows import pack_rows
 
 UNKNOWN, BEGIN, END = 0, 1, 2
 RESERVED_IDS = 3
@@ -48,19 +50,53 @@ class NgramCoder:
             ngrams |= np.where(position < back, BEGIN, np.roll(ids, back)) << back * self.bits
         return ngrams, n_words + 1
 
+    def columns(self, ngrams: np.ndarray, length: int) -> list[np.ndarray]:
+        """The words of n-grams of one ``length``: the context backwards, then the last word."""
+        return [ngrams >> back * self.bits & self.mask(1) for back in (*range(1, length), 0)]
 
-def pack(values: np.ndarray) -> list[bytes]:
-    """Non-negative integers, compressed byte plane by byte plane; common words have small ids."""
-    planes = values.astype("<i8").view(np.uint8).reshape(-1, 8).T
-    used = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
-    compressor = zstandard.ZstdCompressor(level=1)
-    return [compressor.compress(plane.tobytes()) for plane in planes[:used]]
+    def joined(self, columns: Sequence[np.ndarray]) -> np.ndarray:
+        """The inverse of :meth:`columns`."""
+        return self._number([*columns[-2::-1], columns[-1]])
 
+    def column_order(self, ngrams: np.ndarray, length: int) -> np.ndarray:
+        """The permutation that sorts n-grams by their :meth:`columns`."""
+        return np.argsort(self._number(self.columns(ngrams, length)))
 
-def unpack(planes: Sequence[bytes]) -> np.ndarray:
-    """The inverse of :func:`pack`."""
-    columns = [np.frombuffer(zstandard.decompress(plane), np.uint8) for plane in planes]
-    values = np.zeros((len(columns[0]), 8), np.uint8)
-    for number, column in enumerate(columns):
-        values[:, number] = column
-    return values.reshape(-1).view("<i8")
+    def _number(self, words: Sequence[np.ndarray]) -> np.ndarray:
+        return reduce(lambda number, word: number << self.bits | word, words)
+
+
+class ShardMap:
+    """Assigns n-grams to shards by their last word but one, the *pivot*.
+
+    Each word gets a stretch of a line as long as its ``occurrences``, and the line is cut into
+    shards of ``shard_size``. A frequent word thus spans many shards, and the word before it
+    chooses among them.
+    """
+
+    _MIXER = np.uint64(0x9E3779B97F4A7C15)
+
+    def __init__(self, coder: NgramCoder, occurrences: np.ndarray, shard_size: int):
+        self._coder, self._size, self._widths = coder, shard_size, np.maximum(occurrences, 1)
+        line = offsets_of(self._widths)
+        self._starts = line[:-1]
+        self.first, self.last = line[:-1] // shard_size, (line[1:] - 1) // shard_size
+
+    def __len__(self) -> int:
+        return int(self.last[-1]) + 1
+
+    def shard_of(self, ngrams: np.ndarray) -> np.ndarray:
+        """The shard that holds all counts needed for each n-gram."""
+        pivot, before, _ = self._coder.columns(ngrams, 3)
+        draw = (before.astype(np.uint64) * self._MIXER >> np.uint64(32)) / 2**32
+        return (self._starts[pivot] + (draw * self._widths[pivot]).astype(np.int64)) // self._size
+
+    def is_split(self, bigrams: np.ndarray) -> np.ndarray:
+        """Whether each bigram's first word spans several shards."""
+        return (self.first < self.last)[bigrams >> self._coder.bits]
+
+
+def pack_by_shard(shards: np.ndarray, columns: Sequence[np.ndarray]) -> Iterator[tuple[int, bytes]]:
+    """Each shard that occurs, with its rows packed; rows are sorted by shard, then by columns."""
+    for start, end in pairwise([*run_starts(shards), len(shards)]):
+        yield int(shards[start]), pack_rows([column[start:end] for column in columns])

@@ -1,9 +1,9 @@
 """Judging documents by their perplexity under a Kneser-Ney model of trusted text.
 
-Documents are read in *blocks*. A block sends each shard of the model one request with the n-grams
-that belong there, and gets back a sum of log probabilities per document. Blocks are salted into
-*lanes*, each with its own copy of the shards, so the task that joins one shard with one lane stays
-small even if every word of the corpus falls to that shard.
+Documents are read in *blocks*. A block sends one request to each shard of the model that it needs,
+and gets back a sum of log probabilities per document. A shard in much demand is copied to several
+*lanes*, over which the blocks are salted. The task that joins one lane thus stays small even if
+every word of the corpus falls to one shard, and the copies grow only in step with the corpus.
 """
 
 from fractions import Fraction
@@ -17,51 +17,48 @@ from pyspark.sql import functions as F
 from lendgauge.distributed.joins import Lookup
 from lendgauge.distributed.quantiles import exact_quantiles
 from lendgauge.distributed.staging import stage
-from lendgauge.llm.batches import Columns, arrow_layout, list_array, map_chunks, offsets_of
+from lendgauge.llm.batches import (
+    Columns,
+    arrow_layout,
+    list_array,
+    map_chunks,
+    map_groups,
+    run_starts,
+)
 from lendgauge.llm.corpus import IDENTITY, texts, without
 from lendgauge.llm.kneser_ney import KneserNey, Shard, Smoothing
-from lendgauge.llm.ngrams import pack, unpack
+from lendgauge.llm.ngrams import pack_by_shard
+from lendgauge.llm.packed_rows import pack_rows, unpack_rows
 
 BLOCK_BYTES = 4 << 20
-LANE_BYTES = 256 << 20
+NGRAMS_PER_LANE = 16_000_000
 # Costs are whole numbers of this fraction of a nat, so their sums do not depend on any order.
 _UNITS_PER_NAT = 1 << 20
-_DOCUMENTS = "documents array<struct<doc_id bigint, digest bigint, lang string, n_words bigint>>"
+_DOCUMENT = "doc_id bigint, digest bigint, lang string, n_words bigint"
+_MESSAGE = f"block bigint, packed binary, documents array<struct<{_DOCUMENT}>>"
 
 
 def score_perplexity(docs: DataFrame, model: KneserNey) -> DataFrame:
     """Every row's identity, ``lang``, ``n_words`` and ``perplexity`` over all words and the end."""
     scored = texts(docs, "lang")
-    lanes = (scored.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // LANE_BYTES + 1
+    lanes = Lookup(_lanes(scored.select("text"), model.smoothing), "shard")
     # Sorting makes a retried task cut the same blocks.
     numbered = scored.sortWithinPartitions(*IDENTITY).withColumn(
         "block", F.monotonically_increasing_id()
     )
-    schema = f"block bigint, shard int, ngrams array<binary>, runs array<binary>, {_DOCUMENTS}"
-    requests = map_chunks(
-        numbered, partial(_requests, model.smoothing), schema, chunk_bytes=BLOCK_BYTES
-    ).selectExpr("*", f"int(pmod(xxhash64(block), {lanes})) AS lane")
-    copies = model.counts.selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS lane")
-
-    schema = f"block bigint, costs array<bigint>, {_DOCUMENTS}"
-    answer, layout = partial(_answers, model.smoothing), arrow_layout(schema)
+    ask = partial(_requests, model.smoothing)
+    requests = map_chunks(numbered, ask, f"shard int, {_MESSAGE}", chunk_bytes=BLOCK_BYTES)
+    salted = lanes.attach_to(requests).selectExpr("*", "pmod(xxhash64(block), lanes) AS lane")
+    copies = lanes.attach_to(model.counts).selectExpr("*", "explode(sequence(0, lanes - 1)) lane")
+
+    answer, layout = partial(_answers, model.smoothing), arrow_layout(_MESSAGE)
     answers = (
-        requests.groupBy("shard", "lane")
-        .cogroup(copies.groupBy("shard", "lane"))
-        .applyInArrow(lambda asked, counts: pa.table(answer(asked, counts), layout), schema)
-    )
-    added = "(sums, more) -> zip_with(sums, more, (a, b) -> coalesce(a, 0) + b)"
-    return (
-        answers.groupBy("block")
-        .agg(
-            F.expr("flatten(collect_list(documents)) AS document"),
-            F.expr(f"aggregate(collect_list(costs), array(0L), {added}) AS cost"),
-        )
-        .selectExpr("inline(arrays_zip(document, cost))")
-        .selectExpr(
-            "document.*", f"exp(cost / {_UNITS_PER_NAT} / (document.n_words + 1)) AS perplexity"
-        )
+        salted.drop("lanes")
+        .groupBy("shard", "lane")
+        .cogroup(copies.drop("lanes").groupBy("shard", "lane"))
+        .applyInArrow(lambda asked, counts: pa.table(answer(asked, counts), layout), _MESSAGE)
     )
+    return map_groups(answers, ["block"], _perplexities, f"{_DOCUMENT}, perplexity double")
 
 
 def judge_perplexity(docs: DataFrame, model: KneserNey, keep_share: float = 0.9) -> DataFrame:
@@ -90,33 +87,60 @@ def drop_perplexing(docs: DataFrame, model: KneserNey, keep_share: float = 0.9)
     return without(docs, judge_perplexity(docs, model, keep_share).where("NOT kept"), "lang")
 
 
+def _lanes(scored: DataFrame, smoothing: Smoothing) -> DataFrame:
+    """The number of ``lanes`` of each ``shard`` that the texts need at all."""
+    demand = map_chunks(scored, partial(_demand, smoothing), "shard int, ngrams bigint")
+    return demand.groupBy("shard").agg(F.expr(f"sum(ngrams) div {NGRAMS_PER_LANE} + 1 AS lanes"))
+
+
+def _demand(smoothing: Smoothing, chunk: pa.RecordBatch) -> Columns:
+    needed = smoothing.shards.shard_of(smoothing.coder.encode(chunk["text"])[0])
+    shards, ngrams = np.unique(needed, return_counts=True)
+    return {"shard": shards, "ngrams": ngrams}
+
+
 def _requests(smoothing: Smoothing, block: pa.RecordBatch) -> Columns:
-    """Per shard, its n-grams in document order, and how many of them each document has.
+    """Per shard, the place of a document in the block beside each of its n-grams there.
 
-    The request to the first shard also carries the list of the block's documents.
+    The block's first request also carries the list of its documents.
     """
-    ngrams, per_document = smoothing.coder.encode(block["text"])
-    owner, shards = np.repeat(np.arange(len(block)), per_document), smoothing.shards
-    shard = smoothing.shard_of(ngrams).astype(np.min_scalar_type(shards))
-    cuts = offsets_of(np.bincount(shard, minlength=shards))[1:-1]
-    parts = np.split(np.argsort(shard, kind="stable"), cuts)
+    coder = smoothing.coder
+    ngrams, per_document = coder.encode(block["text"])
+    owner, shard = np.repeat(np.arange(len(block)), per_document), smoothing.shards.shard_of(ngrams)
+    order = coder.column_order(ngrams, coder.order)
+    for key in (owner, shard):
+        # The narrowest type lets NumPy sort by radix.
+        order = order[np.argsort(key.astype(np.min_scalar_type(key.max()))[order], kind="stable")]
+    columns = [owner[order], *coder.columns(ngrams[order], coder.order)]
+    shards, packed = zip(*pack_by_shard(shard[order], columns), strict=True)
     names = [*IDENTITY, "lang"]
     documents = pa.StructArray.from_arrays(
         [*(block[name] for name in names), pa.array(per_document - 1)], [*names, "n_words"]
     )
     return {
-        "block": [block["block"][0].as_py()] * shards,
-        "shard": range(shards),
-        "ngrams": [pack(ngrams[part]) for part in parts],
-        "runs": [pack(np.bincount(owner[part], minlength=len(block))) for part in parts],
-        "documents": list_array(documents, np.array([0] + [len(block)] * shards)),
+        "shard": shards,
+        "block": [block["block"][0].as_py()] * len(shards),
+        "packed": packed,
+        "documents": list_array(documents, np.array([0] + [len(block)] * len(shards))),
     }
 
 
 def _answers(smoothing: Smoothing, asked: pa.Table, counts: pa.Table) -> Columns:
-    shard, costs = Shard(smoothing, counts), []
-    for ngrams, runs in zip(asked["ngrams"], asked["runs"], strict=True):
-        nats = -np.log(shard.probabilities(unpack(ngrams.as_py())))
-        so_far = offsets_of(np.rint(nats * _UNITS_PER_NAT).astype(np.int64))
-        costs.append(np.diff(so_far[offsets_of(unpack(runs.as_py()))]))
-    return {"block": asked["block"], "costs": costs, "documents": asked["documents"]}
+    shard, answers = Shard(smoothing, counts), []
+    for request in asked["packed"]:
+        owner, *words = unpack_rows(request.as_py())
+        nats = -np.log(shard.probabilities(smoothing.coder.joined(words)))
+        firsts = run_starts(owner)
+        costs = np.add.reduceat(np.rint(nats * _UNITS_PER_NAT).astype(np.int64), firsts)
+        answers.append(pack_rows([owner[firsts], costs]))
+    return {"block": asked["block"], "packed": answers, "documents": asked["documents"]}
+
+
+def _perplexities(answers: pa.Table) -> Columns:
+    documents = pa.RecordBatch.from_struct_array(answers["documents"].combine_chunks().flatten())
+    totals = np.zeros(len(documents), np.int64)
+    for answer in answers["packed"]:
+        owner, costs = unpack_rows(answer.as_py())
+        totals[owner] += costs
+    perplexity = np.exp(totals / _UNITS_PER_NAT / (documents["n_words"].to_numpy() + 1))
+    return {name: documents[name] for name in documents.column_names} | {"perplexity": perplexity}

@@ -6,10 +6,14 @@ from functools import cache
 
 import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from lendgauge.llm import kneser_ney, perplexity
-from lendgauge.llm.corpus import training_sample
+from lendgauge.llm.corpus import distinct_texts, training_sample
 from lendgauge.llm.kneser_ney import Shard, estimate_discounts, train_kneser_ney
+from lendgauge.llm.ngrams import NgramCoder, ShardMap
+from lendgauge.llm.packed_rows import pack_rows, unpack_rows
 from lendgauge.llm.perplexity import drop_perplexing, judge_perplexity
 from tests.llm.corpora import ODD, bag, doc, prose, table, words_of
 
@@ -67,17 +71,17 @@ class Textbook:
 @pytest.fixture(scope="module")
 def model(spark):
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(kneser_ney, "NGRAMS_PER_SHARD", 4000)
+        patch.setattr(kneser_ney, "NGRAMS_PER_SHARD", 400)
         return train_kneser_ney(table(spark, TRUSTED * 2), vocabulary_size=VOCABULARY)
 
 
 def test_odd_documents_get_the_textbook_perplexity_and_their_quantile(spark, monkeypatch, model):
     monkeypatch.setattr(perplexity, "BLOCK_BYTES", 3000)
-    monkeypatch.setattr(perplexity, "LANE_BYTES", 100_000)
+    monkeypatch.setattr(perplexity, "NGRAMS_PER_LANE", 5000)
     fresh = (doc(n, prose(n, 80, lang), lang) for n, lang in enumerate(["en", "de"] * 20, 100))
     rows, textbook = [*ODD, TRUSTED[0], *fresh], Textbook([row["text"] for row in TRUSTED])
     found = judge_perplexity(table(spark, rows), model).collect()
-    assert model.smoothing.shards > 3
+    assert len(model.smoothing.shards) > 20
 
     wordless = [(row.doc_id, row.kept) for row in found if row.perplexity is None]
     assert bag(wordless) == bag((n, False) for n in (900, 901, 902, None))
@@ -104,11 +108,47 @@ def test_discounts_follow_the_counts_of_counts():
 def test_the_probabilities_after_any_context_add_up_to_one(model, context):
     smoothing, bits = model.smoothing, model.smoothing.coder.bits
     ngrams = (context[0] << 2 * bits) + (context[1] << bits) + np.arange(VOCABULARY)
-    counts = model.counts.where(f"shard = {smoothing.shard_of(ngrams)[0]}").toArrow()
+    counts = model.counts.where(f"shard = {smoothing.shards.shard_of(ngrams)[0]}").toArrow()
     unknown, *known = Shard(smoothing, counts).probabilities(ngrams)
     assert unknown * smoothing.unknown_words + sum(known) == pytest.approx(1)
 
 
+@pytest.mark.parametrize("order", [2, 4])
+def test_the_size_of_the_shards_changes_no_score(spark, monkeypatch, order):
+    docs, scores = table(spark, [TRUSTED[0], *(doc(n, prose(n)) for n in range(100, 110))]), []
+    for size in (300, 1_000_000):
+        monkeypatch.setattr(kneser_ney, "NGRAMS_PER_SHARD", size)
+        trained = train_kneser_ney(table(spark, TRUSTED), order, vocabulary_size=300)
+        scores.append(bag(perplexity.score_perplexity(docs, trained).collect()))
+    assert scores[0] == scores[1]
+
+
+def test_every_trigram_of_every_distinct_trusted_text_is_counted(model):
+    times = [unpack_rows(row.counts)[-1] for row in model.counts.where("length = 3").collect()]
+    assert np.concatenate(times).sum() == sum(len(words_of(row["text"])) + 1 for row in TRUSTED)
+
+
+def test_a_word_that_makes_up_a_third_of_the_text_is_spread_over_its_shards():
+    coder = NgramCoder([f"w{n}" for n in range(997)], 3)
+    shards = ShardMap(coder, np.array([0, 0, 0, 50_000, *[100] * 996]), 5000)
+    loads = np.bincount(shards.shard_of((np.arange(1000) << coder.bits | 3) << coder.bits))
+    assert loads[:10] == pytest.approx(100, abs=5)
+
+
+@given(st.lists(st.tuples(st.integers(0, 3), st.integers(0, 40_000), st.integers(0, 2**63 - 1))))
+def test_packed_rows_come_back_exactly(rows):
+    columns = np.array(sorted(rows * 2), np.int64).reshape(-1, 3).T
+    assert np.array_equal(unpack_rows(pack_rows(columns)), columns)
+
+
+@pytest.mark.parametrize("scale", ["spark", "as_if_huge"])
+def test_each_text_is_learned_from_once(spark, request, scale):
+    request.getfixturevalue(scale)
+    rows = [*ODD, *[doc(1, "copy")] * 50]
+    expected = {(row["text"] or "",) for row in rows}
+    assert bag(distinct_texts(table(spark, rows)).collect()) == bag(expected)
+
+
 def test_the_filter_drops_gibberish_and_keeps_unseen_prose(spark, model):
     sound = [doc(n, prose(n)) for n in range(200, 219)]
     # The gibberish is made up for the test.
