@@ -39,8 +39,8 @@ from lendgauge.llm.ngrams import (
 )
 from lendgauge.llm.packed_rows import pack_rows, unpack_rows
 
-NGRAMS_PER_SHARD = 2_000_000
-COUNTING_BYTES = 8 << 20
+NGRAMS_PER_SHARD = 1_000_000
+COUNTING_BYTES = 4 << 20
 _RARE = range(1, 5)
 _LISTED = "array<struct<ngram bigint, times bigint>>"
 _SHARD = (

@@ -30,8 +30,8 @@ from lendgauge.llm.kneser_ney import KneserNey, Shard, Smoothing
 from lendgauge.llm.ngrams import pack_by_shard
 from lendgauge.llm.packed_rows import pack_rows, unpack_rows
 
-BLOCK_BYTES = 4 << 20
-NGRAMS_PER_LANE = 16_000_000
+BLOCK_BYTES = 2 << 20
+NGRAMS_PER_LANE = 8_000_000
 # Costs are whole numbers of this fraction of a nat, so their sums do not depend on any order.
 _UNITS_PER_NAT = 1 << 20
 _DOCUMENT = "doc_id bigint, digest bigint, lang string, n_words bigint"
