@@ -171,4 +171,6 @@ def _encode(examples: DataFrame, training: TrainingSet) -> _Encoded:
         slots += [(name, value.removeprefix("=")) for value in values]
     negative, positive = preparation.label_weights()
     weight = F.when(F.col("label") == 1, positive).otherwise(negative).alias("weight")
-    return _Encoded(encoder, encoder.transform(rows).select("features", "label", weight), slots)
+    # Without this cut, each of a learner's many passes would ship the whole encoding plan anew.
+    encoded = materialize(encoder.transform(rows).select("features", "label", weight))
+    return _Encoded(encoder, encoded, slots)
