@@ -2,17 +2,22 @@
 
 import json
 import os
+from functools import partial
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from lendgauge.llm.batches import binary_array, flat_bytes, offsets_of, ranges
 
-MAX_CACHED_FRAGMENTS = 500_000
-_FRAGMENTS_PER_CALL = 256
+MAX_CACHED_FRAGMENTS = 1_000_000
+MAX_CACHED_BYTES = 32 << 20
+_FRAGMENTS_PER_TEXT = 64
+_TEXTS_PER_CALL = 32
 # The first UTF-8 bytes of the white space characters beyond ASCII.
 _SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
@@ -31,7 +36,7 @@ class Encoder:
     No special tokens are added, and their strings within a text are ordinary text.
 
     A byte-level tokenizer never merges across words. Its texts are therefore cut into fragments
-    where its own pattern is sure to cut, and a task encodes each distinct fragment only once.
+    where its own pattern is sure to cut, and a worker remembers the ids of those it has met.
     Other tokenizers get whole texts.
     """
 
@@ -43,61 +48,97 @@ class Encoder:
         tokenizer.no_padding()
         self.id_count = max(*tokenizer.get_vocab().values(), end_id) + 1
         self._end_id = end_id
-        self._splits_words = _splits_words(json.loads(tokenizer.to_str()))
-        self._tokenizer = spark.sparkContext.broadcast(tokenizer)
-        self._forget()
+        by_words = _splits_words(json.loads(tokenizer.to_str()))
+        encode = _FragmentCache(tokenizer).encode if by_words else partial(_encode_each, tokenizer)
+        # A worker keeps its copy of a broadcast, so the cache stays warm from task to task.
+        self._encode = spark.sparkContext.broadcast(encode)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` in a row, and each text's offset among them."""
-        if self._splits_words:
-            fragments, firsts = _fragments(texts)
-            ids, offsets = self._encode_cached(fragments)
-            offsets = offsets[firsts]
-        else:
-            ids, offsets = self._encode_each(texts.to_pylist())
+        ids, offsets = self._encode.value(texts)
         return np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets))
 
-    def _forget(self) -> None:
-        self._slots: dict[str, int] = {}
+
+class _FragmentCache:
+    """Fragments and their ids in flat arrays of bounded size. What it holds changes no result."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer, vocabulary = tokenizer, tokenizer.get_vocab()
+        # A byte-level vocabulary spells every byte as one character.
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._cached = pa.array([], pa.string())
         self._ids, self._offsets = np.empty(0, "<u4"), np.zeros(1, np.int64)
 
-    def _encode_cached(self, fragments: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if len(self._slots) > MAX_CACHED_FRAGMENTS or len(self._ids) > 16 * MAX_CACHED_FRAGMENTS:
-            self._forget()
-        coded, cache, known = fragments.dictionary_encode(), self._slots, len(self._slots)
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        slots = np.array([cache.setdefault(each, len(cache)) for each in distinct], np.int64)
-        ids, offsets = self._encode_each(distinct[slots >= known].tolist())
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``texts`` in a row, and each text's offset among them."""
+        self._make_room()
+        fragments, firsts = _fragments(texts)
+        coded = fragments.dictionary_encode()
+        slots, codes = self._slots(coded.dictionary), coded.indices.to_numpy()
+        starts = self._offsets[slots]
+        lengths = (self._offsets[slots + 1] - starts)[codes]
+        return self._ids[ranges(starts[codes], lengths)], offsets_of(lengths)[firsts]
+
+    def _make_room(self) -> None:
+        """Drop the newer half of a full cache; frequent fragments are among the first to be met."""
+        while (
+            len(self._cached) > MAX_CACHED_FRAGMENTS
+            or self._cached.nbytes + self._ids.nbytes > MAX_CACHED_BYTES
+        ):
+            kept = len(self._cached) // 2
+            self._cached, self._offsets = self._cached[:kept], self._offsets[: kept + 1]
+            self._ids = self._ids[: self._offsets[-1]]
+
+    def _slots(self, distinct: pa.Array) -> np.ndarray:
+        """The place of each fragment in the cache, to which the unknown ones are added."""
+        found, slots = pc.index_in(self._cached, distinct), np.full(len(distinct), -1)
+        slots[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
+        unknown = distinct.filter(slots < 0)
+        slots[slots < 0] = len(self._cached) + np.arange(len(unknown))
+        ids, offsets = self._encode_joined(unknown)
+        self._cached = pa.concat_arrays([self._cached, unknown])
         self._offsets = np.concatenate([self._offsets, offsets[1:] + len(self._ids)])
         self._ids = np.concatenate([self._ids, ids])
-
-        starts, codes = self._offsets[slots], coded.indices.to_numpy()
-        lengths = (self._offsets[slots + 1] - starts)[codes]
-        return self._ids[ranges(starts[codes], lengths)], offsets_of(lengths)
-
-    def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        # Spark already runs one task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = self._tokenizer.value
-        tokenizer.encode_special_tokens = True
-        ids, lengths = [], []
-        for start in range(0, len(texts), _FRAGMENTS_PER_CALL):
-            some = texts[start : start + _FRAGMENTS_PER_CALL]
-            each = [one.ids for one in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-            ids.extend(chain.from_iterable(each))
-            lengths.extend(map(len, each))
-        return np.array(ids, "<u4"), offsets_of(lengths)
+        return slots
+
+    def _encode_joined(self, fragments: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Encode fragments several to a text, as every text costs the library as much as a word.
+
+        They are joined only where the pattern cuts again, and the ids are dealt out by their bytes.
+        """
+        content, offsets = flat_bytes(fragments)
+        is_cut = ~_opens_word(content)[offsets]
+        is_cut[::_FRAGMENTS_PER_TEXT] = True
+        joined = binary_array(content, offsets[is_cut]).view(pa.string())
+        ids, _ = _encode_each(self._tokenizer, joined)
+        return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
+
+
+def _encode_each(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    # Spark already runs one task on every core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer.encode_special_tokens = True
+    ids, lengths = [], []
+    for start in range(0, len(texts), _TEXTS_PER_CALL):
+        some = texts[start : start + _TEXTS_PER_CALL].to_pylist()
+        each = [one.ids for one in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+        ids.extend(chain.from_iterable(each))
+        lengths.extend(map(len, each))
+    return np.array(ids, "<u4"), offsets_of(lengths)
 
 
 def _splits_words(settings: dict) -> bool:
-    """Whether a tokenizer does nothing to a text but split it by the byte-level pattern."""
-    splitter = settings["pre_tokenizer"] or {}
+    """Whether a tokenizer only splits by the byte-level pattern and merges the bytes of words."""
+    splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
     return (
         settings["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter["use_regex"]
         and not splitter["add_prefix_space"]
-        and not settings["model"].get("dropout")
+        and model["type"] == "BPE"
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
         and all(token["special"] for token in settings["added_tokens"])
     )
 
@@ -110,12 +151,18 @@ def _fragments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """
     content, offsets = flat_bytes(texts)
     is_letter = (content | 0x20) - np.uint8(ord("a")) < 26
-    is_visible = content > 0x20
-    for lead in _SPACE_LEADS:
-        is_visible &= content != lead
-    is_cut = np.zeros(len(content) + 1, bool)
-    is_cut[1:-1] = is_letter[:-1] & ~is_letter[1:] & (content[1:] < 0x80)
-    is_cut[:-2] |= (content[:-1] == 0x20) & is_visible[1:]
+    is_cut = _opens_word(content)
+    is_cut[1:-1] |= is_letter[:-1] & ~is_letter[1:] & (content[1:] < 0x80)
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     return binary_array(content, cuts).view(pa.string()), np.searchsorted(cuts, offsets)
+
+
+def _opens_word(content: np.ndarray) -> np.ndarray:
+    """For each byte, and for the end, whether it is a blank that something visible follows."""
+    is_visible = content > 0x20
+    for lead in _SPACE_LEADS:
+        is_visible &= content != lead
+    opens = np.zeros(len(content) + 1, bool)
+    opens[:-2] = (content[:-1] == 0x20) & is_visible[1:]
+    return opens

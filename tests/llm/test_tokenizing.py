@@ -5,11 +5,12 @@ from itertools import pairwise
 
 import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from lendgauge.llm import tokenizing
 from lendgauge.llm.queries import TOKENIZER
 from lendgauge.llm.tokenizing import Encoder, vocabulary_path
-from tests.llm.corpora import plain_ids
+from tests.llm.corpora import plain_ids, prose
 
 PARTS = [
     *"aZst'., \n\t\r\x0b\x1c\x00\x7f09_é€商😀́\x85    　",
@@ -29,6 +30,21 @@ def test_random_texts_get_the_ids_of_the_library(spark, monkeypatch, name):
     assert found == plain_ids(texts, 7, name)
 
 
+def test_known_and_oversized_fragments_keep_their_ids(spark, monkeypatch):
+    monkeypatch.setattr(tokenizing, "MAX_CACHED_BYTES", 20_000)
+    encoder = Encoder(spark, vocabulary_path(TOKENIZER), end_id=7)
+    texts = [*[prose(1, 400, line_words=400)] * 2, "商" * 9000, prose(1, 500), "", prose(2)]
+    assert [encoder.encode(pa.array([text]))[0].tolist() for text in texts] == plain_ids(texts, 7)
+
+
+def test_a_vocabulary_that_lacks_some_bytes_gets_whole_texts(spark, tmp_path):
+    tokenizer = Tokenizer(models.BPE({"a": 0, "b": 1, "Ġ": 2, "ab": 3}, [("a", "b")]))
+    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    tokenizer.save(path := str(tmp_path / "partial.json"))
+    ids, offsets = Encoder(spark, path, end_id=9).encode(pa.array(["xxab xa", " b"]))
+    assert (ids.tolist(), offsets.tolist()) == ([3, 2, 0, 9, 2, 1, 9], [0, 4, 7])
+
+
 def test_a_chunk_of_empty_texts_is_only_end_ids(spark):
     ids, offsets = Encoder(spark, vocabulary_path(TOKENIZER), end_id=2).encode(pa.array(["", ""]))
     assert (ids.tolist(), offsets.tolist()) == ([2, 2], [0, 1, 2])
