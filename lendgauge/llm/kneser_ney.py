@@ -3,8 +3,10 @@
 The probability of a word needs the counts of every ending of its n-gram and of their contexts. All
 of these have the same word before the last, so that word chooses the shard, and one shard answers
 the whole question. A shard stores its longest n-grams and derives the shorter ones when opened.
-The bigrams of a word that spans several shards are summed over them and copied to each. Only the
-unigrams, one per word of the vocabulary, go everywhere.
+The bigrams of a word that spans several shards are summed over them and copied to each.
+
+Only the unigrams of the words with short ids go everywhere. That of a hashed word goes to the shard
+where it is the pivot, and to those where it ends a bigram.
 """
 
 from collections.abc import Iterator, Sequence
@@ -18,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendgauge.distributed.staging import stage, stage_measured
+from lendgauge.distributed.staging import freeing_shuffles, stage, stage_measured
 from lendgauge.llm.batches import (
     Columns,
     arrow_layout,
@@ -30,40 +32,46 @@ from lendgauge.llm.batches import (
 from lendgauge.llm.corpus import distinct_texts
 from lendgauge.llm.ngrams import (
     BEGIN,
+    HASHED,
     RESERVED_IDS,
-    UNKNOWN,
     NgramCoder,
     ShardMap,
     pack_by_shard,
+    sort_keys,
     words_of,
 )
 from lendgauge.llm.packed_rows import pack_rows, unpack_rows
 
 NGRAMS_PER_SHARD = 1_000_000
 COUNTING_BYTES = 4 << 20
+# So many ids are short. This decides how words are stored and spread, not what the model knows.
+SHORT_IDS = 65_536
 _RARE = range(1, 5)
-_LISTED = "array<struct<ngram bigint, times bigint>>"
 _SHARD = (
-    f"shard int, counts binary, split_bigrams {_LISTED}, unigrams {_LISTED},"
+    "shard int, counts binary, unigrams array<struct<word bigint, times bigint>>,"
+    " split_bigrams array<struct<first int, last int, pivot bigint, word bigint, times bigint>>,"
     " rare array<struct<length int, times bigint, ngrams bigint>>"
 )
 
-Counts = tuple[np.ndarray, np.ndarray]
+# The columns of some n-grams of one length, and then how many times each counts.
+Counts = np.ndarray
 
 
 @dataclass(frozen=True)
 class Smoothing:
-    """The part of a model that every task holds; the vocabulary bounds its size.
+    """The part of a model that every task holds; the number of short ids bounds its size.
 
-    ``discounts`` has, for each order, those of the counts 0, 1, 2 and 3 or more. The probability of
-    the unknown word is shared by ``unknown_words`` words, so that gibberish does not come cheap.
+    ``discounts`` has, for each order, those of the counts 0, 1, 2 and 3 or more. ``unigrams`` has
+    the counts of the short ids, and ``total`` is the sum over all words. What the discounts free
+    gives the probability ``floor`` to every trusted word, to the end and to the unknown word.
     """
 
     coder: NgramCoder
     shards: ShardMap
     discounts: dict[int, np.ndarray]
     unigrams: np.ndarray
-    unknown_words: int
+    total: int
+    floor: float
 
 
 @dataclass(frozen=True)
@@ -74,34 +82,41 @@ class KneserNey:
     counts: DataFrame
 
 
-def train_kneser_ney(
-    trusted: DataFrame, order: int = 3, vocabulary_size: int = 65_536
-) -> KneserNey:
+def train_kneser_ney(trusted: DataFrame, order: int = 3) -> KneserNey:
     """Count every n-gram of all distinct ``trusted`` texts; more text makes more shards.
 
-    Nothing is sampled or pruned. The vocabulary is the most frequent words, of equals the first by
-    name. A null text is empty, and other columns are ignored. Without any trusted text, the model
-    knows no word.
+    Nothing is sampled or pruned, and only a word that no trusted text has is unknown. A null text
+    is empty, and other columns are ignored. Without any trusted text, the model knows no word.
     """
     distinct = distinct_texts(trusted)
-    coder, shards, unknown_words = _vocabulary(distinct, order, vocabulary_size)
+    with freeing_shuffles(trusted.sparkSession):
+        return _train(distinct, order)
+
+
+def _train(distinct: DataFrame, order: int) -> KneserNey:
+    coder, shards = _layout(distinct, order)
     count = partial(_count_ngrams, coder, shards)
     counted = map_chunks(distinct, count, "shard int, counts binary", chunk_bytes=COUNTING_BYTES)
     longest = stage(_merged_shards(counted, coder, shards))
 
-    bigrams = stage(_summed(longest.selectExpr("inline(split_bigrams)"), "ngram"))
-    by_word = bigrams.withColumn("word", F.shiftright("ngram", coder.bits))
-    pack = partial(_pack_bigrams, coder, shards)
-    spanning = stage(map_groups(by_word, ["word"], pack, "first int, last int, counts binary"))
+    split = longest.selectExpr("inline(split_bigrams)")
+    bigrams = stage(_summed(split, "first", "last", "pivot", "word"))
+    unigrams, seen = stage_measured(
+        _unigrams(longest, bigrams, coder),
+        total=F.expr("coalesce(sum(times), 0)"),
+        **{f"seen_{times}": F.expr(f"count_if(least(times, 3) = {times})") for times in (1, 2, 3)},
+    )
+    needed = unigrams.selectExpr("inline(needed_by)", "word", "times")
+    spanning = stage(_by_span(bigrams, "pivot", "word").unionByName(_by_span(needed, "word")))
     counts = longest.selectExpr("shard", f"{order} AS length", "counts").unionByName(
-        spanning.selectExpr("explode(sequence(first, last)) AS shard", "2 AS length", "counts")
+        spanning.selectExpr("explode(sequence(first, last)) AS shard", "length", "counts")
     )
 
-    endings = bigrams.selectExpr(f"ngram & {coder.mask(1)}L AS ngram", "1L AS times")
-    unigrams = stage(_summed(longest.selectExpr("inline(unigrams)").unionByName(endings), "ngram"))
     discounts = _discounts(longest.selectExpr("inline(rare)"), {1: unigrams, 2: bigrams}, order)
-    lowest = _unigram_probabilities(unigrams.toArrow(), coder.id_count, discounts[1])
-    return KneserNey(Smoothing(coder, shards, discounts, lowest, unknown_words), counts)
+    total, words = seen["total"], [seen[f"seen_{times}"] for times in (1, 2, 3)]
+    floor = discounts[1][1:] @ words / total / (sum(words) + 1) if total else 0.5
+    smoothing = Smoothing(coder, shards, discounts, _short_unigrams(unigrams, coder), total, floor)
+    return KneserNey(smoothing, counts)
 
 
 def estimate_discounts(*ngrams_seen: int) -> np.ndarray:
@@ -123,61 +138,91 @@ class Shard:
 
     def __init__(self, smoothing: Smoothing, counts: pa.Table):
         self._smoothing, self._orders = smoothing, []
-        coder, rows = smoothing.coder, counts.to_pylist()
-        stored = {
-            length: _added([_unpacked(coder, r["counts"]) for r in rows if r["length"] == length])
-            for length in {2, coder.order}
-        }
-        tables = _all_orders(coder, stored[coder.order])
-        if coder.order > 2:
+        order, rows = smoothing.coder.order, counts.to_pylist()
+
+        def stored(length: int) -> Counts:
+            parts = [unpack_rows(row["counts"]) for row in rows if row["length"] == length]
+            return np.hstack([np.zeros((length + 1, 0), np.int64), *parts])
+
+        tables, (words, times) = _all_orders(stored(order)), stored(1)
+        if order > 2:
             whole = ~smoothing.shards.is_split(tables[2][0])
-            tables[2] = _added([_where(tables[2], whole), stored[2]])
-        for length, (ngrams, times) in sorted(tables.items()):
-            contexts = ngrams >> coder.bits
-            firsts = run_starts(contexts)
-            totals = np.add.reduceat(times, firsts)
-            discounts = smoothing.discounts[length][np.minimum(times, 3)]
-            shares = (times - discounts) / np.repeat(totals, np.diff(firsts, append=len(times)))
-            backoffs = np.add.reduceat(discounts, firsts) / totals
-            # A miss has the index -1, and so finds the appended value.
-            self._orders.append(
-                (
-                    coder.mask(length),
-                    (pd.Index(ngrams), np.append(shares, 0)),
-                    (pd.Index(contexts[firsts]), np.append(backoffs, 1)),
-                )
+            tables[2] = np.hstack([tables[2][:, whole], stored(2)])
+        columns = [words, *tables[2][:-1], *tables[order][1:-2]]
+        self._words = pd.Index(pd.unique(np.concatenate([pd.unique(each) for each in columns])))
+        # A miss has the index -1, and so finds the appended value.
+        self._unigrams = np.zeros(len(self._words) + 1, np.int64)
+        self._unigrams[self._words.get_indexer(words)] = times
+        for length in range(2, order + 1):
+            self._open_order(tables.pop(length), smoothing.discounts[length])
+
+    def unigram_probabilities(self, words: np.ndarray) -> np.ndarray:
+        """Right for short ids, for this shard's pivots and for the words seen after these."""
+        smoothing, short = self._smoothing, self._smoothing.coder.short(words)
+        times, hashed = smoothing.unigrams[short], short == HASHED
+        times[hashed] = self._unigrams[self._words.get_indexer(words[hashed])]
+        kept = times - smoothing.discounts[1][np.minimum(times, 3)]
+        return kept / max(smoothing.total, 1) + smoothing.floor
+
+    def factors(self, ngrams: np.ndarray) -> np.ndarray:
+        """A factor for each n-gram, such that those of a text multiply to its probability.
+
+        It is the probability of the last word after the others, except that a hashed word's unigram
+        probability is moved to the next n-gram, whose pivot it is. A shard thus does not need it
+        after a pivot that the word never followed, where it cancels out.
+        """
+        short_ids, lowest = self._smoothing.coder.short_ids, self.unigram_probabilities(ngrams[-1])
+        moved = np.where(ngrams[-1] < short_ids, 1, lowest)
+        *earlier, last = map(self._words.get_indexer, ngrams)
+        factors, context = lowest / moved, 0
+        for word, (contexts, backoffs, seen, shares) in zip(earlier, self._orders, strict=True):
+            context = contexts.get_indexer(self._keys(context, word))
+            factors *= backoffs[context]
+            factors += shares[seen.get_indexer(self._keys(context, last))] / moved
+        hashed = ngrams[0] >= short_ids
+        factors[hashed] *= self.unigram_probabilities(ngrams[0][hashed])
+        return factors
+
+    def _open_order(self, table: Counts, discounts: np.ndarray) -> None:
+        """Index the next longer n-grams; those of one context must lie together."""
+        *earlier, last, times = table
+        keys = self._keys(0, self._words.get_indexer(earlier[0]))
+        for word, (contexts, *_) in zip(earlier[1:], self._orders, strict=True):
+            keys = self._keys(contexts.get_indexer(keys), self._words.get_indexer(word))
+        firsts = run_starts(keys)
+        context = np.repeat(np.arange(len(firsts)), np.diff(firsts, append=len(times)))
+        totals, freed = np.add.reduceat(times, firsts), discounts[np.minimum(times, 3)]
+        self._orders.append(
+            (
+                pd.Index(keys[firsts]),
+                np.append(np.add.reduceat(freed, firsts) / totals, 1),
+                pd.Index(self._keys(context, self._words.get_indexer(last))),
+                np.append((times - freed) / totals[context], 0),
             )
+        )
 
-    def probabilities(self, ngrams: np.ndarray) -> np.ndarray:
-        """The probability of each n-gram's last word after the others."""
-        coder = self._smoothing.coder
-        last = ngrams & coder.mask(1)
-        probabilities = self._smoothing.unigrams[last]
-        for mask, (seen, shares), (contexts, backoffs) in self._orders:
-            ending = ngrams & mask
-            probabilities *= backoffs[contexts.get_indexer(ending >> coder.bits)]
-            probabilities += shares[seen.get_indexer(ending)]
-        return probabilities / np.where(last == UNKNOWN, self._smoothing.unknown_words, 1)
+    def _keys(self, contexts: np.ndarray | int, words: np.ndarray) -> np.ndarray:
+        """One number for the indices of a context and a word; with a miss it is no stored one."""
+        return contexts * (len(self._words) + 1) + words
 
 
-def _summed(counted: DataFrame, key: str) -> DataFrame:
-    return counted.groupBy(key).agg(F.sum("times").alias("times"))
+def _summed(counted: DataFrame, *keys: str) -> DataFrame:
+    return counted.groupBy(*keys).agg(F.sum("times").alias("times"))
 
 
-def _vocabulary(texts: DataFrame, order: int, size: int) -> tuple[NgramCoder, ShardMap, int]:
-    """The coder, shards balanced by the words' frequencies, and the number of unknown words."""
+def _layout(texts: DataFrame, order: int) -> tuple[NgramCoder, ShardMap]:
+    """A coder with short ids for the most frequent words, and shards balanced by frequency."""
     counted = _summed(map_chunks(texts, _count_words, "word string, times bigint"), "word")
     words, seen = stage_measured(
         counted,
-        words=F.count("word"),
         uses=F.expr("coalesce(sum(if(word IS NULL, 0, times)), 0)"),
         texts=F.expr("coalesce(sum(if(word IS NULL, times, 0)), 0)"),
     )
-    common = words.dropna().orderBy(F.desc("times"), "word").take(size - RESERVED_IDS)
+    common = words.dropna().orderBy(F.desc("times"), "word").take(SHORT_IDS - RESERVED_IDS)
     coder, uses = NgramCoder([row.word for row in common], order), [row.times for row in common]
     occurrences = np.array([0] * RESERVED_IDS + uses, np.int64)
-    occurrences[[UNKNOWN, BEGIN]] = seen["uses"] - sum(uses), seen["texts"]
-    return coder, ShardMap(coder, occurrences, NGRAMS_PER_SHARD), seen["words"] - len(common) + 1
+    occurrences[[HASHED, BEGIN]] = seen["uses"] - sum(uses), seen["texts"]
+    return coder, ShardMap(coder, occurrences, NGRAMS_PER_SHARD)
 
 
 def _count_words(chunk: pa.RecordBatch) -> Columns:
@@ -188,11 +233,9 @@ def _count_words(chunk: pa.RecordBatch) -> Columns:
 
 
 def _count_ngrams(coder: NgramCoder, shards: ShardMap, chunk: pa.RecordBatch) -> Columns:
-    ngrams, times = np.unique(coder.encode(chunk["text"])[0], return_counts=True)
-    shard, order = shards.shard_of(ngrams), coder.column_order(ngrams, coder.order)
-    order = order[np.argsort(shard[order], kind="stable")]
-    columns = [*coder.columns(ngrams[order], coder.order), times[order]]
-    numbers, packed = zip(*pack_by_shard(shard[order], columns), strict=True)
+    ngrams = coder.encode(chunk["text"])[0]
+    shard, *columns = _counted([shards.shard_of(ngrams), *ngrams])
+    numbers, packed = zip(*pack_by_shard(shard, columns), strict=True)
     return {"shard": numbers, "counts": packed}
 
 
@@ -204,7 +247,7 @@ def _merged_shards(counted: DataFrame, coder: NgramCoder, shards: ShardMap) -> D
         parts, waiting = [], 0
         for batch in batches:
             for packed in batch["counts"]:
-                parts.append(_unpacked(coder, packed.as_py()))
+                parts.append(np.array(unpack_rows(packed.as_py())))
                 waiting += len(parts[-1][0])
                 if waiting > NGRAMS_PER_SHARD // 2:
                     parts, waiting = [_added(parts)], 0
@@ -216,31 +259,49 @@ def _merged_shards(counted: DataFrame, coder: NgramCoder, shards: ShardMap) -> D
 
 def _described(coder: NgramCoder, shards: ShardMap, longest: Counts) -> Columns:
     """A shard's packed counts, and its part of the sums that are taken over all shards."""
-    tables = _all_orders(coder, longest)
+    tables = _all_orders(longest)
     # In a bigram model no earlier word spreads a pivot, so its first shard has all its counts.
     is_split = shards.is_split(tables[2][0]) & (coder.order > 2)
-    split, tables[2] = _where(tables[2], is_split), _where(tables[2], ~is_split)
+    split, tables[2] = tables[2][:, is_split], tables[2][:, ~is_split]
+    first, last = (ends[split[0]].astype(np.int32) for ends in (shards.first, shards.last))
+    # A hashed pivot adds nothing to its unigram here, but is listed so that the sum comes back.
+    pivots = np.unique(tables[2][0][tables[2][0] >= coder.short_ids])
+    words, times = _added([_counted([tables[2][1]]), np.array([pivots, np.zeros_like(pivots)])])
     rare = [
-        (length, count, np.count_nonzero(times == count))
-        for length, (_, times) in tables.items()
+        (length, count, np.count_nonzero(table[-1] == count))
+        for length, table in tables.items()
         for count in _RARE
     ]
     return {
-        "counts": [_packed(coder, longest, coder.order)],
-        "split_bigrams": _listed(split),
-        "unigrams": _listed(np.unique(tables[2][0] & coder.mask(1), return_counts=True)),
+        "counts": [pack_rows(longest)],
+        "unigrams": _listed(word=words, times=times),
+        "split_bigrams": _listed(
+            first=first, last=last, pivot=split[0], word=split[1], times=split[2]
+        ),
         "rare": [rare],
     }
 
 
-def _all_orders(coder: NgramCoder, longest: Counts) -> dict[int, Counts]:
+def _all_orders(longest: Counts) -> dict[int, Counts]:
     """The highest order counts occurrences; the others count the distinct words before."""
-    tables = {coder.order: longest}
-    for length in range(coder.order - 1, 1, -1):
-        tables[length] = np.unique(tables[length + 1][0] & coder.mask(length), return_counts=True)
+    order = len(longest) - 1
+    tables = {order: longest}
+    for length in range(order - 1, 1, -1):
+        *context, _, last, _ = tables[length + 1]
+        tables[length] = _counted([*context, last])
     return tables
 
 
+def _unigrams(longest: DataFrame, bigrams: DataFrame, coder: NgramCoder) -> DataFrame:
+    """Each word's count and, if it is hashed, the spans of shards that it is ``needed_by``."""
+    whole = longest.selectExpr("shard AS first", "shard AS last", "inline(unigrams)")
+    parts = whole.unionByName(bigrams.selectExpr("first", "last", "word", "1L AS times"))
+    span = F.when(F.col("word") >= coder.short_ids, F.struct("first", "last"))
+    # A word has few rows in a task, so adding them up before the shuffle would only widen them.
+    by_word = parts.repartition("word").groupBy("word")
+    return by_word.agg(F.sum("times").alias("times"), F.collect_list(span).alias("needed_by"))
+
+
 def _discounts(rare: DataFrame, others: dict[int, DataFrame], order: int) -> dict[int, np.ndarray]:
     """Each order's discounts, from the shards' ``rare`` n-grams and the tables of the others."""
     for length, table in others.items():
@@ -254,43 +315,44 @@ def _discounts(rare: DataFrame, others: dict[int, DataFrame], order: int) -> dic
     }
 
 
-def _unigram_probabilities(table: pa.Table, id_count: int, discounts: np.ndarray) -> np.ndarray:
-    """What the discounts free is spread evenly over all ids that can follow."""
-    times = np.zeros(id_count, np.int64)
-    times[table["ngram"].to_numpy()] = table["times"].to_numpy()
-    shares = (times - discounts[np.minimum(times, 3)]) / max(times.sum(), 1)
-    return shares + (np.arange(id_count) != BEGIN) * (1 - shares.sum()) / (id_count - 1)
+def _short_unigrams(unigrams: DataFrame, coder: NgramCoder) -> np.ndarray:
+    table = unigrams.where(F.col("word") < coder.short_ids).select("word", "times").toArrow()
+    times = np.zeros(coder.short_ids, np.int64)
+    times[table["word"].to_numpy()] = table["times"].to_numpy()
+    return times
 
 
-def _pack_bigrams(coder: NgramCoder, shards: ShardMap, rows: pa.Table) -> Columns:
-    word, counts = rows["word"][0].as_py(), (rows["ngram"].to_numpy(), rows["times"].to_numpy())
-    first, last = shards.first[word], shards.last[word]
-    return {"first": [first], "last": [last], "counts": [_packed(coder, counts, 2)]}
+def _by_span(counts: DataFrame, *words: str) -> DataFrame:
+    """Pack the n-grams in the columns ``words`` that the shards ``first`` to ``last`` need."""
+    pack, schema = partial(_pack_span, words), "first int, last int, length int, counts binary"
+    return map_groups(counts, ["first", "last"], pack, schema)
 
 
-def _packed(coder: NgramCoder, counts: Counts, length: int) -> bytes:
-    ngrams, times = _where(counts, coder.column_order(counts[0], length))
-    return pack_rows([*coder.columns(ngrams, length), times])
+def _pack_span(words: Sequence[str], rows: pa.Table) -> Columns:
+    rows = rows.sort_by([(name, "ascending") for name in words])
+    packed = pack_rows([rows[name].to_numpy() for name in (*words, "times")])
+    span = {name: rows[name][:1] for name in ("first", "last")}
+    return span | {"length": [len(words)], "counts": [packed]}
 
 
-def _unpacked(coder: NgramCoder, packed: bytes) -> Counts:
-    *words, times = unpack_rows(packed)
-    return coder.joined(words), times
+def _counted(columns: Sequence[np.ndarray], times: np.ndarray | None = None) -> Counts:
+    """The distinct rows in order, each with its number of copies or the sum of their ``times``."""
+    keys = sort_keys(columns)
+    order = np.argsort(keys)
+    firsts = run_starts(keys[order])
+    counts, distinct = np.empty((len(columns) + 1, len(firsts)), np.int64), order[firsts]
+    for place, column in enumerate(columns):
+        counts[place] = column[distinct]
+    counts[-1] = np.add.reduceat(np.ones_like(keys) if times is None else times[order], firsts)
+    return counts
 
 
 def _added(parts: Sequence[Counts]) -> Counts:
     """The sum of some counts, sorted by n-gram."""
-    none = np.zeros(0, np.int64)
-    ngrams, times = map(np.concatenate, zip((none, none), *parts, strict=True))
-    ngrams, times = _where((ngrams, times), np.argsort(ngrams))
-    firsts = run_starts(ngrams)
-    return ngrams[firsts], np.add.reduceat(times, firsts)
-
-
-def _where(counts: Counts, chosen: np.ndarray) -> Counts:
-    return counts[0][chosen], counts[1][chosen]
+    *columns, times = np.hstack(parts)
+    return _counted(columns, times)
 
 
-def _listed(counts: Counts) -> pa.Array:
-    entries = pa.StructArray.from_arrays(counts, ["ngram", "times"])
+def _listed(**columns: np.ndarray) -> pa.Array:
+    entries = pa.StructArray.from_arrays(list(columns.values()), list(columns))
     return list_array(entries, np.array([0, len(entries)]))

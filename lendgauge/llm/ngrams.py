@@ -1,21 +1,23 @@
-"""Word n-grams as integers, and their division into shards of even size.
+"""Word n-grams as columns of word ids, and their division into shards of even size.
 
-An n-gram is one integer with the id of its last word in the lowest bits. Masking it gives its
-shorter endings, and shifting it gives its context.
+The columns are the context backwards, then the last word. The first column is thus the last word
+but one, the *pivot*, and leaving out the later columns of the context gives the shorter endings.
 """
 
 from collections.abc import Iterator, Sequence
-from functools import reduce
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from xxhash import xxh3_64_intdigest
 
 from lendgauge.llm.batches import offsets_of, ranges, run_starts, split_words
 from lendgauge.llm.packed_rows import pack_rows
 
-UNKNOWN, BEGIN, END = 0, 1, 2
+# No word has the id HASHED. In tables by short id, it is the place of all words without one.
+HASHED, BEGIN, END = 0, 1, 2
 RESERVED_IDS = 3
 
 
@@ -26,52 +28,48 @@ def words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 class NgramCoder:
-    """Turns texts into n-grams of one ``order``; words beyond the ``vocabulary`` share one id."""
+    """Turns texts into n-grams of one ``order``, in which every word has an id of its own.
 
-    def __init__(self, vocabulary: Sequence[str], order: int):
-        self.order, self.id_count = order, len(vocabulary) + RESERVED_IDS
-        self.bits = (self.id_count - 1).bit_length()
-        if order < 2 or order * self.bits > 63:
-            raise ValueError(f"the order must be 2 to {63 // self.bits} for this vocabulary")
-        self._vocabulary = pa.array(vocabulary, pa.string())
+    The ``common`` words get the ids below ``short_ids``, which pack into few bytes. The id of any
+    other word is a 63-bit hash of it, so no task needs the whole vocabulary.
+    """
 
-    def mask(self, words: int) -> int:
-        """The bits of an n-gram's last so many ``words``."""
-        return (1 << words * self.bits) - 1
+    def __init__(self, common: Sequence[str], order: int):
+        if order < 2:
+            raise ValueError("the order must be at least 2")
+        self.order, self.short_ids = order, len(common) + RESERVED_IDS
+        self._common = pa.array(common, pa.string())
+
+    def ids_of(self, words: pa.Array) -> np.ndarray:
+        """The id of each word."""
+        places = pc.index_in(words, self._common).fill_null(-1).to_numpy()
+        ids, others = places + np.int64(RESERVED_IDS), np.flatnonzero(places < 0)
+        spelled = words.take(others).cast(pa.binary()).to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(xxh3_64_intdigest, spelled), np.uint64, len(others))
+        ids[others] = (hashes % np.uint64(2**63 - self.short_ids)).astype(np.int64) + self.short_ids
+        return ids
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The n-gram that ends in each word and in each text's end, and their number per text."""
         words, owner = words_of(texts)
-        places = pc.index_in(words, self._vocabulary).fill_null(UNKNOWN - RESERVED_IDS)
         n_words = np.bincount(owner, minlength=len(texts))
-        ids = np.insert(places.to_numpy() + np.int64(RESERVED_IDS), offsets_of(n_words)[1:], END)
-        ngrams, position = ids.copy(), ranges(0, n_words + 1)
+        ids = np.insert(self.ids_of(words), offsets_of(n_words)[1:], END)
+        ngrams, position = np.tile(ids, (self.order, 1)), ranges(0, n_words + 1)
         for back in range(1, self.order):
-            ngrams |= np.where(position < back, BEGIN, np.roll(ids, back)) << back * self.bits
+            ngrams[back - 1] = np.where(position < back, BEGIN, np.roll(ids, back))
         return ngrams, n_words + 1
 
-    def columns(self, ngrams: np.ndarray, length: int) -> list[np.ndarray]:
-        """The words of n-grams of one ``length``: the context backwards, then the last word."""
-        return [ngrams >> back * self.bits & self.mask(1) for back in (*range(1, length), 0)]
-
-    def joined(self, columns: Sequence[np.ndarray]) -> np.ndarray:
-        """The inverse of :meth:`columns`."""
-        return self._number([*columns[-2::-1], columns[-1]])
-
-    def column_order(self, ngrams: np.ndarray, length: int) -> np.ndarray:
-        """The permutation that sorts n-grams by their :meth:`columns`."""
-        return np.argsort(self._number(self.columns(ngrams, length)))
-
-    def _number(self, words: Sequence[np.ndarray]) -> np.ndarray:
-        return reduce(lambda number, word: number << self.bits | word, words)
+    def short(self, ids: np.ndarray) -> np.ndarray:
+        """The short ids as they are, and ``HASHED`` for the others."""
+        return np.where(ids < self.short_ids, ids, HASHED)
 
 
 class ShardMap:
-    """Assigns n-grams to shards by their last word but one, the *pivot*.
+    """Assigns n-grams to shards by their pivot.
 
-    Each word gets a stretch of a line as long as its ``occurrences``, and the line is cut into
+    Each short id gets a stretch of a line as long as its ``occurrences``, and the line is cut into
     shards of ``shard_size``. A frequent word thus spans many shards, and the word before it
-    chooses among them.
+    chooses among them. The hashed words are all rare, and each has one point in a joint stretch.
     """
 
     _MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -87,13 +85,28 @@ class ShardMap:
 
     def shard_of(self, ngrams: np.ndarray) -> np.ndarray:
         """The shard that holds all counts needed for each n-gram."""
-        pivot, before, _ = self._coder.columns(ngrams, 3)
-        draw = (before.astype(np.uint64) * self._MIXER >> np.uint64(32)) / 2**32
+        pivot = self._coder.short(ngrams[0])
+        chooser = np.where(pivot == HASHED, ngrams[0], ngrams[1] if len(ngrams) > 2 else 0)
+        draw = (chooser.astype(np.uint64) * self._MIXER >> np.uint64(32)) / 2**32
         return (self._starts[pivot] + (draw * self._widths[pivot]).astype(np.int64)) // self._size
 
-    def is_split(self, bigrams: np.ndarray) -> np.ndarray:
-        """Whether each bigram's first word spans several shards."""
-        return (self.first < self.last)[bigrams >> self._coder.bits]
+    def is_split(self, pivots: np.ndarray) -> np.ndarray:
+        """Whether each pivot spans several shards."""
+        short = self._coder.short(pivots)
+        return (self.first < self.last)[short] & (short != HASHED)
+
+
+def sort_keys(columns: Sequence[np.ndarray]) -> np.ndarray:
+    """One integer per row, which compares with the others of this call as the rows do."""
+    keys, size = np.zeros(len(columns[0]), np.int64), 1
+    for column in columns:
+        ranks, values = pd.factorize(column, sort=True)
+        if size * len(values) >= 2**63:
+            keys, size = pd.factorize(keys, sort=True)[0], len(keys)
+        keys *= len(values)
+        keys += ranks
+        size *= len(values)
+    return keys
 
 
 def pack_by_shard(shards: np.ndarray, columns: Sequence[np.ndarray]) -> Iterator[tuple[int, bytes]]:

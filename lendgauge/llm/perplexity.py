@@ -1,13 +1,16 @@
 """Judging documents by their perplexity under a Kneser-Ney model of trusted text.
 
 Documents are read in *blocks*. A block sends one request to each shard of the model that it needs,
-and gets back a sum of log probabilities per document. A shard in much demand is copied to several
-*lanes*, over which the blocks are salted. The task that joins one lane thus stays small even if
-every word of the corpus falls to one shard, and the copies grow only in step with the corpus.
+and gets back its part of each document's log probability. A shard in much demand is copied to
+several *lanes*, over which the blocks are salted. The task that joins one lane thus stays small
+even if every word falls to one shard, and the copies grow only in step with the corpus.
+
+The requests take more room than the texts. A large corpus is therefore scored in a few *passes*,
+each over its share of the documents, and only the requests of one pass lie on disk at a time.
 """
 
 from fractions import Fraction
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +19,7 @@ from pyspark.sql import functions as F
 
 from lendgauge.distributed.joins import Lookup
 from lendgauge.distributed.quantiles import exact_quantiles
-from lendgauge.distributed.staging import stage
+from lendgauge.distributed.staging import freeing_shuffles, stage, stage_measured
 from lendgauge.llm.batches import (
     Columns,
     arrow_layout,
@@ -27,11 +30,13 @@ from lendgauge.llm.batches import (
 )
 from lendgauge.llm.corpus import IDENTITY, texts, without
 from lendgauge.llm.kneser_ney import KneserNey, Shard, Smoothing
-from lendgauge.llm.ngrams import pack_by_shard
+from lendgauge.llm.ngrams import pack_by_shard, sort_keys
 from lendgauge.llm.packed_rows import pack_rows, unpack_rows
 
 BLOCK_BYTES = 2 << 20
 NGRAMS_PER_LANE = 8_000_000
+NGRAMS_PER_PASS = 3_000_000
+MAX_PASSES = 5
 # Costs are whole numbers of this fraction of a nat, so their sums do not depend on any order.
 _UNITS_PER_NAT = 1 << 20
 _DOCUMENT = "doc_id bigint, digest bigint, lang string, n_words bigint"
@@ -41,7 +46,14 @@ _MESSAGE = f"block bigint, packed binary, documents array<struct<{_DOCUMENT}>>"
 def score_perplexity(docs: DataFrame, model: KneserNey) -> DataFrame:
     """Every row's identity, ``lang``, ``n_words`` and ``perplexity`` over all words and the end."""
     scored = texts(docs, "lang")
-    lanes = Lookup(_lanes(scored.select("text"), model.smoothing), "shard")
+    lanes, passes = _lanes_and_passes(scored.select("text"), model.smoothing)
+    turn = F.pmod(F.xxhash64(*IDENTITY), F.lit(passes))
+    with freeing_shuffles(docs.sparkSession):
+        parts = [stage(_score(scored.where(turn == n), model, lanes)) for n in range(passes)]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _score(scored: DataFrame, model: KneserNey, lanes: Lookup) -> DataFrame:
     # Sorting makes a retried task cut the same blocks.
     numbered = scored.sortWithinPartitions(*IDENTITY).withColumn(
         "block", F.monotonically_increasing_id()
@@ -75,7 +87,7 @@ def judge_perplexity(docs: DataFrame, model: KneserNey, keep_share: float = 0.9)
     if not 0 <= keep_share <= 1:
         raise ValueError("keep_share must lie between 0 and 1")
     perplexity = F.when(F.col("n_words") > 0, F.col("perplexity"))
-    scores = stage(score_perplexity(docs, model).withColumn("perplexity", perplexity))
+    scores = score_perplexity(docs, model).withColumn("perplexity", perplexity)
     quantile = {"threshold": Fraction(keep_share).limit_denominator(10_000)}
     thresholds = exact_quantiles(scores, "perplexity", quantile, by=["lang"])
     judged = Lookup(thresholds, "lang", nulls_match=True).attach_to(scores, "left")
@@ -87,10 +99,16 @@ def drop_perplexing(docs: DataFrame, model: KneserNey, keep_share: float = 0.9)
     return without(docs, judge_perplexity(docs, model, keep_share).where("NOT kept"), "lang")
 
 
-def _lanes(scored: DataFrame, smoothing: Smoothing) -> DataFrame:
-    """The number of ``lanes`` of each ``shard`` that the texts need at all."""
-    demand = map_chunks(scored, partial(_demand, smoothing), "shard int, ngrams bigint")
-    return demand.groupBy("shard").agg(F.expr(f"sum(ngrams) div {NGRAMS_PER_LANE} + 1 AS lanes"))
+def _lanes_and_passes(scored: DataFrame, smoothing: Smoothing) -> tuple[Lookup, int]:
+    """The number of ``lanes`` of each ``shard`` that the texts need at all, and that of passes."""
+    asked = map_chunks(scored, partial(_demand, smoothing), "shard int, ngrams bigint")
+    demand, seen = stage_measured(
+        asked.groupBy("shard").agg(F.sum("ngrams").alias("ngrams")),
+        ngrams=F.expr("coalesce(sum(ngrams), 0)"),
+    )
+    passes = min(MAX_PASSES, seen["ngrams"] // NGRAMS_PER_PASS + 1)
+    lanes = demand.selectExpr("shard", f"ngrams div {passes * NGRAMS_PER_LANE} + 1 AS lanes")
+    return Lookup(lanes, "shard"), passes
 
 
 def _demand(smoothing: Smoothing, chunk: pa.RecordBatch) -> Columns:
@@ -104,14 +122,13 @@ def _requests(smoothing: Smoothing, block: pa.RecordBatch) -> Columns:
 
     The block's first request also carries the list of its documents.
     """
-    coder = smoothing.coder
-    ngrams, per_document = coder.encode(block["text"])
+    ngrams, per_document = smoothing.coder.encode(block["text"])
     owner, shard = np.repeat(np.arange(len(block)), per_document), smoothing.shards.shard_of(ngrams)
-    order = coder.column_order(ngrams, coder.order)
+    order = np.argsort(sort_keys(ngrams))
     for key in (owner, shard):
         # The narrowest type lets NumPy sort by radix.
         order = order[np.argsort(key.astype(np.min_scalar_type(key.max()))[order], kind="stable")]
-    columns = [owner[order], *coder.columns(ngrams[order], coder.order)]
+    columns = [column[order] for column in (owner, *ngrams)]
     shards, packed = zip(*pack_by_shard(shard[order], columns), strict=True)
     names = [*IDENTITY, "lang"]
     documents = pa.StructArray.from_arrays(
@@ -129,10 +146,11 @@ def _answers(smoothing: Smoothing, asked: pa.Table, counts: pa.Table) -> Columns
     shard, answers = Shard(smoothing, counts), []
     for request in asked["packed"]:
         owner, *words = unpack_rows(request.as_py())
-        nats = -np.log(shard.probabilities(smoothing.coder.joined(words)))
+        nats = -np.log(shard.factors(np.array(words)))
         firsts = run_starts(owner)
         costs = np.add.reduceat(np.rint(nats * _UNITS_PER_NAT).astype(np.int64), firsts)
-        answers.append(pack_rows([owner[firsts], costs]))
+        # A factor may exceed one, and packed numbers have no sign.
+        answers.append(pack_rows([owner[firsts], np.maximum(costs, 0), np.maximum(-costs, 0)]))
     return {"block": asked["block"], "packed": answers, "documents": asked["documents"]}
 
 
@@ -140,7 +158,7 @@ def _perplexities(answers: pa.Table) -> Columns:
     documents = pa.RecordBatch.from_struct_array(answers["documents"].combine_chunks().flatten())
     totals = np.zeros(len(documents), np.int64)
     for answer in answers["packed"]:
-        owner, costs = unpack_rows(answer.as_py())
-        totals[owner] += costs
+        owner, costs, refunds = unpack_rows(answer.as_py())
+        totals[owner] += costs - refunds
     perplexity = np.exp(totals / _UNITS_PER_NAT / (documents["n_words"].to_numpy() + 1))
     return {name: documents[name] for name in documents.column_names} | {"perplexity": perplexity}

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -12,12 +13,12 @@ from hypothesis import strategies as st
 from lendgauge.llm import kneser_ney, perplexity
 from lendgauge.llm.corpus import distinct_texts, training_sample
 from lendgauge.llm.kneser_ney import Shard, estimate_discounts, train_kneser_ney
-from lendgauge.llm.ngrams import NgramCoder, ShardMap
+from lendgauge.llm.ngrams import END, NgramCoder, ShardMap, sort_keys
 from lendgauge.llm.packed_rows import pack_rows, unpack_rows
 from lendgauge.llm.perplexity import drop_perplexing, judge_perplexity
 from tests.llm.corpora import ODD, bag, doc, prose, table, words_of
 
-VOCABULARY = 2500
+SHORT_IDS = 2500
 TRUSTED = [doc(n, prose(n, 80, lang), lang) for n in range(60) for lang in ("en", "de")]
 
 
@@ -25,9 +26,7 @@ class Textbook:
     """Interpolated modified Kneser-Ney trigrams."""
 
     def __init__(self, texts):
-        seen = Counter(word for text in texts for word in self.words(text))
-        self.known = set(sorted(seen, key=lambda word: (-seen[word], word))[: VOCABULARY - 3])
-        self.unknown_words = len(seen) - len(self.known) + 1
+        self.known = {word for text in texts for word in self.words(text)}
         self.followers, self.discounts = defaultdict(dict), {}
         counts = Counter(ngram for text in texts for ngram in self.trigrams(text))
         for length in (3, 2, 1):
@@ -61,10 +60,7 @@ class Textbook:
         return (kept + freed * lower) / total if total else lower
 
     def perplexity(self, text):
-        logs = [
-            math.log(self.probability(ngram) / (self.unknown_words if ngram[-1] == "<unk>" else 1))
-            for ngram in self.trigrams(text)
-        ]
+        logs = [math.log(self.probability(ngram)) for ngram in self.trigrams(text)]
         return math.exp(-np.mean(logs))
 
 
@@ -72,12 +68,17 @@ class Textbook:
 def model(spark):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(kneser_ney, "NGRAMS_PER_SHARD", 400)
-        return train_kneser_ney(table(spark, TRUSTED * 2), vocabulary_size=VOCABULARY)
+        patch.setattr(kneser_ney, "SHORT_IDS", SHORT_IDS)
+        return train_kneser_ney(table(spark, TRUSTED * 2))
 
 
-def test_odd_documents_get_the_textbook_perplexity_and_their_quantile(spark, monkeypatch, model):
+@pytest.mark.parametrize("pass_size", [500, perplexity.NGRAMS_PER_PASS])
+def test_odd_documents_get_the_textbook_perplexity_and_their_quantile(
+    spark, monkeypatch, model, pass_size
+):
     monkeypatch.setattr(perplexity, "BLOCK_BYTES", 3000)
     monkeypatch.setattr(perplexity, "NGRAMS_PER_LANE", 5000)
+    monkeypatch.setattr(perplexity, "NGRAMS_PER_PASS", pass_size)
     fresh = (doc(n, prose(n, 80, lang), lang) for n, lang in enumerate(["en", "de"] * 20, 100))
     rows, textbook = [*ODD, TRUSTED[0], *fresh], Textbook([row["text"] for row in TRUSTED])
     found = judge_perplexity(table(spark, rows), model).collect()
@@ -98,27 +99,45 @@ def test_odd_documents_get_the_textbook_perplexity_and_their_quantile(spark, mon
         assert row.kept == (row.perplexity <= row.threshold)
 
 
+def test_the_rarest_of_very_many_trusted_words_keep_their_own_counts(spark):
+    # The words are made up for the test.
+    many = " ".join(f"w{n}" for n in range(70_000))
+    trained = train_kneser_ney(table(spark, [doc(1, f"{many} {many}"), doc(2, "x y z")]))
+    docs = table(spark, [doc(1, "x y z"), doc(2, "z y x"), doc(3, "p q r")])
+    scores = perplexity.score_perplexity(docs, trained).orderBy("doc_id").collect()
+    as_trusted, reordered, unseen = (row.perplexity for row in scores)
+    assert as_trusted < reordered
+    assert as_trusted < unseen
+
+
 def test_discounts_follow_the_counts_of_counts():
     assert estimate_discounts(60, 20, 10, 5) == pytest.approx([0, 0.6, 1.1, 1.8])
     assert estimate_discounts(60, 20, 10, 50) == pytest.approx([0, 0.6, 1.1, 0.6])
     assert estimate_discounts(9, 0, 0, 0) == pytest.approx([0, 0.5, 0.5, 0.5])
 
 
-@pytest.mark.parametrize("context", [(1, 1), (3, 4), (0, 0), (2400, 7)])
+@pytest.mark.parametrize("context", [(1, 1), (3, 4), (0, 0), (2400, 7), (3, None), (None, 3)])
 def test_the_probabilities_after_any_context_add_up_to_one(model, context):
-    smoothing, bits = model.smoothing, model.smoothing.coder.bits
-    ngrams = (context[0] << 2 * bits) + (context[1] << bits) + np.arange(VOCABULARY)
+    smoothing, textbook = model.smoothing, Textbook([row["text"] for row in TRUSTED])
+    words = [*textbook.known, "<unk>"]
+    ids = np.append(smoothing.coder.ids_of(pa.array(words)), END)
+    lowest = [textbook.probability((word,)) for word in (*words, "</s>")]
+    moved = {n: probability for n, probability in zip(ids, lowest) if n >= SHORT_IDS}
+    before, pivot = (min(moved) if n is None else n for n in context)
+    ngrams = np.array(np.broadcast_arrays(pivot, before, ids))
     counts = model.counts.where(f"shard = {smoothing.shards.shard_of(ngrams)[0]}").toArrow()
-    unknown, *known = Shard(smoothing, counts).probabilities(ngrams)
-    assert unknown * smoothing.unknown_words + sum(known) == pytest.approx(1)
+    factors = Shard(smoothing, counts).factors(ngrams)
+    assert len(moved) > 100
+    assert factors @ [moved.get(n, 1) for n in ids] / moved.get(pivot, 1) == pytest.approx(1)
 
 
 @pytest.mark.parametrize("order", [2, 4])
 def test_the_size_of_the_shards_changes_no_score(spark, monkeypatch, order):
     docs, scores = table(spark, [TRUSTED[0], *(doc(n, prose(n)) for n in range(100, 110))]), []
+    monkeypatch.setattr(kneser_ney, "SHORT_IDS", 300)
     for size in (300, 1_000_000):
         monkeypatch.setattr(kneser_ney, "NGRAMS_PER_SHARD", size)
-        trained = train_kneser_ney(table(spark, TRUSTED), order, vocabulary_size=300)
+        trained = train_kneser_ney(table(spark, TRUSTED), order)
         scores.append(bag(perplexity.score_perplexity(docs, trained).collect()))
     assert scores[0] == scores[1]
 
@@ -131,10 +150,15 @@ def test_every_trigram_of_every_distinct_trusted_text_is_counted(model):
 def test_a_word_that_makes_up_a_third_of_the_text_is_spread_over_its_shards():
     coder = NgramCoder([f"w{n}" for n in range(997)], 3)
     shards = ShardMap(coder, np.array([0, 0, 0, 50_000, *[100] * 996]), 5000)
-    loads = np.bincount(shards.shard_of((np.arange(1000) << coder.bits | 3) << coder.bits))
+    loads = np.bincount(shards.shard_of(np.array(np.broadcast_arrays(3, np.arange(1000), 0))))
     assert loads[:10] == pytest.approx(100, abs=5)
 
 
+def test_sort_keys_order_rows_that_do_not_fit_one_integer():
+    columns = np.random.default_rng(3).integers(0, 200, (12, 1000)) << 55
+    assert np.array_equal(np.argsort(sort_keys(columns)), np.lexsort(columns[::-1]))
+
+
 @given(st.lists(st.tuples(st.integers(0, 3), st.integers(0, 40_000), st.integers(0, 2**63 - 1))))
 def test_packed_rows_come_back_exactly(rows):
     columns = np.array(sorted(rows * 2), np.int64).reshape(-1, 3).T
