@@ -61,10 +61,7 @@ class Lookup:
         """Join ``rows`` to this table; ``how`` is ``inner``, ``left``, ``semi`` or ``anti``."""
         if self._is_small:
             return self._join(rows, F.broadcast(self.table), self.keys, how)
-        types = dict(self.table.dtypes)
-        typed_keys = ", ".join(f"CAST({key} AS {types[key]})" for key in self.keys)
-        hashed = f"xxhash64({typed_keys})"
-        hot = hot_keys(rows.selectExpr(f"{hashed} AS hashed"), "hashed")
+        hashed, hot = self._hot_hashes(rows)
         if not hot:
             return self._join(rows, self.table, self.keys, how)
         spread = min(MAX_SALTS, max(hot.values()) // HOT_KEY_ROWS + 1)
@@ -74,6 +71,29 @@ class Lookup:
         copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return self._join(salted, copies, [*self.keys, "_salt"], how).drop("_salt")
 
+    def pair_with(self, rows: DataFrame) -> DataFrame:
+        """Join ``rows`` to this table, keeping what has no match on either side; null never has.
+
+        Salted copies would show up as unmatched. The rows of hot keys therefore stay where they
+        are, and the few rows of this table that they match are broadcast.
+        """
+        hashed, hot = self._hot_hashes(rows)
+        if not hot:
+            return rows.join(self.table, self.keys, "full")
+        is_hot = is_among(hashed, list(hot))
+        crowd, few = rows.where(is_hot), self.table.where(is_hot)
+        matched = crowd.join(F.broadcast(few), self.keys, "left")
+        unmatched = few.join(crowd.select(self.keys).distinct(), self.keys, "anti")
+        others = self.table.where(~is_hot).unionByName(unmatched)
+        return rows.where(~is_hot).join(others, self.keys, "full").unionByName(matched)
+
+    def _hot_hashes(self, rows: DataFrame) -> tuple[str, dict[int, int]]:
+        """SQL for a hash of the keys, and its :func:`hot_keys` in ``rows``."""
+        types = dict(self.table.dtypes)
+        typed_keys = ", ".join(f"CAST({key} AS {types[key]})" for key in self.keys)
+        hashed = f"xxhash64({typed_keys})"
+        return hashed, hot_keys(rows.selectExpr(f"{hashed} AS hashed"), "hashed")
+
     def _join(self, rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
         if self._nulls_match:
             return join_null_safe(rows, table, keys, how)

@@ -44,13 +44,13 @@ def feed_reconciliation(book: DataFrame, updates: DataFrame) -> DataFrame:
     state = latest_loan_state(updates).selectExpr(
         "loan_id AS id", "true AS in_feed", *(f"{name} AS feed_{name}" for name in SERVICED_FIELDS)
     )
-    feed = Lookup(state, "id")
-    booked = feed.attach_to(book.select("id", *SERVICED_FIELDS), "left")
-    unbooked = feed.table.join(book.select("id").distinct(), "id", "anti")
+    booked = book.selectExpr("id", "true AS in_book", *SERVICED_FIELDS)
+    found_in = F.expr("if(in_book, if(in_feed, 'both', 'book'), 'feed')")
     payment_gap = F.col("feed_total_payment").cast("long") - F.col("total_payment")
     return (
-        booked.withColumn("found_in", F.expr("if(in_feed, 'both', 'book')"))
-        .unionByName(unbooked.withColumn("found_in", F.lit("feed")), allowMissingColumns=True)
+        Lookup(state, "id")
+        .pair_with(booked)
+        .withColumn("found_in", found_in)
         .withColumnsRenamed({"loan_status": "book_status", "feed_loan_status": "feed_status"})
         .groupBy("found_in", "book_status", "feed_status")
         .agg(

@@ -129,6 +129,15 @@ def test_salting_spreads_a_key_that_has_half_the_rows(spark, skewed):
     assert largest_partition_share(Lookup(names, "k").attach_to(skewed)) < 0.25
 
 
+@pytest.mark.usefixtures("as_if_huge")
+@pytest.mark.parametrize("kept", ["true", "k != 6"])
+def test_pairing_equals_a_full_join_and_spreads_hot_keys(spark, skewed, kept):
+    names = spark.range(0, 4000, 3).selectExpr("nullif(id, 0) AS k", "string(id) AS name")
+    paired = Lookup(names, "k").pair_with(skewed.where(kept))
+    assert_same_rows(rows(paired), rows(skewed.where(kept).join(names, "k", "full")))
+    assert largest_partition_share(staging.materialize(paired)) < 0.25
+
+
 def test_size_counts_text_and_arrays(spark):
     wide = spark.range(10).selectExpr("repeat('é', 500) AS text", "array_repeat(id, 100) AS ids")
     assert 10 * (1000 + 400) < staging.materialize_sized(wide)[1] < 10 * 3000

@@ -101,6 +101,14 @@ def test_running_sums_give_each_range_its_own_task(spark, capsys):
     assert "hashpartitioning" not in rows_branch
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_book_and_feed_meet_in_one_join_without_a_table_of_all_ids(spark, small_data, capsys):
+    JOBS["feed_reconciliation"](spark, small_data).explain()
+    plan = capsys.readouterr().out
+    assert len(re.findall(r"\w+Join ", plan)) == 1
+    assert "HashAggregate(keys=[id#" not in plan
+
+
 def test_the_reporting_months_are_pushed_to_a_stored_book(spark, messy_data, tmp_path, capsys):
     publish_loan_views(spark, messy_data, tmp_path)
     stored = DataFolder(messy_data, str(tmp_path / "typed_loans"), is_clean=True)
