@@ -1,5 +1,12 @@
-"""The default model: features, splits, Spark ML training, exact metrics and scoring.
+"""The default model: features, splits, distributed training, exact metrics and scoring.
 
 The models are analytical benchmarks. Both outcomes get equal weight in training, so a probability
 ranks risk but overstates it; ``metrics.calibration`` shows by how much.
 """
+
+from pyspark import cloudpickle
+
+import lendgauge
+
+# Tasks carry the functions they run, so executors need NumPy and Arrow but not this library.
+cloudpickle.register_pickle_by_value(lendgauge)

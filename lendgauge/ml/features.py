@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 from fractions import Fraction
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -112,6 +113,17 @@ class Preparation:
         text = {name: f"coalesce({name}, {modes.get(name, 'NULL')})" for name in self.features.text}
         return numeric | text
 
+    def standardised(self, name: str, values: np.ndarray) -> np.ndarray:
+        """Filled and standardised ``values`` of a numeric feature; 0 if it has no spread."""
+        scale = self.scales.get(name)
+        if not (scale and scale.deviation):
+            return np.zeros_like(values)
+        return (np.where(np.isnan(values), scale.median, values) - scale.mean) / scale.deviation
+
+    def category_counts(self) -> list[int]:
+        """How many values each text feature takes; one without any counts as constant."""
+        return [len(self.categories.get(name, [None])) for name in self.features.text]
+
     def label_weights(self) -> list[float]:
         """The weights of a row with label 0 and 1 that give both labels half of the total."""
         return [sum(self.label_counts) / (2 * count) for count in self.label_counts]
@@ -174,17 +186,31 @@ def feature_table(examples: DataFrame, preparation: Preparation) -> DataFrame:
     return examples.selectExpr("id", "label", *prepared)
 
 
+def outcomes_per_number(examples: DataFrame, sets: Sequence[TrainingSet]) -> DataFrame:
+    """``good`` and ``bad`` loans per ``set_no``, numeric ``position`` and filled ``value``."""
+    numeric = sets[0].preparation.features.numeric
+    counts = _value_counts(examples, [one.condition for one in sets], numeric, "double", "label")
+    scales = (one.preparation.scales for one in sets)
+    medians = [[own[name].median if name in own else 0.0 for name in numeric] for own in scales]
+    filled = F.coalesce("value", F.lit(medians)[F.col("set_no")][F.col("position")])
+    return (
+        _per_set(counts, "label")
+        .groupBy("set_no", "position", filled.alias("value"))
+        .agg(F.expr("sum(rows * (1 - label)) AS good"), F.expr("sum(rows * label) AS bad"))
+    )
+
+
 def _value_counts(
-    examples: DataFrame, conditions: Sequence[str], columns: Sequence[str], kind: str
+    examples: DataFrame, conditions: Sequence[str], columns: Sequence[str], kind: str, *by: str
 ) -> DataFrame:
     """Per ``position`` of a column and ``value``, the array of its ``counts`` in each subset."""
     counts = ", ".join(f"count_if({condition})" for condition in conditions)
     values = examples.select("*", stacked(columns, "position", "value", kind))
-    return values.groupBy("position", "value").agg(F.expr(f"array({counts}) AS counts"))
+    return values.groupBy("position", "value", *by).agg(F.expr(f"array({counts}) AS counts"))
 
 
-def _per_set(counts: DataFrame) -> DataFrame:
-    listed = counts.selectExpr("posexplode(counts) AS (set_no, rows)", "position", "value")
+def _per_set(counts: DataFrame, *by: str) -> DataFrame:
+    listed = counts.selectExpr("posexplode(counts) AS (set_no, rows)", "position", "value", *by)
     return listed.where("rows > 0")
 
 

@@ -1,41 +1,33 @@
 """Class-balanced logistic regression and gradient-boosted trees, as Spark ML pipelines.
 
-Both learn from every loan as it is, encoded as a sparse vector: the standardised numbers, and one
-indicator for each value of each text feature.
+Both learn from every loan: its standardised numbers, and one indicator for each value of each text
+feature. The models of several training sets share their passes over the loans.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
-from itertools import chain
 from statistics import fmean
-from typing import NamedTuple
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendgauge.distributed.staging import (
-    MIN_TASK_ROWS,
-    materialize,
-    run_together,
-    stage,
-    without_tiny_tasks,
+from lendgauge.distributed.staging import stage
+from lendgauge.ml.boosting import Forest, Tree, fit_forests
+from lendgauge.ml.features import (
+    STANDARD_FEATURES,
+    Features,
+    Preparation,
+    TrainingSet,
+    training_sets,
 )
-from lendgauge.ml.features import STANDARD_FEATURES, Features, TrainingSet, training_sets
-from lendgauge.ml.split import SEED
+from lendgauge.ml.logistic import fit_coefficients
 
 LOGISTIC = "logistic_regression"
 BOOSTED = "gradient_boosting"
 
-# The penalty applies to the features as they are prepared, so the learner must not rescale it.
-LOGISTIC_SETTINGS = {"maxIter": 1000, "tol": 1e-9, "standardization": False}
-# Every tree level is a pass over the data, so there are few shallow trees with a long step.
-BOOSTING_SETTINGS = {"maxIter": 10, "maxDepth": 3, "stepSize": 0.3, "minInstancesPerNode": 20}
-
 COEFFICIENT_SCHEMA = "feature string, category string, coefficient double"
 IMPORTANCE_SCHEMA = "feature string, importance double"
 
@@ -52,29 +44,16 @@ class DefaultModel:
     importances: list[dict] | None = None
 
 
-class _Encoded(NamedTuple):
-    """Weighted training ``rows``, and the feature and category behind each place of a vector."""
-
-    encoder: PipelineModel
-    rows: DataFrame
-    slots: list[tuple[str, str]]
-
-
 def fit_logistic(examples: DataFrame, sets: Sequence[TrainingSet]) -> list[DefaultModel]:
     """Logistic regression with an L2 penalty of strength C = 1, for each training set."""
-    return run_together(examples.sparkSession, [partial(_fit_linear, examples, s) for s in sets])
+    fitted = zip(sets, fit_coefficients(examples, sets), strict=True)
+    return [_linear_model(one.preparation, *solution) for one, solution in fitted]
 
 
 def fit_boosted(examples: DataFrame, sets: Sequence[TrainingSet]) -> list[DefaultModel]:
-    """Gradient-boosted trees for each training set.
-
-    The learner samples its split points by position. The rows are therefore laid out by their
-    content alone, which gives the same trees on every run.
-    """
-    tasks = max(sum(one.preparation.label_counts) for one in sets) // MIN_TASK_ROWS + 1
-    spread = examples.repartition(tasks, *examples.columns)
-    laid_out = materialize(spread.sortWithinPartitions(*examples.columns))
-    return run_together(examples.sparkSession, [partial(_fit_trees, laid_out, s) for s in sets])
+    """Gradient-boosted trees for each training set, the same for any order of the rows."""
+    fitted = zip(sets, fit_forests(examples, sets), strict=True)
+    return [_boosted_model(one.preparation, forest) for one, forest in fitted]
 
 
 LEARNERS = {LOGISTIC: fit_logistic, BOOSTED: fit_boosted}
@@ -97,80 +76,76 @@ def with_probability(pipeline: PipelineModel, rows: DataFrame) -> DataFrame:
     return scored.select(*rows.columns, probability.alias("probability"))
 
 
-def _fit_linear(examples: DataFrame, training: TrainingSet) -> DefaultModel:
-    encoder, rows, slots = _encode(examples, training)
-    # Spark minimises the mean loss, and the weights add up to the number of rows.
-    penalty = 1 / sum(training.preparation.label_counts)
-    linear = LogisticRegression(weightCol="weight", regParam=penalty, **LOGISTIC_SETTINGS).fit(rows)
-
-    weights: dict[str, list[float]] = {}
-    for (feature, _), weight in zip(slots, linear.coefficients.toArray().tolist(), strict=True):
-        weights.setdefault(feature, []).append(weight)
+def _linear_model(
+    preparation: Preparation, weights: dict[str, list[float]], intercept: float
+) -> DefaultModel:
+    """The model as one expression that looks coefficients up by index and builds no vectors."""
+    numeric = preparation.features.numeric
     # Moving a feature's mean coefficient into the intercept changes no loss and lowers the penalty.
     # This is the direction in which the solver is slowest.
-    means = {name: fmean(weights[name]) for name in training.preparation.categories}
-    weights = {name: [one - means.get(name, 0) for one in own] for name, own in weights.items()}
-    intercept = linear.intercept + sum(means.values())
+    means = {name: fmean(weights[name]) for name in preparation.features.text}
+    categories = {name: [""] for name in numeric} | preparation.categories
+    weights = {name: [one - means.get(name, 0) for one in weights[name]] for name in categories}
+    intercept += sum(means.values())
 
-    listed = zip([*slots, ("intercept", "")], [*chain(*weights.values()), intercept], strict=True)
     coefficients = [
-        {"feature": feature, "category": category, "coefficient": value}
-        for (feature, category), value in listed
+        {"feature": name, "category": category, "coefficient": value}
+        for name, own in weights.items()
+        for category, value in zip(categories[name], own, strict=True)
     ]
-    indexing = encoder.stages[: 2 if means else 1]
-    scorer = _linear_scorer(training.preparation.features, weights, intercept)
-    return DefaultModel(PipelineModel([*indexing, scorer]), coefficients=coefficients)
-
-
-def _linear_scorer(
-    features: Features, weights: dict[str, list[float]], intercept: float
-) -> SQLTransformer:
-    """The model as one expression that looks coefficients up by index and builds no vectors."""
+    coefficients.append({"feature": "intercept", "category": "", "coefficient": intercept})
     terms = [
         f"{own[0]!r}D * _{name}_z"
-        if name in features.numeric
+        if name in numeric
         else f"from_json('{[*own, 0]}', 'array<double>')[int(_{name}_index)]"
         for name, own in weights.items()
     ]
-    probability = f"1 / (1 + exp(-({intercept!r}D + {' + '.join(terms)})))"
-    return SQLTransformer(statement=f"SELECT *, {probability} AS probability FROM __THIS__")
-
-
-def _fit_trees(examples: DataFrame, training: TrainingSet) -> DefaultModel:
-    encoder, rows, slots = _encode(examples, training)
-    trees = GBTClassifier(weightCol="weight", seed=SEED, **BOOSTING_SETTINGS).fit(rows)
-    shares = dict.fromkeys(training.preparation.features.names, 0.0)
-    for (feature, _), share in zip(slots, trees.featureImportances.toArray().tolist(), strict=True):
-        shares[feature] += share
-    importances = [{"feature": name, "importance": share} for name, share in shares.items()]
-    return DefaultModel(PipelineModel([*encoder.stages, trees]), importances=importances)
-
-
-def _encode(examples: DataFrame, training: TrainingSet) -> _Encoded:
-    """Unseen values get the last index, whose indicator is the one that the encoder drops.
-
-    Values are indexed behind a prefix, because Spark ML cannot name an indicator ``''``.
+    log_odds = f"{intercept!r}D + {' + '.join(terms)}"
+    return DefaultModel(_pipeline(preparation, log_odds), coefficients=coefficients)
+
+
+def _boosted_model(preparation: Preparation, forest: Forest) -> DefaultModel:
+    """The trees as one expression; a feature's importance is its share of the splits' gains."""
+    features = preparation.features
+
+    def value_sql(tree: Tree, level: int = 0, node: int = 0) -> str:
+        if level == len(tree.levels):
+            return f"{tree.values[node]!r}D"
+        split, left = tree.levels[level][node], value_sql(tree, level + 1, 2 * node)
+        if split is None:
+            return left
+        name, right = features.names[split.feature], value_sql(tree, level + 1, 2 * node + 1)
+        if name in features.text:
+            return f"if(_{name}_index = {split.cell}, {right}, {left})"
+        threshold = float(forest.thresholds[split.feature][split.cell])
+        return f"if(_{name}_z > {threshold!r}D, {right}, {left})"
+
+    gains = dict.fromkeys(features.names, 0.0)
+    for tree in forest.trees:
+        for split in (split for level in tree.levels for split in level if split):
+            gains[features.names[split.feature]] += split.gain
+    whole = sum(gains.values()) or 1
+    importances = [{"feature": name, "importance": gain / whole} for name, gain in gains.items()]
+    log_odds = f"2 * ({' + '.join(map(value_sql, forest.trees))})"
+    return DefaultModel(_pipeline(preparation, log_odds), importances=importances)
+
+
+def _pipeline(preparation: Preparation, log_odds: str) -> PipelineModel:
+    """Prepare ``_<name>_z`` and ``_<name>_index``, then turn the SQL ``log_odds`` into a score.
+
+    Unseen values get the last index. Values are indexed behind a prefix, because Spark ML cannot
+    name one ``''``.
     """
-    preparation, filled = training.preparation, training.preparation.filled_sql()
-    numeric, text = preparation.features.numeric, list(preparation.categories)
+    filled, text = preparation.filled_sql(), preparation.categories
+    numeric = preparation.features.numeric
     numbers = {f"_{name}_z": f"coalesce({filled[f'{name}_z']}, 0D)" for name in numeric}
     labels = {f"_{name}_label": f"concat('=', {filled[name]})" for name in text}
-    indexes, indicators = ([f"_{name}_{kind}" for name in text] for kind in ("index", "indicators"))
 
     listed = ", ".join(f"{sql} AS {name}" for name, sql in (numbers | labels).items())
     stages = [SQLTransformer(statement=f"SELECT *, {listed} FROM __THIS__")]
-    if text:
-        indexer = StringIndexer(inputCols=list(labels), outputCols=indexes, handleInvalid="keep")
-        stages += [indexer, OneHotEncoder(inputCols=indexes, outputCols=indicators)]
-    stages.append(VectorAssembler(inputCols=[*numbers, *indicators], outputCol="features"))
-    rows = without_tiny_tasks(examples.where(training.condition), sum(preparation.label_counts))
-    encoder = Pipeline(stages=stages).fit(rows)
-
-    slots = [(name, "") for name in numeric]
-    for name, values in zip(text, encoder.stages[1].labelsArray if text else [], strict=True):
-        slots += [(name, value.removeprefix("=")) for value in values]
-    negative, positive = preparation.label_weights()
-    weight = F.when(F.col("label") == 1, positive).otherwise(negative).alias("weight")
-    # Without this cut, each of a learner's many passes would ship the whole encoding plan anew.
-    encoded = materialize(encoder.transform(rows).select("features", "label", weight))
-    return _Encoded(encoder, encoded, slots)
+    for name, values in text.items():
+        known, columns = [f"={value}" for value in values], (f"_{name}_label", f"_{name}_index")
+        stages.append(StringIndexerModel.from_labels(known, *columns, handleInvalid="keep"))
+    probability = f"1 / (1 + exp(-({log_odds})))"
+    scorer = SQLTransformer(statement=f"SELECT *, {probability} AS probability FROM __THIS__")
+    return PipelineModel([*stages, scorer])

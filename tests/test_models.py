@@ -1,15 +1,18 @@
 """Splits, training and scoring, against a plain NumPy solution and against held-out loans."""
 
 import json
+import uuid
 from collections import Counter
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from lendgauge.functions.reshape import constant_table
-from lendgauge.ml import evaluation, metrics, models, scoring, split
+from lendgauge.ml import blocks, boosting, evaluation, metrics, models, scoring, split
 from lendgauge.ml.features import (
     STANDARD_FEATURES,
     Features,
@@ -115,6 +118,65 @@ def test_models_that_are_trained_together_equal_separate_fits(spark, messy_data)
         assert found == pytest.approx(dict(zip(exact.slots, exact.best, strict=True)), abs=1e-4)
 
 
+def test_overlapping_training_sets_store_each_loan_once(spark, small_data, monkeypatch, set_conf):
+    monkeypatch.setattr(blocks, "BLOCK_ROWS", 100)
+    monkeypatch.setattr(blocks, "MIN_TASK_ROWS", 100)
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    examples = examples_of(spark, small_data)
+    sets = training_sets(examples, [f"id % 3 != {fold}" for fold in range(3)])
+
+    def count(block):
+        loans = len(block.profile_of)
+        yield "stored", loans
+        yield "oversized", loans > 100
+        yield from (((set_no, block.label), loans) for set_no in block.sets)
+
+    sums = blocks.sum_over(blocks.pack(examples, blocks.Coding(sets)), count)
+    assert (sums["stored"], sums["oversized"]) == (examples.count(), 0)
+    for set_no, one in enumerate(sets):
+        assert [sums[set_no, 0], sums[set_no, 1]] == one.preparation.label_counts
+
+
+def jobs_of_fitting(spark, name, examples, sets):
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        models.LEARNERS[name](examples, sets)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
+def test_boosted_models_share_their_passes(spark, small_data):
+    examples = examples_of(spark, small_data)
+    sets = training_sets(examples, [f"id % 3 != {fold}" for fold in range(3)])
+    passes = boosting.TREES * boosting.DEPTH
+    assert passes <= jobs_of_fitting(spark, models.BOOSTED, examples, sets) < 2 * passes
+
+
+def test_logistic_models_share_a_few_passes(spark, small_data):
+    examples = examples_of(spark, small_data)
+    sets = training_sets(examples, [f"id % 3 != {fold}" for fold in range(3)])
+    assert 0 < jobs_of_fitting(spark, models.LOGISTIC, examples, sets) < 20
+
+
+def test_trees_equal_those_of_spark_ml(spark, small_data):
+    examples = examples_of(spark, small_data)
+    _, model = models.fit_boosted(examples, training_sets(examples, ["id % 3 = 0", "id % 5 > 0"]))
+    scored = models.with_probability(model.pipeline, examples).toPandas()
+    exact = ExactLogistic(scored[scored.id % 5 > 0])
+    rows = zip(map(Vectors.dense, exact.x), exact.y.tolist(), exact.weights.tolist(), strict=True)
+    settings = {"maxIter": 10, "maxDepth": 3, "stepSize": 0.3, "minInstancesPerNode": 20}
+    stock = GBTClassifier(weightCol="weight", **settings).fit(
+        spark.createDataFrame(list(rows), ["features", "label", "weight"]).coalesce(1)
+    )
+    expected = [stock.predictProbability(Vectors.dense(x))[1] for x in exact.encode(scored)]
+    assert list(scored.probability) == pytest.approx(expected, abs=1e-6)
+    shares = pd.Series(stock.featureImportances.toArray(), [name for name, _ in exact.slots])
+    for row in model.importances:
+        assert row["importance"] == pytest.approx(shares[[row["feature"]]].sum(), abs=1e-6)
+
+
 @pytest.mark.parametrize("name", models.LEARNERS)
 def test_separable_labels_and_empty_features_can_be_learned(spark, name):
     empty = {"purpose": None, "dti": None}
