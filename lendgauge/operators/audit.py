@@ -1,18 +1,26 @@
 """Data-quality checks on the whole book, and the gate that decides on publication.
 
 A check is a pair of aggregate expressions, so a whole suite is one aggregation. Only the number
-of distinct ids and the names of unknown values need a shuffle; they come from narrow scans.
+of distinct ids and the names of unknown values need a shuffle; they come from narrow scans. The
+search for constant columns, which alone needs every column, reads them on its own.
 """
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lendgauge.functions.reshape import constant_table
+from lendgauge.functions.reshape import constant_table, name_at, stacked
 from lendgauge.functions.text import text_sql
-from lendgauge.operators.cleaning import clean_book, clean_keeping_raw, with_sql_columns
+from lendgauge.operators.cleaning import (
+    clean_book,
+    clean_columns,
+    clean_keeping_raw,
+    with_sql_columns,
+)
 from lendgauge.operators.flags import IS_CHARGED_OFF_SQL
 from lendgauge.operators.rules import DEFAULT_RULES, ColumnRule, rule_for
 from lendgauge.schema import FULLY_PAID, LOAN_COLUMNS, LOAN_TYPES, SHORT_TERM, missing_columns
@@ -244,9 +252,16 @@ def _run_suite(
     for place, sql in fillings.items():
         message = f"replace({message}, '{{{place}}}', {sql})"
     surplus_rows = "observed - if(check_name = 'unique_loan_ids', _distinct_ids, 0)"
+    is_profile = "check_name = 'constant_columns_profiling'"
+    completed = {
+        "observed": F.expr(f"if({is_profile}, size(_constant), {surplus_rows})"),
+        "detail": F.expr(f"if({is_profile}, array_join(_constant, ', '), detail)"),
+    }
     return (
         _with_distinct_ids(book.agg(_measures(checks)), book)
-        .withColumns({"observed": F.expr(surplus_rows), "_unknown": _unknown_values(book, rules)})
+        .withColumn("_unknown", _unknown_values(book, rules))
+        .withColumn("_constant", _constant_columns(whole))
+        .withColumns(completed)
         .selectExpr(
             "check_name",
             f"{per_check(severities)} AS severity",
@@ -270,6 +285,33 @@ def _passes_sql(checks: Mapping[str, Check]) -> str:
     return f"CASE check_name {cases} END"
 
 
+def _constant_columns(raw: DataFrame) -> Column:
+    """Scalar: the names of the source columns that lack two different values once cleaned.
+
+    Texts and dates are cleaned once per distinct spelling. Cleaning all columns row by row makes
+    Spark generate one method too large for the JVM to compile, which runs many times slower.
+    """
+    stored, alike = dict(raw.dtypes), defaultdict(list)
+    for name in LOAN_COLUMNS:
+        alike[stored[name], LOAN_TYPES[name]].append(name)
+
+    def varying(kind: str, declared: str) -> DataFrame:
+        names = alike[kind, declared]
+        values = raw.select(stacked(names, "position", "value", kind))
+        values = values.distinct() if kind == "string" else values
+        # Without the count, Catalyst would drop the distinct as needless for the extremes.
+        return (
+            clean_columns(values, {"value": declared})
+            .groupBy("position")
+            .agg(F.expr("count(value) > 1 AND min(value) != max(value) AS varies"))
+            .where("varies")
+            .select(name_at(names, "position").alias("name"))
+        )
+
+    columns = reduce(DataFrame.unionByName, (varying(*types) for types in alike))
+    return columns.agg(F.array_except(F.lit(list(LOAN_COLUMNS)), F.collect_list("name"))).scalar()
+
+
 def _unknown_values(book: DataFrame, rules: Sequence[ColumnRule]) -> Column:
     """Scalar: per column with a domain, a listing of the values outside it, most frequent first."""
     cells = ", ".join(
@@ -305,7 +347,6 @@ def _checks(rules: Sequence[ColumnRule], missing: Sequence[str] = ()) -> dict[st
         f"coalesce(sum({name}) FILTER (WHERE {IS_CHARGED_OFF_SQL}), 0)"
         for name in ("loan_amount", "total_payment")
     )
-    is_constant = {name: f"min({name}) <=> max({name})" for name in LOAN_COLUMNS}
     issue_range = "concat(min(issue_date), ' to ', max(issue_date))"
     return {
         "schema_columns_present": Check(
@@ -353,10 +394,9 @@ def _checks(rules: Sequence[ColumnRule], missing: Sequence[str] = ()) -> dict[st
             passes=f"observed < {MAX_EARLY_PAYOFF_PCT}",
         ),
         "constant_columns_profiling": Check(
-            " + ".join(f"int({test})" for test in is_constant.values()),
+            "0",
             "Columns without two different values: {detail}.",
             "at least 2 different values in every source column",
-            _joined([f"if({test}, '{name}', NULL)" for name, test in is_constant.items()]),
         ),
         "emp_title_missingness": Check(
             "count_if(emp_title IS NULL)",
