@@ -110,6 +110,16 @@ def pack(
     return materialize(blocks.repartition(min(rows // MIN_TASK_ROWS + 1, cores * waves)))
 
 
+def converted(blocks: DataFrame, convert: Callable[[Block], Iterable[Block]]) -> DataFrame:
+    """Store what ``convert`` makes of packed blocks, in the same partitions."""
+
+    def in_task(row: tuple[bytes]) -> Iterator[tuple[bytes]]:
+        for block in convert(Block(*pickle.loads(row[0]))):
+            yield (pickle.dumps(tuple(block)),)
+
+    return materialize(blocks.rdd.flatMap(in_task).toDF(blocks.schema))
+
+
 def sum_over(blocks: DataFrame, measure: Callable[[Block], Terms]) -> Sums:
     """One pass over packed blocks: the arrays that ``measure`` yields, added up by their key."""
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from lendgauge.distributed.ordering import running_sums
 from lendgauge.distributed.staging import collect_small, stage
 from lendgauge.functions.reshape import constant_table
-from lendgauge.ml.blocks import Block, Coding, Terms, pack, sum_over
+from lendgauge.ml.blocks import Block, Coding, Terms, converted, pack, sum_over
 from lendgauge.ml.features import Preparation, TrainingSet, outcomes_per_number
 
 # Every tree level is a pass over the data, so there are few shallow trees with a long step.
@@ -58,10 +58,13 @@ class Forest(NamedTuple):
     thresholds: list[np.ndarray]
 
 
-def fit_forests(examples: DataFrame, sets: Sequence[TrainingSet]) -> list[Forest]:
-    """The boosted trees of each training set."""
+def fit_forests(
+    examples: DataFrame, sets: Sequence[TrainingSet], packed: DataFrame | None = None
+) -> list[Forest]:
+    """The boosted trees of each training set; ``packed`` may offer the examples as blocks."""
     coding, thresholds = Coding(sets), bin_thresholds(examples, sets)
-    blocks = pack(examples, coding, partial(_binned, coding, thresholds))
+    binned = partial(_binned, coding, thresholds)
+    blocks = pack(examples, coding, binned) if packed is None else converted(packed, binned)
     sizes = [_cell_counts(one.preparation) for one in sets]
     forests: list[list[Tree]] = [[] for _ in sets]
     for tree_no in range(TREES):

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendgauge.distributed.staging import materialize, run_together
+from lendgauge.ml.blocks import Coding, pack
 from lendgauge.ml.features import STANDARD_FEATURES, Features, training_sets
 from lendgauge.ml.metrics import calibration, classification_metrics
 from lendgauge.ml.models import BOOSTED, LEARNERS, LOGISTIC, DefaultModel, with_probability
@@ -45,7 +46,8 @@ def score_unseen(
     columns = ("id", "label", "fold")
     if not all(one.has_both_labels for one in sets):
         return {}, examples.selectExpr("'' AS model_name", *columns, "0D AS probability").limit(0)
-    fits = [partial(LEARNERS[name], examples, sets) for name in names]
+    shared = pack(examples, Coding(sets)) if len(names) > 1 else None
+    fits = [partial(LEARNERS[name], examples, sets, shared) for name in names]
     models = {
         (name, fold): model
         for name, fitted in zip(names, run_together(examples.sparkSession, fits), strict=True)

@@ -27,11 +27,14 @@ _FIGURES = ("loss", "gradient", "diagonal", "matrix")
 
 
 def fit_coefficients(
-    examples: DataFrame, sets: Sequence[TrainingSet]
+    examples: DataFrame, sets: Sequence[TrainingSet], packed: DataFrame | None = None
 ) -> list[tuple[dict[str, list[float]], float]]:
-    """For each training set, the coefficients by feature and the intercept."""
+    """For each training set, the coefficients by feature and the intercept.
+
+    ``packed`` may offer the examples as blocks.
+    """
     coding = Coding(sets)
-    blocks = pack(examples, coding)
+    blocks = pack(examples, coding) if packed is None else packed
     layouts = [_Layout(one.preparation) for one in sets]
     searches = [_Search(layout) for layout in layouts]
     for _ in range(MAX_PASSES):

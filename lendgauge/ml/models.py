@@ -44,15 +44,19 @@ class DefaultModel:
     importances: list[dict] | None = None
 
 
-def fit_logistic(examples: DataFrame, sets: Sequence[TrainingSet]) -> list[DefaultModel]:
+def fit_logistic(
+    examples: DataFrame, sets: Sequence[TrainingSet], packed: DataFrame | None = None
+) -> list[DefaultModel]:
     """Logistic regression with an L2 penalty of strength C = 1, for each training set."""
-    fitted = zip(sets, fit_coefficients(examples, sets), strict=True)
+    fitted = zip(sets, fit_coefficients(examples, sets, packed), strict=True)
     return [_linear_model(one.preparation, *solution) for one, solution in fitted]
 
 
-def fit_boosted(examples: DataFrame, sets: Sequence[TrainingSet]) -> list[DefaultModel]:
+def fit_boosted(
+    examples: DataFrame, sets: Sequence[TrainingSet], packed: DataFrame | None = None
+) -> list[DefaultModel]:
     """Gradient-boosted trees for each training set, the same for any order of the rows."""
-    fitted = zip(sets, fit_forests(examples, sets), strict=True)
+    fitted = zip(sets, fit_forests(examples, sets, packed), strict=True)
     return [_boosted_model(one.preparation, forest) for one, forest in fitted]
 
 
