@@ -2,17 +2,30 @@
 
 A window function sends a whole group through one task. Here the rows are cut into sorted ranges
 instead; each range is handled on its own and then shifted by the totals of the ranges before it.
+Where the order follows a hash or a score, the ranges can be cells that are known beforehand. That
+saves sampling the rows and storing them sorted.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendgauge.distributed.joins import join_null_safe
-from lendgauge.distributed.staging import broadcast_if_small, materialize, materialize_measured
+from lendgauge.distributed.staging import (
+    broadcast_if_small,
+    fits_broadcast,
+    materialize,
+    materialize_measured,
+    size_in_bytes,
+    task_count,
+)
 from lendgauge.functions.numbers import ColumnOrName, or_zero
 
+CELL_BITS = 12
+MAX_CELL_ROWS = 250_000
+MAX_SORTED_ROWS = 500_000
+
 
 def number_rows(
     frame: DataFrame, order: Sequence[ColumnOrName], by: Sequence[str] = ()
@@ -70,35 +83,78 @@ def running_sums(
         _ranges(frame, [*by, *order]).withColumn("_range", F.spark_partition_id()),
         last_range=or_zero(F.max("_range")),
     )
+    shifts = _shifts(ranges, F.asc("_range"), values, by).drop("_rows")
+    # A checkpoint forgets its layout, and hashing the ranges would put several into one task.
+    dealt = ranges.repartitionById(measured["last_range"] + 1, "_range")
+    summed = _summed_within(dealt, [*by, "_range"], order, values)
+    return _shifted(_join_per_run(summed, shifts, by, "_range"), values)
+
+
+def running_sums_in_cells(
+    frame: DataFrame,
+    cell: Column,
+    order: Sequence[ColumnOrName],
+    values: Sequence[str],
+    by: Sequence[str] = (),
+    descending: bool = False,
+) -> DataFrame:
+    """:func:`running_sums` in one shuffle, for a ``frame`` that gives the same rows on every read.
+
+    ``cell`` takes a few thousand values, and never falls along ``order``, or never rises if
+    ``descending``. If a cell is too full for one task, the rows are cut into sampled ranges.
+    """
+    cells = frame.withColumn("_range", cell)
+    per_cell = _shifts(cells, F.desc("_range") if descending else F.asc("_range"), values, by)
+    shifts, measured = materialize_measured(
+        per_cell,
+        rows=or_zero(F.sum("_rows")),
+        fullest=or_zero(F.max("_rows")),
+        size=size_in_bytes(per_cell),
+    )
+    if measured["fullest"] > MAX_CELL_ROWS or not fits_broadcast(measured["size"]):
+        return running_sums(frame, order, values, by)
+    tasks = task_count(frame.sparkSession, measured["rows"], MAX_SORTED_ROWS)
+    keys = ["_range", *by]
+    summed = _summed_within(cells.repartition(tasks, *keys), keys, order, values)
+    return _shifted(join_null_safe(summed, F.broadcast(shifts.drop("_rows")), keys), values)
+
+
+def _shifts(
+    ranges: DataFrame, range_order: Column, values: Sequence[str], by: Sequence[str]
+) -> DataFrame:
+    """Per group and range, its ``_rows``, the sums before it, and the totals of the group."""
     group = Window.partitionBy(*by)
-    shifts = (
+    through = group.orderBy(range_order)
+    return (
         ranges.groupBy(*by, "_range")
-        .agg(*(F.sum(name).alias(name) for name in values))
+        .agg(F.count("*").alias("_rows"), *(F.sum(name).alias(name) for name in values))
         .select(
             *by,
             "_range",
+            "_rows",
             *(F.sum(name).over(group).alias(f"total_{name}") for name in values),
             *(
-                (F.sum(name).over(group.orderBy("_range")) - F.col(name)).alias(f"_before_{name}")
+                (F.sum(name).over(through) - F.col(name)).alias(f"_before_{name}")
                 for name in values
             ),
         )
     )
-    within_range = (
-        Window.partitionBy(*by, "_range")
+
+
+def _summed_within(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], values: Sequence[str]
+) -> DataFrame:
+    so_far = (
+        Window.partitionBy(*keys)
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    # A checkpoint forgets its layout, and hashing the ranges would put several into one task.
-    summed = ranges.repartitionById(measured["last_range"] + 1, "_range").withColumns(
-        {f"running_{name}": F.sum(name).over(within_range) for name in values}
-    )
+    return rows.withColumns({f"running_{name}": F.sum(name).over(so_far) for name in values})
+
+
+def _shifted(joined: DataFrame, values: Sequence[str]) -> DataFrame:
     shifted = {f"running_{name}": F.expr(f"_before_{name} + running_{name}") for name in values}
-    return (
-        _join_per_run(summed, shifts, by, "_range")
-        .withColumns(shifted)
-        .drop("_range", *(f"_before_{name}" for name in values))
-    )
+    return joined.withColumns(shifted).drop("_range", *(f"_before_{name}" for name in values))
 
 
 def _ranges(frame: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:

@@ -118,9 +118,11 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return F.broadcast(stored) if fits_broadcast(size) else stored
 
 
-def without_tiny_tasks(frame: DataFrame, rows: int) -> DataFrame:
-    """Merge the partitions of a table of some ``rows`` rows if they are too small to pay off."""
-    return frame.coalesce(rows // MIN_TASK_ROWS + 1)
+def task_count(spark: SparkSession, rows: int, max_task_rows: int) -> int:
+    """Few tasks for some ``rows`` rows: none tiny or oversized, and equally many for each core."""
+    cores = spark.sparkContext.defaultParallelism
+    waves = rows // (cores * max_task_rows) + 1
+    return min(rows // MIN_TASK_ROWS + 1, cores * waves)
 
 
 def collect_small(frame: DataFrame, what: str, max_rows: int = MAX_COLLECTED_ROWS) -> list[Row]:

@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendgauge.distributed.ordering import number_rows, running_sums
+from lendgauge.distributed.ordering import CELL_BITS, number_rows, running_sums_in_cells
+from lendgauge.distributed.staging import stage
 from lendgauge.functions.numbers import total
 
 DECISION_THRESHOLD = 0.5
@@ -28,7 +29,10 @@ def classification_metrics(
     per_score = scored.groupBy(*by, "probability").agg(
         F.sum("label").alias("bad"), F.sum(1 - F.col("label")).alias("good")
     )
-    from_the_top = running_sums(per_score, [F.desc("probability")], ["bad", "good"], by)
+    cell = F.rint(F.col("probability") * 2**CELL_BITS)
+    from_the_top = running_sums_in_cells(
+        stage(per_score), cell, [F.desc("probability")], ["bad", "good"], by, descending=True
+    )
     pairs_won = F.expr("sum(bad * (total_good - running_good + good / 2))")
     precision_mass = F.expr("sum(bad * (running_bad / (running_bad + running_good)))")
     squared_error = F.expr("sum(bad * pow(1 - probability, 2) + good * pow(probability, 2))")

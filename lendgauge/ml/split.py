@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendgauge.distributed.ordering import number_rows
-from lendgauge.distributed.staging import stage, stage_measured, without_tiny_tasks
+from lendgauge.distributed.ordering import CELL_BITS, running_sums_in_cells
+from lendgauge.distributed.staging import stage
 
 SEED = 42
 FOLDS = 5
@@ -22,12 +22,15 @@ def assign_folds(
     ``randomSplit`` only approximates sizes and depends on how rows are partitioned. Here each
     label's rows are ordered by a hash of the id and dealt out like cards, which is exact to one
     row. They are dealt several at a time while they last, so that copies of a loan mostly stay on
-    the same side.
+    the same side. ``examples`` is read twice, the first time only for its ids and labels.
     """
     if holdout_one_in is not None and holdout_one_in < 2:
         raise ValueError("the holdout can be at most one in 2 of the examples")
     others = [name for name in examples.columns if name != "label"]
-    numbered = number_rows(examples, [F.xxhash64(F.lit(seed), "id"), *others], by=["label"])
+    hashed = examples.withColumns({"_hash": F.xxhash64(F.lit(seed), "id"), "_one": F.lit(1)})
+    numbered = running_sums_in_cells(
+        hashed, F.shiftright("_hash", 64 - CELL_BITS), ["_hash", *others], ["_one"], by=["label"]
+    ).withColumnsRenamed({"running__one": "row_no", "total__one": "group_rows"})
     lap = _ROWS_PER_TURN * (holdout_one_in or 1) * FOLDS
     turn = f"(row_no - 1) DIV if(row_no <= group_rows DIV {lap} * {lap}, {_ROWS_PER_TURN}, 1)"
     if holdout_one_in:
@@ -43,9 +46,7 @@ def training_table(
     examples: DataFrame, holdout_one_in: int | None = HOLDOUT_ONE_IN, seed: int = SEED
 ) -> DataFrame:
     """The examples with their ``fold``, stored so that each fold can be read on its own."""
-    stored, measured = stage_measured(examples, rows=F.count("*"))
-    dealt = assign_folds(stored, holdout_one_in, seed)
-    return stage(without_tiny_tasks(dealt, measured["rows"]), by="fold")
+    return stage(assign_folds(examples, holdout_one_in, seed), by="fold")
 
 
 def split_table(examples: DataFrame, seed: int = SEED) -> DataFrame:
