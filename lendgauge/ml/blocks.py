@@ -32,6 +32,7 @@ class Block(NamedTuple):
 
     ``numbers`` has a row per numeric feature and a column per loan. ``profiles`` has a row per
     text feature and a column per combination of values; ``profile_of`` is each loan's column.
+    If the numbers are codes, ``bin_of`` has each code's bin by set and feature.
     """
 
     sets: list[int]
@@ -39,6 +40,7 @@ class Block(NamedTuple):
     numbers: np.ndarray
     profiles: np.ndarray
     profile_of: np.ndarray
+    bin_of: np.ndarray | None = None
 
 
 class Coding:
@@ -58,11 +60,14 @@ class Coding:
         """``block`` filled and standardised, with text as indexes into the set's categories."""
         preparation = self.sets[set_no].preparation
         numbers = map(preparation.standardised, self.features.numeric, block.numbers)
-        profiles = map(np.take, self._indexes[set_no], block.profiles)
         return block._replace(
-            sets=[set_no], numbers=np.array([*numbers]), profiles=np.array([*profiles])
+            sets=[set_no], numbers=np.array([*numbers]), profiles=self.profiles(block, set_no)
         )
 
+    def profiles(self, block: Block, set_no: int) -> np.ndarray:
+        """The profiles of ``block`` as indexes into the set's categories."""
+        return np.array([*map(np.take, self._indexes[set_no], block.profiles)])
+
     def blocks(self, rows: pa.Table) -> Iterator[Block]:
         """Split the rows by label and training sets. A missing text gets the last code."""
         codes = np.array(

@@ -71,7 +71,7 @@ def fit_forests(
         for trees in forests:
             trees.append(Tree())
         for _ in range(DEPTH):
-            sums = sum_over(blocks, partial(_histograms, forests, sizes))
+            sums = sum_over(blocks, partial(_measure, coding, forests, sizes))
             for set_no, one in enumerate(sets):
                 by_label = np.array([sums[set_no, label] for label in (0, 1)])
                 _grow(forests[set_no][-1], by_label, one.preparation, STEP_SIZE if tree_no else 1)
@@ -137,17 +137,39 @@ def _cell_counts(preparation: Preparation) -> list[int]:
 def _binned(
     coding: Coding, thresholds: Sequence[Sequence[np.ndarray]], block: Block
 ) -> Iterator[Block]:
-    for set_no in block.sets:
-        prepared = coding.prepared(block, set_no)
-        bins = np.zeros(prepared.numbers.shape, np.min_scalar_type(BINS))
-        for own, values, cuts in zip(bins, prepared.numbers, thresholds[set_no], strict=True):
+    """``block`` with one small code per number, which gives its bin in every training set.
+
+    No set's bin falls as a number rises, so the sum of the bins identifies them all. A missing
+    number, which each set fills in its own way, gets the last code.
+    """
+    bins = np.zeros((len(block.sets), *block.numbers.shape), np.min_scalar_type(BINS))
+    for set_no, in_set in zip(block.sets, bins, strict=True):
+        numbers = coding.prepared(block, set_no).numbers
+        for own, values, cuts in zip(in_set, numbers, thresholds[set_no], strict=True):
             for cut in cuts:
                 own += (values > cut).view(np.uint8)
-        yield prepared._replace(numbers=bins)
+    missing = BINS * len(block.sets)
+    codes = bins.sum(axis=0, dtype=np.min_scalar_type(missing))
+    codes[np.isnan(block.numbers)] = missing
+    bin_of = np.zeros((*bins.shape[:2], missing + 1), bins.dtype)
+    np.put_along_axis(bin_of, codes[None].astype(np.intp), bins, axis=2)
+    profiles = block.profiles.astype(np.min_scalar_type(block.profiles.max()))
+    yield block._replace(numbers=codes, profiles=profiles, bin_of=bin_of)
+
+
+def _measure(
+    coding: Coding, forests: Sequence[Sequence[Tree]], sizes: Sequence[Sequence[int]], block: Block
+) -> Terms:
+    for set_no, bin_of in zip(block.sets, block.bin_of, strict=True):
+        own = block._replace(sets=[set_no], profiles=coding.profiles(block, set_no))
+        yield from _histograms(forests, sizes, own, bin_of)
 
 
 def _histograms(
-    forests: Sequence[Sequence[Tree]], sizes: Sequence[Sequence[int]], block: Block
+    forests: Sequence[Sequence[Tree]],
+    sizes: Sequence[Sequence[int]],
+    block: Block,
+    bin_of: np.ndarray,
 ) -> Terms:
     """The rows and the residuals in each open node and cell, the features side by side."""
     (set_no,), sign, numeric = block.sets, 2 * block.label - 1, len(block.numbers)
@@ -155,9 +177,11 @@ def _histograms(
 
     @cache
     def goes_right(feature: int, cell: int) -> np.ndarray:
-        if feature < numeric:
-            return block.numbers[feature] > cell
-        return (block.profiles[feature - numeric] == cell).take(profile_of)
+        if feature >= numeric:
+            return (block.profiles[feature - numeric] == cell).take(profile_of)
+        codes, is_above = block.numbers[feature], bin_of[feature] > cell
+        or_missing = codes >= int(np.append(is_above[:-1], True).argmax())
+        return or_missing if is_above[-1] else or_missing & (codes < len(is_above) - 1)
 
     *grown, growing = forests[set_no]
     if grown:
@@ -175,7 +199,10 @@ def _histograms(
         place = place.astype(np.intp).ravel()
         return np.array([np.bincount(place, figure, nodes * size) for figure in figures])
 
-    parts = [summed(node, bins, (None, residuals), BINS) for bins in block.numbers]
+    parts = []
+    for codes, bins in zip(block.numbers, bin_of, strict=True):
+        per_code = summed(node, codes, (None, residuals), len(bins))
+        parts.append(summed(np.arange(nodes)[:, None], bins, per_code, BINS))
     per_profile = summed(node, block.profile_of, (None, residuals), block.profiles.shape[1])
     for indexes, size in zip(block.profiles, sizes[set_no][numeric:], strict=True):
         parts.append(summed(np.arange(nodes)[:, None], indexes, per_profile, size))
